@@ -1,0 +1,181 @@
+"""Gradient boosting on log loss, with one Spark job per tree.
+
+MLlib's boosting cannot stop on precision-recall area or continue a fit, and scans the rows once per level of every
+tree. Here each job has the tasks sum their rows' gradients per node and input bin, and Spark adds up those sums,
+whose size does not depend on the rows. The trees grow staggered, so one job deepens several of them by a level and
+finishes the oldest. Its upper splits were chosen a few trees earlier, but its last splits and its leaf values see
+the gradients of all trees before it.
+
+The rows are kept as an RDD of NumPy blocks, because each of hundreds of jobs works on them imperatively and a
+DataFrame would be planned and converted anew every time.
+"""
+
+from __future__ import annotations
+
+import pickle
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import islice
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import functions as F
+
+from claimwing.config import LABEL
+from claimwing.models.boosted import Tree, input_columns, probability
+from claimwing.models.settings import BoostingSettings
+from claimwing.models.training_set import TrainingSet
+from claimwing.operators.frames import collect_bounded
+from claimwing.operators.quantiles import ranked_values
+from claimwing.operators.sampling import random_key
+
+# Finished trees are folded into the cached log-odds this often, and the lineage of those folds is cut less often.
+_TREES_PER_FOLD = 20
+_TREES_PER_CHECKPOINT = 100
+_BATCHES_PER_BLOCK = 4
+
+# Gradients are rounded to multiples of a power of two. Their sums are then exact, whatever order tasks finish in.
+_GRADIENT_STEPS = 2.0**20
+
+
+class _Block(NamedTuple):
+    """Some thousand train rows: their binned inputs, one line per input, and a value per row in the other fields."""
+
+    bins: np.ndarray
+    labels: np.ndarray
+    weights: np.ndarray
+    keys: np.ndarray
+    log_odds: np.ndarray
+
+
+class _Sapling(NamedTuple):
+    """A growing tree, whose thresholds are bin numbers, with the inputs it may use and the salt that picks its rows."""
+
+    tree: Tree
+    inputs: np.ndarray
+    salt: np.uint64
+
+
+def grow_trees(data: TrainingSet, settings: BoostingSettings) -> Iterator[Tree]:
+    """Yield the trees in order, growing each only when it is asked for. Close the iterator to free the cache."""
+    edges = _bin_edges(data, settings.max_bins)
+    widths = np.array([len(bounds) for bounds in edges])
+    blocks, saplings, unfolded = _blocks(data, edges, settings.seed), [], []
+    try:
+        for job in range(settings.n_trees + settings.max_depth - 1):
+            if job < settings.n_trees:
+                saplings.append(_plant(job, data.n_inputs, settings))
+            summing = partial(_left_sums, unfolded=unfolded, saplings=saplings, widths=widths, share=settings.row_share)
+            sums = blocks.map(summing).treeReduce(_add_up)
+            saplings = [_deepen(*growing, widths, settings) for growing in zip(saplings, sums, strict=True)]
+            if saplings[0].tree.depth == settings.max_depth:
+                unfolded.append(saplings.pop(0).tree)
+                yield _with_real_thresholds(unfolded[-1], edges)
+            if len(unfolded) == _TREES_PER_FOLD:
+                cut_lineage = (job - settings.max_depth + 2) % _TREES_PER_CHECKPOINT == 0
+                blocks, unfolded = _fold(blocks, unfolded, cut_lineage), []
+    finally:
+        blocks.unpersist()
+
+
+def _bin_edges(data: TrainingSet, max_bins: int) -> list[np.ndarray]:
+    """Give the upper bounds of each input's bins, which hold similar numbers of rows; the last is infinite."""
+    cells = data.train.select(F.posexplode("inputs").alias("input", "value"))
+    bin_number = F.floor((F.col("running_n") - F.col("n") / 2) / F.col("total_n") * max_bins)
+    bins = ranked_values(cells, ["input"], F.col("value")).groupBy("input", bin_number.alias("bin"))
+    ranges = [[] for _ in range(data.n_inputs)]
+    for row in sorted(collect_bounded(bins.agg(F.min("value"), F.max("value")), data.n_inputs * max_bins, "bins")):
+        ranges[row.input].append(row[2:])
+    return [np.append((spans[:-1, 1] + spans[1:, 0]) / 2, np.inf) for spans in map(np.array, ranges)]
+
+
+def _blocks(data: TrainingSet, edges: Sequence[np.ndarray], seed: int) -> RDD[_Block]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while group := list(islice(batches, _BATCHES_PER_BLOCK)):
+            inputs, labels, weights, keys = pa.concat_batches(group).columns
+            bins = np.array(list(map(np.searchsorted, edges, input_columns(inputs, len(edges)))))
+            block = _Block(
+                bins.astype(np.min_scalar_type(bins.max())),
+                labels.to_numpy().astype(np.int8),
+                weights.to_numpy(),
+                keys.to_numpy().view(np.uint64),
+                np.zeros(len(labels)),
+            )
+            yield pa.record_batch({"block": [pickle.dumps(tuple(block))]})
+
+    rows = data.train.select("inputs", LABEL, data.ratio_weight(), random_key("record_id", seed, "boosting"))
+    packed = rows.toDF("inputs", "label", "weight", "key").mapInArrow(pack, "block binary")
+    return packed.rdd.map(lambda row: _Block(*pickle.loads(row.block))).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _fold(blocks: RDD[_Block], trees: Sequence[Tree], cut_lineage: bool) -> RDD[_Block]:
+    folded = blocks.map(lambda block: block._replace(log_odds=_log_odds(block, trees)))
+    folded.persist(StorageLevel.MEMORY_AND_DISK)
+    if cut_lineage:
+        folded.checkpoint()
+    folded.count()
+    blocks.unpersist()
+    return folded
+
+
+def _log_odds(block: _Block, unfolded: Sequence[Tree]) -> np.ndarray:
+    return sum((tree.predict(block.bins) for tree in unfolded), block.log_odds)
+
+
+def _left_sums(
+    block: _Block, unfolded: Sequence[Tree], saplings: Sequence[_Sapling], widths: np.ndarray, share: float
+) -> list[np.ndarray]:
+    """Sum gradient and curvature left of every split that a sapling could make, as [which sum, split, leaf]."""
+    p = probability(_log_odds(block, unfolded))
+    slopes = np.rint(block.weights * np.stack([p - block.labels, p * (1 - p)]) * _GRADIENT_STEPS) / _GRADIENT_STEPS
+    sums = []
+    for tree, inputs, salt in saplings:
+        sampled = slopes * (block.keys * salt <= np.uint64(round(share * 2**64) - 1))
+        leaves, n_leaves, per_input = tree.leaves_of(block.bins), len(tree.values), []
+        for i in inputs:
+            cells = block.bins[i] * np.intp(n_leaves) + leaves
+            counts = [np.bincount(cells, values, widths[i] * n_leaves) for values in sampled]
+            per_input.append(np.reshape(counts, (2, widths[i], n_leaves)).cumsum(axis=1))
+        sums.append(np.concatenate(per_input, axis=1))
+    return sums
+
+
+def _add_up(some: list[np.ndarray], others: list[np.ndarray]) -> list[np.ndarray]:
+    return list(map(np.add, some, others))
+
+
+def _plant(number: int, n_inputs: int, settings: BoostingSettings) -> _Sapling:
+    random = np.random.default_rng([settings.seed, number])
+    inputs = random.choice(n_inputs, max(1, round(settings.input_share * n_inputs)), replace=False)
+    root = Tree(np.empty(0, dtype=np.intp), np.empty(0), np.empty(0), np.zeros(1), np.zeros(1))
+    return _Sapling(root, np.sort(inputs), random.integers(2**64, dtype=np.uint64) | np.uint64(1))
+
+
+def _deepen(sapling: _Sapling, left: np.ndarray, widths: np.ndarray, settings: BoostingSettings) -> _Sapling:
+    """Split every leaf where the loss falls most, and give the new leaves one shrunken Newton step."""
+    whole = left[:, -1:]
+    right = whole - left
+    fit_left, fit_right, fit_whole = (g * g / (h + settings.leaf_penalty) for g, h in (left, right, whole))
+    gains = np.where(np.minimum(left[1], right[1]) >= settings.min_leaf_weight, fit_left + fit_right - fit_whole, 0.0)
+    best_gains = gains.max(axis=0)
+    # The last split sends all rows left, so it stands for leaving a leaf as it is.
+    best, leaves = np.where(best_gains > 0, gains.argmax(axis=0), -1), np.arange(len(best_gains))
+    gradients, weights = np.stack([left[:, best, leaves], right[:, best, leaves]], axis=-1).reshape(2, -1)
+
+    split_inputs = np.repeat(sapling.inputs, widths[sapling.inputs])
+    split_bins = np.concatenate([np.arange(width) for width in widths[sapling.inputs]])
+    tree = Tree(
+        np.append(sapling.tree.inputs, split_inputs[best]),
+        np.append(sapling.tree.thresholds, split_bins[best]),
+        np.append(sapling.tree.gains, best_gains),
+        -settings.learning_rate * gradients / (weights + settings.leaf_penalty),
+        weights,
+    )
+    return sapling._replace(tree=tree)
+
+
+def _with_real_thresholds(tree: Tree, edges: Sequence[np.ndarray]) -> Tree:
+    thresholds = [edges[i][int(last_bin)] for i, last_bin in zip(tree.inputs, tree.thresholds, strict=True)]
+    return tree._replace(thresholds=np.array(thresholds))
