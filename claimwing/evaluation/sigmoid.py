@@ -30,8 +30,13 @@ _LOSS_NOISE = 1e-10
 
 @dataclass
 class _Fit:
-    """The search for one model's slope and intercept, which are held in that order."""
+    """The search for one model's slope and intercept, which are held in that order.
 
+    The search runs on (x - center) / scale, which keeps it well conditioned when the scores crowd together.
+    """
+
+    center: float
+    scale: float
     accepted: np.ndarray
     step: np.ndarray = field(default_factory=lambda: np.zeros(2))
     loss: float = math.inf
@@ -76,7 +81,8 @@ def sigmoid_calibration(scores: DataFrame) -> DataFrame:
 
 
 def _maximise_likelihood(tallies: DataFrame) -> dict[str, _Fit]:
-    fits = {model: _Fit(np.array([0.0, log_odds])) for model, log_odds in _overlapping_models(tallies)}
+    starts = _overlapping_models(tallies)
+    fits = {start.model: _Fit(start.center, start.scale, np.array([0.0, start.log_odds])) for start in starts}
     for _ in range(_MAX_STEPS):
         if not (pending := {model: fit for model, fit in fits.items() if not fit.converged}):
             return fits
@@ -86,9 +92,12 @@ def _maximise_likelihood(tallies: DataFrame) -> dict[str, _Fit]:
 
 
 def _overlapping_models(tallies: DataFrame) -> list[Row]:
-    """List the models whose classes overlap in both directions, with the log-odds of their base rate."""
+    """List the models whose classes overlap in both directions, with where their search starts."""
+    rows = F.col("positives") + F.col("negatives")
     of_positive, of_negative = (F.when(F.col(name) > 0, F.col("x")) for name in ("positives", "negatives"))
     models = tallies.groupBy("model").agg(
+        (F.sum(rows * F.col("x")) / F.sum(rows)).alias("center"),
+        (F.max("x") - F.min("x")).alias("scale"),
         F.log(F.try_divide(F.sum("positives"), F.sum("negatives"))).alias("log_odds"),
         ((F.min(of_positive) < F.max(of_negative)) & (F.min(of_negative) < F.max(of_positive))).alias("overlaps"),
     )
@@ -99,15 +108,22 @@ def _with_parameters(tallies: DataFrame, fits: Mapping[str, _Fit]) -> DataFrame:
     """Keep the models in `fits`, with their trial `slope` and `intercept` and the calibrated log-odds `z`."""
     trials = F.map_from_arrays(
         F.lit(list(fits)).cast("array<string>"),
-        F.lit([fit.trial.tolist() for fit in fits.values()]).cast("array<array<double>>"),
+        F.lit([[fit.center, fit.scale, *fit.trial.tolist()] for fit in fits.values()]).cast("array<array<double>>"),
+    )
+    center, scale, slope, intercept = (trials[F.col("model")][i] for i in range(4))
+    scaled_x = (F.col("x") - center) / scale
+    return tallies.where(slope.isNotNull()).withColumns(
+        {
+            "scaled_x": scaled_x,
+            "z": slope * scaled_x + intercept,
+            "slope": slope / scale,
+            "intercept": intercept - slope * center / scale,
+        }
     )
-    slope, intercept = trials[F.col("model")][0], trials[F.col("model")][1]
-    columns = {"slope": slope, "intercept": intercept, "z": slope * F.col("x") + intercept}
-    return tallies.where(slope.isNotNull()).withColumns(columns)
 
 
 def _newton_sums(tallies: DataFrame) -> DataFrame:
-    x, positives, negatives = F.col("x"), F.col("positives"), F.col("negatives")
+    x, positives, negatives = F.col("scaled_x"), F.col("positives"), F.col("negatives")
     p, q = 1 / (1 + F.exp(-F.col("z"))), 1 / (1 + F.exp("z"))
     gradient, curvature = positives * q - negatives * p, (positives + negatives) * p * q
     return tallies.groupBy("model").agg(

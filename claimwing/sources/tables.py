@@ -13,8 +13,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
-    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(table_path(data_dir, name))
+    """Read an input table from a data folder."""
+    return read_table_at(spark, table_path(data_dir, name), name)
+
+
+def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a Parquet file or folder with the declared schema of the input table `name`."""
+    return spark.read.schema(ddl(INPUT_TABLES[name])).parquet(path)
 
 
 def with_working_names(filings: DataFrame) -> DataFrame:
