@@ -7,13 +7,16 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
-from claimwing.config import RUN_YEAR
-from claimwing.errors import ClaimwingError
+from claimwing.config import LOW_COST_CARRIERS, RUN_YEAR
+from claimwing.errors import ClaimwingError, MissingInputError
+from claimwing.functions.claims import HOURLY_WAGE_EUR, HOURS_INVESTED, P_CLAIM_DENIED, TRANSPORT_EUR, Assumptions
 from claimwing.plans.score import score_new_flights
 from claimwing.plans.stages import STAGES, Run, run_all, run_stage, stage_status
 from claimwing.queries.catalog import all_queries
+from claimwing.records.corrections import CurrentFlights, RouteCounts
 from claimwing.session import build_session
 from claimwing.sources.tables import read_table_at, with_working_names
 from claimwing.sources.workspace import Workspace
@@ -29,6 +32,10 @@ STREAMS = {
     "model_monitor": ("flight_scores", scores.monitor_models),
 }
 
+# The streaming jobs that also start from a fixed table: the original records, or the logged scores.
+CORRECTED_TABLES = {"current_flights": CurrentFlights, "route_counts": RouteCounts}
+FARE_ALERTS = "fare_alerts"
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -49,8 +56,16 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     workspace = Workspace(spark, options.workspace)
-    carriers = read_table_at(spark, options.carriers, "carriers") if options.carriers else None
-    run = Run(options.raw, options.pattern, carriers, options.airports, options.run_year)
+    run = Run(
+        raw_folder=options.raw,
+        raw_pattern=options.pattern,
+        carriers=read_table_at(spark, options.carriers, "carriers") if options.carriers else None,
+        airport_list=options.airports,
+        run_year=options.run_year,
+        assumed=_assumptions(options),
+        kept_carriers=tuple(options.keep),
+        is_delivery=options.delivery,
+    )
     if options.stage:
         run_stage(workspace, options.stage, run)
     else:
@@ -64,14 +79,42 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
-    table, prepare = STREAMS[options.job]
-    job = prepare(Workspace(spark, options.workspace), read_feed(spark, options.feed, table, options.files_per_batch))
+    job = _streaming_job(Workspace(spark, options.workspace), options)
     if options.every:
         job.trigger(processingTime=options.every).start().awaitTermination()
     else:
         catch_up(job)
 
 
+def _streaming_job(workspace: Workspace, options: argparse.Namespace) -> DataStreamWriter:
+    def feed(table: str) -> DataFrame:
+        return read_feed(workspace.spark, options.feed, table, options.files_per_batch)
+
+    def base(table: str) -> DataFrame:
+        if not options.base:
+            raise MissingInputError(f"{options.job} needs a table of {table} to start from; name it with --base.")
+        return with_working_names(read_table_at(workspace.spark, options.base, table))
+
+    if options.job == FARE_ALERTS:
+        return scores.raise_fare_alerts(workspace, feed("fare_quotes"), base("flight_scores"), _assumptions(options))
+    if options.job in CORRECTED_TABLES:
+        target = CORRECTED_TABLES[options.job](workspace)
+        if workspace.latest(target.table.name) is None:
+            target.load(base("flights"))
+        return flights.apply_corrections(target, feed("flight_updates"))
+    table, prepare = STREAMS[options.job]
+    return prepare(workspace, feed(table))
+
+
+def _stale(spark: SparkSession, options: argparse.Namespace) -> None:
+    for folder in Workspace(spark, options.workspace).stale_folders():
+        print(folder)
+
+
+def _assumptions(options: argparse.Namespace) -> Assumptions:
+    return Assumptions(options.transport, options.wage, options.hours, options.denied)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     result = all_queries()[options.name](spark, options.data)
     if options.output:
@@ -88,10 +131,17 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("--workspace", required=True, help="folder for the stored tables, reports and models")
     aged = argparse.ArgumentParser(add_help=False)
     aged.add_argument("--run-year", type=int, default=RUN_YEAR, help="year against which aircraft ages are measured")
+    priced = argparse.ArgumentParser(add_help=False)
+    priced.add_argument("--transport", type=float, default=TRANSPORT_EUR, help="euros to get to the airport and back")
+    priced.add_argument("--wage", type=float, default=HOURLY_WAGE_EUR, help="euros that an hour of travel is worth")
+    priced.add_argument("--hours", type=float, default=HOURS_INVESTED, help="hours that a trip takes")
+    priced.add_argument("--denied", type=float, default=P_CLAIM_DENIED, help="share of claims that are denied")
 
-    run = commands.add_parser("run", parents=[stored, aged], help="run the stages from raw records to the value report")
+    run = commands.add_parser("run", parents=[stored, aged, priced], help="run the stages from raw records to reports")
     run.add_argument("--raw", help="folder of raw Parquet or CSV records")
     run.add_argument("--pattern", default="*", help="names to read in that folder, without their suffix")
+    run.add_argument("--delivery", action="store_true", help="set bad CSV files and lines aside instead of failing")
+    run.add_argument("--keep", nargs="+", default=LOW_COST_CARRIERS, metavar="CODE", help="carriers to study")
     run.add_argument("--carriers", help="Parquet table of carrier names")
     run.add_argument("--airports", help="raw airport list, for records without mileage")
     run.add_argument("--stage", choices=STAGES, help="run only this stage")
@@ -102,9 +152,10 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("filings", help="Parquet table of filings")
     score.set_defaults(action=_score)
 
-    follow = commands.add_parser("follow", parents=[stored], help="keep a table current from arriving files")
-    follow.add_argument("job", choices=STREAMS)
+    follow = commands.add_parser("follow", parents=[stored, priced], help="keep a table current from arriving files")
+    follow.add_argument("job", choices=[*STREAMS, *CORRECTED_TABLES, FARE_ALERTS])
     follow.add_argument("--feed", required=True, help="folder in which Parquet files arrive")
+    follow.add_argument("--base", help="Parquet table of the records to correct, or of the scores to alert on")
     follow.add_argument("--files-per-batch", type=int, default=1000)
     follow.add_argument("--every", help="keep running at this interval, such as '5 minutes'; else stop when caught up")
     follow.set_defaults(action=_follow)
@@ -115,5 +166,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output", help="new folder for the result as Parquet; else its first rows are shown")
     query.set_defaults(action=_query)
 
+    stale = commands.add_parser("stale", parents=[stored], help="list the replaced folders, which can be removed")
+    stale.set_defaults(action=_stale)
+
     commands.add_parser("list", help="list the queries")
     return parser

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwing.config import LABEL
+from claimwing.functions.numeric import repeatable_sum
 from claimwing.operators.ordered import cut_points, running_totals
 
 
@@ -25,11 +26,14 @@ def score_tallies(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
 def score_curve(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Extend `score_tallies` by the counts at or above each threshold and by the group's totals.
 
-    These are `running_rows`, `running_positives`, `total_rows` and `total_positives`. `scores` are read twice, and
-    their groups must not be null.
+    These are `running_rows`, `running_positives`, `total_rows` and `total_positives`. `scores` are read three
+    times, and their groups must not be null.
     """
-    cuts = cut_points(scores, "p_delay")
-    tallies = score_tallies(scores, groups)
+    return curve_of_tallies(score_tallies(scores, groups), groups, cut_points(scores, "p_delay"))
+
+
+def curve_of_tallies(tallies: DataFrame, groups: Sequence[str], cuts: Sequence[float]) -> DataFrame:
+    """Give the `score_curve` of scores that are already tallied, slicing their thresholds at `cuts`."""
     return running_totals(tallies, groups, "threshold", ["rows", "positives"], cuts, descending=True)
 
 
@@ -90,7 +94,5 @@ def curve_areas(curve: DataFrame) -> DataFrame:
 
 
 def _mean_over_positives(value: Column) -> Column:
-    """Sum as decimals, whose result does not depend on order: equal curves then get exactly equal areas."""
-    positives = F.col("positives")
-    total = F.sum(F.when(positives > 0, (value * positives).cast("decimal(38,22)")))
-    return F.try_divide(total.cast("double"), F.sum(positives))
+    """Sum in a way that does not depend on order, so that equal curves get exactly equal areas."""
+    return F.try_divide(repeatable_sum(value * F.col("positives")), F.sum("positives"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimwing.config import LABEL
 from claimwing.functions.claims import is_eligible
 from claimwing.functions.numeric import percent, round_half_even
-from claimwing.operators.quantiles import count_where, mean_of, quantile, ranked_values
+from claimwing.operators.quantiles import count_where, mean_of, quantile, ranked_near
 
 
 def has_valid_score() -> Column:
@@ -33,7 +33,7 @@ def score_summary(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Count each group's invalid scores, and give the range, mean and exact 95th percentile of the others."""
     p = F.col("value")
     return (
-        ranked_values(scores, groups, F.when(has_valid_score(), F.col("p_delay")))
+        ranked_near(scores, groups, F.when(has_valid_score(), F.col("p_delay")), [0.0, 0.95, 1.0])
         .groupBy(*groups)
         .agg(
             F.sum("n").alias("n_rows"),

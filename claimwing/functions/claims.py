@@ -46,6 +46,27 @@ def _by_band(distance_km: Column, amounts: tuple[float, float, float]) -> Column
     )
 
 
+@dataclass(frozen=True, eq=False)
+class Assumptions:
+    """What a trip costs besides the ticket, and the share of valid claims that carriers deny."""
+
+    transport: Column | float = TRANSPORT_EUR
+    wage: Column | float = HOURLY_WAGE_EUR
+    hours: Column | float = HOURS_INVESTED
+    p_denied: Column | float = P_CLAIM_DENIED
+
+    def __post_init__(self) -> None:
+        if not isinstance(self.p_denied, Column) and not 0 <= self.p_denied <= 1:
+            raise ValueError(f"The share of denied claims must be between 0 and 1, unlike {self.p_denied}.")
+
+    def trip(self, p_delay: Column, compensation: Column, ticket: Column) -> Trip:
+        """Describe a trip under these assumptions."""
+        return Trip(p_delay, compensation, ticket, self.transport, self.wage, self.hours, self.p_denied)
+
+
+STANDARD_ASSUMPTIONS = Assumptions()
+
+
 @dataclass(frozen=True, eq=False)
 class Trip:
     """The economics of flying in order to claim. Every figure is an unrounded column expression."""
@@ -59,9 +80,9 @@ class Trip:
     p_denied: Column | float = P_CLAIM_DENIED
 
     @classmethod
-    def standard(cls, p_delay: Column, distance_km: Column) -> Trip:
-        """Describe a trip with its band's compensation and ticket price and the standard costs."""
-        return cls(p_delay, compensation_for(distance_km), ticket_price_for(distance_km))
+    def standard(cls, p_delay: Column, distance_km: Column, assumed: Assumptions = STANDARD_ASSUMPTIONS) -> Trip:
+        """Describe a trip with its band's compensation and ticket price."""
+        return assumed.trip(p_delay, compensation_for(distance_km), ticket_price_for(distance_km))
 
     @property
     def income(self) -> Column:

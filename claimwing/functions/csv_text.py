@@ -9,25 +9,38 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Standard CSV: inner quotes are doubled, and white space is part of the value.
+CSV_DIALECT = {
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "encoding": "UTF-8",
+}
+
 # Possessive quantifiers keep matching linear, and free of recursion, however long a field is.
 _FIELD_AND_COMMA = r'\G((?:[^,"]++|"[^"]*+")*+),'
-_NUMBER = r"\A *+[+-]?+(\d++\.?+\d*+|\.\d++)([eE][+-]?+\d++)?+ *+\z"
+_NUMBER = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
+_NOT_IN_A_NUMBER = r"[^0-9+\-.eE ]"
 
+# No field of a single line can be a line break, so one marks where the line's fields end.
+_END_MARK = "\n"
 
-def split_fields(line: Column) -> Column:
-    """Split a line at the commas outside double quotes. The fields keep their quotes."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
 
+def header_names(line: Column) -> Column:
+    """List the column names of a header line, however many there are."""
+    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1), _unquote)
 
-def unquote(field: Column) -> Column:
-    """Take the enclosing double quotes off a field and halve the doubled ones inside."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
+def field_slots(line: Column, max_fields: int) -> Column:
+    """Parse a line into a struct of its unquoted fields, empty ones as null, followed by an end mark and padding."""
+    slots = ", ".join(f"slot_{i} string" for i in range(max_fields + 1))
+    return F.from_csv(F.concat(line, F.lit(f",{_END_MARK}")), slots, CSV_DIALECT)
 
-def header_names(line: Column) -> Column:
-    """List the column names of a header line."""
-    return F.transform(split_fields(line), unquote)
+
+def filled_slots(slots: Column) -> Column:
+    """Cut an array of `field_slots` down to the line's fields. It is null if there were too many to fit."""
+    end = F.array_position(slots, _END_MARK).cast("int")
+    return F.when(end > 0, F.slice(slots, 1, end - 1))
 
 
 def has_open_quote(line: Column) -> Column:
@@ -38,3 +51,14 @@ def has_open_quote(line: Column) -> Column:
 def parse_number(text: Column) -> Column:
     """Read decimal or exponent notation. Everything else that a cast would accept, such as NaN or 1d, is null."""
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+
+
+def parse_numbers(texts: Column) -> Column:
+    """Apply `parse_number` to an array. Where all its characters belong in numbers, a plain cast is just as strict."""
+    is_doubtful = F.array_join(texts, "").rlike(_NOT_IN_A_NUMBER)
+    return F.when(is_doubtful, F.transform(texts, parse_number)).otherwise(texts.try_cast("array<double>"))
+
+
+def _unquote(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)

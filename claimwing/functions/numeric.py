@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # A power of two, so that scaling by it is exact. Its inverse is about a billionth.
 _NOISE_SCALE = float(2**30)
 
+_COARSE_STEPS, _FINE_STEPS = 2.0**16, 2.0**54
+
 
 def nan_to_null(value: Column | str) -> Column:
     """Turn NaN into null. Spark orders NaN above every number, so it would pass `>=` tests."""
@@ -36,6 +38,15 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def repeatable_sum(value: Column) -> Column:
+    """Aggregate moderate values to a sum that, unlike a plain one, is the same whatever the order of the rows.
+
+    Each value is cut into a coarse and a fine multiple of a power of two, and both kinds add up without rounding.
+    """
+    coarse = F.rint(value * _COARSE_STEPS) / _COARSE_STEPS
+    return F.sum(coarse) + F.sum(F.rint((value - coarse) * _FINE_STEPS) / _FINE_STEPS)
+
+
 def exact_fraction(numerator: Column, denominator: Column) -> Column:
     """Divide two counts to 25 decimals: enough to order fractions of trillions of rows, which doubles are not."""
     return F.try_divide(numerator.cast("decimal(13,0)"), denominator.cast("decimal(24,0)"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimwing.config import LABEL
 from claimwing.operators.frames import collect_bounded, small_table
 
 MAX_TREES = 100_000
@@ -54,9 +52,9 @@ class Tree(NamedTuple):
         return self.values.take(self.leaves_of(columns))
 
 
-def input_columns(inputs: pa.Array, n_inputs: int) -> np.ndarray:
+def input_columns(inputs: pa.Array) -> np.ndarray:
     """Turn a batch of `inputs` arrays into a matrix with one line per input."""
-    return np.ascontiguousarray(inputs.flatten().to_numpy().reshape(-1, n_inputs).T)
+    return np.ascontiguousarray(inputs.flatten().to_numpy().reshape(len(inputs), -1).T)
 
 
 def probability(log_odds: np.ndarray) -> np.ndarray:
@@ -89,37 +87,23 @@ class BoostedTrees:
 
     def score(self, encoded: DataFrame) -> DataFrame:
         """Add `p_delay` to rows with `inputs`."""
-        trees, n_inputs = self.trees, self.n_inputs
+        trees = self.trees
 
         @F.arrow_udf("double")
         def boosted_score(inputs: pa.Array) -> pa.Array:
-            columns = input_columns(inputs, n_inputs)
+            columns = input_columns(inputs)
             return pa.array(probability(sum(tree.predict(columns) for tree in trees)))
 
         return encoded.withColumn("p_delay", boosted_score("inputs"))
 
-    def staged_scores(self, encoded: DataFrame, after: int) -> DataFrame:
-        """Give each row's label and its `p_delay` under the first `n_trees` trees, for every count above `after`."""
-        trees, n_inputs = self.trees, self.n_inputs
-
-        def stages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                columns, log_odds = input_columns(batch["inputs"], n_inputs), np.zeros(batch.num_rows)
-                for n_trees, tree in enumerate(trees, start=1):
-                    log_odds += tree.predict(columns)
-                    if n_trees > after:
-                        stage = {"n_trees": np.full(batch.num_rows, n_trees), "p_delay": probability(log_odds)}
-                        yield pa.record_batch({**stage, LABEL: batch[LABEL]})
-
-        return encoded.select("inputs", LABEL).mapInArrow(stages, f"n_trees bigint, p_delay double, {LABEL} int")
-
     def importances(self) -> np.ndarray:
         """Give each input's share of the gain of all splits."""
         gains = sum(np.bincount(tree.inputs, tree.gains, self.n_inputs) for tree in self.trees)
         return gains / (gains.sum() or 1)
 
-    def nodes(self, spark: SparkSession) -> pd.DataFrame:
-        """List the nodes in the form that `shapley` takes."""
+    @property
+    def nodes(self) -> pd.DataFrame:
+        """The nodes, in the form that `shapley` takes."""
         return pd.concat([_node_table(tree).assign(tree=i) for i, tree in enumerate(self.trees)], ignore_index=True)
 
 

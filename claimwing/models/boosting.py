@@ -95,7 +95,7 @@ def _blocks(data: TrainingSet, edges: Sequence[np.ndarray], seed: int) -> RDD[_B
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while group := list(islice(batches, _BATCHES_PER_BLOCK)):
             inputs, labels, weights, keys = pa.concat_batches(group).columns
-            bins = np.array(list(map(np.searchsorted, edges, input_columns(inputs, len(edges)))))
+            bins = np.array(list(map(np.searchsorted, edges, input_columns(inputs))))
             block = _Block(
                 bins.astype(np.min_scalar_type(bins.max())),
                 labels.to_numpy().astype(np.int8),
@@ -130,18 +130,27 @@ def _left_sums(
     """Sum gradient and curvature left of every split that a sapling could make, as [which sum, split, leaf]."""
     p = probability(_log_odds(block, unfolded))
     slopes = np.rint(block.weights * np.stack([p - block.labels, p * (1 - p)]) * _GRADIENT_STEPS) / _GRADIENT_STEPS
+    # Most inputs are indicators that are mostly 0. For them, only the other rows need to be looked at.
+    ones = {i: np.flatnonzero(block.bins[i] > 0) for i in np.flatnonzero(widths == 2)}
     sums = []
     for tree, inputs, salt in saplings:
         sampled = slopes * (block.keys * salt <= np.uint64(round(share * 2**64) - 1))
         leaves, n_leaves, per_input = tree.leaves_of(block.bins), len(tree.values), []
+        whole = _sum_by(leaves, sampled, 1, n_leaves)
         for i in inputs:
-            cells = block.bins[i] * np.intp(n_leaves) + leaves
-            counts = [np.bincount(cells, values, widths[i] * n_leaves) for values in sampled]
-            per_input.append(np.reshape(counts, (2, widths[i], n_leaves)).cumsum(axis=1))
+            if i in ones:
+                per_input += [whole - _sum_by(leaves.take(ones[i]), sampled.take(ones[i], axis=1), 1, n_leaves), whole]
+            else:
+                cells = block.bins[i] * np.intp(n_leaves) + leaves
+                per_input.append(_sum_by(cells, sampled, widths[i], n_leaves).cumsum(axis=1))
         sums.append(np.concatenate(per_input, axis=1))
     return sums
 
 
+def _sum_by(cells: np.ndarray, slopes: np.ndarray, n_bins: int, n_leaves: int) -> np.ndarray:
+    return np.reshape([np.bincount(cells, values, n_bins * n_leaves) for values in slopes], (2, n_bins, n_leaves))
+
+
 def _add_up(some: list[np.ndarray], others: list[np.ndarray]) -> list[np.ndarray]:
     return list(map(np.add, some, others))
 

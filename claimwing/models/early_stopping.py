@@ -1,33 +1,100 @@
-"""Deciding on the validation set how many boosted trees to keep."""
+"""Deciding on the validation set how many boosted trees to keep.
+
+Judging every tree count multiplies the validation rows by the number of trees. Their scores therefore travel as
+arrays, one per batch and slice of the score range, and each slice is thinned to the few scores that matter for
+average precision before the usual ranking takes over.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import islice
 
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwing.config import LABEL
-from claimwing.evaluation.curves import ranking_metrics
-from claimwing.models.boosted import BoostedTrees, Tree
+from claimwing.evaluation.curves import average_precision, curve_of_tallies
+from claimwing.models.boosted import BoostedTrees, Tree, input_columns, probability
 from claimwing.models.training_set import TrainingSet
 from claimwing.operators.frames import collect_bounded
+from claimwing.operators.ordered import cut_points
+from claimwing.session import materialize, shuffle_partitions
+
+_PACKED_SCHEMA = "n_trees bigint, slice bigint, threshold array<double>, rows array<bigint>, positives array<bigint>"
+_TALLIES_SCHEMA = "n_trees bigint, threshold double, rows bigint, positives bigint"
 
 
 def stop_early(trees: Iterator[Tree], data: TrainingSet, patience: int) -> BoostedTrees:
     """Take trees until `patience` in a row bring no better average precision, and keep those up to the best.
 
-    Training cannot stop within `patience` trees of the best so far, so all of those are grown first and judged in
-    one job. Without validation positives nothing can be judged, and all trees are kept.
+    Training cannot stop within `patience` trees of the best so far, so all of those are grown first and judged
+    together. Without validation positives nothing can be judged, and all trees are kept.
     """
     if data.val.where(F.col(LABEL) == 1).isEmpty():
         return BoostedTrees(tuple(trees), data.n_inputs)
     grown, n_best, best_area = (), 0, -1.0
     while further := tuple(islice(trees, max(n_best, 1) + patience - len(grown))):
-        stages = BoostedTrees(grown + further, data.n_inputs).staged_scores(data.val, after=len(grown))
-        areas = ranking_metrics(stages, ["n_trees"]).select("n_trees", "auc_pr")
+        areas = staged_average_precision(BoostedTrees(grown + further, data.n_inputs), data.val, after=len(grown))
         for n_trees, area in sorted(collect_bounded(areas, len(further), "boosting stages")):
             if area > best_area:
                 n_best, best_area = n_trees, area
         grown += further
     return BoostedTrees(grown[:n_best], data.n_inputs)
+
+
+def staged_average_precision(model: BoostedTrees, encoded: DataFrame, after: int = 0) -> DataFrame:
+    """Give the exact average precision, `auc_pr`, of the first `n_trees` trees, for every count above `after`."""
+    cuts = cut_points(model.score(encoded), "p_delay")
+    pack = partial(_packed_tallies, trees=model.trees, after=after, cuts=np.array(cuts))
+    tallies = (
+        encoded.select("inputs", LABEL)
+        .mapInArrow(pack, _PACKED_SCHEMA)
+        .repartition(shuffle_partitions(encoded.sparkSession), "n_trees", "slice")
+        .groupBy("n_trees", "slice")
+        .applyInArrow(_thinned_tallies, _TALLIES_SCHEMA)
+    )
+    curves = curve_of_tallies(materialize(tallies), ["n_trees"], cuts)
+    return curves.groupBy("n_trees").agg(average_precision().alias("auc_pr"))
+
+
+def _packed_tallies(
+    batches: Iterator[pa.RecordBatch], trees: Sequence[Tree], after: int, cuts: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Count each batch's rows and positives per tree count and distinct score, in one row per slice."""
+    for batch in batches:
+        columns, labels, log_odds = input_columns(batch["inputs"]), batch[LABEL].to_numpy(), np.zeros(batch.num_rows)
+        for n_trees, tree in enumerate(trees, start=1):
+            log_odds += tree.predict(columns)
+            if n_trees > after:
+                yield _pack(n_trees, probability(log_odds), labels, cuts)
+
+
+def _pack(n_trees: int, scores: np.ndarray, labels: np.ndarray, cuts: np.ndarray) -> pa.RecordBatch:
+    thresholds, rows = np.unique(scores, return_counts=True)
+    positives = np.bincount(thresholds.searchsorted(scores[labels == 1]), minlength=len(thresholds))
+    slices, starts = np.unique(cuts.searchsorted(thresholds), return_index=True)
+    tallies = {"threshold": thresholds, "rows": rows, "positives": positives}
+    arrays = {name: pa.ListArray.from_arrays(np.append(starts, len(rows)), values) for name, values in tallies.items()}
+    return pa.record_batch({"n_trees": np.full(len(slices), n_trees), "slice": slices, **arrays})
+
+
+def _thinned_tallies(packed: pa.Table) -> pa.Table:
+    """Merge a slice's tallies, counting every score with the highest positive's score at or below it.
+
+    Scores below all of the slice's positives count with its lowest one. No positive's precision changes by this.
+    """
+    scores, rows, positives = (column.combine_chunks().flatten().to_numpy() for column in packed.columns[2:])
+    thresholds = np.unique(np.append(scores[positives > 0], scores.min()))
+    below = thresholds.searchsorted(scores, side="right") - 1
+    return pa.table(
+        {
+            "n_trees": np.full(len(thresholds), packed["n_trees"][0].as_py()),
+            "threshold": thresholds,
+            "rows": np.bincount(below, rows).astype(np.int64),
+            "positives": np.bincount(below, positives).astype(np.int64),
+        }
+    )

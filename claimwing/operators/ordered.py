@@ -14,6 +14,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimwing.config import SEED
 from claimwing.operators.lookup import Lookup
 from claimwing.session import materialize, shuffle_partitions
 
@@ -23,23 +24,28 @@ SEQUENCE = "_sequence"
 # Several slices per shuffle partition even out the partitions that the slices are hashed to.
 _SLICES_PER_PARTITION = 4
 
+# With this many values per slice to go by, the slices' sizes differ by about a tenth.
+_PROBES_PER_SLICE = 100
+
 
 def cut_points(rows: DataFrame, value: str) -> list[float]:
     """Estimate values that cut a numeric column into slices of similar size, however its values crowd together.
 
-    The cuts only balance the work: results are the same for any cuts.
+    The cuts only balance the work: results are the same for any cuts. Like Spark's own range boundaries, they are
+    read off a random selection of values whose size does not grow with the rows.
     """
     n_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    n_probes = _PROBES_PER_SLICE * n_slices
+    probes = rows.select(value).sample(n_probes / max(rows.count(), n_probes), seed=SEED)
     shares = [i / n_slices for i in range(1, n_slices)]
-    return sorted(set(rows.approxQuantile(value, shares, relativeError=0.25 / n_slices)))
+    return sorted(set(probes.approxQuantile(value, shares, relativeError=0.1 / n_slices)))
 
 
 def with_slice(rows: DataFrame, value: str, cuts: Sequence[float]) -> DataFrame:
-    """Add `SLICE`, the number of `cuts` at or below the row's `value`."""
+    """Add `SLICE`, the number of `cuts` at or below the row's `value`. Null values are in slice -1."""
     edges = [-math.inf, *([cut for cut in cuts if math.isfinite(cut)] or [0.0]), math.inf]
     bucketed = Bucketizer(splits=edges, inputCol=value, outputCol=SLICE).transform(rows)
-    # Declaring the slice non-null keeps joins on it from pushing a second search down into the scan.
-    return bucketed.withColumn(SLICE, F.coalesce(F.col(SLICE).cast("int"), F.lit(0)))
+    return bucketed.withColumn(SLICE, F.coalesce(F.col(SLICE).cast("int"), F.lit(-1)))
 
 
 def running_totals(
@@ -66,7 +72,7 @@ def running_totals(
         .select(
             *groups,
             SLICE,
-            *[(F.sum(name).over(slices_so_far) - F.col(name)).alias(f"running_{name}") for name in counts],
+            *[(F.sum(name).over(slices_so_far) - F.col(name)).alias(f"_before_{name}") for name in counts],
             *[F.sum(name).over(whole_group).alias(f"total_{name}") for name in counts],
         )
     )
@@ -75,8 +81,11 @@ def running_totals(
         .orderBy(direction(value))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    shifted = {f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(within_slice) for name in counts}
-    return sliced.join(offsets, [*groups, SLICE]).withColumns(shifted).drop(SLICE)
+    # The window comes first because it leaves the rows partitioned and sorted just as the join needs them.
+    joined = sliced.withColumns({f"running_{name}": F.sum(name).over(within_slice) for name in counts})
+    joined = joined.join(offsets, [*groups, SLICE])
+    shifted = {f"running_{name}": F.col(f"running_{name}") + F.col(f"_before_{name}") for name in counts}
+    return joined.withColumns(shifted).drop(SLICE, *[f"_before_{name}" for name in counts])
 
 
 def sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -94,7 +103,10 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[Column |
 
 
 def number_slices(sliced: DataFrame, groups: Sequence[str], name: str) -> DataFrame:
-    """Number each group's rows from 1, given materialized `SLICE` and `SEQUENCE` columns that order them."""
+    """Number each group's rows from 1, given `SLICE` and `SEQUENCE` columns that order them alike in every scan.
+
+    A gap in a slice's sequence leaves the same gap in the numbers.
+    """
     keys = [*groups, SLICE]
     spans = sliced.groupBy(*keys).agg(F.min(SEQUENCE).alias("first"), F.max(SEQUENCE).alias("last"))
     length = F.col("last") - F.col("first") + 1

@@ -1,15 +1,14 @@
-"""Missing values, distinct values and range of many columns in one pass."""
+"""Missing values, distinct values and range of many columns, each of which is read once."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField
+from pyspark.sql.types import DataType, IntegralType, NumericType
 
-from claimwing.functions.numeric import nan_to_null
-from claimwing.operators.frames import small_table
+from claimwing.operators.frames import small_table, union_all, without_nan
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -17,32 +16,38 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Cells are counted per column and value before anything is shuffled, so frequent values cost one row per task.
     """
-    cells = rows.select(F.inline(F.array(*[_cell(i, rows.schema[name]) for i, name in enumerate(columns)])))
-    counts = cells.groupBy("position", "number", "exact").agg(F.count("*").alias("n"))
-    placeholders = small_table(rows.sparkSession, [(i, 0) for i in range(len(columns))], "position int, n bigint")
-    is_missing = F.col("number").isNull() & F.col("exact").isNull()
-    n_rows, n_missing = F.sum("n"), F.sum(F.when(is_missing, F.col("n")))
-    profiles = (
-        counts.unionByName(placeholders, allowMissingColumns=True)
-        .groupBy("position")
+    by_kind: dict[str, list[str]] = {}
+    for name in columns:
+        by_kind.setdefault(_widest_kind(rows.schema[name].dataType), []).append(name)
+    counts = union_all(_value_counts(rows, names, kind) for kind, names in by_kind.items())
+    no_cells = small_table(rows.sparkSession, [(name, 0, True, None) for name in columns], counts.schema.toNullable())
+    n_rows, n_missing = F.sum("n"), F.sum(F.when(F.col("is_missing"), F.col("n")))
+    return (
+        counts.unionByName(no_cells)
+        .groupBy("column_name")
         .agg(
             n_rows.alias("n_rows"),
             n_missing.alias("n_missing"),
             (n_missing == n_rows).alias("all_missing"),
-            F.count_if(~is_missing).alias("n_distinct"),
+            F.count_if(~F.col("is_missing")).alias("n_distinct"),
             F.min("number").alias("min_value"),
             F.max("number").alias("max_value"),
         )
     )
-    return profiles.select(F.lit(list(columns))[F.col("position")].alias("column_name"), *profiles.columns[1:])
-
-
-def _cell(position: int, field: StructField) -> Column:
-    """Hold a value as a double, and as text where a double cannot tell it from other values."""
-    value = F.col(f"`{field.name}`")
-    if isinstance(field.dataType, NumericType):
-        number = nan_to_null(value.cast("double"))
-        exact = F.when(F.abs(number) >= 2.0**53, value.cast("string"))
-    else:
-        number, exact = F.lit(None).cast("double"), value.cast("string")
-    return F.struct(F.lit(position).alias("position"), number.alias("number"), exact.alias("exact"))
+
+
+def _widest_kind(kind: DataType) -> str:
+    if isinstance(kind, IntegralType):
+        return "bigint"
+    return "double" if isinstance(kind, NumericType) else "string"
+
+
+def _value_counts(rows: DataFrame, names: list[str], kind: str) -> DataFrame:
+    widened = without_nan(rows.select(*[F.col(f"`{name}`").cast(kind) for name in names]))
+    cells = widened.unpivot([], None, "column_name", "value")
+    number = F.lit(None) if kind == "string" else F.col("value")
+    return (
+        cells.groupBy("column_name", "value")
+        .agg(F.count("*").alias("n"))
+        .select("column_name", "n", F.isnull("value").alias("is_missing"), number.cast("double").alias("number"))
+    )

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimwing.functions.numeric import sum_or_zero
-from claimwing.operators.ordered import cut_points, running_totals
+from claimwing.operators.lookup import Lookup
+from claimwing.operators.ordered import SLICE, cut_points, running_totals, with_slice
 from claimwing.session import materialize
 
 
@@ -28,6 +29,29 @@ def ranked_values(rows: DataFrame, groups: Sequence[str], value: Column) -> Data
     return ranked.unionByName(tallies.where(F.col("value").isNull()), allowMissingColumns=True)
 
 
+def ranked_near(rows: DataFrame, groups: Sequence[str], value: Column, quantiles: Sequence[float]) -> DataFrame:
+    """Give `ranked_values` that are good for counts, means and the given `quantiles` only, reading `rows` four times.
+
+    This suits values that rarely repeat. Only the slices in which those quantiles lie are shuffled value by value;
+    each of the others becomes a single row that holds its mean.
+    """
+    values = rows.select(*groups, value.cast("double").alias("value"))
+    sliced, keys = with_slice(values, "value", cut_points(values, "value")), [*groups, SLICE]
+    slices = materialize(_ranked_slices(sliced, groups))
+
+    n, running_n, is_needed = F.col("n"), F.col("running_n"), F.lit(False)
+    for position in map(_position, quantiles):
+        is_needed |= ((running_n > F.floor(position)) & (running_n - n <= F.ceil(position))).eqNullSafe(True)
+    needed = Lookup.measure(slices.where(is_needed).select(*keys, (running_n - n).alias("running_n"), "total_n"))
+    in_detail = (
+        needed.attach(sliced, keys, spread_by="value", how="inner")
+        .groupBy(*keys, "running_n", "total_n", "value")
+        .agg(F.count("*").alias("n"))
+        .withColumn("running_n", running_n + F.sum(n).over(Window.partitionBy(*keys).orderBy("value")))
+    )
+    return slices.where(~is_needed).unionByName(in_detail).drop(SLICE)
+
+
 def count_where(condition: Column) -> Column:
     """Aggregate ranked values to the number of original rows that meet `condition`."""
     return sum_or_zero(F.when(condition, F.col("n")))
@@ -40,10 +64,24 @@ def mean_of(value: Column) -> Column:
 
 def quantile(q: float) -> Column:
     """Aggregate ranked values to the quantile `q`, interpolating at position q * (n - 1) of the sorted values."""
-    position = (F.col("total_n") - 1) * q
+    position = _position(q)
     below, above = _value_at(F.floor(position)), _value_at(F.ceil(position))
     return below + (above - below) * F.max(position - F.floor(position))
 
 
+def _ranked_slices(sliced: DataFrame, groups: Sequence[str]) -> DataFrame:
+    is_known, whole_group = F.col("value").isNotNull(), Window.partitionBy(*groups)
+    n_known = F.sum(F.when(is_known, F.col("n")))
+    # Rounding must not carry a slice's mean past a value of a neighbouring slice.
+    mean = F.least(F.greatest(F.avg("value"), F.min("value")), F.max("value"))
+    ranks = {"running_n": n_known.over(whole_group.orderBy(SLICE)), "total_n": n_known.over(whole_group)}
+    slices = sliced.groupBy(*groups, SLICE).agg(mean.alias("value"), F.count("*").alias("n"))
+    return slices.withColumns({name: F.when(is_known, rank) for name, rank in ranks.items()})
+
+
+def _position(q: float) -> Column:
+    return (F.col("total_n") - 1) * q
+
+
 def _value_at(position: Column) -> Column:
     return F.min(F.when(F.col("running_n") > position, F.col("value")))

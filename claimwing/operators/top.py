@@ -1,4 +1,7 @@
-"""The first row, or the first few, of every group."""
+"""The first row, or the first few, of every group.
+
+Every task reduces its own rows before the shuffle, so a group that holds most rows costs no more than any other.
+"""
 
 from __future__ import annotations
 
@@ -6,23 +9,34 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
+def keep_first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Keep the row with the lowest `order` per key. Null keys are equal; rows tied in `order` must be copies.
 
-    This is an aggregation, so every task reduces its own rows to one per key before the shuffle and a hot key
-    costs no more than any other. Aggregating column by column lets Spark drop unused ones at the scan.
+    Where all other columns are numbers, Spark can reduce the rows in a hash table. Otherwise it has to sort them.
     """
-    others = [F.min_by(rows[f"`{name}`"], order).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*others).select(*[f"`{name}`" for name in rows.columns])
+    others = [field for field in rows.schema if field.name not in keys]
+    if all(isinstance(field.dataType, NumericType) for field in others):
+        firsts = rows.groupBy(*keys).agg(*[F.min_by(f"`{field.name}`", order).alias(field.name) for field in others])
+    else:
+        firsts = top_per_group(rows, sortable_key(keys), [order], 1, name="_position")
+    return firsts.select(*[f"`{name}`" for name in rows.columns])
 
 
-def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
-    """Keep each group's first `n` rows in `order`, numbered from 1 in `rank_no`.
+def top_per_group(
+    rows: DataFrame, groups: Sequence[Column | str], order: Sequence[Column | str], n: int, name: str = "rank_no"
+) -> DataFrame:
+    """Keep each group's first `n` rows in `order`, numbered from 1 in the column `name`.
 
     Spark plans a rank filter as a group limit on both sides of the shuffle, so each task sends on at most `n` rows
     of a group.
     """
     position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
-    return rows.withColumn("rank_no", position).where(F.col("rank_no") <= n)
+    return rows.withColumn(name, position).where(F.col(name) <= n)
+
+
+def sortable_key(keys: Sequence[str]) -> list[Column | str]:
+    """Lead a grouping key with its hash. The groups stay the same, but sorting by them mostly compares one number."""
+    return [F.xxhash64(*keys), *keys]

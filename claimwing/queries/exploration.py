@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimwing.exploration import distributions, exposure, rates, route_mix
 from claimwing.plans import explore
 from claimwing.plans.clean import store_clean
-from claimwing.queries.inputs import clean_rows, low_cost_records
+from claimwing.queries.inputs import clean_figures, clean_rows, low_cost_records
 from claimwing.sources.tables import read_table
 from claimwing.sources.workspace import Workspace
 
@@ -21,12 +21,12 @@ def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the distribution of arrival delays in 100 bins."""
-    return distributions.delay_histogram(clean_rows(spark, data_dir))
+    return distributions.delay_histogram(clean_figures(spark, data_dir))
 
 
 def delay_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the smooth density of arrival delays at 500 points."""
-    return distributions.delay_density(clean_rows(spark, data_dir))
+    return distributions.delay_density(clean_figures(spark, data_dir))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,22 +36,22 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the low-cost carriers by their share of compensable delays."""
-    return rates.rate_by_carrier(clean_rows(spark, data_dir), read_table(spark, data_dir, "carriers"))
+    return rates.rate_by_carrier(clean_figures(spark, data_dir), read_table(spark, data_dir, "carriers"))
 
 
 def rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the share of compensable delays over the hours of the day."""
-    return rates.rate_by_hour(clean_rows(spark, data_dir))
+    return rates.rate_by_hour(clean_figures(spark, data_dir))
 
 
 def rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the share of compensable delays over the months of the year."""
-    return rates.rate_by_month(clean_rows(spark, data_dir))
+    return rates.rate_by_month(clean_figures(spark, data_dir))
 
 
 def top_delay_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the 20 origins and the 20 destinations with the highest share of compensable delays."""
-    return rates.top_delay_airports(clean_rows(spark, data_dir))
+    return rates.top_delay_airports(clean_figures(spark, data_dir))
 
 
 def rate_by_aircraft_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,29 +66,29 @@ def aircraft_age_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate the share of compensable delays by weekday and hour."""
-    return rates.weekday_hour_heatmap(clean_rows(spark, data_dir))
+    return rates.weekday_hour_heatmap(clean_figures(spark, data_dir))
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how rare compensable delays are."""
-    return rates.class_balance(clean_rows(spark, data_dir))
+    return rates.class_balance(clean_figures(spark, data_dir))
 
 
 def compensation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total what is owed to one passenger per flight, by carrier and year, with subtotals."""
-    return exposure.compensation_exposure(clean_rows(spark, data_dir))
+    return exposure.compensation_exposure(clean_figures(spark, data_dir))
 
 
 def eligible_delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each carrier's compensable delays down by main cause, to judge how many claims may be denied."""
-    return exposure.eligible_delay_causes(clean_rows(spark, data_dir))
+    return exposure.eligible_delay_causes(clean_figures(spark, data_dir))
 
 
 def route_adjusted_carrier_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each carrier's delays with what its mix of routes predicts, to uncover Simpson's paradox."""
-    return route_mix.route_adjusted_rates(clean_rows(spark, data_dir))
+    return route_mix.route_adjusted_rates(clean_figures(spark, data_dir))
 
 
 def carrier_route_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the carriers' and the routes' tendencies to long delays together."""
-    return route_mix.carrier_route_effects(clean_rows(spark, data_dir))
+    return route_mix.carrier_route_effects(clean_figures(spark, data_dir))

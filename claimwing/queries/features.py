@@ -15,7 +15,7 @@ from claimwing.models import explain
 from claimwing.operators.frames import collect_bounded, small_table
 from claimwing.plans import features
 from claimwing.plans.clean import store_clean
-from claimwing.queries.inputs import clean_rows, feature_rows, low_cost_records, split_rows
+from claimwing.queries.inputs import clean_figures, feature_rows, low_cost_records, split_rows
 from claimwing.session import materialize
 from claimwing.sources.workspace import Workspace
 
@@ -37,7 +37,7 @@ def split_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the clean flights 70/15/15 at random while keeping the class shares."""
-    flights = split.split_at_random(materialize(clean_rows(spark, data_dir).select("record_id", LABEL)))
+    flights = split.split_at_random(materialize(clean_figures(spark, data_dir).select("record_id", LABEL)))
     for row in collect_bounded(split.split_statistics(flights), len(SPLITS), "splits"):
         logger.info("%s has %d flights, %s%% of them eligible.", row.split, row.n_samples, row.positive_rate_pct)
     return flights
@@ -57,7 +57,7 @@ def rate_fallback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_forward_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test month by month whether a route's past predicts its delays better than the global rate does."""
-    return rates.walk_forward(clean_rows(spark, data_dir))
+    return rates.walk_forward(clean_figures(spark, data_dir))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from claimwing.models.store import DelayModel, save_model
 from claimwing.models.training import fit_model
 from claimwing.models.training_set import TrainingSet
 from claimwing.plans.features import store_features
-from claimwing.records.cleaning import clean_flights, is_kept_carrier, mark_unknown_hours
+from claimwing.records.cleaning import FLIGHT_KEY, clean_flights, is_kept_carrier, mark_unknown_hours
 from claimwing.sources.tables import read_table, with_working_names
 from claimwing.sources.workspace import Workspace
 
@@ -33,16 +33,24 @@ def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_flights(low_cost_records(spark, data_dir))
 
 
+def clean_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give `clean_rows` without their descriptive text, which lets repeats be removed without sorting."""
+    records = low_cost_records(spark, data_dir)
+    descriptions = [name for name, kind in records.dtypes if kind == "string" and name not in FLIGHT_KEY]
+    return clean_flights(records.drop(*descriptions))
+
+
 def split_rows(workspace: Workspace, data_dir: str, *columns: str) -> DataFrame:
     """Give the dated clean flights with their id, label and split, and only the further `columns` asked for."""
-    flights = with_route_and_age(clean_rows(workspace.spark, data_dir)).select("record_id", "year", LABEL, *columns)
+    flights = with_route_and_age(clean_figures(workspace.spark, data_dir)).select("record_id", "year", LABEL, *columns)
     return split_by_year(workspace.write_table(_MODELLING_ROWS, flights))
 
 
 def feature_rows(workspace: Workspace, data_dir: str) -> DataFrame:
     """Store the features table and the historical rates, without the wide tables that the stages keep on the way."""
     flights = select_features(with_route_and_age(clean_rows(workspace.spark, data_dir)), "year")
-    return store_features(workspace, split_by_year(mark_unknown_hours(workspace.write_table(_MODELLING_ROWS, flights))))
+    stored = workspace.write_table(_MODELLING_ROWS, flights)
+    return store_features(workspace, split_by_year(mark_unknown_hours(stored)))
 
 
 def trained_model(spark: SparkSession, data_dir: str, name: str) -> tuple[Workspace, DelayModel | None]:

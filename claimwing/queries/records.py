@@ -17,8 +17,7 @@ from claimwing.queries.inputs import filed_records, low_cost_records
 from claimwing.records import audit, distances, summaries
 from claimwing.records.cleaning import FLIGHT_KEY
 from claimwing.records.corrections import CurrentFlights, RouteCounts
-from claimwing.sources.airports import airport_lookup, load_airport_lookup, write_airport_list
-from claimwing.sources.deliveries import restore_files
+from claimwing.sources.airports import airport_lookup
 from claimwing.sources.schemas import FILING
 from claimwing.sources.tables import read_table
 from claimwing.sources.workspace import Workspace
@@ -37,34 +36,6 @@ def ingest_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_flights(Workspace.scratch(spark), data_dir, "flights")
 
 
-def ingest_csv_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the archived CSV files and ingest them, setting aside unusable files and broken lines."""
-    workspace = Workspace.scratch(spark)
-    folder = workspace.path("delivery")
-    restore_files(read_table(spark, data_dir, "flight_lines"), folder)
-    return ingest.ingest_delivery(workspace, folder).select(
-        "file_name",
-        "flight_date",
-        "airline_code",
-        "flight_number",
-        "origin",
-        "origin_city",
-        "destination",
-        "sched_dep_hhmm",
-        "delay_minutes",
-        "cancelled",
-        "distance_miles",
-    )
-
-
-def load_airports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the airports as the raw CSV list, and build the stored coordinate lookup from that."""
-    workspace = Workspace.scratch(spark)
-    list_path = workspace.path("airport_list")
-    write_airport_list(read_table(spark, data_dir, "airports"), list_path)
-    return load_airport_lookup(workspace, list_path)
-
-
 def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per flown low-cost flight, with its label, calendar columns, distance and compensation."""
     workspace = Workspace.scratch(spark)
@@ -91,7 +62,8 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every record that does not reach the clean table, with the reason."""
     rejected = audit.rejected_records(filed_records(spark, data_dir))
-    return Workspace.scratch(spark).write_table(REJECTED_FLIGHTS, rejected).select("record_id", "reason", "duplicate_of")
+    quarantine = Workspace.scratch(spark).write_table(REJECTED_FLIGHTS, rejected)
+    return quarantine.select("record_id", "reason", "duplicate_of")
 
 
 def duplicate_flight_keys(spark: SparkSession, data_dir: str) -> DataFrame:

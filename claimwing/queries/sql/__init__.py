@@ -19,6 +19,10 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """Give one statement, with those it includes written out as subqueries."""
-    text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    """Give one statement, ready to run."""
+    return expand(resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def expand(text: str) -> str:
+    """Write out, as subqueries, the statements that some SQL includes."""
     return _INCLUDE.sub(lambda included: f"(\n{statement(included[1])})", text)

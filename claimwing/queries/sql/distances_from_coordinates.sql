@@ -1,6 +1,6 @@
 WITH places AS (
     SELECT iata, radians(latitude) AS lat, radians(longitude) AS lon
-    FROM $load_airports
+    FROM $airport_lookup
     WHERE isfinite(latitude) AND isfinite(longitude)
 ), measured AS (
     SELECT

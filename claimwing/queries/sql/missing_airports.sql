@@ -10,6 +10,6 @@ SELECT
     count(*) AS n_flights,
     row_number() OVER (PARTITION BY role ORDER BY code)::INT AS rank_no
 FROM uses
-LEFT JOIN $load_airports ON iata = code
+LEFT JOIN $airport_lookup ON iata = code
 WHERE code IS NOT NULL AND NOT coalesce(isfinite(latitude) AND isfinite(longitude), false)
 GROUP BY role, code, iata

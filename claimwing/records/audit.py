@@ -84,13 +84,13 @@ def rejected_records(flights: DataFrame, carriers: Sequence[str] = LOW_COST_CARR
     repeated = Lookup.measure(materialize(filings.where(F.col("n") > 1).drop("n")))
 
     is_repeat = F.col("record_id") > F.col("first_record_id")
-    rejected_late = repeated.attach(flown, ["flight"], spread_by="record_id").select(
-        *flights.columns,
-        F.when(is_repeat, DUPLICATE).otherwise(flight_fault(flights)).alias("reason"),
-        F.when(is_repeat, F.col("first_record_id")).alias("duplicate_of"),
+    reason = F.coalesce("early_fault", F.when(is_repeat, DUPLICATE), flight_fault(flights))
+    return (
+        repeated.attach(judged, ["flight"], spread_by="record_id")
+        .withColumns({"reason": reason, "duplicate_of": F.when(is_repeat, F.col("first_record_id"))})
+        .where(F.col("reason").isNotNull())
+        .drop("early_fault", "flight", "first_record_id")
     )
-    rejected_early = judged.select(*flights.columns, F.col("early_fault").alias("reason"))
-    return rejected_late.unionByName(rejected_early, allowMissingColumns=True).where(F.col("reason").isNotNull())
 
 
 def repeated_flights(flights: DataFrame) -> DataFrame:

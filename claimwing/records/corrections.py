@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from claimwing.functions.calendar import month_start
 from claimwing.functions.claims import is_eligible
 from claimwing.operators.frames import without_nan
-from claimwing.operators.top import keep_first
+from claimwing.operators.top import keep_first, sortable_key
 from claimwing.records.cleaning import FLIGHT_KEY, is_flown, is_kept_carrier, with_parsed_date
 from claimwing.sources.monthly_table import MonthlyTable
 from claimwing.sources.workspace import Workspace
@@ -73,7 +73,7 @@ def _latest(records: DataFrame) -> DataFrame:
         .when(F.bool_and(outcome == UNCHANGED), UNCHANGED)
         .otherwise(UPDATED)
     )
-    latest = records.groupBy(*FLIGHT_KEY).agg(
+    latest = records.groupBy(*sortable_key(FLIGHT_KEY)).agg(
         F.max_by(F.struct(*fields), F.struct("received_at", "source_id")).alias("record"),
         merged_outcome.alias("outcome"),
     )

@@ -21,10 +21,11 @@ class Files:
 
     def names_in(self, folder: str) -> list[str]:
         """List a folder's entries in name order; a missing folder has none."""
-        system, location = self._locate(folder)
-        if not system.exists(location):
-            return []
-        return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+        return sorted(entry.getPath().getName() for entry in self._entries(folder))
+
+    def folders_in(self, folder: str) -> list[str]:
+        """List those of `names_in` that are folders."""
+        return sorted(entry.getPath().getName() for entry in self._entries(folder) if entry.isDirectory())
 
     def read_text(self, path: str) -> str:
         """Read a small UTF-8 file."""
@@ -47,6 +48,10 @@ class Files:
         if not system.rename(draft, location):
             raise OSError(f"Could not create {path}")
 
+    def _entries(self, folder: str) -> list[JavaObject]:
+        system, location = self._locate(folder)
+        return list(system.listStatus(location)) if system.exists(location) else []
+
     def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
         location = self._path_class(path)
         return location.getFileSystem(self._settings), location

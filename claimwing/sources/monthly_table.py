@@ -87,7 +87,11 @@ class MonthlyTable:
         return F.coalesce(F.trunc(F.to_date(self.date_column), "month").cast("string"), F.lit(_UNDATED))
 
     def _folders(self) -> dict[str, list[str]]:
+        """Give each month's current folders, first dividing a table that was stored as a whole into months."""
         version = self.workspace.latest(self.name)
+        if version and "folders" not in version.details:
+            self.replace(self.read())
+            version = self.workspace.latest(self.name)
         return version.details["folders"] if version else {}
 
     def _commit(self, rows: DataFrame, kept: dict[str, list[str]]) -> None:

@@ -2,7 +2,8 @@
 
 Every output has a name, and every write of it goes to a new numbered folder, `<root>/<name>/v000001`. A version
 counts only once its commit note exists, and readers take the highest version that has one. So replacing an output
-is atomic, a half-written one is never read, and nothing is ever overwritten or deleted.
+is atomic, a half-written one is never read, and nothing is ever overwritten or deleted. `stale_folders` says
+which folders can be removed once their last readers have finished.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from claimwing.errors import MissingInputError
+from claimwing.functions.csv_text import CSV_DIALECT
 from claimwing.operators.frames import small_table
 from claimwing.session import materialize, shared_folder
 from claimwing.sources.files import Files
@@ -26,9 +28,6 @@ from claimwing.sources.files import Files
 _COMMIT_NOTE = "_commit.json"
 _VERSION_NAME = re.compile(r"v(\d+)")
 
-# Standard CSV: inner quotes are doubled, and white space is part of the value.
-CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "encoding": "UTF-8"}
-
 
 @dataclass(frozen=True)
 class Version:
@@ -48,6 +47,13 @@ class Version:
         """The full path of the version's folder."""
         return f"{self.parent}/{self.folder}"
 
+    def data_paths(self, parts: Sequence[str] | None = None) -> list[str]:
+        """List where the data lies. A version in named parts may keep unchanged ones in earlier versions' folders."""
+        if (folders := self.details.get("folders")) is None:
+            return [self.path]
+        wanted = folders if parts is None else parts
+        return [f"{self.parent}/{folder}" for part in wanted for folder in folders.get(part, ())]
+
 
 class Workspace:
     """Named, versioned outputs under one root folder. Each output may have one writer at a time."""
@@ -123,13 +129,20 @@ class Workspace:
         reader = self.spark.read.schema(StructType.fromJson(version.details["schema"])).options(**CSV_DIALECT)
         return reader.csv(version.path, header=True, multiLine=True)
 
+    def stale_folders(self, name: str = "") -> Iterator[str]:
+        """List the replaced folders of an output, of a folder of outputs, or of the whole workspace."""
+        if (current := self.latest(name)) is None:
+            for folder in self._files.folders_in(self.path(name)):
+                yield from self.stale_folders(f"{name}/{folder}".lstrip("/"))
+            return
+        in_use = set(current.data_paths())
+        for older in (Version(current.parent, n) for n in self._version_numbers(name) if n < current.number):
+            parts = [f"{older.path}/{folder}" for folder in self._files.folders_in(older.path)]
+            yield from [older.path] if in_use.isdisjoint(parts) else [part for part in parts if part not in in_use]
+
     def _scan(self, version: Version, parts: Sequence[str] | None = None) -> DataFrame:
         schema = StructType.fromJson(version.details["schema"])
-        paths = [version.path]
-        if (folders := version.details.get("folders")) is not None:
-            wanted = folders if parts is None else parts
-            paths = [f"{version.parent}/{folder}" for part in wanted for folder in folders.get(part, ())]
-        if not paths:
+        if not (paths := version.data_paths(parts)):
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*paths).select(*[f"`{name}`" for name in schema.names])
 

@@ -14,11 +14,14 @@ from claimwing.sources.workspace import Workspace
 
 REPLAY_BATCHES = 3
 
+# By default Spark ignores a new file whose timestamp is a week older than the newest that it has seen.
+_ANY_FILE_AGE = "36500d"
+
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, with an input table's declared schema and working names."""
-    reader = spark.readStream.schema(ddl(INPUT_TABLES[table])).option("maxFilesPerTrigger", files_per_batch)
-    return with_working_names(reader.parquet(folder))
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
+    return with_working_names(reader.schema(ddl(INPUT_TABLES[table])).parquet(folder))
 
 
 def replay_table(workspace: Workspace, data_dir: str, table: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:

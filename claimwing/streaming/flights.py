@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from claimwing.functions.claims import is_eligible
 from claimwing.functions.numeric import nan_to_null, percent
-from claimwing.operators.top import keep_first
+from claimwing.operators.top import keep_first, sortable_key
 from claimwing.plans.clean import CLEANED_FLIGHTS, judged_flights
 from claimwing.records.cleaning import FLIGHT_KEY, is_cancelled, is_flown, is_kept_carrier, with_parsed_date
 from claimwing.records.corrections import CurrentFlights, RouteCounts
@@ -88,7 +88,7 @@ def keep_daily_airport_delays(workspace: Workspace, records: DataFrame) -> DataS
 
 
 def _flight_states(filings: DataFrame) -> DataFrame:
-    flights = filings.groupBy(*FLIGHT_KEY).agg(
+    flights = filings.groupBy(*sortable_key(FLIGHT_KEY)).agg(
         F.max(F.struct("received_at", "update_id", "delay_minutes", "qualifies")).alias("latest"),
         F.count("*").alias("n_filings"),
         F.bool_or("qualifies").alias("ever_qualified"),

@@ -11,7 +11,7 @@ from claimwing.evaluation.scores import has_outcome, has_valid_score
 from claimwing.evaluation.thresholds import confusion_counts
 from claimwing.features.rates import HistoricalRates
 from claimwing.functions.calendar import week_start
-from claimwing.functions.claims import is_eligible
+from claimwing.functions.claims import STANDARD_ASSUMPTIONS, Assumptions, is_eligible
 from claimwing.models.scoring import score_filings
 from claimwing.models.settings import LOGISTIC
 from claimwing.models.store import load_model
@@ -40,13 +40,16 @@ def score_arriving_filings(workspace: Workspace, filings: DataFrame, model_name:
     return for_each_batch(workspace, STREAMED_SCORES, filings, append)
 
 
-def raise_fare_alerts(workspace: Workspace, quotes: DataFrame, scores: DataFrame) -> DataStreamWriter:
+def raise_fare_alerts(
+    workspace: Workspace, quotes: DataFrame, scores: DataFrame, assumed: Assumptions = STANDARD_ASSUMPTIONS
+) -> DataStreamWriter:
     """Append an alert, exactly once, for each quote and model under which a flight in the fixed `scores` pays."""
-    watchlist = Lookup.measure(workspace.write_table(FARE_WATCHLIST, fare_watchlist(scores.where(can_be_valued()))))
+    promising = fare_watchlist(scores.where(can_be_valued()), assumed)
+    watchlist = Lookup.measure(workspace.write_table(FARE_WATCHLIST, promising))
     table = MonthlyTable(workspace, FARE_ALERTS, "quoted_at")
 
     def append(batch: DataFrame) -> None:
-        table.append_new(fare_alerts(batch, watchlist), ["quote_id", "model"])
+        table.append_new(fare_alerts(batch, watchlist, assumed), ["quote_id", "model"])
 
     return for_each_batch(workspace, FARE_ALERTS, quotes, append)
 

@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimwing.functions.claims import Trip
+from claimwing.functions.claims import STANDARD_ASSUMPTIONS, Assumptions, Trip
 from claimwing.operators.lookup import Lookup
 from claimwing.session import materialize
 from claimwing.valuation.flights import standard_trip
@@ -44,10 +44,12 @@ def last_quotes_before(flight_days: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
-def value_at_quoted_fares(scored: DataFrame, quotes: DataFrame) -> DataFrame:
+def value_at_quoted_fares(
+    scored: DataFrame, quotes: DataFrame, assumed: Assumptions = STANDARD_ASSUMPTIONS
+) -> DataFrame:
     """Value each scored flight at its last fare before the day of travel, or else at its band's typical price."""
     fares = Lookup.measure(materialize(last_quotes_before(scored, quotes)))
-    typical = standard_trip()
+    typical = standard_trip(assumed)
     trip = replace(typical, ticket=F.coalesce("ticket_price_eur", typical.ticket))
     return fares.attach(scored, FLIGHT_DAY, spread_by="score_id").select(
         "score_id",
@@ -59,7 +61,7 @@ def value_at_quoted_fares(scored: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
-def fare_watchlist(scored: DataFrame) -> DataFrame:
+def fare_watchlist(scored: DataFrame, assumed: Assumptions = STANDARD_ASSUMPTIONS) -> DataFrame:
     """Keep each flight's latest score under each model, if any price above zero would make it pay."""
     figures = {
         "flight_date": F.col("flight_date"),
@@ -71,12 +73,12 @@ def fare_watchlist(scored: DataFrame) -> DataFrame:
         .groupBy("flight_id", "model")
         .agg(*[F.max_by(figure, "score_id").alias(name) for name, figure in figures.items()])
     )
-    return latest.where(replace(_quoted_trip(), ticket=F.lit(0.0)).value > 0)
+    return latest.where(replace(_quoted_trip(assumed), ticket=F.lit(0.0)).value > 0)
 
 
-def fare_alerts(quotes: DataFrame, watchlist: Lookup) -> DataFrame:
+def fare_alerts(quotes: DataFrame, watchlist: Lookup, assumed: Assumptions = STANDARD_ASSUMPTIONS) -> DataFrame:
     """Give one row per distinct quote and model under which the quoted trip has a positive value."""
-    trip = _quoted_trip()
+    trip = _quoted_trip(assumed)
     offers = priced_quotes(quotes).select("quote_id", "flight_id", "quoted_at", "ticket_price_eur").distinct()
     return (
         watchlist.attach(offers, ["flight_id"], spread_by="quote_id", how="inner")
@@ -86,5 +88,5 @@ def fare_alerts(quotes: DataFrame, watchlist: Lookup) -> DataFrame:
     )
 
 
-def _quoted_trip() -> Trip:
-    return Trip(F.col("p_delay"), F.col("compensation_eur"), F.col("ticket_price_eur"))
+def _quoted_trip(assumed: Assumptions) -> Trip:
+    return assumed.trip(F.col("p_delay"), F.col("compensation_eur"), F.col("ticket_price_eur"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimwing.evaluation.scores import has_outcome, has_valid_score
 from claimwing.functions.calendar import month_start
-from claimwing.functions.claims import COMPENSATION_EUR, Trip, is_eligible
+from claimwing.functions.claims import COMPENSATION_EUR, STANDARD_ASSUMPTIONS, Assumptions, Trip, is_eligible
 from claimwing.functions.numeric import clip, grid_points, grid_value, nan_to_null, round_half_even, sum_or_zero
 from claimwing.operators.frames import present
 from claimwing.operators.top import top_per_group
@@ -20,9 +20,9 @@ CURVE_POINTS = 100
 VALUE_COLUMNS = ("compensation_eur", "ticket_price_eur", "total_cost", "expected_income", "ev", "ev_profitable")
 
 
-def standard_trip() -> Trip:
-    """Describe the trip on a scored flight at its band's ticket price and the standard costs."""
-    return Trip.standard(F.col("p_delay"), F.col("distance_km"))
+def standard_trip(assumed: Assumptions = STANDARD_ASSUMPTIONS) -> Trip:
+    """Describe the trip on a scored flight at its band's ticket price."""
+    return Trip.standard(F.col("p_delay"), F.col("distance_km"), assumed)
 
 
 def score_fault() -> Column:
@@ -40,10 +40,10 @@ def to_cents(amount: Column) -> Column:
     return round_half_even(amount, 2)
 
 
-def with_expected_value(scored: DataFrame) -> DataFrame:
+def with_expected_value(scored: DataFrame, assumed: Assumptions = STANDARD_ASSUMPTIONS) -> DataFrame:
     """Add the `VALUE_COLUMNS`. A flight of unknown distance is priced as a short one but gets no income or value."""
     distance = nan_to_null("distance_km")
-    trip = Trip.standard(F.when(distance.isNotNull(), F.col("p_delay")), F.coalesce(distance, F.lit(0.0)))
+    trip = Trip.standard(F.when(distance.isNotNull(), F.col("p_delay")), F.coalesce(distance, F.lit(0.0)), assumed)
     return scored.withColumns(
         {
             "compensation_eur": trip.compensation,
@@ -75,14 +75,14 @@ def best_scenarios(valued: DataFrame, row_id: str) -> DataFrame:
     )
 
 
-def breakeven_curve(scored: DataFrame) -> DataFrame:
+def breakeven_curve(scored: DataFrame, assumed: Assumptions = STANDARD_ASSUMPTIONS) -> DataFrame:
     """Trace each band's break-even probability over ticket prices, and count each model's flights above it.
 
     A flight pays at all prices up to some point of the curve. Flights are counted by that point, so only these
     few counts, not the flights, are repeated along the curve.
     """
     point, n = F.col("point"), F.col("n")
-    flight = standard_trip()
+    flight = standard_trip(assumed)
     reach = scored.groupBy("model", flight.compensation.alias("band"), _prices_cleared(flight).alias("cleared"))
     in_band = F.col("band") == F.col("compensation_eur")
     counts = (
@@ -95,7 +95,7 @@ def breakeven_curve(scored: DataFrame) -> DataFrame:
             sum_or_zero(F.when(in_band & (F.col("cleared") > point), n)).alias("n_above"),
         )
     )
-    offer = Trip(F.lit(None), F.col("compensation_eur"), _curve_price(point))
+    offer = assumed.trip(F.lit(None), F.col("compensation_eur"), _curve_price(point))
     return counts.select(
         "model",
         "compensation_eur",
@@ -107,9 +107,9 @@ def breakeven_curve(scored: DataFrame) -> DataFrame:
     )
 
 
-def backtest_buying(scored: DataFrame) -> DataFrame:
+def backtest_buying(scored: DataFrame, assumed: Assumptions = STANDARD_ASSUMPTIONS) -> DataFrame:
     """Replay buying every ticket with a positive value, and total promised and realised profit per model and month."""
-    promised = standard_trip()
+    promised = standard_trip(assumed)
     delayed = is_eligible(F.col("delay_minutes"))
     realised = replace(promised, p_delay=delayed.cast("double"))
     bought = promised.value > 0

@@ -27,6 +27,15 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
+# No broadcasts and no merging of small partitions: the plans that large data gets.
+LIKE_LARGE_DATA = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.session.timeZone": "Pacific/Auckland",
+}
+
 ORDINARY_FILING = {
     "fl_date": "2021-05-03",
     "airline_code": "WN",
@@ -95,7 +104,12 @@ def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyConnection:
 
 def assert_matches_sql(result: DataFrame, data_dir: str, name: str) -> None:
     """Check a result's columns and rows against the SQL statement of that name."""
-    expected = run_sql(data_dir, sql.statement(name))
+    assert_matches_statement(result, data_dir, sql.statement(name))
+
+
+def assert_matches_statement(result: DataFrame, data_dir: str, statement: str) -> None:
+    """Check a result's columns and rows against some SQL."""
+    expected = run_sql(data_dir, statement)
     assert result.columns == [column[0] for column in expected.description]
     assert_same_rows(result.collect(), expected.fetchall())
 

@@ -34,7 +34,8 @@ def test_shares_must_make_a_whole(shares):
 def test_a_single_year_is_split_at_random_by_class(spark, tmp_path):
     records = [flight(i, arr_delay=200.0 if i < 20 else 0.0) for i in range(120)] + [flight(999, fl_date=None)]
     statistics = features.split_statistics(spark, write_data(tmp_path, flights=records))
-    assert_same_rows(statistics.drop("positive_rate_pct").collect(), [("train", 84, 14), ("val", 18, 3), ("test", 18, 3)])
+    expected = [("train", 84, 14), ("val", 18, 3), ("test", 18, 3)]
+    assert_same_rows(statistics.drop("positive_rate_pct").collect(), expected)
 
 
 def test_the_random_split_is_even_and_independent_of_layout(spark, small_data):

@@ -53,8 +53,8 @@ def pooled_steps(model, scores, labels):
 
 
 def test_monotone_calibration(spark, data):
-    val = stated(data, "labelled_scores").query("split == 'val'")
-    expected = [step for model, rows in val.groupby("model") for step in pooled_steps(model, rows.p_delay, rows.positive)]
+    models = stated(data, "labelled_scores").query("split == 'val'").groupby("model")
+    expected = [step for model, rows in models for step in pooled_steps(model, rows.p_delay, rows.positive)]
     assert_same_rows(evaluation.monotone_calibration(spark, data).collect(), expected)
 
 
@@ -113,7 +113,8 @@ def test_estimated_curve_areas(spark, data):
 
 def test_estimated_delay_quantiles(spark, data):
     estimates = {row.origin: row for row in records.approx_delay_quantiles(spark, data).collect()}
-    for origin, rows in stated(data, "keyed_records").query("cancelled != 1 and -360 <= delay_minutes <= 1440").groupby("origin"):
+    flown = stated(data, "keyed_records").query("cancelled != 1 and -360 <= delay_minutes <= 1440")
+    for origin, rows in flown.groupby("origin"):
         estimate, delays = estimates.pop(origin), rows.delay_minutes
         assert (estimate.n_flights, estimate.mean_delay) == (len(delays), pytest.approx(delays.mean()))
         for q, value in ((0.5, estimate.median_delay), (0.95, estimate.p95_delay), (0.99, estimate.p99_delay)):
@@ -156,7 +157,8 @@ def test_value_density(spark, data):
 def test_route_value_uncertainty(spark, data):
     random, n = np.random.default_rng(99), 200_000
     errors, kept = random.normal(0, 0.02, n), 1 - random.uniform(0.15, 0.50, n)
-    costs = random.normal(25, 5, n).clip(5, 60) + random.normal(8, 1.5, n).clip(4, 16) * random.normal(8.87, 2, n).clip(5, 20)
+    costs = random.normal(25, 5, n).clip(5, 60)
+    costs += random.normal(8, 1.5, n).clip(4, 16) * random.normal(8.87, 2, n).clip(5, 20)
     found = {(row.model, row.route): row for row in valuation.route_value_uncertainty(spark, data).collect()}
     for route in stated(data, "route_breakeven").itertuples():
         row = found.pop((route.model, route.route))

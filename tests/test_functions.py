@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
-from math import inf, nan, pi
+from math import fsum, inf, nan, pi
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,3 +121,14 @@ def test_csv_lines_split_outside_quotes_only(check):
 def test_numbers_are_plain_decimals_or_exponents(check):
     numbers = {"1": 1.0, " -2.5e1 ": -25.0, "+.5": 0.5, "3.": 3.0}
     check(csv_text.parse_number, "string", numbers | dict.fromkeys(["NaN", "inf", "1f", "0x1", ".", "1 2", ""]))
+
+
+def test_an_array_of_numbers_is_read_like_its_elements(check):
+    cases = {"1| -2e1 |1e|.|3 4|-": [1.0, -20.0, None, None, None, None], "1|1d|NaN|\t2": [1.0, None, None, None]}
+    check(lambda text: csv_text.parse_numbers(F.split(text, r"\|")), "string", cases)
+
+
+def test_a_repeatable_sum_does_not_depend_on_the_order(spark):
+    values = spark.range(1, 20_000).select((1 / F.col("id")).alias("v"))
+    (total,) = {values.repartition(n).agg(numeric.repeatable_sum(F.col("v"))).first()[0] for n in (1, 3, 7)}
+    assert total == pytest.approx(fsum(1 / i for i in range(1, 20_000)), rel=1e-14)

@@ -9,12 +9,14 @@ from math import comb
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from claimwing.errors import InvalidInputError, MissingInputError
 from claimwing.models import boosting, explain, store
 from claimwing.models.boosted import BoostedTrees
-from claimwing.models.early_stopping import stop_early
+from claimwing.models.early_stopping import staged_average_precision, stop_early
 from claimwing.models.forest import Forest
 from claimwing.models.settings import (
     BOOSTED_EARLY_STOP,
@@ -29,7 +31,7 @@ from claimwing.models.settings import (
 from claimwing.models.training import fit_all_models, fit_model, tune_logistic
 from claimwing.models.training_set import TrainingSet
 from claimwing.operators.frames import small_table
-from tests.helpers import assert_same_rows, average_precision, exact_logistic_fit, roc_area
+from tests.helpers import assert_same_rows, average_precision, exact_logistic_fit, roc_area, session_settings
 
 FEW_TREES = ModelSettings(forest=ForestSettings(n_trees=40, max_depth=4), boosting=BoostingSettings(25, 3, patience=4))
 
@@ -143,6 +145,29 @@ def test_early_stopping_keeps_the_best_tree_count_and_grows_no_further(data, mod
     assert len(list(supply)) == len(trees) - n_grown
 
 
+def test_staged_areas_are_exact_across_batches(spark, data, models):
+    model, (inputs, labels) = models[BOOSTED_FULL].classifier, as_arrays(data.val)
+    stages = np.cumsum([tree.predict(inputs.T.copy()) for tree in model.trees], axis=0)
+    expected = [(n_trees, average_precision(labels, staged)) for n_trees, staged in enumerate(stages, start=1)]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "40"}):
+        assert_same_rows(staged_average_precision(model, data.val, after=2).collect(), expected[2:])
+
+
+def test_the_forest_scores_as_its_mllib_groves_do(data, monkeypatch):
+    groves, fit = [], RandomForestClassifier.fit
+
+    def recording_fit(estimator, rows):
+        groves.append(grove := fit(estimator, rows))
+        return grove
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", recording_fit)
+    forest, val = Forest.fit(data, ForestSettings(n_trees=40)), data.val.orderBy("record_id")
+    scored = [grove.transform(val.withColumn("features", array_to_vector("inputs"))).collect() for grove in groves]
+    votes = np.sum([[row.rawPrediction[1] for row in rows] for rows in scored], axis=0)
+    assert (forest.n_trees, forest.importances().sum()) == (40, pytest.approx(1))
+    assert forest.score(val).toPandas().p_delay.tolist() == pytest.approx(votes / 40, abs=1e-12)
+
+
 def test_without_validation_positives_all_trees_stay(data, models):
     trees = models[BOOSTED_FULL].classifier.trees
     assert stop_early(iter(trees), replace(data, val=data.val.where("is_eligible = 0")), 1).n_trees == len(trees)
@@ -188,7 +213,7 @@ def expected_prediction(nodes, row, known, node=0):
 
 
 @pytest.mark.parametrize("name", [FOREST, BOOSTED_FULL])
-def test_tree_attribution_equals_the_sum_over_all_coalitions(spark, models, held_out, name):
+def test_tree_attribution_equals_the_sum_over_all_coalitions(models, held_out, name):
     model, names = models[name], models[name].encoder.input_names()
     explained = explain.tree_attribution(model, held_out).toPandas()
     totals = explained.groupby("record_id").agg({"contribution": "sum", "base_value": "max", "p_delay": "max"})
@@ -196,14 +221,15 @@ def test_tree_attribution_equals_the_sum_over_all_coalitions(spark, models, held
     predictions = np.log(totals.p_delay / (1 - totals.p_delay)) if is_boosted else totals.p_delay
     assert (totals.contribution + totals.base_value).tolist() == pytest.approx(predictions.tolist())
 
-    trees = [{n.node: n for n in rows.itertuples()} for _, rows in model.classifier.nodes(spark).groupby("tree")]
+    trees = [{n.node: n for n in rows.itertuples()} for _, rows in model.classifier.nodes.groupby("tree")]
     coalitions = [frozenset(c) for size in range(len(names) + 1) for c in combinations(range(len(names)), size)]
     for record_id in totals.index[:3]:
         flight = explained[explained.record_id == record_id].set_index("feature").loc[names]
-        worth = {c: sum(expected_prediction(tree, flight.input_value.tolist(), c) for tree in trees) for c in coalitions}
+        row, n = flight.input_value.tolist(), len(names)
+        worth = {c: sum(expected_prediction(tree, row, c) for tree in trees) for c in coalitions}
         shapley = [
-            sum((worth[c | {i}] - worth[c]) / (len(names) * comb(len(names) - 1, len(c))) for c in coalitions if i not in c)
-            for i in range(len(names))
+            sum((worth[c | {i}] - worth[c]) / (n * comb(n - 1, len(c))) for c in coalitions if i not in c)
+            for i in range(n)
         ]
         assert flight.contribution.tolist() == pytest.approx(shapley, abs=1e-10)
 

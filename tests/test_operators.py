@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import partial
 from itertools import combinations
 from random import Random
 
@@ -21,6 +22,7 @@ from tests.helpers import assert_same_rows, column, kernel_estimate, physical_pl
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+SHARES = (0.0, 0.5, 0.95, 1.0)
 
 
 def largest_partition_share(rows):
@@ -28,9 +30,12 @@ def largest_partition_share(rows):
     return max(sizes) / sum(sizes)
 
 
-def test_keep_first_takes_whole_rows_and_treats_null_keys_as_equal(spark):
-    rows = small_table(spark, [(None, 2, "b"), (None, 1, None), ("k", 3, "c")], "key string, id int, `a.b` string")
-    assert_same_rows(keep_first(rows, ["key"], "id").collect(), [(None, 1, None), ("k", 3, "c")])
+@pytest.mark.parametrize(("kind", "value"), [("string", "text"), ("double", 1.5)])
+def test_keep_first_takes_whole_rows_and_reduces_them_before_the_shuffle(spark, kind, value):
+    rows = small_table(spark, [(None, 2, value), (None, 1, None), ("k", 3, value)], f"key string, id int, `a.b` {kind}")
+    firsts = keep_first(rows, ["key"], "id")
+    assert "partial" in physical_plan(firsts).partition("Exchange")[2].lower()
+    assert_same_rows(firsts.collect(), [(None, 1, None), ("k", 3, value)])
 
 
 def test_top_per_group_limits_rows_before_the_shuffle(spark):
@@ -45,7 +50,9 @@ def test_a_table_that_is_too_large_to_collect_fails_instead_of_being_cut(spark):
         collect_bounded(spark.range(5), 4, "ids")
 
 
-@pytest.mark.parametrize(("setting", "n_bytes"), [("-1", -1), ("2048", 2048), ("10485760b", 10 << 20), ("1GB", 1 << 30)])
+@pytest.mark.parametrize(
+    ("setting", "n_bytes"), [("-1", -1), ("2048", 2048), ("10485760b", 10 << 20), ("1GB", 1 << 30)]
+)
 def test_broadcast_limit_reads_sizes(spark, setting, n_bytes):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": setting}):
         assert broadcast_limit(spark) == n_bytes
@@ -55,7 +62,8 @@ def test_a_lookup_is_broadcast_by_its_bytes_not_its_rows(spark):
     facts = spark.range(10).withColumn("key", F.col("id"))
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
         for length, is_salted in ((10, False), (10_000, True)):
-            lookup = Lookup.measure(small_table(spark, [(1, "x" * length), (2, "y" * length)], "key bigint, text string"))
+            texts = small_table(spark, [(1, "x" * length), (2, "y" * length)], "key bigint, text string")
+            lookup = Lookup.measure(texts)
             assert ("_salt" in physical_plan(lookup.attach(facts, ["key"], spread_by="id"))) == is_salted
 
 
@@ -80,7 +88,8 @@ def test_running_totals_do_not_depend_on_the_cuts(spark, cuts, descending):
         for g, v, n in rows
     ]
     tallies = small_table(spark, rows, "g string, v double, n bigint")
-    assert_same_rows(ordered.running_totals(tallies, ["g"], "v", ["n"], cuts, descending=descending).collect(), expected)
+    totals = ordered.running_totals(tallies, ["g"], "v", ["n"], cuts, descending=descending)
+    assert_same_rows(totals.collect(), expected)
 
 
 def test_cut_points_balance_values_that_crowd_together(spark):
@@ -97,15 +106,16 @@ def test_number_rows_counts_across_slices_in_code_point_order(spark):
     assert_same_rows(numbered, [(g, word, n) for g in (1, 2) for n, word in enumerate(sorted(words), start=1)])
 
 
-def test_quantiles_equal_numpy(spark):
+@pytest.mark.parametrize("rank", [quantiles.ranked_values, partial(quantiles.ranked_near, quantiles=SHARES)])
+def test_quantiles_equal_numpy(spark, rank):
     random = Random(1)
     groups = {"one": [4.0], "two": [1.0, 2.0], "tied": [3.0] * 50 + [9.0], "many": [random.gauss() for _ in range(500)]}
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]] + [("none", None)]
-    shares = (0.0, 0.5, 0.95, 1.0)
-    ranked = quantiles.ranked_values(small_table(spark, rows, "g string, v double"), ["g"], F.col("v"))
-    expected = [(name, *np.quantile(values, shares).tolist()) for name, values in groups.items()]
-    found = ranked.groupBy("g").agg(*map(quantiles.quantile, shares)).collect()
-    assert_same_rows(found, [*expected, ("none", *[None] * 4)])
+    ranked = rank(small_table(spark, rows, "g string, v double"), ["g"], F.col("v"))
+    expected = [(name, 1, np.mean(values), *np.quantile(values, SHARES).tolist()) for name, values in groups.items()]
+    summaries = (quantiles.count_where(F.isnull("value")), quantiles.mean_of(F.col("value")))
+    found = ranked.groupBy("g").agg(*summaries, *map(quantiles.quantile, SHARES)).collect()
+    assert_same_rows(found, [*expected, ("none", 1, *[None] * 5)])
 
 
 def test_histogram_equals_numpy_and_widens_a_single_value(spark):
@@ -124,7 +134,8 @@ def test_pooled_density_stays_close_to_the_exact_one(spark):
         "pair": [1.0, 2.0],
     }
     rows = [(name, value) for name, values in groups.items() for value in values] + [("constant", 1.0)] * 5
-    found = distribution.pooled_density(small_table(spark, rows, "g string, v double"), ["g"], F.col("v"), 60).toPandas()
+    table = small_table(spark, rows, "g string, v double")
+    found = distribution.pooled_density(table, ["g"], F.col("v"), 60).toPandas()
     assert set(found.g) == set(groups)
     for name, values in groups.items():
         exact = kernel_estimate(values, 60)
@@ -175,4 +186,5 @@ def test_stratified_parts_get_their_share_of_every_class(spark):
     rows = spark.range(sum(sizes.values())).withColumn("label", label)
     part = sampling.stratified_part(rows, "id", "label", shares, 42)
     counts = Counter({(label, name): n for label, name, n in rows.groupBy("label", part).count().collect()})
-    assert all(abs(counts[label, name] - share * n) <= 1 for label, n in sizes.items() for name, share in shares.items())
+    for label, n in sizes.items():
+        assert all(abs(counts[label, name] - share * n) <= 1 for name, share in shares.items())

@@ -91,3 +91,19 @@ def test_appends_skip_stored_keys_and_are_compacted(table, rows, monkeypatch):
         table.append_new(rows((key, MAY, "first"), (key - 1, MAY, "repeat")).where("key >= 0"), ["key"])
     assert_same_rows(table.read().collect(), [(key, MAY, "first") for key in range(5)])
     assert len(table.read().inputFiles()) <= 2
+
+
+def test_a_table_stored_as_a_whole_can_be_merged_into(workspace, table, rows):
+    workspace.write_table(table.name, rows((1, MAY, "a"), (2, JUNE, "b")))
+    table.merge(rows((2, JUNE, "B")), ["key"])
+    assert_same_rows(table.read().collect(), [(1, MAY, "a"), (2, JUNE, "B")])
+
+
+def test_stale_folders_are_those_that_no_current_version_reads(workspace, table, rows):
+    for _ in range(2):
+        workspace.write_table("reports/whole", rows((1, MAY, "a")))
+    table.replace(rows((1, MAY, "a"), (2, JUNE, "b")))
+    for value in "xy":
+        table.merge(rows((2, JUNE, value)), ["key"])
+    stale = ["monthly/v000001/stored_month=2024-06-01", "monthly/v000002", "reports/whole/v000001"]
+    assert list(workspace.stale_folders()) == [workspace.path(folder) for folder in stale]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime
 from itertools import count
 
@@ -46,8 +47,19 @@ def run_with_crashes(spark, tmp_path, monkeypatch):
 def test_a_replay_delivers_every_row_once_in_several_batches(workspace, tmp_path):
     data, batches = write_data(tmp_path / "data", flights=[flight(i) for i in range(10)]), []
     stream = replay_table(workspace, data, "flights")
-    catch_up(for_each_batch(workspace, "ids", stream, lambda batch: batches.append(column(batch, "record_id", "record_id"))))
-    assert len(batches) == 3 and sorted(sum(batches, [])) == list(range(10))
+    catch_up(for_each_batch(workspace, "ids", stream, lambda batch: batches.append(batch.collect())))
+    assert len(batches) == 3 and sorted(row.record_id for batch in batches for row in batch) == list(range(10))
+
+
+def test_a_file_with_an_old_timestamp_is_not_ignored(spark, workspace, tmp_path):
+    feed, rows = tmp_path / "feed", []
+    feed.mkdir()
+    for record_id, year in enumerate((2024, 2020)):
+        pq.write_table(arrow_table("flights", [flight(record_id)]), path := feed / f"{year}.parquet")
+        os.utime(path, (datetime(year, 1, 1).timestamp(),) * 2)
+        stream = read_feed(spark, str(feed), "flights", 1)
+        catch_up(for_each_batch(workspace, "ids", stream, lambda batch: rows.extend(batch.collect())))
+    assert [row.record_id for row in rows] == [0, 1]
 
 
 def test_an_earlier_filing_that_arrives_late_takes_its_place_in_the_clean_table(workspace, run_with_crashes):

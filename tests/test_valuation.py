@@ -10,8 +10,10 @@ from claimwing.errors import InvalidInputError
 from claimwing.evaluation.curves import score_curve
 from claimwing.evaluation.scores import labelled
 from claimwing.evaluation.thresholds import optimal_thresholds
+from claimwing.functions.claims import Assumptions
 from claimwing.valuation.fares import value_at_quoted_fares
-from claimwing.valuation.routes import top_routes
+from claimwing.valuation.flights import backtest_buying, breakeven_curve, with_expected_value
+from claimwing.valuation.routes import route_breakeven, route_profiles, top_routes
 from claimwing.valuation.scenarios import value_scenarios
 from claimwing.valuation.sensitivity import base_case_sensitivity
 from tests.helpers import assert_same_rows, column, frame, score
@@ -28,6 +30,20 @@ def test_the_base_case_sweep(spark):
     assert shown[28] == (0.3, -113.46)
 
 
+def test_a_travellers_own_assumptions_reach_every_figure(spark):
+    frugal = Assumptions(transport=5.0, wage=2.0, hours=10.0, p_denied=0.2)
+    scores = frame(spark, "flight_scores", [score(i) for i in range(10)])
+    valued = with_expected_value(scores, frugal).first()
+    assert (valued.expected_income, valued.total_cost, valued.ev) == (100.0, 60.0, 40.0)
+    assert top_routes(scores, "score_id", assumed=frugal).first().mean_ev == 40.0
+    assert value_at_quoted_fares(scores, frame(spark, "fare_quotes", []), frugal).first().ev == 40.0
+    assert backtest_buying(scores, frugal).first().expected_profit == 400.0
+    assert route_breakeven(route_profiles(scores, "score_id"), frugal).first().breakeven_p == 0.3
+    assert breakeven_curve(scores, frugal).orderBy("compensation_eur", "point").first().breakeven_p == 0.15
+    with pytest.raises(ValueError, match="denied"):
+        Assumptions(p_denied=1.2)
+
+
 def test_strict_mode_fails_on_an_invalid_scenario(spark):
     valid = {"scenario_id": 1, "p_delay": 0.1, "distance_km": 1200.0, "ticket_price_eur": 35.0}
     assert value_scenarios(frame(spark, "trip_scenarios", [valid]), strict=True).first().ev == -113.46
@@ -47,7 +63,9 @@ def test_each_score_gets_the_last_fare_before_its_own_day(spark):
     scores = frame(spark, "flight_scores", [score(i, flight_id=9, flight_date=day) for i, day in days.items()])
     eve, midnight = datetime(2024, 5, 5, 23, 59, 59, 999999), datetime(2024, 5, 6)
     offers = [(datetime(2024, 5, 1), 5.0), (eve, 30.0), (eve, 20.0), (eve, 20.0), (eve, 0.0), (midnight, 50.0)]
-    quotes = [{"quote_id": i, "flight_id": 9, "quoted_at": at, "ticket_price_eur": eur} for i, (at, eur) in enumerate(offers)]
+    quotes = [
+        {"quote_id": i, "flight_id": 9, "quoted_at": at, "ticket_price_eur": eur} for i, (at, eur) in enumerate(offers)
+    ]
     valued = value_at_quoted_fares(scores, frame(spark, "fare_quotes", quotes))
     expected = [(1, 2, 20.0), (2, 5, 50.0), (3, None, 35.0), (4, None, 35.0)]
     assert_same_rows(valued.select("score_id", "quote_id", "ticket_price_eur").collect(), expected)
