@@ -62,12 +62,15 @@ def sigmoid_calibration(scores: DataFrame) -> DataFrame:
     A model whose scores separate the classes perfectly has no finite fit and is left out.
     """
     p = clip(F.col("p_delay"), *SCORE_BOUNDS)
-    tallies = materialize(
-        scores.where(in_split(VAL, TEST))
-        .groupBy("model", "split", F.log(p / (1 - p)).alias("x"))
-        .agg(F.sum(LABEL).alias("positives"), F.count_if(F.col(LABEL) == 0).alias("negatives"))
+    outcomes = {"x": F.log(p / (1 - p)), "positives": F.col(LABEL), "negatives": 1 - F.col(LABEL)}
+    flights = scores.withColumns(outcomes).select("model", "split", *outcomes)
+    val_tallies = materialize(
+        flights.where(in_split(VAL))
+        .groupBy("model", "split", "x")
+        .agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
     )
-    fitted = _with_parameters(tallies, _maximise_likelihood(tallies.where(in_split(VAL))))
+    held_out = val_tallies.unionByName(flights.where(in_split(TEST)))
+    fitted = _with_parameters(held_out, _maximise_likelihood(val_tallies))
     rows = F.col("positives") + F.col("negatives")
     n_test = sum_or_zero(F.when(in_split(TEST), rows))
     return fitted.groupBy("model").agg(

@@ -25,9 +25,9 @@ MIN_HISTORY = 30
 
 @dataclass(frozen=True)
 class HistoricalRates:
-    """The stored rates, ready to be joined to flights."""
+    """The stored rates by kind of key, ready to be joined to flights."""
 
-    lookup: Lookup
+    lookups: dict[str, Lookup]
     global_rate: float | None
 
     @classmethod
@@ -35,14 +35,14 @@ class HistoricalRates:
         """Open the stored rates."""
         rates = workspace.read_table(RATES_TABLE)
         any_row = rates.select("global_rate").first()
-        return cls(Lookup.measure(rates.select("key_kind", "key_value", "rate")), any_row[0] if any_row else None)
+        lookups = Lookup.measure_parts(rates.select("key_kind", "key_value", "rate"), "key_kind", list(RATE_FEATURES))
+        return cls(lookups, any_row.global_rate if any_row else None)
 
     def attach(self, flights: DataFrame, row_id: str = "record_id") -> DataFrame:
         """Add the rate feature of every key that `flights` have. An unseen key gets the global rate."""
         for key in present(flights, RATE_FEATURES):
             feature = RATE_FEATURES[key]
-            of_key = self.lookup.narrowed(F.col("key_kind") == key, "key_value", "rate").renamed(key, feature)
-            flights = of_key.attach(flights, [key], spread_by=row_id)
+            flights = self.lookups[key].renamed(key, feature).attach(flights, [key], spread_by=row_id)
             flights = flights.withColumn(feature, F.coalesce(feature, F.lit(self.global_rate)))
         return flights
 
@@ -56,9 +56,8 @@ def rate_table(train: DataFrame, min_history: int = MIN_HISTORY) -> DataFrame:
     """Give the rate of every carrier, origin, destination and route, next to the `global_rate`."""
     global_rate = train.agg(F.avg(LABEL)).scalar()
     counts = (
-        _by_key(train, LABEL)
-        .groupBy("key_kind", "key_value")
-        .agg(F.count("*").alias("n_train"), F.sum(LABEL).alias("n_eligible"))
+        _counts_by_key(train)
+        .withColumnRenamed("n", "n_train")
         .withColumns({"uses_global": F.col("n_train") < min_history, "global_rate": global_rate})
     )
     own_rate = F.col("n_eligible") / F.col("n_train")
@@ -70,9 +69,7 @@ def fallback_coverage(flights: DataFrame, min_history: int = MIN_HISTORY) -> Dat
     n, n_train = F.col("n"), F.col("n_train")
     in_train = F.sum(F.when(in_split(TRAIN), n).otherwise(0)).over(Window.partitionBy("key_kind", "key_value"))
     return (
-        _by_key(flights, "split")
-        .groupBy("split", "key_kind", "key_value")
-        .agg(F.count("*").alias("n"))
+        _counts_by_key(flights, "split")
         .withColumn("n_train", in_train)
         .groupBy("split", "key_kind")
         .agg(
@@ -86,6 +83,31 @@ def fallback_coverage(flights: DataFrame, min_history: int = MIN_HISTORY) -> Dat
     )
 
 
+def rate_leakage(train: DataFrame, min_history: int = MIN_HISTORY) -> DataFrame:
+    """Measure per kind of key how much better the rates look on train rows because each row counts towards its own.
+
+    Among the flights whose key has a rate of its own, `fitted_brier` is the mean squared error of that rate,
+    `left_out_brier` that of the rate without the flight itself, and `pooled_brier` that of one rate for all of them.
+    A kind of key whose left-out error exceeds the pooled one teaches the models more noise than signal.
+    """
+    n, eligible = F.col("n_train"), F.col("n_eligible")
+    errors = _squared_errors(F.col("rate"), n, eligible)
+    pooled_rate = F.sum(eligible) / F.sum(n)
+    return (
+        rate_table(train, min_history)
+        .where(~F.col("uses_global"))
+        .groupBy("key_kind")
+        .agg(
+            F.count("*").alias("n_values"),
+            F.sum(n).alias("n_flights"),
+            (F.sum(errors) / F.sum(n)).alias("fitted_brier"),
+            # Leaving a flight out moves the rate away from it, which enlarges its error by n / (n - 1).
+            (F.sum(errors * F.try_divide(n, n - 1) ** 2) / F.sum(n)).alias("left_out_brier"),
+            (pooled_rate * (1 - pooled_rate)).alias("pooled_brier"),
+        )
+    )
+
+
 def walk_forward(clean: DataFrame, min_history: int = MIN_HISTORY) -> DataFrame:
     """Score, month by month, route rates and the global rate as forecasts made from all earlier months.
 
@@ -127,9 +149,17 @@ def walk_forward(clean: DataFrame, min_history: int = MIN_HISTORY) -> DataFrame:
     )
 
 
-def _by_key(flights: DataFrame, kept: str) -> DataFrame:
-    keys = flights.unpivot(kept, present(flights, RATE_FEATURES), "key_kind", "key_value")
-    return keys.where(F.col("key_value").isNotNull())
+def _counts_by_key(flights: DataFrame, *groups: str) -> DataFrame:
+    """Count flights per kind and value of key. Counting whole combinations first spares repeating every flight."""
+    keys = present(flights, RATE_FEATURES)
+    return (
+        flights.groupBy(*groups, *keys)
+        .agg(F.count("*").alias("n"), F.sum(LABEL).alias("n_eligible"))
+        .unpivot([*groups, "n", "n_eligible"], keys, "key_kind", "key_value")
+        .where(F.col("key_value").isNotNull())
+        .groupBy(*groups, "key_kind", "key_value")
+        .agg(F.sum("n").alias("n"), F.sum("n_eligible").alias("n_eligible"))
+    )
 
 
 def _earlier_months(window: WindowSpec) -> WindowSpec:

@@ -52,6 +52,13 @@ def exact_fraction(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("decimal(13,0)"), denominator.cast("decimal(24,0)"))
 
 
+def wilson_interval(hits: Column, n: Column, z: float = 1.96) -> tuple[Column, Column]:
+    """Bound the true share behind `hits` of `n`, by default with 95% confidence. It holds up for rare events."""
+    center = (hits + z * z / 2) / (n + z * z)
+    margin = z * F.sqrt(hits * (1 - hits / n) + z * z / 4) / (n + z * z)
+    return clip(center - margin, 0.0, 1.0), clip(center + margin, 0.0, 1.0)
+
+
 def round_half_even(value: Column, digits: int) -> Column:
     """Round to `digits` decimals, sending exact halves to the even neighbour.
 

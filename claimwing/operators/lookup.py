@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwing.functions.numeric import sum_or_zero
+from claimwing.operators.frames import collect_bounded
 from claimwing.session import shuffle_partitions
 
 # Keys with at least this share of the rows are spread over many tasks, so there are at most 1,000 of them.
@@ -28,15 +29,14 @@ class Lookup:
     @classmethod
     def measure(cls, rows: DataFrame) -> Lookup:
         """Size up `rows`. They are read again by every join, so pass stored or materialized ones."""
-        row_bytes = F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1)).cast("long")
-        for name, kind in rows.dtypes:
-            if kind == "string" or "<" in kind:
-                row_bytes += F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
-        return cls(rows, rows.agg(sum_or_zero(row_bytes)).first()[0])
+        return cls(rows, rows.agg(_total_bytes(rows)).first()[0])
 
-    def narrowed(self, condition: Column, *columns: str) -> Lookup:
-        """Keep some rows and columns without measuring again; the size stays an upper bound."""
-        return Lookup(self.rows.where(condition).select(*columns), self.n_bytes)
+    @classmethod
+    def measure_parts(cls, rows: DataFrame, column: str, parts: Sequence[str]) -> dict[str, Lookup]:
+        """Divide `rows` by the values of `column` into lookups that are sized, and so broadcast, one by one."""
+        sizes = rows.groupBy(column).agg(_total_bytes(rows.drop(column)))
+        n_bytes = dict(collect_bounded(sizes, len(parts), f"values of {column}"))
+        return {part: cls(rows.where(F.col(column) == part).drop(column), n_bytes.get(part, 0)) for part in parts}
 
     def renamed(self, *columns: str) -> Lookup:
         """Give all columns new names."""
@@ -67,6 +67,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def _total_bytes(rows: DataFrame) -> Column:
+    row_bytes = F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1)).cast("long")
+    for name, kind in rows.dtypes:
+        if kind == "string" or "<" in kind:
+            row_bytes += F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
+    return sum_or_zero(row_bytes)
+
+
 def _salted_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str
 ) -> DataFrame:

@@ -55,6 +55,11 @@ def rate_fallback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.fallback_coverage(split_rows(Workspace.scratch(spark), data_dir, *RATE_FEATURES))
 
 
+def rate_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how much the historical rates flatter themselves on the train rows that they are learned from."""
+    return rates.rate_leakage(split_rows(Workspace.scratch(spark), data_dir, *RATE_FEATURES).where(in_split(TRAIN)))
+
+
 def walk_forward_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test month by month whether a route's past predicts its delays better than the global rate does."""
     return rates.walk_forward(clean_figures(spark, data_dir))

@@ -14,10 +14,11 @@ from claimwing.features.split import in_split
 from claimwing.functions.calendar import hour_bin
 from claimwing.operators.distribution import pooled_density
 from claimwing.plans.value import DENSITY_POINTS, TOP_ROUTES
+from claimwing.queries.inputs import clean_figures
 from claimwing.session import materialize
 from claimwing.sources.tables import read_table
 from claimwing.sources.workspace import Workspace
-from claimwing.valuation import fares, flights, routes, scenarios, sensitivity, uncertainty
+from claimwing.valuation import fares, flights, routes, scenarios, sensitivity, strategies, uncertainty
 
 logger = logging.getLogger(__name__)
 
@@ -89,7 +90,22 @@ def value_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay buying every ticket with a positive value, and compare promised with realised profit by month."""
-    return flights.backtest_buying(_valued_scores(spark, data_dir))
+    return strategies.backtest_buying(_valued_scores(spark, data_dir))
+
+
+def daily_best_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pick the one ticket a day that each model values most, and show what it really earned."""
+    return strategies.daily_best_tickets(_valued_scores(spark, data_dir))
+
+
+def profit_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tune each model's buying threshold per band for profit on the validation set, and replay it on the test set."""
+    return strategies.profit_thresholds(_scores(spark, data_dir).where(flights.can_be_valued()))
+
+
+def route_value_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value each route from its observed delay rate alone, with the range that the number of its flights allows."""
+    return routes.route_value_bounds(clean_figures(spark, data_dir))
 
 
 def calibrated_route_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +119,12 @@ def quoted_fare_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return fares.value_at_quoted_fares(_valued_scores(spark, data_dir), read_table(spark, data_dir, "fare_quotes"))
 
 
+def fares_by_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per band how fares change with the days left before the flight."""
+    scored = _scores(spark, data_dir).where(flights.can_be_valued())
+    return fares.fares_by_lead_time(scored, read_table(spark, data_dir, "fare_quotes"))
+
+
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "flight_scores")
 

@@ -61,6 +61,39 @@ def value_at_quoted_fares(
     )
 
 
+def fares_by_lead_time(scored: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Summarise the distinct quotes per band and number of days before the flight, to show when tickets are cheapest.
+
+    A flight's date and band are those of its latest score. Quotes are totalled per flight and day before the join,
+    so a much-quoted flight brings no more rows than there are days.
+    """
+    flights = (
+        scored.where(F.col("flight_date").isNotNull())
+        .groupBy("flight_id")
+        .agg(
+            F.max_by("flight_date", "score_id").alias("flight_date"),
+            F.max_by(standard_trip().compensation, "score_id").alias("compensation_eur"),
+        )
+    )
+    price = F.col("ticket_price_eur")
+    daily_quotes = (
+        _distinct_offers(quotes)
+        .groupBy("flight_id", F.to_date("quoted_at").alias("day"))
+        .agg(F.count("*").alias("n"), F.sum(price).alias("total"), F.min(price).alias("cheapest"))
+    )
+    return (
+        daily_quotes.join(flights, "flight_id")
+        .where(F.col("day") < F.col("flight_date"))
+        .groupBy("compensation_eur", F.datediff("flight_date", "day").alias("days_ahead"))
+        .agg(
+            F.count("*").alias("n_flights"),
+            F.sum("n").alias("n_quotes"),
+            (F.sum("total") / F.sum("n")).alias("mean_price_eur"),
+            F.avg("cheapest").alias("mean_cheapest_eur"),
+        )
+    )
+
+
 def fare_watchlist(scored: DataFrame, assumed: Assumptions = STANDARD_ASSUMPTIONS) -> DataFrame:
     """Keep each flight's latest score under each model, if any price above zero would make it pay."""
     figures = {
@@ -79,14 +112,17 @@ def fare_watchlist(scored: DataFrame, assumed: Assumptions = STANDARD_ASSUMPTION
 def fare_alerts(quotes: DataFrame, watchlist: Lookup, assumed: Assumptions = STANDARD_ASSUMPTIONS) -> DataFrame:
     """Give one row per distinct quote and model under which the quoted trip has a positive value."""
     trip = _quoted_trip(assumed)
-    offers = priced_quotes(quotes).select("quote_id", "flight_id", "quoted_at", "ticket_price_eur").distinct()
     return (
-        watchlist.attach(offers, ["flight_id"], spread_by="quote_id", how="inner")
+        watchlist.attach(_distinct_offers(quotes), ["flight_id"], spread_by="quote_id", how="inner")
         .withColumn("ev", trip.value)
         .where((F.to_date("quoted_at") < F.col("flight_date")) & (F.col("ev") > 0))
         .select("quote_id", "model", "flight_id", "ticket_price_eur", "compensation_eur", "ev", "quoted_at")
     )
 
 
+def _distinct_offers(quotes: DataFrame) -> DataFrame:
+    return priced_quotes(quotes).select("quote_id", "flight_id", "quoted_at", "ticket_price_eur").distinct()
+
+
 def _quoted_trip(assumed: Assumptions) -> Trip:
     return assumed.trip(F.col("p_delay"), F.col("compensation_eur"), F.col("ticket_price_eur"))

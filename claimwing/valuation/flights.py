@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimwing.evaluation.scores import has_outcome, has_valid_score
-from claimwing.functions.calendar import month_start
-from claimwing.functions.claims import COMPENSATION_EUR, STANDARD_ASSUMPTIONS, Assumptions, Trip, is_eligible
+from claimwing.evaluation.scores import has_valid_score
+from claimwing.functions.claims import COMPENSATION_EUR, STANDARD_ASSUMPTIONS, Assumptions, Trip
 from claimwing.functions.numeric import clip, grid_points, grid_value, nan_to_null, round_half_even, sum_or_zero
 from claimwing.operators.frames import present
 from claimwing.operators.top import top_per_group
@@ -107,27 +106,6 @@ def breakeven_curve(scored: DataFrame, assumed: Assumptions = STANDARD_ASSUMPTIO
     )
 
 
-def backtest_buying(scored: DataFrame, assumed: Assumptions = STANDARD_ASSUMPTIONS) -> DataFrame:
-    """Replay buying every ticket with a positive value, and total promised and realised profit per model and month."""
-    promised = standard_trip(assumed)
-    delayed = is_eligible(F.col("delay_minutes"))
-    realised = replace(promised, p_delay=delayed.cast("double"))
-    bought = promised.value > 0
-    months = (
-        scored.where(F.col("flight_date").isNotNull() & has_outcome())
-        .groupBy("model", month_start("flight_date").alias("month_start"))
-        .agg(
-            F.count("*").alias("n_flights"),
-            F.count_if(bought).alias("n_bought"),
-            F.count_if(bought & delayed).alias("n_delayed"),
-            sum_or_zero(F.when(bought, promised.value)).alias("expected_profit"),
-            sum_or_zero(F.when(bought, realised.value)).alias("realized_profit"),
-        )
-    )
-    so_far = Window.partitionBy("model").orderBy("month_start")
-    return months.withColumn("running_profit", F.sum("realized_profit").over(so_far))
-
-
 def _curve_price(point: Column) -> Column:
     return grid_value(point, CURVE_POINTS, *CURVE_PRICES_EUR)
 

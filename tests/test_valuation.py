@@ -12,10 +12,11 @@ from claimwing.evaluation.scores import labelled
 from claimwing.evaluation.thresholds import optimal_thresholds
 from claimwing.functions.claims import Assumptions
 from claimwing.valuation.fares import value_at_quoted_fares
-from claimwing.valuation.flights import backtest_buying, breakeven_curve, with_expected_value
+from claimwing.valuation.flights import breakeven_curve, with_expected_value
 from claimwing.valuation.routes import route_breakeven, route_profiles, top_routes
 from claimwing.valuation.scenarios import value_scenarios
 from claimwing.valuation.sensitivity import base_case_sensitivity
+from claimwing.valuation.strategies import backtest_buying
 from tests.helpers import assert_same_rows, column, frame, score
 
 
