@@ -46,8 +46,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("claimwing").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(options.master, dict(options.conf))
     try:
-        options.action(SparkSession.getActiveSession() or build_session(options.master), options)
+        options.action(spark, options)
     except ClaimwingError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -123,9 +124,17 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not NAME=VALUE")
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="claimwing", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default the one that Spark is configured with")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting as NAME=VALUE")
     commands = parser.add_subparsers(dest="command", required=True)
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--workspace", required=True, help="folder for the stored tables, reports and models")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwing.operators.frames import collect_bounded
-from claimwing.operators.lookup import join_null_safe
+from claimwing.operators.lookup import Lookup, join_null_safe
 from claimwing.session import materialize
 from claimwing.sources.files import Files
 from claimwing.sources.workspace import Workspace
@@ -73,11 +73,30 @@ class MonthlyTable:
         months, folders = self.months_of(rows), self._folders()
         if any(month in folders for month in months):
             written = join_null_safe(rows, self.read(months).select(*keys), keys, "left_anti")
-        if crowded := [month for month in months if len(folders.get(month, ())) >= MAX_FOLDERS_PER_MONTH]:
-            written = written.unionByName(self.read(crowded))
-        self._commit(written, _without(folders, crowded))
+        crowded = _crowded(folders, months)
+        self._commit(written.unionByName(self.read(crowded)) if crowded else written, _without(folders, crowded))
         return months
 
+    def append_earliest(self, rows: DataFrame, keys: Sequence[str], row_id: str) -> None:
+        """Add `rows`, one per key, such that every key is left with the row of its lowest `row_id`.
+
+        Of the stored rows only keys and ids are read, unless an earlier row arrives late: then its month is rewritten.
+        """
+        rows = materialize(rows)
+        months, folders = self.months_of(rows), self._folders()
+        if not any(month in folders for month in months):
+            self._commit(rows, folders)
+            return
+        stored_ids = self.read(months).select(*keys, F.col(row_id).alias("stored_id"))
+        rivals = join_null_safe(rows, stored_ids, keys, "inner").select(self.date_column, row_id, "stored_id")
+        rivals, is_earlier = materialize(rivals), F.col(row_id) < F.col("stored_id")
+
+        written = _except_ids(rows, rivals.where(~is_earlier).select(row_id))
+        if rewritten := sorted({*self.months_of(rivals.where(is_earlier)), *_crowded(folders, months)}):
+            displaced = rivals.where(is_earlier).select(F.col("stored_id").alias(row_id))
+            written = written.unionByName(_except_ids(self.read(rewritten), displaced))
+        self._commit(written, _without(folders, rewritten))
+
     def months_of(self, rows: DataFrame) -> list[str]:
         """List the months of this table that `rows` fall in."""
         months = rows.select(self._month()).distinct()
@@ -106,6 +125,14 @@ class MonthlyTable:
             version.details.update(schema=rows.schema.jsonValue(), folders=folders)
 
 
+def _except_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    return Lookup.measure(ids).attach(rows, ids.columns, spread_by=ids.columns[0], how="left_anti")
+
+
+def _crowded(folders: dict[str, list[str]], months: Sequence[str]) -> list[str]:
+    return [month for month in months if len(folders.get(month, ())) >= MAX_FOLDERS_PER_MONTH]
+
+
 def _without(folders: dict[str, list[str]], months: Sequence[str]) -> dict[str, list[str]]:
     dropped = set(months)
     return {month: paths for month, paths in folders.items() if month not in dropped}

@@ -14,6 +14,9 @@ from claimwing.sources.workspace import Workspace
 
 REPLAY_BATCHES = 3
 
+# Small row groups let many tasks share the few files of a replayed batch.
+_REPLAY_ROW_GROUP_BYTES = 4 << 20
+
 # By default Spark ignores a new file whose timestamp is a week older than the newest that it has seen.
 _ANY_FILE_AGE = "36500d"
 
@@ -32,7 +35,8 @@ def replay_table(workspace: Workspace, data_dir: str, table: str, n_batches: int
     rows, folder = read_table(workspace.spark, data_dir, table), table_path(data_dir, table)
     if len(rows.inputFiles()) < max(n_batches, 2):
         with workspace.new_version(f"replays/{table}") as version:
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches)).parquet(version.path)
+            writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches))
+            writer.option("parquet.block.size", _REPLAY_ROW_GROUP_BYTES).parquet(version.path)
         rows, folder = workspace.spark.read.schema(rows.schema).parquet(version.path), version.path
     return read_feed(workspace.spark, folder, table, max(1, round(len(rows.inputFiles()) / n_batches)))
 

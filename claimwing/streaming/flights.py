@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from claimwing.functions.claims import is_eligible
 from claimwing.functions.numeric import nan_to_null, percent
-from claimwing.operators.top import keep_first, sortable_key
+from claimwing.operators.top import sortable_key
 from claimwing.plans.clean import CLEANED_FLIGHTS, judged_flights
 from claimwing.records.cleaning import FLIGHT_KEY, is_cancelled, is_flown, is_kept_carrier, with_parsed_date
 from claimwing.records.corrections import CurrentFlights, RouteCounts
@@ -30,7 +30,7 @@ def keep_clean_table(workspace: Workspace, records: DataFrame) -> DataStreamWrit
     table = MonthlyTable(workspace, CLEANED_FLIGHTS, "flight_date")
 
     def merge(batch: DataFrame) -> None:
-        table.merge(judged_flights(batch), FLIGHT_KEY, lambda rivals: keep_first(rivals, FLIGHT_KEY, "record_id"))
+        table.append_earliest(judged_flights(batch), FLIGHT_KEY, "record_id")
 
     return for_each_batch(workspace, CLEANED_FLIGHTS, records.where(is_kept_carrier()), merge)
 

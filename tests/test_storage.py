@@ -107,3 +107,12 @@ def test_stale_folders_are_those_that_no_current_version_reads(workspace, table,
         table.merge(rows((2, JUNE, value)), ["key"])
     stale = ["monthly/v000001/stored_month=2024-06-01", "monthly/v000002", "reports/whole/v000001"]
     assert list(workspace.stale_folders()) == [workspace.path(folder) for folder in stale]
+
+
+def test_only_an_earlier_row_makes_an_append_rewrite_its_month(table, rows):
+    table.append_earliest(rows((10, MAY, "a"), (20, JUNE, "b"), (21, JUNE, "c")), ["value"], "key")
+    files_of_may = set(table.read(["2024-05-01"]).inputFiles())
+    for _ in range(2):
+        table.append_earliest(rows((11, MAY, "a"), (12, MAY, None), (19, JUNE, "b")), ["value"], "key")
+    assert_same_rows(table.read().collect(), [(10, MAY, "a"), (12, MAY, None), (19, JUNE, "b"), (21, JUNE, "c")])
+    assert files_of_may < set(table.read(["2024-05-01"]).inputFiles())
