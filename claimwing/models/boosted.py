@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -40,12 +41,18 @@ class Tree(NamedTuple):
         return len(self.inputs).bit_length()
 
     def leaves_of(self, columns: np.ndarray) -> np.ndarray:
-        """Number the leaf of each row, given a matrix with one line per input."""
-        n_rows = columns.shape[1]
-        node, rows, starts = np.zeros(n_rows, dtype=np.intp), np.arange(n_rows), self.inputs * n_rows
-        for _ in range(self.depth):
-            node = 2 * node + 1 + (columns.take(starts.take(node) + rows) > self.thresholds.take(node))
-        return node - len(self.inputs)
+        """Number the leaf of each row, given a matrix with one line per input.
+
+        The trees are shallow, so comparing a whole line at every node is faster than looking up each row's node.
+        """
+        place = np.zeros(columns.shape[1], dtype=np.min_scalar_type(len(self.inputs)))
+        splits = zip(self.inputs.tolist(), self.thresholds.tolist(), strict=True)
+        for level in range(self.depth):
+            goes_right = np.zeros(len(place), dtype=bool)
+            for node, (i, threshold) in enumerate(islice(splits, 2**level)):
+                goes_right |= (place == node) & (columns[i] > threshold)
+            place = 2 * place + goes_right
+        return place.astype(np.intp)
 
     def predict(self, columns: np.ndarray) -> np.ndarray:
         """Give the tree's contribution to each row's log-odds."""

@@ -158,7 +158,7 @@ def _add_up(some: list[np.ndarray], others: list[np.ndarray]) -> list[np.ndarray
 def _plant(number: int, n_inputs: int, settings: BoostingSettings) -> _Sapling:
     random = np.random.default_rng([settings.seed, number])
     inputs = random.choice(n_inputs, max(1, round(settings.input_share * n_inputs)), replace=False)
-    root = Tree(np.empty(0, dtype=np.intp), np.empty(0), np.empty(0), np.zeros(1), np.zeros(1))
+    root = Tree(np.empty(0, dtype=np.intp), np.empty(0, dtype=np.intp), np.empty(0), np.zeros(1), np.zeros(1))
     return _Sapling(root, np.sort(inputs), random.integers(2**64, dtype=np.uint64) | np.uint64(1))
 
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from claimwing.config import LABEL, TRAIN, VAL
 from claimwing.features.encoding import FlightEncoder
 from claimwing.features.split import class_weights, in_split
-from claimwing.session import materialize
+from claimwing.session import materialize, run_concurrently
 
 _ROWS_WORTH_A_TASK = 5_000
-_MAX_ROWS_PER_TASK = 2_000_000
+_ROWS_PER_LARGE_TASK = 1_500_000
 
 
 @dataclass(frozen=True)
@@ -34,7 +34,8 @@ class TrainingSet:
     def of(cls, features: DataFrame) -> TrainingSet:
         """Fit the encoder and the class weights on the train rows of a stored features table."""
         train = features.where(in_split(TRAIN))
-        encoder, classes = FlightEncoder.fit(train), class_weights(train).first()
+        fits = {"encoder": lambda: FlightEncoder.fit(train), "classes": class_weights(train).first}
+        encoder, classes = run_concurrently(features.sparkSession, fits).values()
         encoded = encoder.encode(features).select("record_id", "split", "inputs", LABEL)
         n_tasks = _task_count(classes.n_positive + classes.n_negative)
         laid_out = encoded.where(in_split(TRAIN)).repartition(n_tasks, "record_id").sortWithinPartitions("record_id")
@@ -69,5 +70,9 @@ def _by_class(positive: float, negative: float) -> Column:
 
 
 def _task_count(n_rows: int) -> int:
-    """Balance the rows per task against the statistics that every task sends back in every pass."""
-    return max(1, round(math.sqrt(n_rows / _ROWS_WORTH_A_TASK)), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
+    """Balance the rows per task against the statistics that every task sends back in every pass.
+
+    A power of two fills the usual numbers of cores without leaving a last, nearly idle wave of tasks in each pass.
+    """
+    balanced = max(1, math.sqrt(n_rows / _ROWS_WORTH_A_TASK), n_rows / _ROWS_PER_LARGE_TASK)
+    return 2 ** round(math.log2(balanced))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimwing.config import LABEL
 from claimwing.features.columns import select_features, with_route_and_age
 from claimwing.features.split import split_by_year
+from claimwing.models.settings import DEFAULT_SETTINGS, ModelSettings
 from claimwing.models.store import DelayModel, save_model
 from claimwing.models.training import fit_model
 from claimwing.models.training_set import TrainingSet
@@ -53,12 +54,14 @@ def feature_rows(workspace: Workspace, data_dir: str) -> DataFrame:
     return store_features(workspace, split_by_year(mark_unknown_hours(stored)))
 
 
-def trained_model(spark: SparkSession, data_dir: str, name: str) -> tuple[Workspace, DelayModel | None]:
+def trained_model(
+    spark: SparkSession, data_dir: str, name: str, settings: ModelSettings = DEFAULT_SETTINGS
+) -> tuple[Workspace, DelayModel | None]:
     """Build the features in a new workspace and save one model there; there is none if train lacks a class."""
     workspace = Workspace.scratch(spark)
     data = TrainingSet.of(feature_rows(workspace, data_dir))
     if not data.has_both_classes:
         return workspace, None
-    model = fit_model(name, data)
+    model = fit_model(name, data, settings)
     save_model(workspace, model)
     return workspace, model

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from claimwing.config import LABEL, TEST, VAL
 from claimwing.features.split import in_split
 from claimwing.models import explain
-from claimwing.models.settings import BOOSTED_EARLY_STOP, BOOSTED_FULL, FOREST, LOGISTIC
+from claimwing.models.settings import BOOSTED_EARLY_STOP, BOOSTED_FULL, DEFAULT_SETTINGS, FOREST, LOGISTIC, ModelSettings
 from claimwing.models.store import DelayModel, save_model
 from claimwing.models.training import fit_model, tune_logistic
 from claimwing.models.training_set import TrainingSet
@@ -25,104 +25,106 @@ from claimwing.sources.workspace import Workspace
 _SCORES_SCHEMA = f"record_id bigint, split string, {LABEL} int, p_delay double"
 
 
-def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_all_stages(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Run all seven stages, from the raw records to the value report, and list the rows that each stored."""
-    run = stages.Run(data_dir, "flights", read_table(spark, data_dir, "carriers"))
+    run = stages.Run(data_dir, "flights", read_table(spark, data_dir, "carriers"), models=settings)
     return stages.run_all(Workspace.scratch(spark), run)
 
 
-def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_models(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Train and save the four classifiers."""
     workspace = Workspace.scratch(spark)
     feature_rows(workspace, data_dir)
-    return train.train_models(workspace)
+    return train.train_models(workspace, settings)
 
 
-def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_models(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Compare the four models on the test set, choose the best and tune its threshold on the validation set."""
-    return evaluate.evaluate_models(_with_all_models(spark, data_dir))
+    return evaluate.evaluate_models(_with_all_models(spark, data_dir, settings))
 
 
-def claim_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def claim_value_report(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Report what buying a ticket on each test flight is worth under the best model."""
-    return value.claim_value_report(_with_compared_models(spark, data_dir))
+    return value.claim_value_report(_with_compared_models(spark, data_dir, settings))
 
 
-def score_new_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_new_flights(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Score the newly filed flights with the best model and the stored rates."""
     filings = filed_records(spark, data_dir, "flight_updates")
-    return score.score_new_flights(_with_compared_models(spark, data_dir), filings).drop("received_at")
+    return score.score_new_flights(_with_compared_models(spark, data_dir, settings), filings).drop("received_at")
 
 
-def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_logistic(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Train the class-balanced logistic regression and score the held-out flights."""
-    return _held_out_scores(*trained_model(spark, data_dir, LOGISTIC))
+    return _held_out_scores(*trained_model(spark, data_dir, LOGISTIC, settings))
 
 
-def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_random_forest(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Train the class-balanced random forest and score the held-out flights."""
-    return _held_out_scores(*trained_model(spark, data_dir, FOREST))
+    return _held_out_scores(*trained_model(spark, data_dir, FOREST, settings))
 
 
-def train_boosted_early_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_boosted_early_stop(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Boost trees until the validation set stops improving, and score the held-out flights."""
-    workspace, model = trained_model(spark, data_dir, BOOSTED_EARLY_STOP)
+    workspace, model = trained_model(spark, data_dir, BOOSTED_EARLY_STOP, settings)
     return _held_out_scores(workspace, model).withColumn("n_trees", F.lit(model.classifier.n_trees if model else 0))
 
 
-def train_boosted_full(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_boosted_full(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Boost all 500 trees and score the held-out flights."""
-    return _held_out_scores(*trained_model(spark, data_dir, BOOSTED_FULL))
+    return _held_out_scores(*trained_model(spark, data_dir, BOOSTED_FULL, settings))
 
 
-def tune_logistic_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
+def tune_logistic_penalty(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Choose the logistic model's regularisation on the validation set, and save the chosen model."""
     workspace = Workspace.scratch(spark)
-    candidates, chosen = tune_logistic(TrainingSet.of(feature_rows(workspace, data_dir)))
+    candidates, chosen = tune_logistic(TrainingSet.of(feature_rows(workspace, data_dir)), settings=settings.logistic)
     if chosen:
         save_model(workspace, chosen)
     return candidates
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """List the 20 inputs that matter most to the logistic model and to the forest."""
     data = TrainingSet.of(feature_rows(Workspace.scratch(spark), data_dir))
-    fits = {name: partial(fit_model, name, data) for name in (LOGISTIC, FOREST) if data.has_both_classes}
+    fits = {name: partial(fit_model, name, data, settings) for name in (LOGISTIC, FOREST) if data.has_both_classes}
     return explain.top_inputs(spark, list(run_concurrently(spark, fits).values()))
 
 
-def linear_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_attribution(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Summarise how far each input moves the logistic model's test predictions."""
-    workspace, model = trained_model(spark, data_dir, LOGISTIC)
+    workspace, model = trained_model(spark, data_dir, LOGISTIC, settings)
     if model is None:
         return small_table(spark, [], explain.LINEAR_ATTRIBUTION_SCHEMA)
     return explain.linear_attribution(model, _test_rows(workspace))
 
 
-def tree_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_attribution(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Explain the early-stopped trees' log-odds for each sampled test flight by every input's Shapley value."""
-    workspace, model = trained_model(spark, data_dir, BOOSTED_EARLY_STOP)
+    workspace, model = trained_model(spark, data_dir, BOOSTED_EARLY_STOP, settings)
     if model is None:
         return small_table(spark, [], explain.TREE_ATTRIBUTION_SCHEMA)
     return explain.tree_attribution(model, explain.explanation_sample(_test_rows(workspace)))
 
 
-def shuffled_feature_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+def shuffled_feature_loss(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Measure how much test quality the forest loses when one feature at a time is shuffled."""
-    workspace, model = trained_model(spark, data_dir, FOREST)
+    workspace, model = trained_model(spark, data_dir, FOREST, settings)
     if model is None:
         return small_table(spark, [], explain.SHUFFLED_LOSS_SCHEMA)
     return explain.shuffled_feature_loss(model, _test_rows(workspace))
 
 
-def _with_all_models(spark: SparkSession, data_dir: str) -> Workspace:
+def _with_all_models(spark: SparkSession, data_dir: str, settings: ModelSettings) -> Workspace:
     workspace = Workspace.scratch(spark)
-    train.store_models(workspace, TrainingSet.of(feature_rows(workspace, data_dir)))
+    train.store_models(workspace, TrainingSet.of(feature_rows(workspace, data_dir)), settings)
     return workspace
 
 
-def _with_compared_models(spark: SparkSession, data_dir: str) -> Workspace:
-    workspace = _with_all_models(spark, data_dir)
+def _with_compared_models(spark: SparkSession, data_dir: str, settings: ModelSettings) -> Workspace:
+    workspace = _with_all_models(spark, data_dir, settings)
     evaluate.compare_saved_models(workspace)
     return workspace
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
@@ -122,6 +123,12 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
         assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), f"{got} != {wanted}"
 
 
+def run_together(jobs: Mapping[str, Callable[[], object]]) -> dict[str, Future]:
+    """Run jobs side by side, since on small tables each mostly waits. Every future holds a job's result or error."""
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(job) for name, job in jobs.items()}
+
+
 def column(rows: DataFrame, name: str, order: str) -> list:
     """List one column's values in the order of another."""
     return [row[name] for row in rows.orderBy(order).collect()]
