@@ -131,6 +131,12 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _share(text: str) -> float:
+    if not 0 <= float(text) <= 1:
+        raise argparse.ArgumentTypeError(f"{text} is not between 0 and 1")
+    return float(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="claimwing", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default the one that Spark is configured with")
@@ -144,7 +150,7 @@ def _parser() -> argparse.ArgumentParser:
     priced.add_argument("--transport", type=float, default=TRANSPORT_EUR, help="euros to get to the airport and back")
     priced.add_argument("--wage", type=float, default=HOURLY_WAGE_EUR, help="euros that an hour of travel is worth")
     priced.add_argument("--hours", type=float, default=HOURS_INVESTED, help="hours that a trip takes")
-    priced.add_argument("--denied", type=float, default=P_CLAIM_DENIED, help="share of claims that are denied")
+    priced.add_argument("--denied", type=_share, default=P_CLAIM_DENIED, help="share of claims that are denied")
 
     run = commands.add_parser("run", parents=[stored, aged, priced], help="run the stages from raw records to reports")
     run.add_argument("--raw", help="folder of raw Parquet or CSV records")

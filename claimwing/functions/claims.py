@@ -28,19 +28,20 @@ def is_eligible(delay_minutes: Column) -> Column:
 
 
 def compensation_for(distance_km: Column) -> Column:
-    """Give the compensation in euros for a distance; null if the distance is."""
+    """Give the compensation in euros for a distance; null if that is unknown or negative."""
     return _by_band(distance_km, COMPENSATION_EUR)
 
 
 def ticket_price_for(distance_km: Column) -> Column:
-    """Give the typical ticket price in euros for a distance; null if the distance is."""
+    """Give the typical ticket price in euros for a distance; null if that is unknown or negative."""
     return _by_band(distance_km, TICKET_PRICE_EUR)
 
 
 def _by_band(distance_km: Column, amounts: tuple[float, float, float]) -> Column:
     short, medium, long = amounts
     return (
-        F.when(distance_km < MEDIUM_HAUL_KM, short)
+        F.when((distance_km < 0) | F.isnan(distance_km), None)
+        .when(distance_km < MEDIUM_HAUL_KM, short)
         .when(distance_km < LONG_HAUL_KM, medium)
         .when(distance_km.isNotNull(), long)
     )

@@ -12,6 +12,7 @@ DataFrame would be planned and converted anew every time.
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -36,6 +37,9 @@ _TREES_PER_FOLD = 20
 _TREES_PER_CHECKPOINT = 100
 _BATCHES_PER_BLOCK = 4
 
+# The tasks' sums are added up in as many levels as it takes for nothing to receive many more than this.
+_SUMS_PER_MERGE = 64
+
 # Gradients are rounded to multiples of a power of two. Their sums are then exact, whatever order tasks finish in.
 _GRADIENT_STEPS = 2.0**20
 
@@ -63,12 +67,13 @@ def grow_trees(data: TrainingSet, settings: BoostingSettings) -> Iterator[Tree]:
     edges = _bin_edges(data, settings.max_bins)
     widths = np.array([len(bounds) for bounds in edges])
     blocks, saplings, unfolded = _blocks(data, edges, settings.seed), [], []
+    merge_levels = max(1, math.ceil(math.log(max(1, blocks.getNumPartitions()), _SUMS_PER_MERGE)))
     try:
         for job in range(settings.n_trees + settings.max_depth - 1):
             if job < settings.n_trees:
                 saplings.append(_plant(job, data.n_inputs, settings))
             summing = partial(_left_sums, unfolded=unfolded, saplings=saplings, widths=widths, share=settings.row_share)
-            sums = blocks.map(summing).treeReduce(_add_up)
+            sums = blocks.map(summing).treeReduce(_add_up, merge_levels)
             saplings = [_deepen(*growing, widths, settings) for growing in zip(saplings, sums, strict=True)]
             if saplings[0].tree.depth == settings.max_depth:
                 unfolded.append(saplings.pop(0).tree)

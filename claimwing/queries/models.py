@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from claimwing.config import LABEL, TEST, VAL
 from claimwing.features.split import in_split
 from claimwing.models import explain
-from claimwing.models.settings import BOOSTED_EARLY_STOP, BOOSTED_FULL, DEFAULT_SETTINGS, FOREST, LOGISTIC, ModelSettings
+from claimwing.models.settings import (
+    BOOSTED_EARLY_STOP,
+    BOOSTED_FULL,
+    DEFAULT_SETTINGS,
+    FOREST,
+    LOGISTIC,
+    ModelSettings,
+)
 from claimwing.models.store import DelayModel, save_model
 from claimwing.models.training import fit_model, tune_logistic
 from claimwing.models.training_set import TrainingSet

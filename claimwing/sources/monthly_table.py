@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimwing.operators.frames import collect_bounded
+from claimwing.operators.frames import collect_bounded, small_table
 from claimwing.operators.lookup import Lookup, join_null_safe
 from claimwing.session import materialize
 from claimwing.sources.files import Files
@@ -114,9 +114,11 @@ class MonthlyTable:
         return version.details["folders"] if version else {}
 
     def _commit(self, rows: DataFrame, kept: dict[str, list[str]]) -> None:
+        # Rebalancing gives a small month one file and splits a large one between many tasks. It needs adaptive
+        # execution, which the session of a stateful stream switches off, so the union moves the rows into ours.
+        in_own_session = small_table(self.workspace.spark, [], rows.schema).union(rows)
+        by_month = in_own_session.withColumn(_PARTITION, self._month()).hint("rebalance", _PARTITION)
         with self.workspace.new_version(self.name) as version:
-            # Rebalancing gives a small month one file and splits a large one between many tasks.
-            by_month = rows.withColumn(_PARTITION, self._month()).hint("rebalance", _PARTITION)
             by_month.write.partitionBy(_PARTITION).parquet(version.path)
             folders = dict(kept)
             for entry in Files(self.workspace.spark).names_in(version.path):

@@ -40,6 +40,10 @@ def test_bands_include_their_lower_bound(check):
     check(ticket_price_for, "double", {1499.0: 35.0, 1500.0: 55.0, 3500.0: 90.0, None: None})
 
 
+def test_an_impossible_distance_is_in_no_band(check):
+    check(compensation_for, "double", {-1.0: None, nan: None})
+
+
 def test_three_hours_late_is_eligible(check):
     check(is_eligible, "double", {-30.0: False, 0.0: False, 179.9: False, 180.0: True, 600.0: True, None: None})
 

@@ -77,6 +77,12 @@ def test_late_records_revise_their_own_day(workspace, run_with_crashes):
     assert_same_rows(workspace.read_table(flights.DAILY_AIRPORT_DELAYS).collect(), expected)
 
 
+def test_a_stateful_stream_writes_a_small_month_as_one_file(workspace, tmp_path):
+    data = write_data(tmp_path / "data", flights=[flight(i, origin=f"A{i}") for i in range(50)])
+    catch_up(flights.keep_daily_airport_delays(workspace, replay_table(workspace, data, "flights", n_batches=1)))
+    assert len(workspace.read_table(flights.DAILY_AIRPORT_DELAYS).inputFiles()) == 1
+
+
 def test_an_older_filing_counts_but_does_not_become_the_latest(workspace, run_with_crashes):
     latest = update(1, day=9)
     batches = [[latest], [update(2, day=3, arr_delay=300.0), latest]]
