@@ -76,7 +76,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     filings = with_working_names(read_table_at(spark, options.filings, "flight_updates"))
-    score_new_flights(Workspace(spark, options.workspace), filings, options.run_year).show(truncate=False)
+    score_new_flights(Workspace(spark, options.workspace), filings).show(truncate=False)
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -144,26 +144,25 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--workspace", required=True, help="folder for the stored tables, reports and models")
-    aged = argparse.ArgumentParser(add_help=False)
-    aged.add_argument("--run-year", type=int, default=RUN_YEAR, help="year against which aircraft ages are measured")
     priced = argparse.ArgumentParser(add_help=False)
     priced.add_argument("--transport", type=float, default=TRANSPORT_EUR, help="euros to get to the airport and back")
     priced.add_argument("--wage", type=float, default=HOURLY_WAGE_EUR, help="euros that an hour of travel is worth")
     priced.add_argument("--hours", type=float, default=HOURS_INVESTED, help="hours that a trip takes")
     priced.add_argument("--denied", type=_share, default=P_CLAIM_DENIED, help="share of claims that are denied")
 
-    run = commands.add_parser("run", parents=[stored, aged, priced], help="run the stages from raw records to reports")
+    run = commands.add_parser("run", parents=[stored, priced], help="run the stages from raw records to reports")
     run.add_argument("--raw", help="folder of raw Parquet or CSV records")
     run.add_argument("--pattern", default="*", help="names to read in that folder, without their suffix")
     run.add_argument("--delivery", action="store_true", help="set bad CSV files and lines aside instead of failing")
     run.add_argument("--keep", nargs="+", default=LOW_COST_CARRIERS, metavar="CODE", help="carriers to study")
     run.add_argument("--carriers", help="Parquet table of carrier names")
     run.add_argument("--airports", help="raw airport list, for records without mileage")
+    run.add_argument("--run-year", type=int, default=RUN_YEAR, help="year against which aircraft ages are measured")
     run.add_argument("--stage", choices=STAGES, help="run only this stage")
     run.add_argument("--from-start", action="store_true", help="start over instead of resuming a stopped run")
     run.set_defaults(action=_run)
 
-    score = commands.add_parser("score", parents=[stored, aged], help="score new filings with the best saved model")
+    score = commands.add_parser("score", parents=[stored], help="score new filings with the best saved model")
     score.add_argument("filings", help="Parquet table of filings")
     score.set_defaults(action=_score)
 

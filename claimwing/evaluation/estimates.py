@@ -33,7 +33,7 @@ def estimate_ranking_metrics(
     if uncertain.isEmpty():
         return certain
     crowded = Lookup.measure(uncertain).attach(scores, groups, spread_by=row_id, how="left_semi")
-    return certain.unionByName(ranking_metrics(crowded, groups))
+    return certain.unionByName(ranking_metrics(materialize(crowded.select(*groups, "p_delay", LABEL)), groups))
 
 
 def _binned_estimates(scores: DataFrame, groups: Sequence[str]) -> DataFrame:

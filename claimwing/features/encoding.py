@@ -13,8 +13,10 @@ from claimwing.config import LABEL
 from claimwing.features.columns import CATEGORY_SLOTS, MODEL_FEATURES, NUMERIC_FEATURES
 from claimwing.functions.numeric import finite_or_null
 from claimwing.operators.frames import absent, collect_bounded, present
+from claimwing.operators.lookup import Lookup
+from claimwing.operators.ordered import number_rows
 from claimwing.operators.quantiles import count_where, quantile, ranked_values
-from claimwing.session import run_concurrently
+from claimwing.session import materialize, run_concurrently
 
 logger = logging.getLogger(__name__)
 
@@ -78,16 +80,24 @@ class FlightEncoder:
         indicators = [F.col(feature).eqNullSafe(value).cast("double") for feature, value in self._indicators()]
         return features.withColumn("inputs", F.array(*z_scores, *indicators).cast("array<double>"))
 
-    def matrix(self, features: DataFrame) -> DataFrame:
-        """Show the encoding in plain columns: a z-score per numeric feature and a slot number per category."""
-        z_scores = [scaling.z_score().alias(f"z_{scaling.feature}") for scaling in self.scalings]
-        slots = [_slot(F.col(name), values).alias(CATEGORY_SLOTS[name]) for name, values in self.categories.items()]
-        return features.select("record_id", "split", LABEL, *z_scores, *slots)
-
     def _indicators(self) -> list[tuple[str, str | None]]:
         return [(feature, value) for feature, values in self.categories.items() for value in values]
 
 
+def feature_matrix(features: DataFrame, train: DataFrame) -> DataFrame:
+    """Show the encoding fitted on `train` in plain columns: a z-score per numeric feature and a slot per category.
+
+    Slots are joined rather than kept in a model, so there is no limit on the number of categories.
+    """
+    fits = {"scalings": lambda: fit_scalings(train), "slots": lambda: _slot_lookups(train)}
+    scalings, lookups = run_concurrently(train.sparkSession, fits).values()
+    slots = [CATEGORY_SLOTS[name] for name in lookups]
+    for name, lookup in lookups.items():
+        features = lookup.renamed(name, CATEGORY_SLOTS[name]).attach(features, [name], spread_by="record_id")
+    z_scores = [scaling.z_score().alias(f"z_{scaling.feature}") for scaling in scalings]
+    return features.select("record_id", "split", LABEL, *z_scores, *slots).fillna(UNSEEN_SLOT, slots)
+
+
 def fit_scalings(train: DataFrame) -> list[Scaling]:
     """Find each numeric feature's exact median, then its mean and population deviation once gaps hold the median.
 
@@ -117,17 +127,23 @@ def _fit_categories(train: DataFrame) -> dict[str, list[str | None]]:
     """List each category feature's values by code point, with null last."""
     categories = {name: [] for name in present(train, CATEGORY_SLOTS)}
     if categories:
-        seen = train.unpivot([], list(categories), "feature", "value").distinct()
-        in_order = seen.orderBy(F.asc_nulls_last("value"))
+        in_order = _seen_values(train, list(categories)).orderBy(F.asc_nulls_last("value"))
         for feature, value in collect_bounded(in_order, MAX_CATEGORIES, "category values"):
             categories[feature].append(value)
     return categories
 
 
-def _slot(value: Column, values: list[str | None]) -> Column:
-    known = F.lit([text for text in values if text is not None]).cast("array<string>")
-    null_slot = values.index(None) if None in values else UNSEEN_SLOT
-    return F.coalesce(F.array_position(known, value) - 1, F.lit(null_slot)).cast("int")
+def _slot_lookups(train: DataFrame) -> dict[str, Lookup]:
+    """Number each category feature's values from 0, in the order of `_fit_categories`."""
+    if not (names := present(train, CATEGORY_SLOTS)):
+        return {}
+    numbered = number_rows(_seen_values(train, names), ["feature"], [F.asc_nulls_last("value")], "slot")
+    slots = materialize(numbered.withColumn("slot", (F.col("slot") - 1).cast("int")))
+    return Lookup.measure_parts(slots, "feature", names)
+
+
+def _seen_values(train: DataFrame, names: list[str]) -> DataFrame:
+    return train.unpivot([], names, "feature", "value").distinct()
 
 
 def _number(feature: str) -> Column:

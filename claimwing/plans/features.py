@@ -12,6 +12,7 @@ from claimwing.plans.clean import stored_clean_flights
 from claimwing.sources.workspace import Workspace
 
 FEATURES = "features"
+FEATURE_SETTINGS = "settings/features"
 SPLIT_STATISTICS = "reports/split_statistics"
 
 
@@ -19,6 +20,7 @@ def build_features(workspace: Workspace, shares: SplitShares = DEFAULT_SHARES, r
     """Replace the features table and the historical rates from the stored clean table, and report the split."""
     flights = split_by_year(with_route_and_age(stored_clean_flights(workspace), run_year), shares)
     features = store_features(workspace, flights)
+    workspace.write_note(FEATURE_SETTINGS, run_year=run_year)
     workspace.write_report(SPLIT_STATISTICS, split_statistics(features))
     return features
 
@@ -28,3 +30,8 @@ def store_features(workspace: Workspace, flights: DataFrame) -> DataFrame:
     store_rates(workspace, flights)
     rated = HistoricalRates.load(workspace).attach(flights)
     return workspace.write_table(FEATURES, select_features(rated, "split"), ["split"])
+
+
+def stored_run_year(workspace: Workspace) -> int:
+    """Give the year against which the stored features measure aircraft ages, and so the models expect them."""
+    return workspace.read_note(FEATURE_SETTINGS).get("run_year", RUN_YEAR)

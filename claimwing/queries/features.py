@@ -7,9 +7,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from claimwing.config import LABEL, SPLITS, TEST, TRAIN
-from claimwing.features import rates, split
+from claimwing.features import encoding, rates, split
 from claimwing.features.columns import RATE_FEATURES
-from claimwing.features.encoding import SCALING_SCHEMA, FlightEncoder, fit_scalings
 from claimwing.features.split import in_split
 from claimwing.models import explain
 from claimwing.operators.frames import collect_bounded, small_table
@@ -73,13 +72,13 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocessing_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the fill value, centre and spread of each numeric feature on the train set."""
     train = feature_rows(Workspace.scratch(spark), data_dir).where(in_split(TRAIN))
-    return small_table(spark, fit_scalings(train), SCALING_SCHEMA)
+    return small_table(spark, encoding.fit_scalings(train), encoding.SCALING_SCHEMA)
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the filling, scaling and category encoding fitted on the train set to all flights."""
     flights = feature_rows(Workspace.scratch(spark), data_dir)
-    return FlightEncoder.fit(flights.where(in_split(TRAIN))).matrix(flights)
+    return encoding.feature_matrix(flights, flights.where(in_split(TRAIN)))
 
 
 def explanation_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,8 @@ def stream_latest_flight_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_airport_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each origin's daily counts of cancellations and compensable delays as raw records arrive."""
     workspace = Workspace.scratch(spark)
-    catch_up(flights.keep_daily_airport_delays(workspace, replay_table(workspace, data_dir, "flights")))
+    records = replay_table(workspace, data_dir, "flights", ("origin", "fl_date", "cancelled", "arr_delay"))
+    catch_up(flights.keep_daily_airport_delays(workspace, records))
     return workspace.read_table(flights.DAILY_AIRPORT_DELAYS)
 
 
@@ -56,5 +57,6 @@ def stream_score_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch each model's weekly hits and score inflation as scored outcomes arrive."""
     workspace = Workspace.scratch(spark)
-    catch_up(scores.monitor_models(workspace, replay_table(workspace, data_dir, "flight_scores")))
+    outcomes = replay_table(workspace, data_dir, "flight_scores", ("model", "flight_date", "p_delay", "delay_minutes"))
+    catch_up(scores.monitor_models(workspace, outcomes))
     return workspace.read_table(scores.WEEKLY_MODEL_QUALITY)

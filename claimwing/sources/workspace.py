@@ -99,6 +99,11 @@ class Workspace:
         with self.new_version(name) as version:
             version.details.update(details)
 
+    def read_note(self, name: str) -> dict[str, Any]:
+        """Give the details of the current version; an output that was never committed has none."""
+        version = self.latest(name)
+        return version.details if version else {}
+
     def write_table(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a Parquet table and return its stored rows."""
         with self.new_version(name) as version:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -27,18 +27,22 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
     return with_working_names(reader.schema(ddl(INPUT_TABLES[table])).parquet(folder))
 
 
-def replay_table(workspace: Workspace, data_dir: str, table: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stream a whole input table in about `n_batches` batches, as a backfill does.
+def replay_table(
+    workspace: Workspace, data_dir: str, table: str, fields: Sequence[str] = (), n_batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """Stream all rows of an input table in about `n_batches` batches, as a backfill does; with `fields`, only those.
 
     A table of enough files is streamed where it lies. One of fewer files is first copied into that many.
     """
     rows, folder = read_table(workspace.spark, data_dir, table), table_path(data_dir, table)
+    rows = rows.select(*fields) if fields else rows
     if len(rows.inputFiles()) < max(n_batches, 2):
         with workspace.new_version(f"replays/{table}") as version:
             writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches))
             writer.option("parquet.block.size", _REPLAY_ROW_GROUP_BYTES).parquet(version.path)
         rows, folder = workspace.spark.read.schema(rows.schema).parquet(version.path), version.path
-    return read_feed(workspace.spark, folder, table, max(1, round(len(rows.inputFiles()) / n_batches)))
+    feed = read_feed(workspace.spark, folder, table, max(1, round(len(rows.inputFiles()) / n_batches)))
+    return feed.select(*with_working_names(rows).columns)
 
 
 def for_each_batch(

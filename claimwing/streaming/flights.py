@@ -10,6 +10,7 @@ from claimwing.functions.claims import is_eligible
 from claimwing.functions.numeric import nan_to_null, percent
 from claimwing.operators.top import sortable_key
 from claimwing.plans.clean import CLEANED_FLIGHTS, judged_flights
+from claimwing.plans.ingest import kept_carriers
 from claimwing.records.cleaning import FLIGHT_KEY, is_cancelled, is_flown, is_kept_carrier, with_parsed_date
 from claimwing.records.corrections import CurrentFlights, RouteCounts
 from claimwing.sources.monthly_table import MonthlyTable
@@ -32,7 +33,7 @@ def keep_clean_table(workspace: Workspace, records: DataFrame) -> DataStreamWrit
     def merge(batch: DataFrame) -> None:
         table.append_earliest(judged_flights(batch), FLIGHT_KEY, "record_id")
 
-    return for_each_batch(workspace, CLEANED_FLIGHTS, records.where(is_kept_carrier()), merge)
+    return for_each_batch(workspace, CLEANED_FLIGHTS, records.where(is_kept_carrier(kept_carriers(workspace))), merge)
 
 
 def apply_corrections(target: CurrentFlights | RouteCounts, updates: DataFrame) -> DataStreamWriter:

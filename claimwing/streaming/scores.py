@@ -9,13 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from claimwing.config import DEFAULT_THRESHOLD
 from claimwing.evaluation.scores import has_outcome, has_valid_score
 from claimwing.evaluation.thresholds import confusion_counts
-from claimwing.features.rates import HistoricalRates
 from claimwing.functions.calendar import week_start
 from claimwing.functions.claims import STANDARD_ASSUMPTIONS, Assumptions, is_eligible
-from claimwing.models.scoring import score_filings
 from claimwing.models.settings import LOGISTIC
 from claimwing.models.store import load_model
 from claimwing.operators.lookup import Lookup
+from claimwing.plans.score import filing_scorer
 from claimwing.sources.monthly_table import MonthlyTable
 from claimwing.sources.workspace import Workspace
 from claimwing.streaming.feeds import for_each_batch
@@ -30,11 +29,11 @@ WEEKLY_MODEL_QUALITY = "weekly_model_quality"
 
 def score_arriving_filings(workspace: Workspace, filings: DataFrame, model_name: str = LOGISTIC) -> DataStreamWriter:
     """Append each filing's score exactly once, using a saved model and the stored rates."""
-    model, rates = load_model(workspace, model_name), HistoricalRates.load(workspace)
+    score = filing_scorer(workspace, load_model(workspace, model_name))
     table = MonthlyTable(workspace, STREAMED_SCORES, "received_at")
 
     def append(batch: DataFrame) -> None:
-        scored = score_filings(batch, model, rates).withColumn("flagged", F.col("p_delay") >= DEFAULT_THRESHOLD)
+        scored = score(batch).withColumn("flagged", F.col("p_delay") >= DEFAULT_THRESHOLD)
         table.append_new(scored, ["update_id"])
 
     return for_each_batch(workspace, STREAMED_SCORES, filings, append)

@@ -8,7 +8,7 @@ from math import inf
 import pytest
 from pyspark.sql import functions as F
 
-from claimwing.features.encoding import FlightEncoder
+from claimwing.features.encoding import FlightEncoder, feature_matrix
 from claimwing.features.rates import HistoricalRates, store_rates
 from claimwing.features.split import SplitShares, split_at_random, split_by_year
 from claimwing.operators.frames import small_table
@@ -79,3 +79,10 @@ def test_the_encoder_fills_scales_and_ignores_unseen_categories(spark):
     encoded = encoder.encode(small_table(spark, [(3.0, 7, 9, "new"), (None, None, None, None)], schema))
     first, second = (row.inputs for row in encoded.collect())
     assert first == pytest.approx([2.0, 2**0.5, 0, 0, 0]) and second == [0, 0, 0, 0, 1]
+
+
+def test_the_matrix_numbers_any_number_of_categories(spark):
+    columns = {"aircraft_type": F.format_string("%05d", "id"), "split": F.lit("train"), "is_eligible": F.lit(0)}
+    flights = spark.range(20_001).withColumns({"record_id": F.col("id"), "hour": F.lit(9), **columns})
+    matrix = feature_matrix(flights, flights.where("record_id < 20000"))
+    assert column(matrix, "aircraft_slot", "record_id") == [*range(20_000), -1]
