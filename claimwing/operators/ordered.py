@@ -34,9 +34,11 @@ def cut_points(rows: DataFrame, value: str) -> list[float]:
     The cuts only balance the work: results are the same for any cuts. Like Spark's own range boundaries, they are
     read off a random selection of values whose size does not grow with the rows.
     """
-    n_slices = _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    n_probes = _PROBES_PER_SLICE * n_slices
-    probes = rows.select(value).sample(n_probes / max(rows.count(), n_probes), seed=SEED)
+    n_rows = rows.count()
+    n_slices = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), n_rows // _PROBES_PER_SLICE)
+    if n_slices < 2:
+        return []
+    probes = rows.select(value).sample(_PROBES_PER_SLICE * n_slices / n_rows, seed=SEED)
     shares = [i / n_slices for i in range(1, n_slices)]
     return sorted(set(probes.approxQuantile(value, shares, relativeError=0.1 / n_slices)))
 

@@ -60,8 +60,8 @@ def test_monotone_calibration(spark, data):
 
 def test_monotone_calibration_merges_many_slices_in_several_levels(spark):
     random = np.random.default_rng(5)
-    scores = random.random(1500)
-    labels = (random.random(1500) < scores).astype(int)
+    scores = random.random(16_000)
+    labels = (random.random(16_000) < scores).astype(int)
     rows = small_table(spark, [("m", "val", *pair) for pair in zip(scores, labels, strict=True)], SCORES_SCHEMA)
     with session_settings(spark, {"spark.sql.shuffle.partitions": "40"}):
         assert_same_rows(monotone_calibration(rows).collect(), pooled_steps("m", scores, labels))
