@@ -16,6 +16,9 @@ from claimwing.session import shuffle_partitions
 # Keys with at least this share of the rows are spread over many tasks, so there are at most 1,000 of them.
 HOT_KEY_SHARE = 0.001
 
+# Fewer rows than this are never worth copying a key's lookup rows to every task.
+_MIN_HOT_ROWS = 100
+
 _BYTES_PER_FIELD = 8
 
 
@@ -70,7 +73,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def _total_bytes(rows: DataFrame) -> Column:
     row_bytes = F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1)).cast("long")
     for name, kind in rows.dtypes:
-        if kind == "string" or "<" in kind:
+        if kind in ("string", "binary") or "<" in kind:
             row_bytes += F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
     return sum_or_zero(row_bytes)
 
@@ -89,5 +92,6 @@ def _salted_join(
 
 def _is_hot_key(facts: DataFrame, keys: Sequence[str]) -> Column:
     key_hash = F.xxhash64(*keys)
-    hot_hashes = facts.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    return key_hash.isin(hot_hashes)
+    most_frequent = F.expr(f"approx_top_k(key, {round(1 / HOT_KEY_SHARE)})")
+    n_facts, tallies = facts.select(key_hash.alias("key")).agg(F.count("*"), most_frequent).first()
+    return key_hash.isin([key for key, n_rows in tallies if n_rows >= max(HOT_KEY_SHARE * n_facts, _MIN_HOT_ROWS)])

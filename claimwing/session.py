@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -40,14 +39,14 @@ def shared_folder(spark: SparkSession) -> str:
     """Return the folder for intermediate data that every executor can reach.
 
     It lies under `spark.checkpoint.dir`. Only a single-machine session may leave that unset, and then gets a
-    temporary folder.
+    folder in its warehouse.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
         if not folder and context.master.partition("[")[0] != "local":
             raise ConfigurationError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="claimwing-"))
+        context.setCheckpointDir(folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
     return context.getCheckpointDir()
 
 
