@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, chain, pairwise
-from pathlib import Path
+from itertools import batched, chain, filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -20,13 +20,15 @@ WINDOW = 4096
 
 # Token ids are stored as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
+_ID_BYTES = ID_TYPE.itemsize
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 _PIECE_SCHEMA = pa.schema(dict.fromkeys(("doc_id", "start", "length", "doc_tokens"), pa.int64()) | {"ids": pa.binary()})
 
-_CHARS_AT_ONCE = 1 << 19
-_WORDS_AT_ONCE = 4096
-_REMEMBERED_WORDS = 1_000_000
+_BYTES_AT_ONCE = 1 << 21
+_WORDS_AT_ONCE = 128
+_REMEMBERED_WORDS = 600_000
+_SEPARATOR = b" ~ "
 _SPACING_PROBE = "One  word,\tand\nanother's 12 3"
 
 
@@ -51,67 +53,70 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, window: int = WINDO
     `start` counts the document's ids before the piece. A null or empty text is one piece with the end id alone, a
     text of any length is tokenized whole, and repeated rows are cut alike. Only the application needs the file.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(vocabulary.path).read_text(encoding="utf-8"))
-    ending = np.array([vocabulary.end_id], ID_TYPE).tobytes()
+    tokenizer = Tokenizer.from_file(vocabulary.path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    separator_id, ending = _separator_id(tokenizer), np.array([vocabulary.end_id], ID_TYPE).tobytes()
+    # A Python worker keeps its copy of a broadcast between tasks, and with it the words that it has already encoded.
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
+
+    def encode(texts: pa.Array) -> list[bytes]:
+        if separator_id is None:
+            return [_encode(shared.value[0], text).tobytes() for text in texts.to_pylist()]
+        return _encode_by_word(*shared.value, separator_id, texts)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for doc_ids, texts in _small_lots(batches):
-            encoder = encoder or _Encoder(definition.value)
-            documents = zip(doc_ids, encoder.encode(texts), strict=True)
+        # Spark already runs one task per core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        for lot in chain.from_iterable(map(_small_lots, batches)):
+            documents = zip(lot["doc_id"].to_pylist(), encode(lot["text"]), strict=True)
             pieces = [piece for doc_id, ids in documents for piece in _pieces(doc_id, ids + ending, window)]
             yield pa.record_batch([list(column) for column in zip(*pieces, strict=True)], schema=_PIECE_SCHEMA)
 
-    return docs.select("doc_id", text_or_empty()).mapInArrow(cut, PIECES)
+    return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(cut, PIECES)
 
 
 def _pieces(doc_id: int | None, ids: bytes, window: int) -> Iterator[tuple]:
-    n_tokens = len(ids) // ID_TYPE.itemsize
+    n_tokens = len(ids) // _ID_BYTES
     for start in range(0, n_tokens, window):
         length = min(window, n_tokens - start)
-        yield doc_id, start, length, n_tokens, ids[start * ID_TYPE.itemsize : (start + length) * ID_TYPE.itemsize]
-
-
-def _small_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None], list[str]]]:
-    doc_ids, texts, n_chars = [], [], 0
-    for doc_id, text in chain.from_iterable(zip(*batch.columns, strict=True) for batch in batches):
-        doc_ids.append(doc_id.as_py())
-        texts.append(text.as_py())
-        n_chars += len(texts[-1]) + 1
-        if n_chars >= _CHARS_AT_ONCE:
-            yield doc_ids, texts
-            doc_ids, texts, n_chars = [], [], 0
-    if texts:
-        yield doc_ids, texts
-
-
-class _Encoder:
-    """Encodes texts to packed ids. Where the tokenizer ignores white space, each distinct word is encoded only once."""
-
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._ignores_spacing = self._whole(_SPACING_PROBE) == b"".join(map(self._whole, _SPACING_PROBE.split()))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Give the ids of each text."""
-        if not self._ignores_spacing:
-            return [self._whole(text) for text in texts]
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        worded = [text.encode().split() for text in texts]
-        for words in batched(set(chain.from_iterable(worded)).difference(self._known), _WORDS_AT_ONCE):
-            self._learn(words)
-        return [b"".join(map(self._known.__getitem__, words)) for words in worded]
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
-
-    def _learn(self, words: tuple[bytes, ...]) -> None:
-        spelled = list(map(bytes.decode, words))
-        encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        edges = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        self._known.update(zip(words, [ids[start:end] for start, end in pairwise(edges.tolist())], strict=True))
+        yield doc_id, start, length, n_tokens, ids[start * _ID_BYTES : (start + length) * _ID_BYTES]
+
+
+def _small_lots(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+    _, starts = np.unique(pc.binary_length(batch["text"]).to_numpy().cumsum() // _BYTES_AT_ONCE, return_index=True)
+    return [batch.slice(start, end - start) for start, end in pairwise([*starts, batch.num_rows])]
+
+
+def _encode(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+
+
+def _separator_id(tokenizer: Tokenizer) -> int | None:
+    """Give the id of `_SEPARATOR`, if it has one and the tokenizer encodes words alike however they are spaced."""
+    by_word = np.concatenate([_encode(tokenizer, word) for word in _SPACING_PROBE.split()])
+    ids = _encode(tokenizer, _SEPARATOR.decode())
+    return int(ids[0]) if len(ids) == 1 and np.array_equal(by_word, _encode(tokenizer, _SPACING_PROBE)) else None
+
+
+def _encode_by_word(tokenizer: Tokenizer, known: dict[bytes, bytes], separator_id: int, texts: pa.Array) -> list[bytes]:
+    """Join each text's ids from those of its words. Only words that are not `known` yet go through the tokenizer."""
+    # The words that were met last are forgotten first, as they are the rarest.
+    while len(known) > _REMEMBERED_WORDS:
+        known.popitem()
+    worded = pc.ascii_split_whitespace(texts)
+    words = worded.flatten().dictionary_encode()
+    distinct = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
+    for new in batched(filterfalse(known.__contains__, distinct), _WORDS_AT_ONCE):
+        known.update(zip(new, _encode_words(tokenizer, separator_id, new), strict=True))
+    ids = pa.array(map(known.__getitem__, distinct), pa.binary()).take(words.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(worded.offsets, ids), b"").to_pylist()
+
+
+def _encode_words(tokenizer: Tokenizer, separator_id: int, words: Sequence[bytes]) -> list[bytes]:
+    """Encode words as one text with separators, which is far faster; or one by one if a word holds a separator."""
+    ids = _encode(tokenizer, _SEPARATOR.join(words).decode())
+    edges, packed = [-1, *np.flatnonzero(ids == separator_id).tolist(), len(ids)], ids.tobytes()
+    if len(edges) != len(words) + 1:
+        return [_encode(tokenizer, word.decode()).tobytes() for word in words]
+    return [packed[(before + 1) * _ID_BYTES : end * _ID_BYTES] for before, end in pairwise(edges)]

@@ -71,7 +71,7 @@ def test_pools_give_the_same_places_for_any_partitioning(spark):
 @pytest.mark.parametrize("file_name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_odd_rows_come_back_from_their_sequences(spark, file_name):
     vocabulary, window = Vocabulary.named(file_name, 2), 100
-    rows = [*odd_rows(), (8, "It's  ΟΔΟΣ é ́a b\x1cc   <|endoftext|>x 12,5\x85")]
+    rows = [*odd_rows(), (8, "It's  ΟΔΟΣ é ́a b\x1cc   <|endoftext|>x ~ a~b 12,5\x85")]
     pieces = cut_into_pieces(with_clashing_columns(documents(spark, rows)), vocabulary, window)
     found = Counter()
     for sequence in pack_sequences(pieces, -1, window, pool_tokens=100_000).collect():
