@@ -17,8 +17,8 @@ from claimwing.session import materialize
 
 UNKNOWN_DOMAIN = "unknown"
 
-# A term is a run of ASCII punctuation, or a run of anything else but white space.
-_TERM = r"[^\x00-/:-@\[-`{-~]+|[!-/:-@\[-`{-~]+"
+# Terms end at white space, and where ASCII punctuation starts.
+_TERM_END = r"\s+|(?=\p{Punct})(?<![\s\p{Punct}])"
 
 _EXAMPLES_PER_TASK = 2000
 
@@ -88,6 +88,6 @@ def _sampled_labels(labelled: DataFrame, settings: ClassifierSettings) -> DataFr
 
 
 def _with_features(rows: DataFrame, n_features: int) -> DataFrame:
-    terms = rows.withColumn("terms", F.regexp_extract_all(text_or_empty(), F.lit(_TERM), 0))
+    terms = rows.withColumn("terms", F.array_remove(F.split(text_or_empty(), _TERM_END), ""))
     counted = HashingTF(inputCol="terms", outputCol="counts", numFeatures=n_features).transform(terms)
     return Normalizer(inputCol="counts", outputCol="features").transform(counted)
