@@ -4,26 +4,28 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwing.config import LABEL
 from claimwing.features.columns import CATEGORY_SLOTS, MODEL_FEATURES, NUMERIC_FEATURES
 from claimwing.functions.numeric import finite_or_null
-from claimwing.operators.frames import absent, collect_bounded, present
-from claimwing.operators.lookup import Lookup
+from claimwing.operators.frames import absent, collect_bounded, present, small_table
+from claimwing.operators.lookup import Lookup, total_bytes
 from claimwing.operators.ordered import number_rows
-from claimwing.operators.quantiles import count_where, quantile, ranked_values
+from claimwing.operators.quantiles import quantile, ranked_values
 from claimwing.session import materialize, run_concurrently
 
 logger = logging.getLogger(__name__)
 
-# Every category is an input of the models, so their number bounds the models' size.
-MAX_CATEGORIES = 4096
 UNSEEN_SLOT = -1
 
+_CATEGORIES_SCHEMA = "feature string, value string, slot int"
+
 
 class Scaling(NamedTuple):
     """How one numeric feature is filled and standardised. The statistics are null if it has no value in train."""
@@ -45,12 +47,25 @@ class Scaling(NamedTuple):
 SCALING_SCHEMA = "feature string, n_missing bigint, fill_value double, center double, spread double, is_used boolean"
 
 
-@dataclass(frozen=True)
+class Vocabulary(NamedTuple):
+    """How many values a category feature has in train, and how large the table of them is."""
+
+    feature: str
+    n_values: int
+    n_bytes: int
+
+
+@dataclass(frozen=True, eq=False)
 class FlightEncoder:
-    """Turns features into model inputs: the used z-scores, then one 0/1 indicator per category seen in training."""
+    """Turns features into model inputs: the used z-scores, then one 0/1 indicator per category seen in training.
+
+    The `categories` stay in a table that is joined to the flights, and the inputs are sparse vectors. So a feature may
+    have any number of values, and a row's size does not depend on it.
+    """
 
     scalings: list[Scaling]
-    categories: dict[str, list[str | None]]
+    vocabularies: list[Vocabulary]
+    categories: DataFrame
 
     @classmethod
     def fit(cls, train: DataFrame) -> FlightEncoder:
@@ -58,62 +73,96 @@ class FlightEncoder:
         if skipped := absent(train, MODEL_FEATURES):
             logger.warning("These features are absent and are skipped: %s", ", ".join(skipped))
         fits = {"scalings": lambda: fit_scalings(train), "categories": lambda: _fit_categories(train)}
-        return cls(**run_concurrently(train.sparkSession, fits))
+        scalings, categories = run_concurrently(train.sparkSession, fits).values()
+        return cls(scalings, *categories)
 
     @classmethod
-    def from_json(cls, saved: dict[str, Any]) -> FlightEncoder:
-        """Restore an encoder from the values that `to_json` gave."""
-        return cls([Scaling(**fields) for fields in saved["scalings"]], saved["categories"])
-
-    def to_json(self) -> dict[str, Any]:
-        """Describe the encoder in plain values."""
-        return {"scalings": [scaling._asdict() for scaling in self.scalings], "categories": self.categories}
+    def load(cls, spark: SparkSession, path: str, saved: dict[str, Any]) -> FlightEncoder:
+        """Restore an encoder from the folder and the values of `save`."""
+        scalings = [Scaling(*fields) for fields in saved["scalings"]]
+        vocabularies = [Vocabulary(*fields) for fields in saved["vocabularies"]]
+        return cls(scalings, vocabularies, spark.read.schema(_CATEGORIES_SCHEMA).parquet(path))
+
+    def save(self, path: str) -> dict[str, Any]:
+        """Write the categories to a new folder, and describe the rest of the encoder in plain values."""
+        self.categories.write.parquet(path)
+        return {"scalings": self.scalings, "vocabularies": self.vocabularies}
+
+    @property
+    def n_inputs(self) -> int:
+        """The length of `inputs`."""
+        return len(self._used()) + sum(vocabulary.n_values for vocabulary in self.vocabularies)
 
     def input_names(self) -> list[str]:
-        """Name the inputs: numeric ones by their feature, indicators as `feature=value`."""
-        indicators = [f"{feature}={'null' if value is None else value}" for feature, value in self._indicators()]
-        return [scaling.feature for scaling in self.scalings if scaling.is_used] + indicators
+        """Name the inputs, one per weight of a model: numeric ones by their feature, indicators as `feature=value`."""
+        names = dict(enumerate(scaling.feature for scaling in self._used()))
+        starts = self._first_inputs()
+        for feature, value, slot in collect_bounded(self.categories, self.n_inputs, "categories"):
+            names[starts[feature] + slot] = f"{feature}={'null' if value is None else value}"
+        return [names[position] for position in range(self.n_inputs)]
+
+    def with_slots(self, features: DataFrame) -> DataFrame:
+        """Number each category feature's value in its column of `CATEGORY_SLOTS`; an unseen one gets null."""
+        spread_by = F.struct(*present(features, ("record_id", "update_id", *MODEL_FEATURES)))
+        for feature, _, n_bytes in self.vocabularies:
+            slots = Lookup(self.categories.where(F.col("feature") == feature).drop("feature"), n_bytes)
+            features = slots.renamed(feature, CATEGORY_SLOTS[feature]).attach(features, [feature], spread_by=spread_by)
+        return features
 
     def encode(self, features: DataFrame) -> DataFrame:
-        """Add the array column `inputs`."""
-        z_scores = [scaling.z_score() for scaling in self.scalings if scaling.is_used]
-        indicators = [F.col(feature).eqNullSafe(value).cast("double") for feature, value in self._indicators()]
-        return features.withColumn("inputs", F.array(*z_scores, *indicators).cast("array<double>"))
-
-    def _indicators(self) -> list[tuple[str, str | None]]:
-        return [(feature, value) for feature, values in self.categories.items() for value in values]
+        """Add the vector column `inputs`."""
+        z_scores = {f"z_{scaling.feature}": scaling.z_score() for scaling in self._used()}
+        encoded, parts = self.with_slots(features).withColumns(z_scores), list(z_scores)
+        for feature, n_values, _ in filter(lambda vocabulary: vocabulary.n_values, self.vocabularies):
+            # Unseen values share one more slot, the last, which the one-hot encoder turns into all zeros.
+            slot, described = CATEGORY_SLOTS[feature], {"ml_attr": {"type": "nominal", "num_vals": n_values + 1}}
+            encoded = encoded.fillna(n_values, [slot]).withMetadata(slot, described)
+            parts.append(f"{slot}_indicators")
+            encoded = OneHotEncoder(inputCol=slot, outputCol=parts[-1]).fit(encoded).transform(encoded)
+        encoded = VectorAssembler(inputCols=parts, outputCol="inputs", handleInvalid="keep").transform(encoded)
+        # Without a description of each input, trees split indicators at a threshold like any number.
+        inputs = F.col("inputs").alias("inputs", metadata={"ml_attr": {"num_attrs": self.n_inputs}})
+        return encoded.select(*features.columns, inputs)
+
+    def cells(self, features: DataFrame) -> DataFrame:
+        """List each row's inputs as `input` and `value`, leaving out the indicators that are 0."""
+        cells = [(F.lit(position), scaling.z_score()) for position, scaling in enumerate(self._used())]
+        cells += [(start + F.col(CATEGORY_SLOTS[name]), F.lit(1.0)) for name, start in self._first_inputs().items()]
+        listed = F.array(*[F.struct(position.alias("input"), value.alias("value")) for position, value in cells])
+        return self.with_slots(features).select(F.inline(listed)).where(F.col("input").isNotNull())
+
+    def _used(self) -> list[Scaling]:
+        return [scaling for scaling in self.scalings if scaling.is_used]
+
+    def _first_inputs(self) -> dict[str, int]:
+        starts = accumulate((vocabulary.n_values for vocabulary in self.vocabularies), initial=len(self._used()))
+        return {vocabulary.feature: start for vocabulary, start in zip(self.vocabularies, starts, strict=False)}
 
 
 def feature_matrix(features: DataFrame, train: DataFrame) -> DataFrame:
-    """Show the encoding fitted on `train` in plain columns: a z-score per numeric feature and a slot per category.
-
-    Slots are joined rather than kept in a model, so there is no limit on the number of categories.
-    """
-    fits = {"scalings": lambda: fit_scalings(train), "slots": lambda: _slot_lookups(train)}
-    scalings, lookups = run_concurrently(train.sparkSession, fits).values()
-    slots = [CATEGORY_SLOTS[name] for name in lookups]
-    for name, lookup in lookups.items():
-        features = lookup.renamed(name, CATEGORY_SLOTS[name]).attach(features, [name], spread_by="record_id")
-    z_scores = [scaling.z_score().alias(f"z_{scaling.feature}") for scaling in scalings]
-    return features.select("record_id", "split", LABEL, *z_scores, *slots).fillna(UNSEEN_SLOT, slots)
+    """Show the encoding fitted on `train` in plain columns: a z-score per numeric feature and a slot per category."""
+    encoder = FlightEncoder.fit(train)
+    slots = [CATEGORY_SLOTS[vocabulary.feature] for vocabulary in encoder.vocabularies]
+    z_scores = [scaling.z_score().alias(f"z_{scaling.feature}") for scaling in encoder.scalings]
+    matrix = encoder.with_slots(features).select("record_id", "split", LABEL, *z_scores, *slots)
+    return matrix.fillna(UNSEEN_SLOT, slots)
 
 
 def fit_scalings(train: DataFrame) -> list[Scaling]:
     """Find each numeric feature's exact median, then its mean and population deviation once gaps hold the median.
 
-    An infinite value counts as a gap, and a constant feature gets a spread of 1.
+    An infinite value is filled like a gap, but only nulls count as missing. A constant feature gets a spread of 1.
     """
     names = present(train, NUMERIC_FEATURES)
     cells = train.select(*[_number(name).alias(name) for name in names]).unpivot([], names, "feature", "value")
-    medians = ranked_values(cells, ["feature"], F.col("value")).groupBy("feature")
-    medians = medians.agg(count_where(F.col("value").isNull()), quantile(0.5))
-    scalings = {name: Scaling(name, 0) for name in names}
-    scalings |= {row.feature: Scaling(*row) for row in collect_bounded(medians, len(names), "features")}
-
-    if used := [scaling for scaling in scalings.values() if scaling.fill_value is not None]:
-        for scaling, (center, spread) in zip(used, train.agg(*map(_center_and_spread, used)).first(), strict=True):
-            scalings[scaling.feature] = scaling._replace(center=center, spread=spread, is_used=True)
-    return list(scalings.values())
+    medians = ranked_values(cells, ["feature"], F.col("value")).groupBy("feature").agg(quantile(0.5))
+    medians = dict(collect_bounded(medians, len(names), "features"))
+    filled = [Scaling(name, 0, medians.get(name)) for name in names]
+    figures = [F.struct(F.count_if(F.isnull(scaling.feature)), _center_and_spread(scaling)) for scaling in filled]
+    return [
+        Scaling(name, n_missing) if medians.get(name) is None else Scaling(name, n_missing, medians[name], *scale, True)
+        for name, (n_missing, scale) in zip(names, train.agg(*figures).first(), strict=True)
+    ]
 
 
 def _center_and_spread(scaling: Scaling) -> Column:
@@ -123,27 +172,16 @@ def _center_and_spread(scaling: Scaling) -> Column:
     return F.array(F.avg(offset) + scaling.fill_value, F.when(deviation > 0, deviation).otherwise(1.0))
 
 
-def _fit_categories(train: DataFrame) -> dict[str, list[str | None]]:
-    """List each category feature's values by code point, with null last."""
-    categories = {name: [] for name in present(train, CATEGORY_SLOTS)}
-    if categories:
-        in_order = _seen_values(train, list(categories)).orderBy(F.asc_nulls_last("value"))
-        for feature, value in collect_bounded(in_order, MAX_CATEGORIES, "category values"):
-            categories[feature].append(value)
-    return categories
-
-
-def _slot_lookups(train: DataFrame) -> dict[str, Lookup]:
-    """Number each category feature's values from 0, in the order of `_fit_categories`."""
+def _fit_categories(train: DataFrame) -> tuple[list[Vocabulary], DataFrame]:
+    """Number each category feature's values from 0 by code point, with null last."""
     if not (names := present(train, CATEGORY_SLOTS)):
-        return {}
-    numbered = number_rows(_seen_values(train, names), ["feature"], [F.asc_nulls_last("value")], "slot")
-    slots = materialize(numbered.withColumn("slot", (F.col("slot") - 1).cast("int")))
-    return Lookup.measure_parts(slots, "feature", names)
-
-
-def _seen_values(train: DataFrame, names: list[str]) -> DataFrame:
-    return train.unpivot([], names, "feature", "value").distinct()
+        return [], small_table(train.sparkSession, [], _CATEGORIES_SCHEMA)
+    seen = train.unpivot([], names, "feature", "value").distinct()
+    numbered = number_rows(seen, ["feature"], [F.asc_nulls_last("value")], "slot")
+    categories = materialize(numbered.withColumn("slot", (F.col("slot") - 1).cast("int")))
+    sizes = categories.groupBy("feature").agg(F.count("*"), total_bytes(categories.drop("feature")))
+    measured = {row.feature: Vocabulary(*row) for row in collect_bounded(sizes, len(names), "features")}
+    return [measured.get(name, Vocabulary(name, 0, 0)) for name in names], categories
 
 
 def _number(feature: str) -> Column:

@@ -1,67 +1,16 @@
-"""A fitted sum of boosted trees: applying, saving and describing it. `boosting` grows the trees."""
+"""Gradient-boosted trees on the log loss. Every tree is fitted to the gradients that all earlier trees leave."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from itertools import islice
-from typing import NamedTuple
-
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from claimwing.operators.frames import collect_bounded, small_table
-
-MAX_TREES = 100_000
-
-_TREES_SCHEMA = (
-    "tree int, n_inputs int, inputs array<bigint>, thresholds array<double>, gains array<double>, "
-    "values array<double>, weights array<double>"
-)
-
-
-class Tree(NamedTuple):
-    """A full binary tree, level by level: node i has the children 2i + 1 and 2i + 2.
-
-    `inputs`, `thresholds` and `gains` describe the inner nodes, `values` and `weights` the leaves. A row goes right
-    if its input exceeds the threshold; a node that was not worth splitting has an infinite one.
-    """
-
-    inputs: np.ndarray
-    thresholds: np.ndarray
-    gains: np.ndarray
-    values: np.ndarray
-    weights: np.ndarray
-
-    @property
-    def depth(self) -> int:
-        """The number of splits on the way to a leaf."""
-        return len(self.inputs).bit_length()
-
-    def leaves_of(self, columns: np.ndarray) -> np.ndarray:
-        """Number the leaf of each row, given a matrix with one line per input.
-
-        The trees are shallow, so comparing a whole line at every node is faster than looking up each row's node.
-        """
-        place = np.zeros(columns.shape[1], dtype=np.min_scalar_type(len(self.inputs)))
-        splits = zip(self.inputs.tolist(), self.thresholds.tolist(), strict=True)
-        for level in range(self.depth):
-            goes_right = np.zeros(len(place), dtype=bool)
-            for node, (i, threshold) in enumerate(islice(splits, 2**level)):
-                goes_right |= (place == node) & (columns[i] > threshold)
-            place = 2 * place + goes_right
-        return place.astype(np.intp)
-
-    def predict(self, columns: np.ndarray) -> np.ndarray:
-        """Give the tree's contribution to each row's log-odds."""
-        return self.values.take(self.leaves_of(columns))
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 
-
-def input_columns(inputs: pa.Array) -> np.ndarray:
-    """Turn a batch of `inputs` arrays into a matrix with one line per input."""
-    return np.ascontiguousarray(inputs.flatten().to_numpy().reshape(len(inputs), -1).T)
+from claimwing.models.probability import COLUMN_SETTINGS
+from claimwing.models.settings import BoostingSettings
+from claimwing.models.training_set import TrainingSet
+from claimwing.models.trees import TreeEnsemble
 
 
 def probability(log_odds: np.ndarray) -> np.ndarray:
@@ -69,62 +18,54 @@ def probability(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-@dataclass(frozen=True)
-class BoostedTrees:
-    """Trees whose predictions add up to the log-odds of a long delay."""
+class BoostedTrees(TreeEnsemble):
+    """Trees whose values, as `nodes` has them, add up to the log-odds of a long delay."""
 
-    trees: tuple[Tree, ...]
-    n_inputs: int
+    @classmethod
+    def fit(cls, data: TrainingSet, settings: BoostingSettings) -> BoostedTrees:
+        """Grow all trees. The first ones of a longer fit are the same as those of a shorter one."""
+        estimator = GBTClassifier(
+            **COLUMN_SETTINGS,
+            maxIter=settings.n_trees,
+            maxDepth=settings.max_depth,
+            stepSize=settings.learning_rate,
+            subsamplingRate=settings.row_share,
+            featureSubsetStrategy=str(float(settings.input_share)),
+            minInstancesPerNode=settings.min_leaf_rows,
+            maxBins=settings.max_bins,
+            seed=settings.seed,
+        )
+        return cls(estimator.fit(data.laid_out.withColumn("weight", data.ratio_weight())))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedTrees:
         """Read a saved model."""
-        saved = sorted(collect_bounded(spark.read.schema(_TREES_SCHEMA).parquet(path), MAX_TREES, "trees"))
-        return cls(tuple(Tree(*[np.array(row[name]) for name in Tree._fields]) for row in saved), saved[0].n_inputs)
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a new folder, as a Parquet table with one row per tree."""
-        rows = [(i, self.n_inputs, *[part.tolist() for part in tree]) for i, tree in enumerate(self.trees)]
-        small_table(spark, rows, _TREES_SCHEMA).write.parquet(path)
-
-    @property
-    def n_trees(self) -> int:
-        """The number of trees."""
-        return len(self.trees)
-
-    def score(self, encoded: DataFrame) -> DataFrame:
-        """Add `p_delay` to rows with `inputs`."""
-        trees = self.trees
-
-        @F.arrow_udf("double")
-        def boosted_score(inputs: pa.Array) -> pa.Array:
-            columns = input_columns(inputs)
-            return pa.array(probability(sum(tree.predict(columns) for tree in trees)))
-
-        return encoded.withColumn("p_delay", boosted_score("inputs"))
-
-    def importances(self) -> np.ndarray:
-        """Give each input's share of the gain of all splits."""
-        gains = sum(np.bincount(tree.inputs, tree.gains, self.n_inputs) for tree in self.trees)
-        return gains / (gains.sum() or 1)
-
-    @property
-    def nodes(self) -> pd.DataFrame:
-        """The nodes, in the form that `shapley` takes."""
-        return pd.concat([_node_table(tree).assign(tree=i) for i, tree in enumerate(self.trees)], ignore_index=True)
-
-
-def _node_table(tree: Tree) -> pd.DataFrame:
-    inner, leaves = np.arange(len(tree.inputs)), np.full(len(tree.values), -1)
-    level_weights = [tree.weights.reshape(2**level, -1).sum(axis=1) for level in range(tree.depth + 1)]
-    return pd.DataFrame(
-        {
-            "node": np.arange(len(inner) + len(leaves)),
-            "left": np.append(2 * inner + 1, leaves),
-            "right": np.append(2 * inner + 2, leaves),
-            "input": np.append(tree.inputs, leaves),
-            "threshold": np.append(tree.thresholds, leaves),
-            "weight": np.concatenate(level_weights),
-            "value": np.append(np.zeros(len(inner)), tree.values),
-        }
-    )
+        return cls(GBTClassificationModel.read().session(spark).load(path), path)
+
+    def first(self, n_trees: int) -> BoostedTrees:
+        """Keep the first trees. Only MLlib's JVM side can put a model together from trees."""
+        gateway, whole = SparkSession.active().sparkContext._gateway, self.model._java_obj
+        mllib = gateway.jvm.org.apache.spark.ml
+        kinds = (mllib.regression.DecisionTreeRegressionModel, gateway.jvm.double)
+        kept = [gateway.new_array(kind, n_trees) for kind in kinds]
+        for source, target in zip((whole.trees(), whole.treeWeights()), kept, strict=True):
+            gateway.jvm.System.arraycopy(source, 0, target, 0, n_trees)
+        model_class = mllib.classification.GBTClassificationModel
+        shorter = GBTClassificationModel(model_class(whole.uid(), *kept, whole.numFeatures(), whole.numClasses()))
+        return BoostedTrees(shorter.setFeaturesCol(self.model.getFeaturesCol()))
+
+    def with_leaves(self, encoded: DataFrame) -> DataFrame:
+        """Add the array `leaves`: for each tree, the number of the row's leaf among its `leaf_values`."""
+        placed = self.model.transform(encoded, {self.model.leafCol: "leaves"})
+        return placed.select(*encoded.columns, vector_to_array("leaves").cast("array<int>").alias("leaves"))
+
+    def leaf_values(self) -> list[np.ndarray]:
+        """List, tree by tree, what each leaf adds to the log-odds."""
+        return [leaves.value.to_numpy() for _, leaves in self.nodes[self.nodes.left < 0].groupby("tree")]
+
+    def _weight_and_value(self, statistics: Column) -> tuple[Column, Column]:
+        return statistics[0], statistics[1] / statistics[0]
+
+    def _tree_scales(self) -> np.ndarray:
+        # MLlib's trees add up to half the log-odds.
+        return 2 * np.array(self.model.treeWeights)

@@ -8,8 +8,8 @@ average precision before the usual ranking takes over.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from functools import partial
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from claimwing.config import LABEL
 from claimwing.evaluation.curves import average_precision, curve_of_tallies
-from claimwing.models.boosted import BoostedTrees, Tree, input_columns, probability
+from claimwing.models.boosted import BoostedTrees, probability
+from claimwing.models.settings import BoostingSettings
 from claimwing.models.training_set import TrainingSet
 from claimwing.operators.frames import collect_bounded
 from claimwing.operators.ordered import cut_points
@@ -27,31 +28,39 @@ from claimwing.session import materialize, shuffle_partitions
 _PACKED_SCHEMA = "n_trees bigint, slice bigint, threshold array<double>, rows array<bigint>, positives array<bigint>"
 _TALLIES_SCHEMA = "n_trees bigint, threshold double, rows bigint, positives bigint"
 
+# MLlib cannot add trees to a fitted model, so a fit that ends too soon is repeated with this many times its trees.
+_REGROWTH = 4
 
-def stop_early(trees: Iterator[Tree], data: TrainingSet, patience: int) -> BoostedTrees:
+
+def stop_early(data: TrainingSet, settings: BoostingSettings, grown: BoostedTrees | None = None) -> BoostedTrees:
     """Take trees until `patience` in a row bring no better average precision, and keep those up to the best.
 
-    Training cannot stop within `patience` trees of the best so far, so all of those are grown first and judged
-    together. Without validation positives nothing can be judged, and all trees are kept.
+    Training cannot stop within `patience` trees of the best so far, so all of those are judged together. Trees that
+    are already `grown` are used. Without validation positives nothing can be judged, and all trees are kept.
     """
     if data.val.where(F.col(LABEL) == 1).isEmpty():
-        return BoostedTrees(tuple(trees), data.n_inputs)
-    grown, n_best, best_area = (), 0, -1.0
-    while further := tuple(islice(trees, max(n_best, 1) + patience - len(grown))):
-        areas = staged_average_precision(BoostedTrees(grown + further, data.n_inputs), data.val, after=len(grown))
-        for n_trees, area in sorted(collect_bounded(areas, len(further), "boosting stages")):
+        return grown or BoostedTrees.fit(data, settings)
+    n_judged, n_best, best_area = 0, 1, -1.0
+    while n_judged < (n_needed := min(n_best + settings.patience, settings.n_trees)):
+        if grown is None or grown.n_trees < n_needed:
+            n_grown = max(2 * n_needed, _REGROWTH * grown.n_trees if grown else 0)
+            grown = BoostedTrees.fit(data, replace(settings, n_trees=min(n_grown, settings.n_trees)))
+        areas = staged_average_precision(grown, data.val, range(n_judged + 1, n_needed + 1))
+        for n_trees, area in sorted(collect_bounded(areas, n_needed - n_judged, "boosting stages")):
             if area > best_area:
                 n_best, best_area = n_trees, area
-        grown += further
-    return BoostedTrees(grown[:n_best], data.n_inputs)
+        n_judged = n_needed
+    return grown.first(n_best)
 
 
-def staged_average_precision(model: BoostedTrees, encoded: DataFrame, after: int = 0) -> DataFrame:
-    """Give the exact average precision, `auc_pr`, of the first `n_trees` trees, for every count above `after`."""
-    cuts = cut_points(model.score(encoded), "p_delay")
-    pack = partial(_packed_tallies, trees=model.trees, after=after, cuts=np.array(cuts))
+def staged_average_precision(model: BoostedTrees, encoded: DataFrame, counts: range) -> DataFrame:
+    """Give the exact average precision, `auc_pr`, of the first `n_trees` trees, for each of `counts`."""
+    longest = model.first(counts[-1])
+    cuts = cut_points(longest.score(encoded), "p_delay")
+    pack = partial(_packed_tallies, leaf_values=model.leaf_values()[: counts[-1]], counts=counts, cuts=np.array(cuts))
     tallies = (
-        encoded.select("inputs", LABEL)
+        longest.with_leaves(encoded)
+        .select("leaves", LABEL)
         .mapInArrow(pack, _PACKED_SCHEMA)
         .repartition(shuffle_partitions(encoded.sparkSession), "n_trees", "slice")
         .groupBy("n_trees", "slice")
@@ -62,14 +71,15 @@ def staged_average_precision(model: BoostedTrees, encoded: DataFrame, after: int
 
 
 def _packed_tallies(
-    batches: Iterator[pa.RecordBatch], trees: Sequence[Tree], after: int, cuts: np.ndarray
+    batches: Iterator[pa.RecordBatch], leaf_values: Sequence[np.ndarray], counts: range, cuts: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     """Count each batch's rows and positives per tree count and distinct score, in one row per slice."""
     for batch in batches:
-        columns, labels, log_odds = input_columns(batch["inputs"]), batch[LABEL].to_numpy(), np.zeros(batch.num_rows)
-        for n_trees, tree in enumerate(trees, start=1):
-            log_odds += tree.predict(columns)
-            if n_trees > after:
+        leaves = batch["leaves"].flatten().to_numpy().reshape(batch.num_rows, -1)
+        labels, log_odds = batch[LABEL].to_numpy(), np.zeros(batch.num_rows)
+        for n_trees, values in enumerate(leaf_values, start=1):
+            log_odds += values[leaves[:, n_trees - 1]]
+            if n_trees in counts:
                 yield _pack(n_trees, probability(log_odds), labels, cuts)
 
 

@@ -1,142 +1,43 @@
-"""A class-balanced random forest, grown by MLlib and kept as a table of its nodes.
-
-The trees of a forest are independent, so it is grown as several MLlib forests, called groves here, each with its
-own seed. Every task then holds the statistics of far fewer nodes, and the groves grow side by side, which is
-several times faster than one fit of all trees.
-
-The table of nodes is what explanations need, and it lets a whole batch of rows walk a tree at once, where MLlib's
-own model takes one row at a time through all trees.
-"""
+"""A class-balanced random forest."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
-
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.sql import Column, SparkSession
 
-from claimwing.config import LABEL
-from claimwing.models.boosted import input_columns
+from claimwing.models.probability import COLUMN_SETTINGS
 from claimwing.models.settings import ForestSettings
 from claimwing.models.training_set import TrainingSet
-from claimwing.operators.frames import union_all
-from claimwing.session import run_concurrently
-from claimwing.sources.workspace import Workspace
-
-TREES_PER_GROVE = 38
-
-
-class _Walk(NamedTuple):
-    """One tree as arrays by node. Node i goes on to `children[2i]` or `children[2i + 1]`, a leaf to itself."""
-
-    inputs: np.ndarray
-    thresholds: np.ndarray
-    children: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def of(cls, nodes: pd.DataFrame) -> _Walk:
-        children = np.where(nodes[["left"]] < 0, nodes[["node"]], nodes[["left", "right"]]).astype(np.intp)
-        inputs = nodes.input.to_numpy(np.intp).clip(0)
-        return cls(inputs, nodes.threshold.to_numpy(), children.ravel(), nodes.value.to_numpy())
-
-    def predict(self, columns: np.ndarray, depth: int) -> np.ndarray:
-        n_rows = columns.shape[1]
-        node, rows, starts = np.zeros(n_rows, dtype=np.intp), np.arange(n_rows), self.inputs * n_rows
-        for _ in range(depth):
-            node = self.children.take(2 * node + (columns.take(starts.take(node) + rows) > self.thresholds.take(node)))
-        return self.values.take(node)
+from claimwing.models.trees import TreeEnsemble
 
 
-@dataclass(frozen=True, eq=False)
-class Forest:
-    """A fitted forest. Its score is the mean, over all trees, of the weighted share of positives in the row's leaf.
-
-    `nodes` has the form that `shapley` takes. Its size is bounded by the number and depth of the trees.
-    """
-
-    nodes: pd.DataFrame
+class Forest(TreeEnsemble):
+    """A fitted forest. Its score is the mean, over all trees, of the weighted share of positives in the row's leaf."""
 
     @classmethod
     def fit(cls, data: TrainingSet, settings: ForestSettings) -> Forest:
-        """Grow the forest on the train rows."""
-        rows = data.train.withColumns({"features": array_to_vector("inputs"), "weight": data.balanced_weight()})
-        seeds = np.random.default_rng(settings.seed)
-        fits = {
-            first_tree: partial(_grow_grove, rows, settings, first_tree, int(seeds.integers(2**62)))
-            for first_tree in range(0, settings.n_trees, TREES_PER_GROVE)
-        }
-        nodes = union_all(run_concurrently(rows.sparkSession, fits).values())
-        return cls._of(nodes.withColumns({"n_inputs": F.lit(data.n_inputs), "max_depth": F.lit(settings.max_depth)}))
+        """Grow all trees in one fit, which bins and caches the train rows once."""
+        estimator = RandomForestClassifier(
+            **COLUMN_SETTINGS,
+            numTrees=settings.n_trees,
+            maxDepth=settings.max_depth,
+            minInstancesPerNode=settings.min_leaf_rows,
+            maxBins=settings.max_bins,
+            maxMemoryInMB=settings.task_memory_mb,
+            featureSubsetStrategy="sqrt",
+            seed=settings.seed,
+        )
+        return cls(estimator.fit(data.laid_out.withColumn("weight", data.balanced_weight())))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Forest:
         """Read a saved model."""
-        return cls._of(spark.read.parquet(path))
-
-    @classmethod
-    def _of(cls, nodes: DataFrame) -> Forest:
-        return cls(nodes.toArrow().to_pandas().sort_values(["tree", "node"], ignore_index=True))
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a new folder, as a Parquet table with one row per node."""
-        spark.createDataFrame(pa.Table.from_pandas(self.nodes)).write.parquet(path)
-
-    @property
-    def n_trees(self) -> int:
-        """The number of trees."""
-        return self.nodes.tree.nunique()
-
-    def score(self, encoded: DataFrame) -> DataFrame:
-        """Add `p_delay` to rows with `inputs`."""
-        trees, depth = [_Walk.of(nodes) for _, nodes in self.nodes.groupby("tree")], self.nodes.max_depth.max()
-
-        @F.arrow_udf("double")
-        def forest_score(inputs: pa.Array) -> pa.Array:
-            columns = input_columns(inputs)
-            return pa.array(sum(tree.predict(columns, depth) for tree in trees).clip(0, 1))
-
-        return encoded.withColumn("p_delay", forest_score("inputs"))
-
-    def importances(self) -> np.ndarray:
-        """Give each input's share of the impurity decrease of all splits."""
-        splits = self.nodes[self.nodes.left >= 0]
-        decreases = np.bincount(splits.input, splits.gain * splits.weight, self.nodes.n_inputs.max())
-        return decreases / (decreases.sum() or 1)
+        return cls(RandomForestClassificationModel.read().session(spark).load(path), path)
 
+    def _weight_and_value(self, statistics: Column) -> tuple[Column, Column]:
+        negative, positive = statistics[0], statistics[1]
+        return negative + positive, positive / (negative + positive)
 
-def _grow_grove(rows: DataFrame, settings: ForestSettings, first_tree: int, seed: int) -> DataFrame:
-    """Fit one grove and list its nodes, whose weights MLlib reveals only in the table that it saves."""
-    estimator = RandomForestClassifier(
-        labelCol=LABEL,
-        weightCol="weight",
-        numTrees=min(TREES_PER_GROVE, settings.n_trees - first_tree),
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        featureSubsetStrategy="sqrt",
-        cacheNodeIds=True,
-        checkpointInterval=-1,
-        seed=seed,
-    )
-    path = Workspace.scratch(rows.sparkSession).path("grove")
-    estimator.fit(rows).write().session(rows.sparkSession).save(path)
-    saved = rows.sparkSession.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
-    negative, positive = F.col("impurityStats")[0], F.col("impurityStats")[1]
-    return saved.select(
-        (F.col("treeID") + first_tree).alias("tree"),
-        F.col("id").alias("node"),
-        F.col("leftChild").alias("left"),
-        F.col("rightChild").alias("right"),
-        F.col("split.featureIndex").alias("input"),
-        F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
-        (negative + positive).alias("weight"),
-        (positive / (negative + positive) / settings.n_trees).alias("value"),
-        "gain",
-    )
+    def _tree_scales(self) -> np.ndarray:
+        return np.full(self.n_trees, 1 / self.n_trees)

@@ -6,10 +6,9 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
-from claimwing.config import LABEL
+from claimwing.models.probability import COLUMN_SETTINGS, with_probability
 from claimwing.models.settings import LogisticSettings
 from claimwing.models.training_set import TrainingSet
 
@@ -24,16 +23,14 @@ class Logistic:
     def fit(cls, data: TrainingSet, settings: LogisticSettings) -> Logistic:
         """Fit on the train rows, leaving the intercept unpenalised."""
         estimator = LogisticRegression(
-            labelCol=LABEL,
-            weightCol="weight",
+            **COLUMN_SETTINGS,
             # MLlib averages the loss over the total weight, which balanced weights make the number of rows.
             regParam=1 / (settings.c_value * data.n_rows),
             standardization=False,
             maxIter=settings.max_iterations,
             tol=settings.tolerance,
         )
-        rows = data.train.withColumns({"features": array_to_vector("inputs"), "weight": data.balanced_weight()})
-        return cls(estimator.fit(rows))
+        return cls(estimator.fit(data.train.withColumn("weight", data.balanced_weight())))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Logistic:
@@ -46,8 +43,7 @@ class Logistic:
 
     def score(self, encoded: DataFrame) -> DataFrame:
         """Add `p_delay` to rows with `inputs`."""
-        scored = self.model.transform(encoded.withColumn("features", array_to_vector("inputs")))
-        return scored.select(*encoded.columns, vector_to_array("probability")[1].alias("p_delay"))
+        return with_probability(self.model, encoded)
 
     def coefficients(self) -> np.ndarray:
         """Give each input's weight in the log-odds."""

@@ -24,11 +24,13 @@ class LogisticSettings:
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """The size and shape of the forest."""
+    """The size and shape of the forest. A pass splits as many nodes as fit `task_memory_mb` of statistics."""
 
     n_trees: int = 300
     max_depth: int = 10
     min_leaf_rows: int = 20
+    max_bins: int = 32
+    task_memory_mb: int = 256
     seed: int = SEED
 
 
@@ -36,8 +38,7 @@ class ForestSettings:
 class BoostingSettings:
     """Each tree sees `row_share` of the rows and `input_share` of the inputs.
 
-    Early stopping gives up after `patience` trees without a gain. A leaf's weight is the summed curvature of its
-    rows' loss: it must reach `min_leaf_weight`, and `leaf_penalty` is added to it to shrink the leaf's value.
+    Early stopping gives up after `patience` trees without a gain. An input is split at one of `max_bins` quantiles.
     """
 
     n_trees: int = 500
@@ -46,19 +47,23 @@ class BoostingSettings:
     row_share: float = 0.8
     input_share: float = 0.8
     patience: int = 50
-    min_leaf_weight: float = 1.0
-    leaf_penalty: float = 1.0
-    max_bins: int = 32
+    min_leaf_rows: int = 20
+    max_bins: int = 256
     seed: int = SEED
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """The settings of all models."""
+    """The settings of all models.
+
+    Trees draw their rows task by task. Set `n_tasks` to get the same trees on clusters of any size; by default the
+    train rows are dealt to as many tasks as the cluster has cores.
+    """
 
     logistic: LogisticSettings = LogisticSettings()
     forest: ForestSettings = ForestSettings()
     boosting: BoostingSettings = BoostingSettings()
+    n_tasks: int | None = None
 
 
 DEFAULT_SETTINGS = ModelSettings()

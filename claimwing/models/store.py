@@ -41,7 +41,8 @@ def save_model(workspace: Workspace, model: DelayModel) -> None:
     """Replace the saved model of that name."""
     with workspace.new_version(_output(model.name)) as version:
         model.classifier.save(workspace.spark, f"{version.path}/classifier")
-        version.details.update(classifier=type(model.classifier).__name__, encoder=model.encoder.to_json())
+        encoder = model.encoder.save(f"{version.path}/categories")
+        version.details.update(classifier=type(model.classifier).__name__, encoder=encoder)
 
 
 def withdraw_model(workspace: Workspace, name: str, reason: str) -> None:
@@ -65,7 +66,8 @@ def load_model(workspace: Workspace, name: str) -> DelayModel:
     if "withdrawn" in version.details:
         raise MissingInputError(f"The model {name} could not be trained: {version.details['withdrawn']}")
     classifier = _CLASSIFIERS[version.details["classifier"]].load(workspace.spark, f"{version.path}/classifier")
-    return DelayModel(name, FlightEncoder.from_json(version.details["encoder"]), classifier)
+    encoder = FlightEncoder.load(workspace.spark, f"{version.path}/categories", version.details["encoder"])
+    return DelayModel(name, encoder, classifier)
 
 
 def load_best_model(workspace: Workspace) -> DelayModel:

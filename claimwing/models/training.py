@@ -3,22 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import closing
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
-from itertools import tee
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimwing.config import LABEL
-from claimwing.errors import ClaimwingError, InvalidInputError
+from claimwing.errors import InvalidInputError
 from claimwing.evaluation.curves import ranking_metrics
 from claimwing.evaluation.thresholds import surprise
 from claimwing.features.split import class_weights
-from claimwing.models.boosted import BoostedTrees, Tree
-from claimwing.models.boosting import grow_trees
+from claimwing.models.boosted import BoostedTrees
 from claimwing.models.early_stopping import stop_early
 from claimwing.models.forest import Forest
 from claimwing.models.logistic import Logistic
@@ -49,8 +46,7 @@ _TUNING_SCHEMA = (
 
 def fit_model(name: str, data: TrainingSet, settings: ModelSettings = DEFAULT_SETTINGS) -> DelayModel:
     """Fit one of `MODEL_NAMES`."""
-    with closing(grow_trees(data, settings.boosting)) as trees:
-        return DelayModel(name, data.encoder, _fit(name, data, settings, trees))
+    return DelayModel(name, data.encoder, _fit(name, data, settings))
 
 
 def fit_all_models(data: TrainingSet, settings: ModelSettings = DEFAULT_SETTINGS) -> dict[str, DelayModel | Exception]:
@@ -60,17 +56,17 @@ def fit_all_models(data: TrainingSet, settings: ModelSettings = DEFAULT_SETTINGS
     """
 
     def attempt(names: Sequence[str]) -> dict[str, DelayModel | Exception]:
-        outcomes = {}
-        with closing(grow_trees(data, settings.boosting)) as shared:
-            for name, trees in zip(names, tee(shared, len(names)), strict=True):
-                try:
-                    outcomes[name] = DelayModel(name, data.encoder, _fit(name, data, settings, trees))
-                except Exception as error:
-                    logger.error("Training %s failed: %s", name, error)
-                    outcomes[name] = error
+        outcomes, classifier = {}, None
+        for name in names:
+            try:
+                classifier = _fit(name, data, settings, grown=classifier)
+                outcomes[name] = DelayModel(name, data.encoder, classifier)
+            except Exception as error:
+                logger.error("Training %s failed: %s", name, error)
+                outcomes[name] = error
         return outcomes
 
-    lanes = ((LOGISTIC,), (FOREST,), (BOOSTED_EARLY_STOP, BOOSTED_FULL))
+    lanes = ((LOGISTIC,), (FOREST,), (BOOSTED_FULL, BOOSTED_EARLY_STOP))
     finished = run_concurrently(data.train.sparkSession, {lane: partial(attempt, lane) for lane in lanes})
     return {name: outcome for lane in finished.values() for name, outcome in lane.items()}
 
@@ -99,7 +95,7 @@ def tune_logistic(
     return small_table(spark, rows, _TUNING_SCHEMA), DelayModel(LOGISTIC, data.encoder, trials[best][0])
 
 
-def _fit(name: str, data: TrainingSet, settings: ModelSettings, trees: Iterator[Tree]) -> Classifier:
+def _fit(name: str, data: TrainingSet, settings: ModelSettings, grown: BoostedTrees | None = None) -> Classifier:
     if name not in MODEL_NAMES:
         raise ValueError(f"Unknown model {name!r}; choose from {MODEL_NAMES}.")
     if not data.has_both_classes:
@@ -109,8 +105,5 @@ def _fit(name: str, data: TrainingSet, settings: ModelSettings, trees: Iterator[
     if name == FOREST:
         return Forest.fit(data, settings.forest)
     if name == BOOSTED_EARLY_STOP:
-        return stop_early(trees, data, settings.boosting.patience)
-    model = BoostedTrees(tuple(trees), data.n_inputs)
-    if model.n_trees < settings.boosting.n_trees:
-        raise ClaimwingError(f"Boosting broke off after {model.n_trees} trees.")
-    return model
+        return stop_early(data, settings.boosting, grown)
+    return BoostedTrees.fit(data, settings.boosting)

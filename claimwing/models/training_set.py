@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,33 +13,37 @@ from claimwing.features.encoding import FlightEncoder
 from claimwing.features.split import class_weights, in_split
 from claimwing.session import materialize, run_concurrently
 
-_ROWS_WORTH_A_TASK = 5_000
-_ROWS_PER_LARGE_TASK = 1_500_000
+_ROWS_WORTH_A_TASK = 10_000
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Train and validation rows with `record_id`, `inputs` and the label. Test rows are not part of it.
-
-    The train rows are materialized in a layout that depends on nothing but the rows. Seeded sampling inside tasks
-    therefore gives the same model on any cluster, and after the loss of an executor.
-    """
+    """Train and validation rows with `record_id`, `inputs` and the label. Test rows are not part of it."""
 
     encoder: FlightEncoder
     train: DataFrame
     val: DataFrame
     classes: Row
+    n_tasks: int | None = None
 
     @classmethod
-    def of(cls, features: DataFrame) -> TrainingSet:
+    def of(cls, features: DataFrame, n_tasks: int | None = None) -> TrainingSet:
         """Fit the encoder and the class weights on the train rows of a stored features table."""
         train = features.where(in_split(TRAIN))
         fits = {"encoder": lambda: FlightEncoder.fit(train), "classes": class_weights(train).first}
         encoder, classes = run_concurrently(features.sparkSession, fits).values()
         encoded = encoder.encode(features).select("record_id", "split", "inputs", LABEL)
-        n_tasks = _task_count(classes.n_positive + classes.n_negative)
-        laid_out = encoded.where(in_split(TRAIN)).repartition(n_tasks, "record_id").sortWithinPartitions("record_id")
-        return cls(encoder, materialize(laid_out), encoded.where(in_split(VAL)), classes)
+        return cls(encoder, encoded.where(in_split(TRAIN)), encoded.where(in_split(VAL)), classes, n_tasks)
+
+    @cached_property
+    def laid_out(self) -> DataFrame:
+        """The train rows, materialized in an order that depends only on them and on the number of tasks.
+
+        Seeded sampling inside tasks therefore gives the same trees on a rerun, and after the loss of an executor.
+        """
+        n_cores = self.train.sparkSession.sparkContext.defaultParallelism
+        n_tasks = self.n_tasks or min(n_cores, self.n_rows // _ROWS_WORTH_A_TASK + 1)
+        return materialize(self.train.repartition(n_tasks, "record_id").sortWithinPartitions("record_id"))
 
     @property
     def n_rows(self) -> int:
@@ -49,7 +53,7 @@ class TrainingSet:
     @property
     def n_inputs(self) -> int:
         """The length of `inputs`."""
-        return len(self.encoder.input_names())
+        return self.encoder.n_inputs
 
     @property
     def has_both_classes(self) -> bool:
@@ -67,12 +71,3 @@ class TrainingSet:
 
 def _by_class(positive: float, negative: float) -> Column:
     return F.when(F.col(LABEL) == 1, positive).otherwise(negative)
-
-
-def _task_count(n_rows: int) -> int:
-    """Balance the rows per task against the statistics that every task sends back in every pass.
-
-    A power of two fills the usual numbers of cores without leaving a last, nearly idle wave of tasks in each pass.
-    """
-    balanced = max(1, math.sqrt(n_rows / _ROWS_WORTH_A_TASK), n_rows / _ROWS_PER_LARGE_TASK)
-    return 2 ** round(math.log2(balanced))

@@ -32,12 +32,12 @@ class Lookup:
     @classmethod
     def measure(cls, rows: DataFrame) -> Lookup:
         """Size up `rows`. They are read again by every join, so pass stored or materialized ones."""
-        return cls(rows, rows.agg(_total_bytes(rows)).first()[0])
+        return cls(rows, rows.agg(total_bytes(rows)).first()[0])
 
     @classmethod
     def measure_parts(cls, rows: DataFrame, column: str, parts: Sequence[str]) -> dict[str, Lookup]:
         """Divide `rows` by the values of `column` into lookups that are sized, and so broadcast, one by one."""
-        sizes = rows.groupBy(column).agg(_total_bytes(rows.drop(column)))
+        sizes = rows.groupBy(column).agg(total_bytes(rows.drop(column)))
         n_bytes = dict(collect_bounded(sizes, len(parts), f"values of {column}"))
         return {part: cls(rows.where(F.col(column) == part).drop(column), n_bytes.get(part, 0)) for part in parts}
 
@@ -70,7 +70,8 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def _total_bytes(rows: DataFrame) -> Column:
+def total_bytes(rows: DataFrame) -> Column:
+    """Aggregate rows to about the bytes that they take in a broadcast."""
     row_bytes = F.lit(_BYTES_PER_FIELD * (len(rows.columns) + 1)).cast("long")
     for name, kind in rows.dtypes:
         if kind in ("string", "binary") or "<" in kind:

@@ -59,7 +59,7 @@ def trained_model(
 ) -> tuple[Workspace, DelayModel | None]:
     """Build the features in a new workspace and save one model there; there is none if train lacks a class."""
     workspace = Workspace.scratch(spark)
-    data = TrainingSet.of(feature_rows(workspace, data_dir))
+    data = TrainingSet.of(feature_rows(workspace, data_dir), settings.n_tasks)
     if not data.has_both_classes:
         return workspace, None
     model = fit_model(name, data, settings)

@@ -95,7 +95,7 @@ def tune_logistic_penalty(spark: SparkSession, data_dir: str, settings: ModelSet
 
 def feature_importance(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """List the 20 inputs that matter most to the logistic model and to the forest."""
-    data = TrainingSet.of(feature_rows(Workspace.scratch(spark), data_dir))
+    data = TrainingSet.of(feature_rows(Workspace.scratch(spark), data_dir), settings.n_tasks)
     fits = {name: partial(fit_model, name, data, settings) for name in (LOGISTIC, FOREST) if data.has_both_classes}
     return explain.top_inputs(spark, list(run_concurrently(spark, fits).values()))
 
@@ -126,7 +126,7 @@ def shuffled_feature_loss(spark: SparkSession, data_dir: str, settings: ModelSet
 
 def _with_all_models(spark: SparkSession, data_dir: str, settings: ModelSettings) -> Workspace:
     workspace = Workspace.scratch(spark)
-    train.store_models(workspace, TrainingSet.of(feature_rows(workspace, data_dir)), settings)
+    train.store_models(workspace, TrainingSet.of(feature_rows(workspace, data_dir), settings.n_tasks), settings)
     return workspace
 
 

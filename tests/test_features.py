@@ -68,16 +68,18 @@ def test_rates_need_thirty_train_rows_and_ignore_held_out_labels(spark, workspac
     assert_same_rows(rated.collect(), [("common", 1.0), ("rare", 0.5), ("other", 0.5), ("unseen", 0.5)])
 
 
-def test_the_encoder_fills_scales_and_ignores_unseen_categories(spark):
+def test_the_encoder_fills_scales_and_ignores_unseen_categories(spark, tmp_path):
     schema = "distance_km double, month int, aircraft_age int, aircraft_type string"
     train = [(1.0, 5, None, "b"), (3.0, 5, None, None), (None, 5, None, "B"), (inf, 5, None, "b")]
     fitted = FlightEncoder.fit(small_table(spark, train, schema))
-    encoder = FlightEncoder.from_json(json.loads(json.dumps(fitted.to_json())))
-    assert encoder == fitted
+    path = str(tmp_path / "categories")
+    encoder = FlightEncoder.load(spark, path, json.loads(json.dumps(fitted.save(path))))
+    assert (encoder.scalings, encoder.vocabularies) == (fitted.scalings, fitted.vocabularies)
+    assert [scaling.n_missing for scaling in encoder.scalings] == [0, 1, 4]
     assert encoder.input_names() == ["month", "distance_km", "aircraft_type=B", "aircraft_type=b", "aircraft_type=null"]
 
     encoded = encoder.encode(small_table(spark, [(3.0, 7, 9, "new"), (None, None, None, None)], schema))
-    first, second = (row.inputs for row in encoded.collect())
+    first, second = (row.inputs.toArray().tolist() for row in encoded.collect())
     assert first == pytest.approx([2.0, 2**0.5, 0, 0, 0]) and second == [0, 0, 0, 0, 1]
 
 
@@ -86,3 +88,5 @@ def test_the_matrix_numbers_any_number_of_categories(spark):
     flights = spark.range(20_001).withColumns({"record_id": F.col("id"), "hour": F.lit(9), **columns})
     matrix = feature_matrix(flights, flights.where("record_id < 20000"))
     assert column(matrix, "aircraft_slot", "record_id") == [*range(20_000), -1]
+    (last,) = FlightEncoder.fit(flights).encode(flights).where("record_id = 20000").collect()
+    assert (last.inputs.size, last.inputs.indices.tolist()) == (20_002, [20_001])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor, wait
 from dataclasses import replace
 from itertools import combinations
 from math import comb
@@ -9,12 +10,10 @@ from math import comb
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from claimwing.errors import InvalidInputError, MissingInputError
-from claimwing.models import boosting, explain, store
+from claimwing.models import explain, store
 from claimwing.models.boosted import BoostedTrees
 from claimwing.models.early_stopping import staged_average_precision, stop_early
 from claimwing.models.forest import Forest
@@ -31,7 +30,16 @@ from claimwing.models.settings import (
 from claimwing.models.training import fit_all_models, fit_model, tune_logistic
 from claimwing.models.training_set import TrainingSet
 from claimwing.operators.frames import small_table
-from tests.helpers import assert_same_rows, average_precision, exact_logistic_fit, roc_area, session_settings
+from claimwing.plans.features import FEATURES
+from claimwing.plans.train import train_models
+from tests.helpers import (
+    assert_same_rows,
+    average_precision,
+    exact_logistic_fit,
+    physical_plan,
+    roc_area,
+    session_settings,
+)
 
 FEW_TREES = ModelSettings(forest=ForestSettings(n_trees=40, max_depth=4), boosting=BoostingSettings(25, 3, patience=4))
 
@@ -70,8 +78,24 @@ def models(data):
 
 
 def as_arrays(encoded):
-    rows = encoded.orderBy("record_id").toPandas()
-    return np.stack(rows.inputs), rows.is_eligible.to_numpy()
+    rows = encoded.orderBy("record_id").collect()
+    return np.stack([row.inputs.toArray() for row in rows]), np.array([row.is_eligible for row in rows])
+
+
+def leaves_of(nodes, inputs):
+    """Walk one tree with every row."""
+    left, right, split_input, threshold = (nodes[name].to_numpy() for name in ("left", "right", "input", "threshold"))
+    node = np.zeros(len(inputs), int)
+    while (is_inner := left[node] >= 0).any():
+        goes_right = inputs[np.arange(len(inputs)), split_input[node]] > threshold[node]
+        node = np.where(is_inner, np.where(goes_right, right[node], left[node]), node)
+    return node
+
+
+def staged_areas(classifier, encoded):
+    inputs, labels = as_arrays(encoded)
+    steps = [nodes.value.to_numpy()[leaves_of(nodes, inputs)] for _, nodes in classifier.nodes.groupby("tree")]
+    return [average_precision(labels, log_odds) for log_odds in np.cumsum(steps, axis=0)]
 
 
 def scores_of(model, flights):
@@ -104,73 +128,87 @@ def test_tuning_agrees_with_the_exact_minimisers(data):
         assert row.val_auc_pr == pytest.approx(average_precision(val_labels, predict(val_inputs)), abs=0.002)
         if row.is_best:
             assert row.val_auc_pr == candidates.agg(F.max("val_auc_pr")).first()[0]
-            scored = chosen.classifier.score(data.val).orderBy("record_id").toPandas()
+            scored = chosen.classifier.score(data.val).drop("inputs").orderBy("record_id").toPandas()
             assert scored.p_delay.tolist() == pytest.approx(predict(val_inputs), abs=1e-3)
 
 
-def test_every_leaf_takes_a_newton_step_on_the_gradients_of_all_earlier_trees(data):
-    settings = BoostingSettings(n_trees=23, max_depth=3, row_share=1.0)
+def test_every_tree_is_fitted_to_the_gradients_of_all_earlier_trees(data):
+    trees = BoostedTrees.fit(data, BoostingSettings(n_trees=12, max_depth=3, row_share=1.0, input_share=1.0))
     inputs, labels = as_arrays(data.train)
     weights, log_odds = np.where(labels == 1, data.classes.positive_ratio_weight, 1), np.zeros(len(labels))
-    for tree in boosting.grow_trees(data, settings):
-        p, leaves = 1 / (1 + np.exp(-log_odds)), tree.leaves_of(inputs.T.copy())
-        gradient, curvature = (np.bincount(leaves, weights * slope, 8) for slope in (p - labels, p * (1 - p)))
-        assert tree.values == pytest.approx(-0.05 * gradient / (curvature + 1), abs=1e-6)
-        log_odds += tree.values[leaves]
 
+    def explained(gradients, groups):
+        return sum((weights * gradients)[groups == g].sum() ** 2 / weights[groups == g].sum() for g in set(groups))
+
+    for tree, nodes in trees.nodes.groupby("tree"):
+        gradients, leaves = labels - 1 / (1 + np.exp(-log_odds)), leaves_of(nodes, inputs)
+        steps, root = nodes.value.to_numpy()[leaves], next(nodes.itertuples())
+        means = np.bincount(leaves, weights * gradients)[leaves] / np.bincount(leaves, weights)[leaves]
+        assert steps == pytest.approx((8 * 0.05 if tree else 4) * means, abs=1e-9)
+        rivals = [values > limit for values in inputs.T if len(set(values)) < 30 for limit in set(values)]
+        best = max(explained(gradients, sides) for sides in rivals)
+        assert explained(gradients, inputs[:, root.input] > root.threshold) >= best - 1e-9
+        log_odds += steps
 
-def test_each_tree_sees_its_share_of_the_rows(data):
-    trees = boosting.grow_trees(data, BoostingSettings(n_trees=5, max_depth=1, learning_rate=0.0))
-    shares = [tree.weights.sum() / (2 * data.classes.n_negative * 0.25) for tree in trees]
+
+def test_each_tree_sees_its_share_of_the_rows(data, models):
+    roots = models[BOOSTED_FULL].classifier.nodes.query("node == 0 and tree < 5")
+    shares = (roots.weight / (2 * data.classes.n_negative)).tolist()
     assert shares == pytest.approx([0.8] * 5, abs=0.05) and len(set(shares)) == 5
 
 
-def test_boosting_survives_the_loss_of_its_cache_and_any_partitioning(spark, data, models):
-    regrown = []
-    for tree in boosting.grow_trees(replace(data, train=data.train.repartition(7)), FEW_TREES.boosting):
-        regrown.append(tree)
-        for cached in spark.sparkContext._jsc.getPersistentRDDs().values() if len(regrown) == 22 else ():
-            cached.unpersist(True)
-    for tree, original in zip(regrown, models[BOOSTED_FULL].classifier.trees, strict=True):
-        assert all(map(np.array_equal, tree, original))
+def test_boosting_survives_the_loss_of_its_cache(spark, data, models):
+    with ThreadPoolExecutor(1) as pool:
+        fitting = pool.submit(BoostedTrees.fit, data, FEW_TREES.boosting)
+        while not wait([fitting], timeout=0.3).done:
+            for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+                cached.unpersist(True)
+    pd.testing.assert_frame_equal(fitting.result().nodes, models[BOOSTED_FULL].classifier.nodes)
 
 
 @pytest.mark.parametrize("patience", [1, 4, 100])
-def test_early_stopping_keeps_the_best_tree_count_and_grows_no_further(data, models, patience):
-    trees, (inputs, labels) = models[BOOSTED_FULL].classifier.trees, as_arrays(data.val)
-    areas = [average_precision(labels, staged) for staged in np.cumsum([t.predict(inputs.T.copy()) for t in trees], 0)]
-    n_grown = next((n for n in range(1, len(trees)) if n - 1 - np.argmax(areas[:n]) >= patience), len(trees))
-    supply = iter(trees)
-    assert stop_early(supply, data, patience).n_trees == np.argmax(areas[:n_grown]) + 1
-    assert len(list(supply)) == len(trees) - n_grown
+def test_early_stopping_keeps_the_best_tree_count_and_judges_no_further(data, models, patience):
+    whole = models[BOOSTED_FULL].classifier
+    areas = staged_areas(whole, data.val)
+    n_judged = next((n for n in range(1, len(areas)) if n - 1 - np.argmax(areas[:n]) >= patience), len(areas))
+    stopped = stop_early(data, replace(FEW_TREES.boosting, patience=patience))
+    pd.testing.assert_frame_equal(stopped.nodes, whole.nodes[whole.nodes.tree <= np.argmax(areas[:n_judged])])
 
 
 def test_staged_areas_are_exact_across_batches(spark, data, models):
-    model, (inputs, labels) = models[BOOSTED_FULL].classifier, as_arrays(data.val)
-    stages = np.cumsum([tree.predict(inputs.T.copy()) for tree in model.trees], axis=0)
-    expected = [(n_trees, average_precision(labels, staged)) for n_trees, staged in enumerate(stages, start=1)]
+    model = models[BOOSTED_FULL].classifier
+    expected = list(enumerate(staged_areas(model, data.val), start=1))
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "40"}):
-        assert_same_rows(staged_average_precision(model, data.val, after=2).collect(), expected[2:])
+        assert_same_rows(staged_average_precision(model, data.val, range(3, 26)).collect(), expected[2:])
 
 
-def test_the_forest_scores_as_its_mllib_groves_do(data, monkeypatch):
-    groves, fit = [], RandomForestClassifier.fit
+@pytest.mark.parametrize("name", MODEL_NAMES)
+def test_scoring_stays_in_the_jvm(models, held_out, name):
+    assert "Python" not in physical_plan(models[name].score(held_out))
 
-    def recording_fit(estimator, rows):
-        groves.append(grove := fit(estimator, rows))
-        return grove
 
-    monkeypatch.setattr(RandomForestClassifier, "fit", recording_fit)
-    forest, val = Forest.fit(data, ForestSettings(n_trees=40)), data.val.orderBy("record_id")
-    scored = [grove.transform(val.withColumn("features", array_to_vector("inputs"))).collect() for grove in groves]
-    votes = np.sum([[row.rawPrediction[1] for row in rows] for rows in scored], axis=0)
-    assert (forest.n_trees, forest.importances().sum()) == (40, pytest.approx(1))
-    assert forest.score(val).toPandas().p_delay.tolist() == pytest.approx(votes / 40, abs=1e-12)
+def test_the_number_of_tasks_can_be_set(data):
+    assert replace(data, n_tasks=3).laid_out.select(F.spark_partition_id()).distinct().count() == 3
 
 
 def test_without_validation_positives_all_trees_stay(data, models):
-    trees = models[BOOSTED_FULL].classifier.trees
-    assert stop_early(iter(trees), replace(data, val=data.val.where("is_eligible = 0")), 1).n_trees == len(trees)
+    whole, negatives = models[BOOSTED_FULL].classifier, data.val.where("is_eligible = 0")
+    assert stop_early(replace(data, val=negatives), FEW_TREES.boosting, whole).n_trees == whole.n_trees
+
+
+def test_thousands_of_aircraft_types_train_all_four_models(spark, workspace):
+    columns = {
+        "record_id": F.col("id"),
+        "hour": F.col("id") % 24,
+        "aircraft_type": F.format_string("type %d", F.col("id") % 4500),
+        "split": F.when(F.col("id") < 4500, "train").when(F.col("id") < 4600, "val").otherwise("test"),
+        "is_eligible": (F.col("id") % 24 > 20).cast("int"),
+    }
+    workspace.write_table(FEATURES, spark.range(4700).withColumns(columns))
+    settings = ModelSettings(forest=ForestSettings(2, 2), boosting=BoostingSettings(3, 1, input_share=1.0))
+    summary = {row.model: row for row in train_models(workspace, settings).collect()}
+    assert [(row.trained, row.n_inputs) for row in summary.values()] == [(True, 4501)] * 4
+    assert summary[LOGISTIC].test_auc_roc == summary[BOOSTED_FULL].test_auc_roc == 1
 
 
 def test_one_failing_model_does_not_stop_the_others(data, monkeypatch):
@@ -245,6 +283,18 @@ def test_linear_attribution_equals_the_rows_attributions(models, held_out):
     assert explain.linear_attribution(model, held_out.limit(0)).isEmpty()
 
 
+@pytest.mark.parametrize("name", [LOGISTIC, FOREST, BOOSTED_EARLY_STOP])
+def test_the_main_reasons_of_any_model_lead_to_its_score(models, held_out, name):
+    explained = explain.attributions(models[name], held_out)
+    reasons = explain.main_reasons(models[name], explained).toPandas().set_index("record_id").sort_index()
+    total = reasons.base_value + reasons.total_up + reasons.total_down
+    assert np.where(reasons.scale == "log_odds", 1 / (1 + np.exp(-total)), total) == pytest.approx(reasons.p_delay.values)
+    cells = explain.by_input(models[name], explained).toPandas().assign(order=lambda rows: -rows.contribution.abs())
+    largest = cells.sort_values(["order", "feature"]).groupby("record_id").first()
+    assert reasons.main_feature.tolist() == largest.feature.tolist()
+    assert reasons.main_attribution.tolist() == pytest.approx(largest.contribution.tolist())
+
+
 def test_shuffling_hurts_most_where_the_signal_is(models, held_out):
     scored = models[FOREST].score(held_out).toPandas()
     losses = explain.shuffled_feature_loss(models[FOREST], held_out).toPandas().set_index("feature")
