@@ -60,8 +60,9 @@ class RouteCounts:
         """
         changed = self._flights.apply(_countable(updates, "update_id", "received_at"))
         touched = changed.withColumn("month_start", month_start("flight_date")).select(*ROUTE_MONTH).distinct()
-        recounted = _count_routes(self._flights.table.read(self._flights.table.months_of(changed)))
-        self.table.merge(recounted.join(touched, list(ROUTE_MONTH), "left_semi"), ROUTE_MONTH, keep=_has_flights())
+        current = self._flights.table.read(self._flights.table.months_of(changed))
+        of_touched = current.withColumn("month_start", month_start("flight_date")).join(touched, list(ROUTE_MONTH))
+        self.table.merge(_count_routes(of_touched), ROUTE_MONTH, keep=_has_flights())
 
 
 def _latest(records: DataFrame) -> DataFrame:

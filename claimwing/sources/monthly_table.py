@@ -1,26 +1,31 @@
 """Workspace tables that are changed batch by batch.
 
-The rows are partitioned by calendar month. A change writes only the months it touches into a new version, whose
-commit note names the current folders of every month. It therefore takes effect for all months at once or not at
-all, and its cost follows the months touched rather than the size of the table.
+The rows are partitioned by calendar month. A batch writes only its own rows into a new version, whose commit note
+names the current folders of every month, so it takes effect for all months at once or not at all. Readers let the
+latest change of a key stand in for its stored row. A month is rewritten only once its changes are a real share of it.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimwing.operators.frames import collect_bounded, small_table
+from claimwing.operators.frames import collect_bounded, small_table, union_all
 from claimwing.operators.lookup import Lookup, join_null_safe
+from claimwing.operators.top import top_per_group
 from claimwing.session import materialize
 from claimwing.sources.files import Files
-from claimwing.sources.workspace import Workspace
+from claimwing.sources.workspace import CHANGE_NO, CHANGES, IS_DELETED, Workspace
 
-# Appends add a folder to a month. Once it has this many, the month is rewritten as one.
+# Appends add a folder to a month. Once it has this many, they are rewritten as one, and so are its changes.
 MAX_FOLDERS_PER_MONTH = 16
 
+# A month's changes are folded into it once they exceed this share of its rows.
+MAX_CHANGED_SHARE = 0.25
+
 _PARTITION = "stored_month"
 _UNDATED = "undated"
 _MONTHS_IN_CALENDAR = 12 * 10_000
@@ -29,7 +34,8 @@ _MONTHS_IN_CALENDAR = 12 * 10_000
 class MonthlyTable:
     """A table partitioned by the month of `date_column`, which `Workspace.read_table` reads like any other.
 
-    Rows with the same key must fall in the same month. Every change can be repeated without effect.
+    Rows with the same key must fall in the same month. Every change can be repeated without effect. A table is
+    either merged into or appended to, not both.
     """
 
     def __init__(self, workspace: Workspace, name: str, date_column: str) -> None:
@@ -41,9 +47,9 @@ class MonthlyTable:
         """Read the whole table, or only some of its months."""
         return self.workspace.read_table(self.name, months)
 
-    def replace(self, rows: DataFrame, months: Sequence[str] | None = None) -> None:
-        """Make `rows` the whole content of the table, or of some of its months."""
-        self._commit(rows, {} if months is None else _without(self._folders(), months))
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content of the table."""
+        self._commit(rows, {})
 
     def merge(
         self,
@@ -57,14 +63,27 @@ class MonthlyTable:
         A change replaces the stored row with its key. If `resolve` is given, it gets both and returns the one
         that wins. A row that fails the condition `keep` is not stored, which is how a change deletes its key.
         """
-        changes = written = materialize(changes)
-        months, folders = self.months_of(changes), self._folders()
-        if any(month in folders for month in months):
-            stored, changed_keys = self.read(months), changes.select(*keys)
-            if resolve:
-                written = resolve(join_null_safe(stored, changed_keys, keys, "left_semi").unionByName(changes))
-            written = join_null_safe(stored, changed_keys, keys, "left_anti").unionByName(written)
-        self._commit(written if keep is None else written.where(keep), _without(folders, months))
+        changes = winners = materialize(changes)
+        n_changes, folders = self._rows_per_month(changes), self._folders()
+        months, changed_keys = list(n_changes), changes.select(*keys)
+        if resolve and any(month in folders for month in months):
+            winners = resolve(join_null_safe(self.read(months), changed_keys, keys, "left_semi").unionByName(changes))
+        written = winners.withColumn(IS_DELETED, F.lit(False) if keep is None else ~keep.eqNullSafe(True))
+
+        n_settled = self._rows_per_month(self._files_of(months, written))
+        n_pending = self._rows_per_month(self._files_of([month + CHANGES for month in months], written))
+        folded = [month for month, n in (n_pending + n_changes).items() if n > MAX_CHANGED_SHARE * n_settled[month]]
+        crowded = _crowded(folders, [month + CHANGES for month in months if month not in folded])
+        carried = [self.read(folded).withColumn(IS_DELETED, F.lit(False))] if folders.keys() & folded else []
+        if crowded:
+            earlier = self._files_of(crowded, written.withColumn(CHANGE_NO, F.lit(0)))
+            carried.append(top_per_group(earlier, keys, [F.desc(CHANGE_NO)], 1).select(written.columns))
+        written = union_all([written, *(join_null_safe(rows, changed_keys, keys, "left_anti") for rows in carried)])
+
+        is_folded = self._month().isin(folded)
+        part = F.when(is_folded, self._month()).otherwise(F.concat(self._month(), F.lit(CHANGES)))
+        kept = _without(folders, [*folded, *(month + CHANGES for month in folded), *crowded])
+        self._commit(written.where(~(is_folded & F.col(IS_DELETED))), kept, part, keys)
         return changes
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> list[str]:
@@ -99,8 +118,16 @@ class MonthlyTable:
 
     def months_of(self, rows: DataFrame) -> list[str]:
         """List the months of this table that `rows` fall in."""
-        months = rows.select(self._month()).distinct()
-        return [month for (month,) in collect_bounded(months, _MONTHS_IN_CALENDAR, "months")]
+        return list(self._rows_per_month(rows))
+
+    def _rows_per_month(self, rows: DataFrame) -> Counter[str]:
+        return Counter(dict(collect_bounded(rows.groupBy(self._month()).count(), _MONTHS_IN_CALENDAR, "months")))
+
+    def _files_of(self, parts: Sequence[str], like: DataFrame) -> DataFrame:
+        """Read the rows of some parts as they lie in their files, with no change applied."""
+        version = self.workspace.latest(self.name)
+        paths = version.data_paths(parts) if version else []
+        return self.workspace.spark.read.schema(like.schema).parquet(*paths) if paths else like.limit(0)
 
     def _month(self) -> Column:
         return F.coalesce(F.trunc(F.to_date(self.date_column), "month").cast("string"), F.lit(_UNDATED))
@@ -113,18 +140,22 @@ class MonthlyTable:
             version = self.workspace.latest(self.name)
         return version.details["folders"] if version else {}
 
-    def _commit(self, rows: DataFrame, kept: dict[str, list[str]]) -> None:
+    def _commit(
+        self, rows: DataFrame, kept: dict[str, list[str]], part: Column | None = None, keys: Sequence[str] = ()
+    ) -> None:
+        """Add `rows` to the `kept` folders, each to its month unless a `part` is given; changes come with `keys`."""
         # Rebalancing gives a small month one file and splits a large one between many tasks. It needs adaptive
         # execution, which the session of a stateful stream switches off, so the union moves the rows into ours.
         in_own_session = small_table(self.workspace.spark, [], rows.schema).union(rows)
-        by_month = in_own_session.withColumn(_PARTITION, self._month()).hint("rebalance", _PARTITION)
+        in_parts = in_own_session.withColumn(_PARTITION, self._month() if part is None else part)
         with self.workspace.new_version(self.name) as version:
-            by_month.write.partitionBy(_PARTITION).parquet(version.path)
+            numbered = in_parts.withColumn(CHANGE_NO, F.lit(version.number)) if keys else in_parts
+            numbered.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(version.path)
             folders = dict(kept)
             for entry in Files(self.workspace.spark).names_in(version.path):
-                if month := entry.partition(f"{_PARTITION}=")[2]:
-                    folders[month] = [*kept.get(month, ()), f"{version.folder}/{entry}"]
-            version.details.update(schema=rows.schema.jsonValue(), folders=folders)
+                if name := entry.partition(f"{_PARTITION}=")[2]:
+                    folders[name] = [*kept.get(name, ()), f"{version.folder}/{entry}"]
+            version.details.update(schema=rows.drop(IS_DELETED).schema.jsonValue(), folders=folders, keys=list(keys))
 
 
 def _except_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:

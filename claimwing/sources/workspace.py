@@ -9,6 +9,7 @@ which folders can be removed once their last readers have finished.
 from __future__ import annotations
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -17,14 +18,25 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimwing.errors import MissingInputError
 from claimwing.functions.csv_text import CSV_DIALECT
 from claimwing.operators.frames import small_table
+from claimwing.operators.lookup import join_null_safe
+from claimwing.operators.top import top_per_group
 from claimwing.session import materialize, shared_folder
 from claimwing.sources.files import Files
 
+logger = logging.getLogger(__name__)
+
+WORKSPACE_SETTING = "spark.claimwing.workspace"
+
+# A named part may have changes that are not folded into it yet, in a part with this suffix and two more columns.
+CHANGES = "_changes"
+CHANGE_NO, IS_DELETED = "_change_no", "_is_deleted"
+
 _COMMIT_NOTE = "_commit.json"
 _VERSION_NAME = re.compile(r"v(\d+)")
 
@@ -68,6 +80,21 @@ class Workspace:
         """Open a new, empty workspace in the session's shared folder."""
         return cls(spark, f"{shared_folder(spark)}/workspace-{uuid.uuid4().hex}")
 
+    @classmethod
+    def for_query(cls, spark: SparkSession) -> Workspace:
+        """Open the workspace that the session's `WORKSPACE_SETTING` names, or else a new one, and log where it is."""
+        root = spark.conf.get(WORKSPACE_SETTING, None)
+        workspace = cls(spark, root) if root else cls.scratch(spark)
+        logger.info("The query stores its tables in %s", workspace.root)
+        return workspace
+
+    @classmethod
+    def for_replay(cls, spark: SparkSession) -> Workspace:
+        """Open a new workspace inside that of `for_query`, as a stream that starts over must not find old progress."""
+        workspace = cls(spark, cls.for_query(spark).path(f"replay-{uuid.uuid4().hex}"))
+        logger.info("The replay keeps its tables and progress in %s", workspace.root)
+        return workspace
+
     def path(self, name: str) -> str:
         """Give the folder that belongs to an output."""
         return f"{self.root}/{name}"
@@ -128,6 +155,12 @@ class Workspace:
         self.write_csv(name, report)
         return report
 
+    def write_sorted(self, name: str, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+        """Replace a sorted CSV table of any size, whose files are in order too. Return its rows."""
+        stored = materialize(rows.orderBy(*order))
+        self.write_csv(name, stored)
+        return stored
+
     def read_csv(self, name: str) -> DataFrame:
         """Read the current version of a CSV table or report."""
         version = self.require(name)
@@ -147,7 +180,19 @@ class Workspace:
 
     def _scan(self, version: Version, parts: Sequence[str] | None = None) -> DataFrame:
         schema = StructType.fromJson(version.details["schema"])
-        if not (paths := version.data_paths(parts)):
+        if parts is None:
+            parts = sorted({part.removesuffix(CHANGES) for part in version.details.get("folders", ())})
+        settled = self._read_parquet(version.data_paths(parts), schema)
+        if "keys" not in version.details or not (paths := version.data_paths([part + CHANGES for part in parts])):
+            return settled
+        keys, marks = version.details["keys"], StructType.fromDDL(f"{CHANGE_NO} int, {IS_DELETED} boolean")
+        changes = self._read_parquet(paths, StructType([*schema, *marks]))
+        latest = top_per_group(changes, keys, [F.desc(CHANGE_NO)], 1, name="_position").where(~F.col(IS_DELETED))
+        unchanged = join_null_safe(settled, changes.select(*keys), keys, "left_anti")
+        return unchanged.union(latest.drop("_position", *marks.names))
+
+    def _read_parquet(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        if not paths:
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*paths).select(*[f"`{name}`" for name in schema.names])
 

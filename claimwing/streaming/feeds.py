@@ -6,13 +6,16 @@ import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from claimwing.sources.schemas import INPUT_TABLES, ddl
 from claimwing.sources.tables import read_table, table_path, with_working_names
 from claimwing.sources.workspace import Workspace
 
+# A replay has at least this many batches, and as many more as keep each within this many bytes of files.
 REPLAY_BATCHES = 3
+REPLAY_BATCH_BYTES = 64 << 30
 
 # Small row groups let many tasks share the few files of a replayed batch.
 _REPLAY_ROW_GROUP_BYTES = 4 << 20
@@ -23,16 +26,20 @@ _ANY_FILE_AGE = "36500d"
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """Stream the Parquet files that arrive in a folder, with an input table's declared schema and working names."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
-    return with_working_names(reader.schema(ddl(INPUT_TABLES[table])).parquet(folder))
+    return _stream(spark, folder, table, maxFilesPerTrigger=files_per_batch)
 
 
 def replay_table(
-    workspace: Workspace, data_dir: str, table: str, fields: Sequence[str] = (), n_batches: int = REPLAY_BATCHES
+    workspace: Workspace,
+    data_dir: str,
+    table: str,
+    fields: Sequence[str] = (),
+    n_batches: int = REPLAY_BATCHES,
+    batch_bytes: int = REPLAY_BATCH_BYTES,
 ) -> DataFrame:
-    """Stream all rows of an input table in about `n_batches` batches, as a backfill does; with `fields`, only those.
+    """Stream all rows of an input table in batches of bounded size, as a backfill does; with `fields`, only those.
 
-    A table of enough files is streamed where it lies. One of fewer files is first copied into that many.
+    A table of enough files is streamed where it lies. One of fewer than `n_batches` is first copied into that many.
     """
     rows, folder = read_table(workspace.spark, data_dir, table), table_path(data_dir, table)
     rows = rows.select(*fields) if fields else rows
@@ -41,7 +48,8 @@ def replay_table(
             writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / n_batches))
             writer.option("parquet.block.size", _REPLAY_ROW_GROUP_BYTES).parquet(version.path)
         rows, folder = workspace.spark.read.schema(rows.schema).parquet(version.path), version.path
-    feed = read_feed(workspace.spark, folder, table, max(1, round(len(rows.inputFiles()) / n_batches)))
+    n_bytes = workspace.spark.read.format("binaryFile").load(folder).agg(F.sum("length")).first()[0]
+    feed = _stream(workspace.spark, folder, table, maxBytesPerTrigger=min(batch_bytes, math.ceil(n_bytes / n_batches)))
     return feed.select(*with_working_names(rows).columns)
 
 
@@ -56,3 +64,8 @@ def for_each_batch(
 def catch_up(job: DataStreamWriter) -> None:
     """Run a prepared stream over everything that has arrived since its saved progress, then stop."""
     job.trigger(availableNow=True).start().awaitTermination()
+
+
+def _stream(spark: SparkSession, folder: str, table: str, **batch_limit: int) -> DataFrame:
+    reader = spark.readStream.options(maxFileAge=_ANY_FILE_AGE, **batch_limit)
+    return with_working_names(reader.schema(ddl(INPUT_TABLES[table])).parquet(folder))

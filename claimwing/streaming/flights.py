@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from claimwing.functions.claims import is_eligible
 from claimwing.functions.numeric import nan_to_null, percent
+from claimwing.operators.lookup import join_null_safe
 from claimwing.operators.top import sortable_key
 from claimwing.plans.clean import CLEANED_FLIGHTS, judged_flights
 from claimwing.plans.ingest import kept_carriers
@@ -44,7 +45,7 @@ def apply_corrections(target: CurrentFlights | RouteCounts, updates: DataFrame)
 def keep_flight_states(workspace: Workspace, updates: DataFrame) -> DataStreamWriter:
     """Keep each flight's latest filing, its number of filings, and whether it has or has lost a claim.
 
-    Every filing enters a ledger once, and the states of the months that a batch touches are derived from that.
+    Every filing enters a ledger once, and the states of the flights that a batch touches are derived from that.
     """
     ledger = MonthlyTable(workspace, FILING_LEDGER, "flight_date")
     states = MonthlyTable(workspace, FLIGHT_STATES, "flight_date")
@@ -59,7 +60,8 @@ def keep_flight_states(workspace: Workspace, updates: DataFrame) -> DataStreamWr
 
     def merge(batch: DataFrame) -> None:
         months = ledger.append_new(batch.distinct(), ["update_id"])
-        states.replace(_flight_states(ledger.read(months)), months)
+        touched = batch.select(*FLIGHT_KEY).distinct()
+        states.merge(join_null_safe(_flight_states(ledger.read(months)), touched, FLIGHT_KEY, "left_semi"), FLIGHT_KEY)
 
     return for_each_batch(workspace, FLIGHT_STATES, filings, merge)
 

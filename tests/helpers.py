@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimwing.queries import sql
 from claimwing.sources.schemas import INPUT_TABLES, ddl
 from claimwing.sources.tables import with_working_names
+from claimwing.sources.workspace import WORKSPACE_SETTING, Workspace
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -152,6 +153,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
+@contextmanager
+def storing_in(workspace: Workspace) -> Iterator[None]:
+    """Let queries store their tables in a workspace for the length of a block."""
+    workspace.spark.conf.set(WORKSPACE_SETTING, workspace.root)
+    try:
+        yield
+    finally:
+        workspace.spark.conf.unset(WORKSPACE_SETTING)
+
+
 def roc_area(labels: Sequence[int], scores: Sequence[float]) -> float:
     """Compare every positive with every negative."""
     labels, scores = np.asarray(labels), np.asarray(scores)

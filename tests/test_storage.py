@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from claimwing.errors import ConfigurationError, MissingInputError
 from claimwing.operators.frames import small_table
+from claimwing.records.corrections import CurrentFlights, RouteCounts
 from claimwing.session import shared_folder
 from claimwing.sources import monthly_table
 from claimwing.sources.monthly_table import MonthlyTable
 from claimwing.sources.workspace import Workspace
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, flight, frame, update
 
 MAY, JUNE = date(2024, 5, 9), date(2024, 6, 1)
 
@@ -79,6 +80,31 @@ def test_a_merge_rewrites_only_the_months_it_touches(table, rows):
     assert table.read(["2024-05-01"]).inputFiles() == files_of_may != []
 
 
+def rows_written(table):
+    return table.workspace.spark.read.parquet(table.workspace.require(table.name).path).count()
+
+
+def test_merges_write_their_changes_until_these_are_a_real_share_of_the_month(table, rows, monkeypatch):
+    monkeypatch.setattr(monthly_table, "MAX_FOLDERS_PER_MONTH", 2)
+    stored, n_written = dict.fromkeys(range(100), "old"), []
+    table.replace(rows(*[(key, MAY, value) for key, value in stored.items()]))
+    for batch in ({1: "a", 2: None}, {1: "b"}, {3: None}, {3: "back"}, dict.fromkeys(range(90, 115), "c")):
+        table.merge(rows(*[(key, MAY, value) for key, value in batch.items()]), ["key"], keep=F.isnotnull("value"))
+        stored |= batch
+        assert_same_rows(table.read().collect(), [(key, MAY, value) for key, value in stored.items() if value])
+        n_written.append(rows_written(table))
+    assert n_written == [2, 1, 3, 1, 114]
+
+
+@pytest.mark.parametrize("kind", [CurrentFlights, RouteCounts])
+def test_one_correction_to_a_large_month_writes_one_row(spark, workspace, kind):
+    target = kind(workspace)
+    target.load(frame(spark, "flights", [flight(i, origin=f"A{i % 50}") for i in range(2000)]))
+    n_rows = target.table.read().count()
+    target.apply(frame(spark, "flight_updates", [update(1, day=1, origin="A1", arr_delay=200.0)]))
+    assert (rows_written(target.table), target.table.read().count()) == (1, n_rows)
+
+
 def test_a_merge_can_empty_a_month(table, rows):
     table.replace(rows((1, MAY, "a"), (2, JUNE, "b")))
     table.merge(rows((1, MAY, None)), ["key"], keep=F.col("value").isNotNull())

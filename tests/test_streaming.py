@@ -51,6 +51,15 @@ def test_a_replay_delivers_every_row_once_in_several_batches(workspace, tmp_path
     assert len(batches) == 3 and sorted(row.record_id for batch in batches for row in batch) == list(range(10))
 
 
+def test_a_large_replay_gets_as_many_batches_as_its_bytes_need(workspace, tmp_path):
+    (folder := tmp_path / "flights.parquet").mkdir()
+    for record_id in range(6):
+        pq.write_table(arrow_table("flights", [flight(record_id)]), path := folder / f"{record_id}.parquet")
+    stream, sizes = replay_table(workspace, str(tmp_path), "flights", batch_bytes=path.stat().st_size), []
+    catch_up(for_each_batch(workspace, "sizes", stream, lambda batch: sizes.append(batch.count())))
+    assert sizes == [1] * 6
+
+
 def test_a_file_with_an_old_timestamp_is_not_ignored(spark, workspace, tmp_path):
     feed, rows = tmp_path / "feed", []
     feed.mkdir()
