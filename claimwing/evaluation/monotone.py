@@ -16,6 +16,10 @@ from claimwing.evaluation.curves import score_tallies
 from claimwing.operators.ordered import SLICE, cut_points, with_slice
 
 _SLICES_PER_MERGE = 64
+
+# Whole-array sweeps go on while each leaves at most this share of the steps.
+_WORTH_A_SWEEP = 0.9
+
 _STEPS_SCHEMA = f"model string, {SLICE} int, step_no int, p_from double, p_to double, n_rows bigint, n_positive bigint"
 
 
@@ -44,12 +48,22 @@ def _pool_slices(steps: DataFrame) -> DataFrame:
 def _pool(steps: pd.DataFrame) -> pd.DataFrame:
     steps = steps.sort_values("p_from")
     first, rows, positives = np.arange(len(steps)), steps.n_rows.to_numpy(), steps.n_positive.to_numpy()
-    while not (rises := np.diff(positives / rows, prepend=-1) > 0).all():
-        starts = np.flatnonzero(rises)
+    while len(starts := np.flatnonzero(np.diff(positives / rows, prepend=-1) > 0)) < _WORTH_A_SWEEP * len(first):
         first, rows, positives = first[starts], np.add.reduceat(rows, starts), np.add.reduceat(positives, starts)
+    first, rows, positives = _pool_in_one_pass(first, rows, positives)
     return steps.iloc[first].assign(
         step_no=np.arange(1, len(first) + 1),
         p_to=np.maximum.reduceat(steps.p_to.to_numpy(), first),
         n_rows=rows,
         n_positive=positives,
     )
+
+
+def _pool_in_one_pass(first: np.ndarray, rows: np.ndarray, positives: np.ndarray) -> np.ndarray:
+    stack = []
+    for start, n_rows, n_positive in zip(first.tolist(), rows.tolist(), positives.tolist(), strict=True):
+        while stack and stack[-1][2] * n_rows >= n_positive * stack[-1][1]:
+            start, more_rows, more_positive = stack.pop()
+            n_rows, n_positive = n_rows + more_rows, n_positive + more_positive
+        stack.append((start, n_rows, n_positive))
+    return np.array(stack).T

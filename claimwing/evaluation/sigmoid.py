@@ -1,59 +1,30 @@
 """Sigmoid calibration: a slope and an intercept on the log-odds of each model's scores.
 
-All models are fitted together by Newton's method. A step is one aggregation that returns six sums per model.
+All models are fitted together by Newton's method. Their searches are the rows of a table, and a step is one join and
+one aggregation, so there may be any number of models.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
-from dataclasses import dataclass, field
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwing.config import LABEL, TEST, VAL
 from claimwing.errors import ClaimwingError
 from claimwing.features.split import in_split
-from claimwing.functions.numeric import clip, sum_or_zero
-from claimwing.operators.frames import collect_bounded
+from claimwing.functions.numeric import clip, ratio_or_zero, sum_or_zero
+from claimwing.operators.lookup import Lookup
 from claimwing.session import materialize
 
 SCORE_BOUNDS = (0.000001, 0.999999)
-MAX_MODELS = 10_000
 
 _MAX_STEPS = 200
 _STEP_TOLERANCE = 1e-8
 _LOSS_NOISE = 1e-10
 
-
-@dataclass
-class _Fit:
-    """The search for one model's slope and intercept, which are held in that order.
-
-    The search runs on (x - center) / scale, which keeps it well conditioned when the scores crowd together.
-    """
-
-    center: float
-    scale: float
-    accepted: np.ndarray
-    step: np.ndarray = field(default_factory=lambda: np.zeros(2))
-    loss: float = math.inf
-    converged: bool = False
-
-    @property
-    def trial(self) -> np.ndarray:
-        return self.accepted + self.step
-
-    def advance(self, sums: Row) -> None:
-        """Take the sums at the trial point. If it overshot, halve the step; otherwise go on from there."""
-        if sums.loss > self.loss * (1 + _LOSS_NOISE):
-            self.step = self.step / 2
-            return
-        self.accepted, self.loss = self.trial, sums.loss
-        self.step = np.linalg.lstsq([[sums.hxx, sums.hx], [sums.hx, sums.h]], [sums.gx, sums.g])[0]
-        self.converged = bool(np.all(np.abs(self.step) <= _STEP_TOLERANCE * (1 + np.abs(self.accepted))))
+_PARAMETERS = ("slope", "intercept")
 
 
 def sigmoid_calibration(scores: DataFrame) -> DataFrame:
@@ -70,73 +41,78 @@ def sigmoid_calibration(scores: DataFrame) -> DataFrame:
         .agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
     )
     held_out = val_tallies.unionByName(flights.where(in_split(TEST)))
-    fitted = _with_parameters(held_out, _maximise_likelihood(val_tallies))
-    rows = F.col("positives") + F.col("negatives")
+    fitted = _at_trial_point(held_out, Lookup.measure(_maximise_likelihood(val_tallies)))
+    rows, slope = F.col("positives") + F.col("negatives"), _trial("slope") / F.col("scale")
     n_test = sum_or_zero(F.when(in_split(TEST), rows))
     return fitted.groupBy("model").agg(
         F.sum(F.when(in_split(VAL), rows)).alias("n_val"),
         n_test.alias("n_test"),
-        F.max("slope").alias("slope"),
-        F.max("intercept").alias("intercept"),
+        F.max(slope).alias("slope"),
+        F.max(_trial("intercept") - slope * F.col("center")).alias("intercept"),
         F.try_divide(F.sum(F.when(in_split(TEST), _loss(F.col("x")))), n_test).alias("test_log_loss_before"),
         F.try_divide(F.sum(F.when(in_split(TEST), _loss(F.col("z")))), n_test).alias("test_log_loss_after"),
     )
 
 
-def _maximise_likelihood(tallies: DataFrame) -> dict[str, _Fit]:
-    starts = _overlapping_models(tallies)
-    fits = {start.model: _Fit(start.center, start.scale, np.array([0.0, start.log_odds])) for start in starts}
+def _maximise_likelihood(tallies: DataFrame) -> DataFrame:
+    searches = materialize(_starting_points(tallies))
     for _ in range(_MAX_STEPS):
-        if not (pending := {model: fit for model, fit in fits.items() if not fit.converged}):
-            return fits
-        for sums in collect_bounded(_newton_sums(_with_parameters(tallies, pending)), len(pending), "models"):
-            fits[sums.model].advance(sums)
-    raise ClaimwingError(f"Sigmoid calibration did not converge for {sorted(pending)}.")
+        pending = Lookup.measure(searches.where(~F.col("converged")))
+        if not pending.n_bytes:
+            return searches
+        sums = _at_trial_point(tallies, pending).groupBy(*searches.columns).agg(*_newton_sums())
+        searches = materialize(_advanced(sums).select(searches.columns).union(searches.where("converged")).distinct())
+    raise ClaimwingError(f"Sigmoid calibration did not converge, for instance for {pending.rows.first().model}.")
 
 
-def _overlapping_models(tallies: DataFrame) -> list[Row]:
-    """List the models whose classes overlap in both directions, with where their search starts."""
+def _starting_points(tallies: DataFrame) -> DataFrame:
+    """Start a search for each model whose classes overlap in both directions.
+
+    It runs on (x - center) / scale, which keeps it well conditioned when the scores crowd together.
+    """
     rows = F.col("positives") + F.col("negatives")
     of_positive, of_negative = (F.when(F.col(name) > 0, F.col("x")) for name in ("positives", "negatives"))
     models = tallies.groupBy("model").agg(
         (F.sum(rows * F.col("x")) / F.sum(rows)).alias("center"),
         (F.max("x") - F.min("x")).alias("scale"),
-        F.log(F.try_divide(F.sum("positives"), F.sum("negatives"))).alias("log_odds"),
+        F.log(F.try_divide(F.sum("positives"), F.sum("negatives"))).alias("intercept"),
         ((F.min(of_positive) < F.max(of_negative)) & (F.min(of_negative) < F.max(of_positive))).alias("overlaps"),
     )
-    return collect_bounded(models.where("overlaps").drop("overlaps"), MAX_MODELS, "models")
+    start = {"slope": 0.0, "slope_step": 0.0, "intercept_step": 0.0, "loss": math.inf, "converged": False}
+    return models.where("overlaps").drop("overlaps").withColumns({name: F.lit(value) for name, value in start.items()})
 
 
-def _with_parameters(tallies: DataFrame, fits: Mapping[str, _Fit]) -> DataFrame:
-    """Keep the models in `fits`, with their trial `slope` and `intercept` and the calibrated log-odds `z`."""
-    trials = F.map_from_arrays(
-        F.lit(list(fits)).cast("array<string>"),
-        F.lit([[fit.center, fit.scale, *fit.trial.tolist()] for fit in fits.values()]).cast("array<array<double>>"),
-    )
-    center, scale, slope, intercept = (trials[F.col("model")][i] for i in range(4))
-    scaled_x = (F.col("x") - center) / scale
-    return tallies.where(slope.isNotNull()).withColumns(
-        {
-            "scaled_x": scaled_x,
-            "z": slope * scaled_x + intercept,
-            "slope": slope / scale,
-            "intercept": intercept - slope * center / scale,
-        }
-    )
+def _trial(parameter: str) -> Column:
+    return F.col(parameter) + F.col(f"{parameter}_step")
 
 
-def _newton_sums(tallies: DataFrame) -> DataFrame:
+def _at_trial_point(tallies: DataFrame, searches: Lookup) -> DataFrame:
+    """Keep the models that are searched for, with the calibrated log-odds `z` at their trial point."""
+    scaled_x = (F.col("x") - F.col("center")) / F.col("scale")
+    attached = searches.attach(tallies, ["model"], spread_by="x", how="inner")
+    return attached.withColumns({"scaled_x": scaled_x, "z": _trial("slope") * scaled_x + _trial("intercept")})
+
+
+def _newton_sums() -> list[Column]:
     x, positives, negatives = F.col("scaled_x"), F.col("positives"), F.col("negatives")
     p, q = 1 / (1 + F.exp(-F.col("z"))), 1 / (1 + F.exp("z"))
     gradient, curvature = positives * q - negatives * p, (positives + negatives) * p * q
-    return tallies.groupBy("model").agg(
-        F.sum(_loss(F.col("z"))).alias("loss"),
-        F.sum(gradient).alias("g"),
-        F.sum(gradient * x).alias("gx"),
-        F.sum(curvature).alias("h"),
-        F.sum(curvature * x).alias("hx"),
-        F.sum(curvature * x * x).alias("hxx"),
-    )
+    terms = {"g": gradient, "gx": gradient * x, "h": curvature, "hx": curvature * x, "hxx": curvature * x * x}
+    return [F.sum(term).alias(name) for name, term in {"trial_loss": _loss(F.col("z")), **terms}.items()]
+
+
+def _advanced(sums: DataFrame) -> DataFrame:
+    """Halve the step of a search that overshot. Otherwise accept its trial point, and solve for the next step."""
+    g, gx, h, hx, hxx = map(F.col, ("g", "gx", "h", "hx", "hxx"))
+    numerators = {"slope": h * gx - hx * g, "intercept": hxx * g - hx * gx}
+    overshot = F.col("trial_loss") > F.col("loss") * (1 + _LOSS_NOISE)
+    changes = {"loss": F.when(overshot, F.col("loss")).otherwise(F.col("trial_loss")), "converged": ~overshot}
+    for name in _PARAMETERS:
+        step = ratio_or_zero(numerators[name], hxx * h - hx * hx)
+        changes[name] = F.when(overshot, F.col(name)).otherwise(_trial(name))
+        changes[f"{name}_step"] = F.when(overshot, F.col(f"{name}_step") / 2).otherwise(step)
+        changes["converged"] &= F.abs(step) <= _STEP_TOLERANCE * (1 + F.abs(_trial(name)))
+    return sums.withColumns(changes)
 
 
 def _loss(log_odds: Column) -> Column:

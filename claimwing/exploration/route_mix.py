@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimwing.config import LOW_COST_CARRIERS
 from claimwing.exploration.rates import eligible_counts
 from claimwing.functions.geo import route_name
 from claimwing.functions.numeric import percent, ratio_or_zero, sum_or_zero
@@ -15,9 +16,6 @@ from claimwing.session import materialize
 
 EFFECT_ITERATIONS = 20
 
-# The fit keeps one column per carrier.
-MAX_CARRIERS = 200
-
 _EFFECTS_SCHEMA = "kind string, member string, n_flights bigint, n_eligible bigint, effect double"
 
 
@@ -40,15 +38,18 @@ def route_adjusted_rates(clean: DataFrame) -> DataFrame:
     return carriers.withColumn("adjusted_rate_pct", F.try_divide(eligible, "expected_eligible") * overall_pct)
 
 
-def carrier_route_effects(clean: DataFrame, iterations: int = EFFECT_ITERATIONS) -> DataFrame:
+def carrier_route_effects(
+    clean: DataFrame, iterations: int = EFFECT_ITERATIONS, kept: Sequence[str] = LOW_COST_CARRIERS
+) -> DataFrame:
     """Fit each flight's chance of being eligible as a carrier effect times a route effect, updating them in turn.
 
     A route's row holds its flights per carrier. Its effect then follows from the handful of carrier effects, so
-    an iteration is one aggregation over the routes, with no join and no growing lineage.
+    an iteration is one aggregation over the routes, with no join and no growing lineage. `kept` lists the carriers
+    that `clean` was ingested for.
     """
     cells = materialize(_cells(clean))
     totals = cells.groupBy("airline_code").agg(*[F.sum(name).alias(name) for name in ("n_flights", "n_eligible")])
-    carriers = sorted(collect_bounded(totals, MAX_CARRIERS, "carriers"))
+    carriers = sorted(collect_bounded(totals, len(kept), "carriers"))
     if not carriers:
         return small_table(clean.sparkSession, [], _EFFECTS_SCHEMA)
 

@@ -44,7 +44,12 @@ def in_split(*splits: str) -> Column:
 
 def split_at_random(flights: DataFrame, shares: SplitShares = DEFAULT_SHARES, seed: int = SEED) -> DataFrame:
     """Add a random `split` that keeps the class shares. `flights` are read three times, so pass stored ones."""
-    return flights.withColumn("split", stratified_part(flights, "record_id", LABEL, asdict(shares), seed))
+    return flights.withColumn("split", stratified_part(flights, "record_id", LABEL, 2, asdict(shares), seed))
+
+
+def flights_per_year(flights: DataFrame) -> dict[int | None, int]:
+    """Count the flights of each year, and those without one."""
+    return dict(collect_bounded(flights.groupBy("year").count(), _YEARS_IN_CALENDAR, "years"))
 
 
 def split_by_year(flights: DataFrame, shares: SplitShares = DEFAULT_SHARES, seed: int = SEED) -> DataFrame:
@@ -54,7 +59,7 @@ def split_by_year(flights: DataFrame, shares: SplitShares = DEFAULT_SHARES, seed
     """
     if "year" not in flights.columns:
         return split_at_random(flights, shares, seed)
-    per_year = dict(collect_bounded(flights.groupBy("year").count(), _YEARS_IN_CALENDAR, "years"))
+    per_year = flights_per_year(flights)
     logger.info("%d flights are left out for lack of a year.", per_year.pop(None, 0))
     dated, years = flights.where(F.col("year").isNotNull()), sorted(per_year)
     if len(years) == 1:

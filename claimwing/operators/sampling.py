@@ -16,8 +16,6 @@ from claimwing.operators.frames import collect_bounded, small_table
 from claimwing.operators.lookup import join_null_safe
 from claimwing.operators.ordered import number_rows
 
-MAX_CLASSES = 100
-
 # The top 16 bits of a 64-bit hash divide any rows evenly between 65,536 buckets.
 _BUCKET_SHIFT = 48
 
@@ -43,7 +41,9 @@ def with_random_donor(rows: DataFrame, row_id: str, columns: Sequence[str], seed
     return seated.join(donors, "_seat").drop("_seat")
 
 
-def stratified_part(rows: DataFrame, row_id: str, label: str, shares: Mapping[str, float], seed: int) -> Column:
+def stratified_part(
+    rows: DataFrame, row_id: str, label: str, n_classes: int, shares: Mapping[str, float], seed: int
+) -> Column:
     """Name a random part for every row, so that each part gets its share of each class to within one row.
 
     Only the random keys at which the parts end are searched for. The rows themselves are never shuffled.
@@ -52,12 +52,12 @@ def stratified_part(rows: DataFrame, row_id: str, label: str, shares: Mapping[st
     keyed = rows.select(F.col(label).alias("label"), key.alias("key"), F.shiftright(key, _BUCKET_SHIFT).alias("bucket"))
     names = list(shares)
     part = F.lit(names[-1])
-    for end in sorted(_part_ends(keyed, list(shares.values())), key=lambda end: -end.part):
+    for end in sorted(_part_ends(keyed, n_classes, list(shares.values())), key=lambda end: -end.part):
         part = F.when(F.col(label).eqNullSafe(end.label) & (key <= end.key), names[end.part]).otherwise(part)
     return part
 
 
-def _part_ends(keyed: DataFrame, shares: Sequence[float]) -> list[Row]:
+def _part_ends(keyed: DataFrame, n_classes: int, shares: Sequence[float]) -> list[Row]:
     """Find each class's last key in every part but the final one: first its bucket, then its place in the bucket."""
     whole_class = Window.partitionBy("label")
     buckets = keyed.groupBy("label", "bucket").agg(F.count("*").alias("n"))
@@ -73,7 +73,7 @@ def _part_ends(keyed: DataFrame, shares: Sequence[float]) -> list[Row]:
         .where(F.col("place").between(1, F.col("n")))
         .select("label", "bucket", "part", "place")
     )
-    max_ends = MAX_CLASSES * len(shares)
+    max_ends = n_classes * len(shares)
     wanted = small_table(keyed.sparkSession, collect_bounded(places, max_ends, "class boundaries"), places.schema)
     in_bucket = F.row_number().over(Window.partitionBy("label", "part").orderBy("key"))
     candidates = join_null_safe(keyed, F.broadcast(wanted), ["label", "bucket"], "inner")

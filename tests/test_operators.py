@@ -184,7 +184,7 @@ def test_stratified_parts_get_their_share_of_every_class(spark):
     sizes, shares = {0: 200_000, 1: 31, 2: 1}, {"a": 0.7, "b": 0.15, "c": 0.15}
     label = F.when(F.col("id") < 200_000, 0).when(F.col("id") < 200_031, 1).otherwise(2)
     rows = spark.range(sum(sizes.values())).withColumn("label", label)
-    part = sampling.stratified_part(rows, "id", "label", shares, 42)
+    part = sampling.stratified_part(rows, "id", "label", rows.select("label").distinct().count(), shares, 42)
     counts = Counter({(label, name): n for label, name, n in rows.groupBy("label", part).count().collect()})
     for label, n in sizes.items():
         assert all(abs(counts[label, name] - share * n) <= 1 for name, share in shares.items())
