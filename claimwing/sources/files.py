@@ -19,6 +19,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def has_match(self, glob: str) -> bool:
+        """Say whether any file or folder matches a pattern, without fetching the matches one by one."""
+        system, location = self._locate(glob)
+        return bool(system.globStatus(location))
+
     def names_in(self, folder: str) -> list[str]:
         """List a folder's entries in name order; a missing folder has none."""
         return sorted(entry.getPath().getName() for entry in self._entries(folder))
