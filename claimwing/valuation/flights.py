@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimwing.errors import InvalidInputError
 from claimwing.evaluation.scores import has_valid_score
 from claimwing.functions.claims import COMPENSATION_EUR, STANDARD_ASSUMPTIONS, Assumptions, Trip
 from claimwing.functions.numeric import clip, grid_points, grid_value, nan_to_null, round_half_even, sum_or_zero
@@ -39,10 +40,17 @@ def to_cents(amount: Column) -> Column:
     return round_half_even(amount, 2)
 
 
-def with_expected_value(scored: DataFrame, assumed: Assumptions = STANDARD_ASSUMPTIONS) -> DataFrame:
-    """Add the `VALUE_COLUMNS`. A flight of unknown distance is priced as a short one but gets no income or value."""
+def with_expected_value(
+    scored: DataFrame, assumed: Assumptions = STANDARD_ASSUMPTIONS, *, strict: bool = False
+) -> DataFrame:
+    """Add the `VALUE_COLUMNS`. A flight of unknown distance is priced as a short one but gets no income or value.
+
+    Nor does a flight with a `score_fault`, which fails the job if it is `strict`.
+    """
+    if strict and (faulty := scored.select(score_fault().alias("fault")).dropna().first()):
+        raise InvalidInputError(f"A flight cannot be valued: {faulty.fault}")
     distance = nan_to_null("distance_km")
-    trip = Trip.standard(F.when(distance.isNotNull(), F.col("p_delay")), F.coalesce(distance, F.lit(0.0)), assumed)
+    trip = Trip.standard(F.when(can_be_valued(), F.col("p_delay")), F.coalesce(distance, F.lit(0.0)), assumed)
     return scored.withColumns(
         {
             "compensation_eur": trip.compensation,
