@@ -12,14 +12,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from claimwing.config import LOW_COST_CARRIERS, RUN_YEAR
 from claimwing.errors import ClaimwingError, MissingInputError
+from claimwing.evaluation.thresholds import METRICS
 from claimwing.functions.claims import HOURLY_WAGE_EUR, HOURS_INVESTED, P_CLAIM_DENIED, TRANSPORT_EUR, Assumptions
+from claimwing.models.settings import ModelSettings
+from claimwing.plans.explain import explain_best_model
 from claimwing.plans.score import score_new_flights
 from claimwing.plans.stages import STAGES, Run, run_all, run_stage, stage_status
+from claimwing.plans.value import DEFAULT_OPTIONS, ReportOptions
 from claimwing.queries.catalog import all_queries
 from claimwing.records.corrections import CurrentFlights, RouteCounts
 from claimwing.session import build_session
 from claimwing.sources.tables import read_table_at, with_working_names
-from claimwing.sources.workspace import Workspace
+from claimwing.sources.workspace import WORKSPACE_SETTING, Workspace
 from claimwing.streaming import flights, scores
 from claimwing.streaming.feeds import catch_up, read_feed
 
@@ -66,6 +70,9 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         assumed=_assumptions(options),
         kept_carriers=tuple(options.keep),
         is_delivery=options.delivery,
+        models=ModelSettings(n_tasks=options.train_tasks),
+        threshold_metric=options.threshold_metric,
+        report=ReportOptions(options.top_routes, options.base_p, options.base_km, options.draws),
     )
     if options.stage:
         run_stage(workspace, options.stage, run)
@@ -79,6 +86,10 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     score_new_flights(Workspace(spark, options.workspace), filings).show(truncate=False)
 
 
+def _explain(spark: SparkSession, options: argparse.Namespace) -> None:
+    explain_best_model(Workspace(spark, options.workspace)).show(truncate=False)
+
+
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     job = _streaming_job(Workspace(spark, options.workspace), options)
     if options.every:
@@ -117,6 +128,8 @@ def _assumptions(options: argparse.Namespace) -> Assumptions:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    if options.workspace:
+        spark.conf.set(WORKSPACE_SETTING, options.workspace)
     result = all_queries()[options.name](spark, options.data)
     if options.output:
         result.write.parquet(options.output)
@@ -158,6 +171,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--carriers", help="Parquet table of carrier names")
     run.add_argument("--airports", help="raw airport list, for records without mileage")
     run.add_argument("--run-year", type=int, default=RUN_YEAR, help="year against which aircraft ages are measured")
+    run.add_argument("--train-tasks", type=int, help="tasks that fit the trees; by default as many as there are cores")
+    run.add_argument("--threshold-metric", choices=METRICS, default="f1", help="what the tuned threshold maximises")
+    run.add_argument("--top-routes", type=int, default=DEFAULT_OPTIONS.n_top_routes, help="routes to rank")
+    run.add_argument("--base-p", type=_share, default=DEFAULT_OPTIONS.base_p_delay, help="delay chance to sweep from")
+    run.add_argument("--base-km", type=float, default=DEFAULT_OPTIONS.base_distance_km, help="distance to sweep at")
+    run.add_argument("--draws", type=int, default=DEFAULT_OPTIONS.n_draws, help="draws of the uncertainty reports")
     run.add_argument("--stage", choices=STAGES, help="run only this stage")
     run.add_argument("--from-start", action="store_true", help="start over instead of resuming a stopped run")
     run.set_defaults(action=_run)
@@ -166,6 +185,9 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("filings", help="Parquet table of filings")
     score.set_defaults(action=_score)
 
+    explain = commands.add_parser("explain", parents=[stored], help="explain each test flight's score")
+    explain.set_defaults(action=_explain)
+
     follow = commands.add_parser("follow", parents=[stored, priced], help="keep a table current from arriving files")
     follow.add_argument("job", choices=[*STREAMS, *CORRECTED_TABLES, FARE_ALERTS])
     follow.add_argument("--feed", required=True, help="folder in which Parquet files arrive")
@@ -177,6 +199,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run one query over a data folder")
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of the names that `list` shows")
     query.add_argument("--data", required=True, help="folder of input tables")
+    query.add_argument("--workspace", help="folder for the tables, reports and models that the query stores")
     query.add_argument("--output", help="new folder for the result as Parquet; else its first rows are shown")
     query.set_defaults(action=_query)
 

@@ -33,7 +33,11 @@ class HistoricalRates:
     @classmethod
     def load(cls, workspace: Workspace) -> HistoricalRates:
         """Open the stored rates."""
-        rates = workspace.read_table(RATES_TABLE)
+        return cls.of(workspace.read_table(RATES_TABLE))
+
+    @classmethod
+    def of(cls, rates: DataFrame) -> HistoricalRates:
+        """Prepare the stored or materialized rows of a `rate_table`."""
         any_row = rates.select("global_rate").first()
         lookups = Lookup.measure_parts(rates.select("key_kind", "key_value", "rate"), "key_kind", list(RATE_FEATURES))
         return cls(lookups, any_row.global_rate if any_row else None)

@@ -1,6 +1,7 @@
 """Ready-made queries: functions of a session and a data folder that return a DataFrame.
 
 The data folder holds the input tables of `claimwing.sources.schemas` as `<name>.parquet`. Every query starts from
-those tables. One that stores something does so in a new workspace in the session's shared folder; to keep results
-from run to run, use `claimwing.plans` or `claimwing.streaming` with a workspace of your own.
+those tables. One that stores something does so in the workspace that the setting `spark.claimwing.workspace` names,
+or else in a new one in the session's shared folder, and logs where that is. To build on stored results from run to
+run, use `claimwing.plans` or `claimwing.streaming`.
 """

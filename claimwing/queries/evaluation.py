@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimwing.config import MIN_ROUTE_FLIGHTS, TEST, VAL
-from claimwing.evaluation import calibration, curves, estimates, monotone, scores, sigmoid, thresholds
+from claimwing.evaluation import bootstrap, calibration, curves, estimates, monotone, scores, sigmoid, thresholds
 from claimwing.features.split import in_split
 from claimwing.models.store import COMPARISON_REPORT
 from claimwing.plans.evaluate import CARRIER_RATES, OPTIMAL_THRESHOLD
@@ -18,7 +18,7 @@ from claimwing.sources.workspace import Workspace
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the models' test scores by exact ranking, threshold and loss metrics, best first."""
     comparison = thresholds.compare_models(_curve(spark, data_dir, TEST)).drop("n_positive")
-    return Workspace.scratch(spark).write_report(COMPARISON_REPORT, comparison, ["rank_no"])
+    return Workspace.for_query(spark).write_report(COMPARISON_REPORT, comparison, ["rank_no"])
 
 
 def roc_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def curve_areas(spark: SparkSession, data_dir: str) -> DataFrame:
 def optimal_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find on the validation scores the thresholds that maximise each model's F1, precision and recall."""
     optima = thresholds.optimal_thresholds(_curve(spark, data_dir, VAL))
-    return Workspace.scratch(spark).write_report(OPTIMAL_THRESHOLD, optima, ["model", "metric"])
+    return Workspace.for_query(spark).write_report(OPTIMAL_THRESHOLD, optima, ["model", "metric"])
 
 
 def tuned_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def carrier_observed_vs_predicted(spark: SparkSession, data_dir: str) -> DataFra
     """Set each carrier's observed rate against its mean score, to spot reversed rankings."""
     carriers = scores.observed_vs_predicted(_labelled(spark, data_dir).where(in_split(TEST)))
     order = [F.desc("observed_pct"), "model", "airline_code"]
-    return Workspace.scratch(spark).write_report(CARRIER_RATES, carriers, order)
+    return Workspace.for_query(spark).write_sorted(CARRIER_RATES, carriers, order)
 
 
 def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +86,11 @@ def monotone_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return monotone.monotone_calibration(_labelled(spark, data_dir).where(in_split(VAL)))
 
 
+def model_choice_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how sure the choice of the best model is, by how often each wins on resampled test flights."""
+    return bootstrap.model_choice_confidence(_labelled(spark, data_dir).where(in_split(TEST)))
+
+
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.labelled(read_table(spark, data_dir, "flight_scores"))
 

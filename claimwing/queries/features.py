@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from claimwing.config import LABEL, SPLITS, TEST, TRAIN
-from claimwing.features import encoding, rates, split
+from claimwing.features import drift, encoding, rates, split
 from claimwing.features.columns import RATE_FEATURES
 from claimwing.features.split import in_split
 from claimwing.models import explain
@@ -23,14 +23,14 @@ logger = logging.getLogger(__name__)
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the modelling table, split by whole years, with delay rates learned from the train years only."""
-    workspace = Workspace.scratch(spark)
+    workspace = Workspace.for_query(spark)
     store_clean(workspace, low_cost_records(spark, data_dir))
     return features.build_features(workspace)
 
 
 def split_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the size and the eligible share of the train, validation and test sets."""
-    workspace = Workspace.scratch(spark)
+    workspace = Workspace.for_query(spark)
     return workspace.write_report(features.SPLIT_STATISTICS, split.split_statistics(split_rows(workspace, data_dir)))
 
 
@@ -44,19 +44,19 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def historical_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the train-only delay rates per carrier, origin, destination and route, for later scoring."""
-    workspace = Workspace.scratch(spark)
+    workspace = Workspace.for_query(spark)
     stored = rates.store_rates(workspace, split_rows(workspace, data_dir, *RATE_FEATURES))
     return stored.drop("global_rate")
 
 
 def rate_fallback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the flights that get the global rate because their key was rare or unseen in training."""
-    return rates.fallback_coverage(split_rows(Workspace.scratch(spark), data_dir, *RATE_FEATURES))
+    return rates.fallback_coverage(split_rows(Workspace.for_query(spark), data_dir, *RATE_FEATURES))
 
 
 def rate_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much the historical rates flatter themselves on the train rows that they are learned from."""
-    return rates.rate_leakage(split_rows(Workspace.scratch(spark), data_dir, *RATE_FEATURES).where(in_split(TRAIN)))
+    return rates.rate_leakage(split_rows(Workspace.for_query(spark), data_dir, *RATE_FEATURES).where(in_split(TRAIN)))
 
 
 def walk_forward_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,23 +66,28 @@ def walk_forward_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the weights that offset the rarity of eligible flights in training."""
-    return split.class_weights(split_rows(Workspace.scratch(spark), data_dir).where(in_split(TRAIN)))
+    return split.class_weights(split_rows(Workspace.for_query(spark), data_dir).where(in_split(TRAIN)))
 
 
 def preprocessing_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the fill value, centre and spread of each numeric feature on the train set."""
-    train = feature_rows(Workspace.scratch(spark), data_dir).where(in_split(TRAIN))
+    train = feature_rows(Workspace.for_query(spark), data_dir).where(in_split(TRAIN))
     return small_table(spark, encoding.fit_scalings(train), encoding.SCALING_SCHEMA)
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the filling, scaling and category encoding fitted on the train set to all flights."""
-    flights = feature_rows(Workspace.scratch(spark), data_dir)
+    flights = feature_rows(Workspace.for_query(spark), data_dir)
     return encoding.feature_matrix(flights, flights.where(in_split(TRAIN)))
 
 
 def explanation_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw the repeatable sample of at most 1,000 test flights on which models are explained."""
     shown = ("airline_code", "route", "month")
-    test = split_rows(Workspace.scratch(spark), data_dir, *shown).where(in_split(TEST))
+    test = split_rows(Workspace.for_query(spark), data_dir, *shown).where(in_split(TEST))
     return explain.explanation_sample(test).select("record_id", *shown, LABEL)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each feature's distribution has moved from the train set to the validation and test sets."""
+    return drift.feature_drift(feature_rows(Workspace.for_query(spark), data_dir))

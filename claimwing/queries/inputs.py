@@ -47,18 +47,21 @@ def split_rows(workspace: Workspace, data_dir: str, *columns: str) -> DataFrame:
     return split_by_year(workspace.write_table(_MODELLING_ROWS, flights))
 
 
+def modelling_rows(workspace: Workspace, data_dir: str) -> DataFrame:
+    """Store the clean flights with their year, and all features but the historical rates."""
+    flights = select_features(with_route_and_age(clean_rows(workspace.spark, data_dir)), "year")
+    return mark_unknown_hours(workspace.write_table(_MODELLING_ROWS, flights))
+
+
 def feature_rows(workspace: Workspace, data_dir: str) -> DataFrame:
     """Store the features table and the historical rates, without the wide tables that the stages keep on the way."""
-    flights = select_features(with_route_and_age(clean_rows(workspace.spark, data_dir)), "year")
-    stored = workspace.write_table(_MODELLING_ROWS, flights)
-    return store_features(workspace, split_by_year(mark_unknown_hours(stored)))
+    return store_features(workspace, split_by_year(modelling_rows(workspace, data_dir)))
 
 
 def trained_model(
-    spark: SparkSession, data_dir: str, name: str, settings: ModelSettings = DEFAULT_SETTINGS
+    workspace: Workspace, data_dir: str, name: str, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> tuple[Workspace, DelayModel | None]:
-    """Build the features in a new workspace and save one model there; there is none if train lacks a class."""
-    workspace = Workspace.scratch(spark)
+    """Build the features and save one model in a workspace; there is none if train lacks a class."""
     data = TrainingSet.of(feature_rows(workspace, data_dir), settings.n_tasks)
     if not data.has_both_classes:
         return workspace, None

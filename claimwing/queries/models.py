@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimwing.config import LABEL, TEST, VAL
 from claimwing.features.split import in_split
-from claimwing.models import explain
+from claimwing.models import backtest, explain
 from claimwing.models.settings import (
     BOOSTED_EARLY_STOP,
     BOOSTED_FULL,
@@ -23,8 +23,9 @@ from claimwing.models.training import fit_model, tune_logistic
 from claimwing.models.training_set import TrainingSet
 from claimwing.operators.frames import small_table
 from claimwing.plans import evaluate, score, stages, train, value
+from claimwing.plans import explain as explanation
 from claimwing.plans.features import FEATURES
-from claimwing.queries.inputs import feature_rows, filed_records, trained_model
+from claimwing.queries.inputs import feature_rows, filed_records, modelling_rows, trained_model
 from claimwing.session import run_concurrently
 from claimwing.sources.tables import read_table
 from claimwing.sources.workspace import Workspace
@@ -35,12 +36,12 @@ _SCORES_SCHEMA = f"record_id bigint, split string, {LABEL} int, p_delay double"
 def run_all_stages(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Run all seven stages, from the raw records to the value report, and list the rows that each stored."""
     run = stages.Run(data_dir, "flights", read_table(spark, data_dir, "carriers"), models=settings)
-    return stages.run_all(Workspace.scratch(spark), run)
+    return stages.run_all(Workspace.for_query(spark), run)
 
 
 def train_models(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Train and save the four classifiers."""
-    workspace = Workspace.scratch(spark)
+    workspace = Workspace.for_query(spark)
     feature_rows(workspace, data_dir)
     return train.train_models(workspace, settings)
 
@@ -63,30 +64,30 @@ def score_new_flights(spark: SparkSession, data_dir: str, settings: ModelSetting
 
 def train_logistic(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Train the class-balanced logistic regression and score the held-out flights."""
-    return _held_out_scores(*trained_model(spark, data_dir, LOGISTIC, settings))
+    return _held_out_scores(*trained_model(Workspace.for_query(spark), data_dir, LOGISTIC, settings))
 
 
 def train_random_forest(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Train the class-balanced random forest and score the held-out flights."""
-    return _held_out_scores(*trained_model(spark, data_dir, FOREST, settings))
+    return _held_out_scores(*trained_model(Workspace.for_query(spark), data_dir, FOREST, settings))
 
 
 def train_boosted_early_stop(
     spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Boost trees until the validation set stops improving, and score the held-out flights."""
-    workspace, model = trained_model(spark, data_dir, BOOSTED_EARLY_STOP, settings)
+    workspace, model = trained_model(Workspace.for_query(spark), data_dir, BOOSTED_EARLY_STOP, settings)
     return _held_out_scores(workspace, model).withColumn("n_trees", F.lit(model.classifier.n_trees if model else 0))
 
 
 def train_boosted_full(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Boost all 500 trees and score the held-out flights."""
-    return _held_out_scores(*trained_model(spark, data_dir, BOOSTED_FULL, settings))
+    return _held_out_scores(*trained_model(Workspace.for_query(spark), data_dir, BOOSTED_FULL, settings))
 
 
 def tune_logistic_penalty(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Choose the logistic model's regularisation on the validation set, and save the chosen model."""
-    workspace = Workspace.scratch(spark)
+    workspace = Workspace.for_query(spark)
     candidates, chosen = tune_logistic(TrainingSet.of(feature_rows(workspace, data_dir)), settings=settings.logistic)
     if chosen:
         save_model(workspace, chosen)
@@ -95,14 +96,14 @@ def tune_logistic_penalty(spark: SparkSession, data_dir: str, settings: ModelSet
 
 def feature_importance(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """List the 20 inputs that matter most to the logistic model and to the forest."""
-    data = TrainingSet.of(feature_rows(Workspace.scratch(spark), data_dir), settings.n_tasks)
+    data = TrainingSet.of(feature_rows(Workspace.for_query(spark), data_dir), settings.n_tasks)
     fits = {name: partial(fit_model, name, data, settings) for name in (LOGISTIC, FOREST) if data.has_both_classes}
     return explain.top_inputs(spark, list(run_concurrently(spark, fits).values()))
 
 
 def linear_attribution(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Summarise how far each input moves the logistic model's test predictions."""
-    workspace, model = trained_model(spark, data_dir, LOGISTIC, settings)
+    workspace, model = trained_model(Workspace.for_query(spark), data_dir, LOGISTIC, settings)
     if model is None:
         return small_table(spark, [], explain.LINEAR_ATTRIBUTION_SCHEMA)
     return explain.linear_attribution(model, _test_rows(workspace))
@@ -110,7 +111,7 @@ def linear_attribution(spark: SparkSession, data_dir: str, settings: ModelSettin
 
 def tree_attribution(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Explain the early-stopped trees' log-odds for each sampled test flight by every input's Shapley value."""
-    workspace, model = trained_model(spark, data_dir, BOOSTED_EARLY_STOP, settings)
+    workspace, model = trained_model(Workspace.for_query(spark), data_dir, BOOSTED_EARLY_STOP, settings)
     if model is None:
         return small_table(spark, [], explain.TREE_ATTRIBUTION_SCHEMA)
     return explain.tree_attribution(model, explain.explanation_sample(_test_rows(workspace)))
@@ -118,14 +119,24 @@ def tree_attribution(spark: SparkSession, data_dir: str, settings: ModelSettings
 
 def shuffled_feature_loss(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Measure how much test quality the forest loses when one feature at a time is shuffled."""
-    workspace, model = trained_model(spark, data_dir, FOREST, settings)
+    workspace, model = trained_model(Workspace.for_query(spark), data_dir, FOREST, settings)
     if model is None:
         return small_table(spark, [], explain.SHUFFLED_LOSS_SCHEMA)
     return explain.shuffled_feature_loss(model, _test_rows(workspace))
 
 
+def explain_best_model(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Explain every test flight's score under the best model, and give each flight's main reason."""
+    return explanation.explain_best_model(_with_compared_models(spark, data_dir, settings))
+
+
+def retraining_backtest(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Retrain the rates and the logistic model year by year, and test each fit on every later year."""
+    return backtest.retraining_backtest(modelling_rows(Workspace.for_query(spark), data_dir), settings.logistic)
+
+
 def _with_all_models(spark: SparkSession, data_dir: str, settings: ModelSettings) -> Workspace:
-    workspace = Workspace.scratch(spark)
+    workspace = Workspace.for_query(spark)
     train.store_models(workspace, TrainingSet.of(feature_rows(workspace, data_dir), settings.n_tasks), settings)
     return workspace
 

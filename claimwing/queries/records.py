@@ -13,8 +13,8 @@ from claimwing.functions.numeric import ratio_or_zero
 from claimwing.operators.frames import collect_bounded
 from claimwing.operators.profile import profile_columns
 from claimwing.plans import clean, ingest
-from claimwing.queries.inputs import filed_records, low_cost_records
-from claimwing.records import audit, distances, summaries
+from claimwing.queries.inputs import clean_figures, filed_records, low_cost_records
+from claimwing.records import audit, distances, outcomes, summaries
 from claimwing.records.cleaning import FLIGHT_KEY
 from claimwing.records.corrections import CurrentFlights, RouteCounts
 from claimwing.sources.airports import airport_lookup
@@ -33,12 +33,12 @@ _CODES_IN_WARNING = 10
 
 def ingest_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the low-cost carriers' raw records under their working names."""
-    return ingest.ingest_flights(Workspace.scratch(spark), data_dir, "flights")
+    return ingest.ingest_flights(Workspace.for_query(spark), data_dir, "flights")
 
 
 def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per flown low-cost flight, with its label, calendar columns, distance and compensation."""
-    workspace = Workspace.scratch(spark)
+    workspace = Workspace.for_query(spark)
     ingest.store_filtered(workspace, read_table(spark, data_dir, "flights"))
     return clean.clean_flights(workspace)
 
@@ -62,7 +62,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every record that does not reach the clean table, with the reason."""
     rejected = audit.rejected_records(filed_records(spark, data_dir))
-    quarantine = Workspace.scratch(spark).write_table(REJECTED_FLIGHTS, rejected)
+    quarantine = Workspace.for_query(spark).write_table(REJECTED_FLIGHTS, rejected)
     return quarantine.select("record_id", "reason", "duplicate_of")
 
 
@@ -118,13 +118,23 @@ def route_distance_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_flight_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the corrections, batch by batch, into a stored table with one current record per flight."""
-    current = _corrected(CurrentFlights(Workspace.scratch(spark)), data_dir)
+    current = _corrected(CurrentFlights(Workspace.for_replay(spark)), data_dir)
     return current.select(*FLIGHT_KEY, "outcome", "source_id", "delay_minutes", "cancelled", "distance_miles")
 
 
 def refresh_route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the stored monthly counts per airport pair right as the corrections come in, batch by batch."""
-    return _corrected(RouteCounts(Workspace.scratch(spark)), data_dir)
+    return _corrected(RouteCounts(Workspace.for_replay(spark)), data_dir)
+
+
+def cancellation_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per carrier and route how often a booked flight is cancelled or diverted, and so earns no claim."""
+    return outcomes.cancellation_risk(low_cost_records(spark, data_dir))
+
+
+def reported_delay_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recompute each clean flight's delay from its clock times and durations, and flag doubtful labels."""
+    return outcomes.reported_delay_check(clean_figures(spark, data_dir))
 
 
 def _airports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from claimwing.streaming.feeds import catch_up, replay_table
 
 def stream_clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the clean table current as raw records arrive, removing repeats across batches."""
-    workspace = Workspace.scratch(spark)
+    workspace = Workspace.for_replay(spark)
     catch_up(flights.keep_clean_table(workspace, replay_table(workspace, data_dir, "flights")))
     derived = (LABEL, "departure_hour_bin", "is_holiday_period", "distance_km", "compensation_eur")
     clean = mark_unknown_hours(stored_clean_flights(workspace))
@@ -26,14 +26,14 @@ def stream_clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_flight_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each flight's latest filing as corrections arrive, and flag the flights that lost their claim."""
-    workspace = Workspace.scratch(spark)
+    workspace = Workspace.for_replay(spark)
     catch_up(flights.keep_flight_states(workspace, replay_table(workspace, data_dir, "flight_updates")))
     return workspace.read_table(flights.FLIGHT_STATES)
 
 
 def stream_daily_airport_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each origin's daily counts of cancellations and compensable delays as raw records arrive."""
-    workspace = Workspace.scratch(spark)
+    workspace = Workspace.for_replay(spark)
     records = replay_table(workspace, data_dir, "flights", ("origin", "fl_date", "cancelled", "arr_delay"))
     catch_up(flights.keep_daily_airport_delays(workspace, records))
     return workspace.read_table(flights.DAILY_AIRPORT_DELAYS)
@@ -41,7 +41,7 @@ def stream_daily_airport_delays(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_fare_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for each arriving fare at which a scored flight has a positive value."""
-    workspace = Workspace.scratch(spark)
+    workspace = Workspace.for_replay(spark)
     quotes = replay_table(workspace, data_dir, "fare_quotes")
     catch_up(scores.raise_fare_alerts(workspace, quotes, read_table(spark, data_dir, "flight_scores")))
     return workspace.read_table(scores.FARE_ALERTS).drop("quoted_at")
@@ -49,14 +49,14 @@ def stream_fare_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_score_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score filings as they arrive, with the saved logistic model and the stored rates."""
-    workspace, _ = trained_model(spark, data_dir, LOGISTIC)
+    workspace, _ = trained_model(Workspace.for_replay(spark), data_dir, LOGISTIC)
     catch_up(scores.score_arriving_filings(workspace, replay_table(workspace, data_dir, "flight_updates")))
     return workspace.read_table(scores.STREAMED_SCORES).drop("model", "received_at")
 
 
 def stream_model_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch each model's weekly hits and score inflation as scored outcomes arrive."""
-    workspace = Workspace.scratch(spark)
+    workspace = Workspace.for_replay(spark)
     outcomes = replay_table(workspace, data_dir, "flight_scores", ("model", "flight_date", "p_delay", "delay_minutes"))
     catch_up(scores.monitor_models(workspace, outcomes))
     return workspace.read_table(scores.WEEKLY_MODEL_QUALITY)

@@ -29,7 +29,7 @@ ROUTE_SENSITIVITY = "reports/route_sensitivity"
 def flight_expected_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value buying a ticket on each scored test flight, quarantining invalid scores and distances."""
     test = _scores(spark, data_dir).where(in_split(TEST)).withColumn("reason", flights.score_fault())
-    Workspace.scratch(spark).write_table(INVALID_SCORES, test.where(F.col("reason").isNotNull()))
+    Workspace.for_query(spark).write_table(INVALID_SCORES, test.where(F.col("reason").isNotNull()))
     valued = flights.with_expected_value(test.where(F.col("reason").isNull()))
     logger.info("%s%% of the valued flights are profitable.", flights.profitable_pct(valued))
     return valued.select("score_id", "model", "route", *flights.VALUE_COLUMNS)
@@ -44,7 +44,7 @@ def best_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_routes_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten routes with the highest mean value under each model."""
     ranking = routes.top_routes(_valued_scores(spark, data_dir), "score_id")
-    return Workspace.scratch(spark).write_report(TOP_ROUTES, ranking, ["model", "rank_no"])
+    return Workspace.for_query(spark).write_report(TOP_ROUTES, ranking, ["model", "rank_no"])
 
 
 def scenario_expected_value(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
@@ -71,7 +71,7 @@ def route_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sweep ticket price, delay probability and denial risk to see where each route's value turns positive."""
     profiles = materialize(_route_profiles(spark, data_dir))
     swept = sensitivity.sweep_assumptions(profiles, routes.typical_trip(), "model", "route")
-    Workspace.scratch(spark).write_csv(ROUTE_SENSITIVITY, swept.withColumn("ev", flights.to_cents(F.col("ev"))))
+    Workspace.for_query(spark).write_csv(ROUTE_SENSITIVITY, swept.withColumn("ev", flights.to_cents(F.col("ev"))))
     return swept
 
 

@@ -8,9 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from claimwing.evaluation.bootstrap import model_choice_confidence, poisson_counts
 from claimwing.evaluation.monotone import monotone_calibration
 from claimwing.evaluation.sigmoid import sigmoid_calibration
 from claimwing.operators.frames import small_table
+from claimwing.operators.sampling import random_key
 from claimwing.queries import evaluation, exploration, records, sql, valuation
 from claimwing.records.summaries import estimate_distinct_counts
 from tests.helpers import assert_same_rows, average_precision, kernel_estimate, roc_area, run_sql, session_settings
@@ -100,6 +102,44 @@ def test_sigmoid_calibration_converges_on_nearly_separated_or_crowded_scores(spa
     assert (fit.n_test, fit.test_log_loss_after) == (0, None)
 
 
+def test_sigmoid_calibration_fits_any_number_of_models(spark):
+    scores, labels = [0.1, 0.3, 0.6, 0.8], [0, 1, 0, 1]
+    rows = [(f"m{n}", "val", *pair) for n in range(10_500) for pair in zip(scores, labels, strict=True)]
+    fits = sigmoid_calibration(small_table(spark, rows, SCORES_SCHEMA)).collect()
+    assert len(fits) == 10_500 and np.ptp([fit.slope for fit in fits]) < 1e-9
+    assert_is_maximum_likelihood(fits[-1], log_odds(np.array(scores)), np.array(labels))
+
+
+def test_bootstrap_counts_are_independent_poisson_draws():
+    counts = poisson_counts(np.random.default_rng(0).integers(-(2**63), 2**63, 1000), np.arange(1000))
+    assert np.bincount(counts.ravel())[:4] / counts.size == pytest.approx(np.exp(-1) / np.array([1, 1, 2, 6]), abs=0.002)
+    assert np.abs(np.corrcoef(counts[:20]) - np.eye(20)).max() < 0.15
+
+
+def test_the_bootstrap_equals_resampling_row_by_row(spark):
+    random = np.random.default_rng(5)
+    labels = (random.random(600) < 0.2).astype(int)
+    smooth, tied = random.random(600) + 0.2 * labels, (random.random(600) + 0.3 * labels).round() / 2
+    models = {"smooth": (smooth, labels), "twin": (smooth, labels), "tied": (tied, labels), "out": (tied, 0 * labels)}
+    rows = [(name, n // 2, p[n], y[n]) for name, (p, y) in models.items() for n in range(600)]
+    scores = small_table(spark, rows, "model string, flight_id bigint, p_delay double, is_eligible int")
+    keys = scores.where("model = 'out'").select(random_key("flight_id", 42, "bootstrap")).toPandas().iloc[:, 0]
+    counts = poisson_counts(keys.to_numpy(), np.arange(40))
+    del models["out"]
+    areas = np.array([[average_precision(y.repeat(c), p.repeat(c)) for c in counts] for p, y in models.values()])
+    wins = areas == areas.max(axis=0)
+    figures = np.c_[np.percentile(areas, [2.5, 97.5], axis=1).T, (wins / wins.sum(axis=0)).mean(axis=1)].tolist()
+    expected = [(name, 600, average_precision(y, p), 40, *figures[n]) for n, (name, (p, y)) in enumerate(models.items())]
+    assert_same_rows(model_choice_confidence(scores.repartition(5), n_draws=40).collect(), expected)
+
+
+def test_the_choice_of_model_shares_out_every_resample(spark, data):
+    rivals = stated(data, "labelled_scores").query("split == 'test' and positive == 1").model
+    found = evaluation.model_choice_confidence(spark, data).toPandas()
+    assert set(found.model) == set(rivals) and (found.n_draws == 1000).all()
+    assert found.win_share.sum() == pytest.approx(min(len(found), 1)) and (found.auc_pr_low <= found.auc_pr_high).all()
+
+
 def test_estimated_curve_areas(spark, data):
     estimates = {(row.model, row.airline_code): row for row in evaluation.approx_curve_areas(spark, data).collect()}
     for group, rows in stated(data, "labelled_scores").query("split == 'test'").groupby(["model", "airline_code"]):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -24,7 +25,7 @@ TRAINERS = {
     "boosted_full": "train_boosted_full",
 }
 ABOUT_ONE_MODEL = ("feature_importance", "linear_attribution", "tree_attribution", "shuffled_feature_loss")
-ABOUT_ALL_MODELS = ("train_models", "evaluate_models", "claim_value_report", "score_new_flights")
+ABOUT_ALL_MODELS = ("train_models", "evaluate_models", "claim_value_report", "score_new_flights", "explain_best_model")
 
 
 def fetch(spark, data_dir, name):
@@ -45,7 +46,7 @@ def data(tmp_path_factory):
 @pytest.fixture(scope="module")
 def result(spark, data):
     jobs = {name: partial(fetch, spark, data, name) for name in (*ABOUT_ALL_MODELS, *ABOUT_ONE_MODEL)}
-    jobs |= {name: partial(fetch, spark, data, name) for name in TRAINERS.values()}
+    jobs |= {name: partial(fetch, spark, data, name) for name in (*TRAINERS.values(), "retraining_backtest")}
     futures = run_together(jobs | {"stream": lambda: streams.stream_score_flights(spark, data).toPandas()})
     return lambda name: futures[name].result()
 
@@ -108,6 +109,27 @@ def test_every_explanation_points_to_the_evening(result):
     assert result("shuffled_feature_loss").set_index("feature").loss.idxmax() in evening
 
 
+def test_the_best_model_explains_every_test_flight(result):
+    explained = result("explain_best_model").set_index("record_id").sort_index()
+    valued = result("claim_value_report").set_index("record_id").sort_index()
+    assert explained.p_delay.to_dict() == pytest.approx(valued.p_delay.to_dict(), abs=1e-4)
+    assert set(explained.model) == set(valued.model) and "hour" in explained.main_feature.mode()[0]
+
+
+def test_a_backtest_fit_on_the_train_years_is_the_logistic_model(result, data):
+    years = run_sql(data, sql.statement("clean_flights")).df()[["record_id", "year"]]
+    flights = run_sql(data, sql.statement("build_features")).df().merge(years)
+    train, fits = flights.query("split == 'train'"), result("retraining_backtest")
+    assert sorted(zip(fits.trained_through, fits.test_year, strict=True)) == [*combinations(sorted(set(flights.year)), 2)]
+    scored = flights.merge(result("train_logistic"))
+    for fit in fits[fits.trained_through == train.year.max()].itertuples():
+        later = scored[scored.year == fit.test_year]
+        assert (fit.n_train, fit.n_test, fit.n_positive) == (len(train), len(later), later.is_eligible.sum())
+        assert fit.mean_route_rate == pytest.approx(later.route_delay_rate.mean())
+        if later.is_eligible.nunique() == 2:
+            assert fit.auc_roc == pytest.approx(roc_area(later.is_eligible, later.p_delay), abs=0.002)
+
+
 def test_without_long_delays_in_train_there_are_no_models(spark, tmp_path):
     punctual = [flight(i, fl_date=f"{2019 + i % 5}-05-03") for i in range(20)]
     data = write_data(tmp_path, flights=[*punctual, flight(99, fl_date="2023-05-03", arr_delay=300.0)])
