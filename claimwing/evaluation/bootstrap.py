@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from claimwing.config import LABEL, SEED
 from claimwing.evaluation.curves import ranking_metrics
+from claimwing.functions.hashing import combine_hashes
 from claimwing.functions.numeric import ratio_or_zero, repeatable_sum
 from claimwing.operators.ordered import SLICE, cut_points, with_slice
 from claimwing.operators.sampling import random_key
@@ -31,11 +32,6 @@ _DRAW_BITS = 53
 # A uniform draw below the k-th of these limits is a Poisson count of at most k.
 _POISSON_LIMITS = (np.cumsum([math.exp(-1) / math.factorial(k) for k in range(17)]) * 2**_DRAW_BITS).astype(np.uint64)
 
-# The increment and the two multipliers of the SplitMix64 generator.
-_GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
-_MIX_FIRST = np.uint64(0xBF58476D1CE4E5B9)
-_MIX_SECOND = np.uint64(0x94D049BB133111EB)
-
 
 def model_choice_confidence(scores: DataFrame, n_draws: int = N_RESAMPLES, seed: int = SEED) -> DataFrame:
     """Give each model that has a positive its average precision, that figure's 95% range, and its share of wins."""
@@ -87,9 +83,7 @@ def resampled_precisions(scores: DataFrame, n_draws: int, seed: int) -> DataFram
 
 def poisson_counts(flight_keys: np.ndarray, draws: np.ndarray) -> np.ndarray:
     """Give, as [draw, flight], independent Poisson counts of mean 1 that depend only on the key and the draw."""
-    mixed = flight_keys.view(np.uint64) + draws.astype(np.uint64)[:, None] * _GOLDEN_GAMMA
-    mixed = (mixed ^ (mixed >> 30)) * _MIX_FIRST
-    mixed = (mixed ^ (mixed >> 27)) * _MIX_SECOND
+    mixed = combine_hashes([draws.astype(np.uint64)[:, None], flight_keys.view(np.uint64)])
     return _POISSON_LIMITS.searchsorted(mixed >> (64 - _DRAW_BITS), side="right")
 
 
