@@ -14,7 +14,7 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
-from claimwing.llm.archives.files import parse_files, read_up_to
+from claimwing.llm.archives.files import parse_files, read_up_to, split_block
 
 ARC_RECORDS = (
     "path string, offset bigint, version int, url string, ip_address string, archive_date string, "
@@ -37,7 +37,6 @@ _HEADER_LINES = {
 }
 
 _PRINTABLE = bytes(range(0x20, 0x7F))
-_END_OF_HEADERS = re.compile(rb"\n\r?\n|\Z")
 
 
 def read_arc(files: DataFrame) -> DataFrame:
@@ -71,8 +70,10 @@ def _records(stream: BinaryIO) -> Iterator[dict]:
                 version, file_header = 2 if block.startswith(b"2") else 1, _printable(line.strip())
             yield {
                 **{name: _printable(value) for name, value in header.groupdict().items()},
-                **{"offset": offset, "version": version, "file_header": file_header},
-                **_split_response(block, header["url"]),
+                "offset": offset,
+                "version": version,
+                "file_header": file_header,
+                **split_block(block, is_http=line[:4].lower() == b"http" and block.startswith(b"HTTP/")),
                 "fault": TRUNCATED if len(block) < int(header["length"]) else None,
             }
             offset += len(line) + len(block)
@@ -83,12 +84,6 @@ def _records(stream: BinaryIO) -> Iterator[dict]:
             yield _unreadable(offset, stray)
 
 
-def _split_response(block: bytes, url: bytes) -> dict[str, bytes]:
-    is_response = url[:4].lower() == b"http" and block.startswith(b"HTTP/")
-    end = _END_OF_HEADERS.search(block).end() if is_response else 0
-    return {"http_headers": block[:end], "payload": block[end:]}
-
-
 def _unreadable(end: int, stray: bytearray) -> dict:
     return {"offset": end - len(stray), "payload": bytes(stray), "fault": UNREADABLE}
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import io
+import re
 from collections.abc import Callable, Iterator, Mapping
 from typing import BinaryIO
 
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 from claimwing.llm.rows import per_row
 
 _GZIP_MAGIC = b"\x1f\x8b"
+_END_OF_HEADERS = re.compile(rb"\n\r?\n|\Z")
 _BATCH_BYTES = 4 << 20
 _READ_BYTES = 16 << 20
 
@@ -73,6 +75,12 @@ def read_up_to(stream: BinaryIO, n_bytes: int) -> bytes:
     return b"".join(parts)
 
 
+def split_block(block: bytes, *, is_http: bool) -> dict[str, bytes]:
+    """Part a record's content into its `http_headers`, with their blank line, and its `payload`."""
+    end = _END_OF_HEADERS.search(block).end() if is_http else 0
+    return {"http_headers": block[:end], "payload": block[end:]}
+
+
 def _unpacked(content: bytes) -> BinaryIO:
     stream = io.BytesIO(content)
     return gzip.GzipFile(fileobj=stream) if content.startswith(_GZIP_MAGIC) else stream

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwing.errors import InvalidInputError
-from claimwing.llm.archives.files import parse_files, read_up_to, write_gzip_members
+from claimwing.llm.archives.files import parse_files, read_up_to, split_block, write_gzip_members
 from claimwing.operators.lookup import Lookup
 from claimwing.session import materialize
 
@@ -37,7 +37,6 @@ HEADER_FIELDS = {
 WARC_RECORDS = "".join(f"{name} string, " for name in ("path", *HEADER_FIELDS)) + "http_headers binary, payload binary"
 
 _COLUMNS = {field.lower(): name for name, field in HEADER_FIELDS.items()}
-_END_OF_HEADERS = re.compile(rb"\n\r?\n|\Z")
 
 # The digits of Spark's base 32, and those of RFC 4648.
 _SPARK_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
@@ -121,9 +120,8 @@ def _records(stream: BinaryIO) -> Iterator[dict]:
         if len(block := read_up_to(stream, int(length))) < int(length):
             raise InvalidInputError(f"The WARC record {fields.get('warc-record-id')} is cut short.")
         is_http = fields.get("content-type", "").startswith("application/http")
-        end = _END_OF_HEADERS.search(block).end() if is_http else 0
         known = {_COLUMNS[field]: value for field, value in fields.items() if field in _COLUMNS}
-        yield {**known, "http_headers": block[:end], "payload": block[end:]}
+        yield known | split_block(block, is_http=is_http)
 
 
 def _header_fields(stream: BinaryIO) -> dict[str, str]:

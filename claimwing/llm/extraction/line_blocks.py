@@ -23,7 +23,7 @@ class LineBlocks:
     """A window has `n_lines` lines, and surges at `surge_chars` characters or, on a sparser page, at its highest sum.
 
     Of several surges, those with `min_share` of the strongest one's text are kept. A surge counts `prominence_factor`
-    times more if it has the headline, and as much again if the markup declares it to be content.
+    times more for each point of prominence that its best line has.
     """
 
     n_lines: int = 3

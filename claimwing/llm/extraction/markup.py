@@ -38,7 +38,10 @@ _WRAPPER_CHARS = 300
 
 
 class Line(NamedTuple):
-    """A line, its length unless it is mostly links, and one point each for declared content and for a headline."""
+    """A line, its length unless it is mostly links, and its points of prominence.
+
+    It has two points in a declared article, or else one in the main area, and one more as a headline.
+    """
 
     text: str = ""
     weight: int = 0
@@ -96,7 +99,7 @@ class _Page:
             return
         # Names inside code belong to its highlighting, where a comment is not a reader's.
         attributes = parse_attributes(source) if source and not (self._inside["pre"] or self._inside["code"]) else {}
-        role = role_of(tag, attributes, in_content=self._in_content())
+        role = role_of(tag, attributes, self._inside)
         style = attributes.get("class", tag if tag == "section" else "")
         self._open.append(_Element(tag, role, style, len(self._lines), self._gaps[-1]))
         self._inside[tag] += 1
@@ -114,15 +117,13 @@ class _Page:
             self._close()
         return [line for gap, text in zip(self._gaps, self._lines, strict=False) for line in [*[Line()] * gap, text]]
 
-    def _in_content(self) -> bool:
-        return bool(self._inside[Role.ARTICLE] or self._inside[Role.MAIN])
-
     def _end_line(self) -> None:
         if self._parts and (text := b" ".join("".join(self._parts).encode().split()).decode()).strip():
             is_menu = 2 * self._n_linked > len(text) and not self._inside[Role.ARTICLE]
             if is_headline := self._inside["h1"] > 0:
                 self._last_headline = len(self._lines)
-            self._lines.append(Line(text) if is_menu else Line(text, len(text), self._in_content() + is_headline))
+            declared = 2 if self._inside[Role.ARTICLE] else min(self._inside[Role.MAIN], 1)
+            self._lines.append(Line(text) if is_menu else Line(text, len(text), declared + is_headline))
             self._gaps.append(0)
         self._parts, self._n_linked = [], 0
 
@@ -142,10 +143,12 @@ class _Page:
         return self._last_headline >= first and sum(line.weight for line in self._lines[first:]) >= _WRAPPER_CHARS
 
     def _set_apart(self, box: _Element) -> None:
-        """Put blank lines around a box, except between it and a box of the same style that it continues."""
+        """Put blank lines around a box, but none after a lone headline or between two boxes of the same style."""
         margin = _BOX_MARGIN if len(self._lines) - box.first_line > 1 else _WRAPPER_MARGIN
         for edge in (box.first_line, len(self._lines)):
             self._gaps[edge] += _ARTICLE_MARGIN if box.role is Role.ARTICLE else margin
+        if box.first_line == self._last_headline == len(self._lines) - 1 and box.role is not Role.ARTICLE:
+            self._gaps[-1] = 0
         if box.style and self._open[-1].last_box == (box.style, box.first_line):
             self._gaps[box.first_line] = 0
         self._open[-1].last_box = box.style, len(self._lines)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from enum import IntEnum, auto
 
 # Tags that have no content, that set their content apart, that break a line, and that never hold the article.
@@ -14,13 +15,20 @@ BLOCK_TAGS = BOX_TAGS | set(
 )
 _FURNITURE_TAGS = set("aside audio button canvas dialog footer menu nav object select svg template video".split())
 
-# Words in a class, id or role that name furniture, and whole names for the article and for the area around it.
+# Tags whose names say nothing of their role: a page's describe its state, and a heading's repeat its words.
+_NAMELESS_TAGS = set("html body main h1 h2 h3 h4 h5 h6".split())
+
+# Words in a class, id or role that name furniture, and stems that do so even inside a longer word.
 _FURNITURE_WORDS = set(
-    "ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies reply share sharing side sidebar "
-    "signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad adbox ads adsbygoogle adslot alert announcement aside complementary consent contentinfo copyright dialog "
+    "disclaimer disqus foot gdpr legal login masthead modal nav notice pagination popup promo recommended related "
+    "replies reply respond share sharing side signup social subscribe toolbar topbar widget".split()
+)
+_FURNITURE_STEM = re.compile(
+    r"advert|banner|breadcrumb|comment(?!ary)|cookie|footer|menu|nav(?:bar|igation|$)|newsletter|sidebar|sponsor"
 )
+
+# Names for the article, and for the area around it.
 _ARTICLE_WORDS = {"article", "entry", "post", "story"}
 _ARTICLE_NAME = re.compile(r"(?:article|entry|post|story)(?:[-_]*(?:body|content|text))?", re.IGNORECASE)
 _MAIN_NAME = re.compile(r"main|(?:main[-_]?)?content", re.IGNORECASE)
@@ -47,17 +55,19 @@ def parse_attributes(source: str) -> dict[str, str]:
     return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
 
 
-def role_of(tag: str, attributes: dict[str, str], *, in_content: bool) -> Role:
-    """Judge an element by its tag and names. A header belongs to the site unless it lies `in_content`."""
+def role_of(tag: str, attributes: dict[str, str], inside: Mapping[str | Role, int]) -> Role:
+    """Judge an element by its tag and names, given how many elements of each tag and role it lies `inside`."""
     if tag in _FURNITURE_TAGS or "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style", "")):
         return Role.FURNITURE
-    if tag in ("html", "body", "main"):
+    if tag in _NAMELESS_TAGS:
         return Role.MAIN if tag == "main" else Role.PLAIN
     names = [name for key in ("class", "id", "role", "itemprop") for name in attributes.get(key, "").split()]
     words = {word.lower() for name in names if not _DESCRIPTION.match(name) for word in _words_in(name)}
-    if (tag == "header" or "header" in words) and not (in_content or words & _ARTICLE_WORDS):
+    heads_the_site = not (inside[Role.ARTICLE] or inside["main"] or words & _ARTICLE_WORDS)
+    if (tag == "header" or "header" in words) and heads_the_site:
         return Role.FURNITURE if tag == "header" else Role.SUSPECT
-    if tag == "form" or words & _FURNITURE_WORDS:
+    is_reply = tag == "article" and inside["article"]
+    if tag == "form" or is_reply or words & _FURNITURE_WORDS or any(map(_FURNITURE_STEM.search, words)):
         return Role.SUSPECT if tag in BLOCK_TAGS else Role.FURNITURE
     if tag == "article" or any(map(_ARTICLE_NAME.fullmatch, names)):
         return Role.ARTICLE

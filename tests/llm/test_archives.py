@@ -13,7 +13,7 @@ import pytest
 from claimwing.llm.archives.arc import read_arc
 from claimwing.llm.archives.convert import UNKNOWN_DATE, convert_arc
 from claimwing.llm.archives.files import archive_files
-from claimwing.llm.archives.warc import SAME_PAYLOAD_PROFILE, http_header, read_warc, with_original
+from claimwing.llm.archives.warc import HTTP_RESPONSE, SAME_PAYLOAD_PROFILE, http_header, read_warc, with_original
 from claimwing.operators.frames import small_table
 from tests.helpers import LIKE_LARGE_DATA, session_settings
 from tests.llm.corpus import by_id, with_clashing_columns
@@ -28,7 +28,8 @@ def record(version, url, content, *, date="19961104142103", content_type="text/h
 
 
 def version_block(version):
-    return record(version, f"filedesc://v{version}.arc", b"%d 0 Test\nURL and so on\n" % version, content_type="text/plain")
+    content = b"%d 0 Test\nURL and so on\n" % version
+    return record(version, f"filedesc://v{version}.arc", content, content_type="text/plain")
 
 
 def files(spark, *contents):
@@ -65,7 +66,7 @@ def test_every_record_gets_its_equivalent(spark, tmp_path, version):
         records = by_id(converted(spark, tmp_path, b"".join(map(gzip.compress, parts))), "target_uri")
     assert {uri: (row.record_type, row.date, row.content_type) for uri, row in records.items()} == {
         None: ("warcinfo", "1996-11-04T14:21:03Z", "text/plain"),
-        "http://a.example/caf%E9%20au%20lait": ("response", "1996-11-04T14:21:03Z", "application/http; msgtype=response"),
+        "http://a.example/caf%E9%20au%20lait": ("response", "1996-11-04T14:21:03Z", HTTP_RESPONSE),
         "dns:a.example": ("response", "2001-09-30T02:30:00Z", "text/dns"),
         "ftp://a.example/file": ("resource", UNKNOWN_DATE, "application/octet-stream"),
     }
@@ -93,7 +94,8 @@ def test_each_record_is_a_gzip_member_of_its_own_however_long(spark, tmp_path):
 @pytest.mark.parametrize("plans", [{}, LIKE_LARGE_DATA])
 def test_equal_payloads_revisit_the_first(spark, tmp_path, plans):
     payloads = {n: b"hot payload" if n % 2 else b"ab" if n < 10 else b"own %d" % n for n in range(400)}
-    captures = [record(1, f"http://a.example/{n}", b"HTTP/1.1 200 OK\nN: %d\n\n%s" % (n, p)) for n, p in payloads.items()]
+    responses = {n: b"HTTP/1.1 200 OK\nN: %d\n\n%s" % (n, payload) for n, payload in payloads.items()}
+    captures = [record(1, f"http://a.example/{n}", response) for n, response in responses.items()]
     arcs = [version_block(1) + b"".join(captures[start::3][::-1]) for start in range(3)]
     number = http_header("n").cast("int")
     with session_settings(spark, plans):
@@ -101,7 +103,8 @@ def test_equal_payloads_revisit_the_first(spark, tmp_path, plans):
         found = by_id(with_original(records.where("n IS NOT NULL"), {"first": "n"}), "n")
     assert {n: row.first for n, row in found.items()} == {n: 1 if n % 2 and n > 1 else None for n in payloads}
     for n, row in found.items():
-        expected = ("revisit", b"", SAME_PAYLOAD_PROFILE, "http://a.example/1") if row.first else ("response", payloads[n], None, None)
+        revisit = ("revisit", b"", SAME_PAYLOAD_PROFILE, "http://a.example/1")
+        expected = revisit if row.first else ("response", payloads[n], None, None)
         assert (row.record_type, row.payload, row.profile, row.refers_to_uri) == expected
         assert row.payload_digest == digest(payloads[n])
 

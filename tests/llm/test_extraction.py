@@ -23,6 +23,7 @@ STORY = f"<h1>{TITLE}</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p>"
 TEXT = f"{TITLE} {FIRST} Short. {SECOND}"
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 6)}</a></li>' for n in range(9)) + "</ul>"
 REPLIES = "".join(f"<div><b>reader</b><p>{prose(n, 60)}</p></div>" for n in range(20, 24))
+SOUP = "<p> </p> <div> </div> <form> </form> <h1> <li> <td> <nav> <a> <article> <!-- < > x".split()
 
 PAGES = {
     "semantic tags": (
@@ -35,7 +36,13 @@ PAGES = {
         f"<div>{STORY}</div><div class='comment-list'>{REPLIES}</div><div class=sidebar>{ASIDE}</div></div>",
         TEXT,
     ),
-    "no hints at all": (f"<div>{MENU}</div><div>{ASIDE}</div><div>{STORY}</div><div>{REPLIES}</div><div>{ASIDE}</div>", TEXT),
+    "no hints at all": ("".join(f"<div>{box}</div>" for box in (MENU, ASIDE, STORY, REPLIES, ASIDE)), TEXT),
+    "a headline in a box of its own": (f"<div><h1>{TITLE}</h1></div><div><p>{FIRST}<p>Short.<p>{SECOND}</div>", TEXT),
+    "unnamed replies": (
+        f"<main><article>{STORY}<article>{ASIDE}</article></article><div>{REPLIES * 5}</div></main>",
+        TEXT,
+    ),
+    "compound names": (f"<p id=topnav>{ASIDE}{STORY}<h2 id=related-work>More</h2><p id=commentbox>x", f"{TEXT} More"),
     "no boxes": (f"{MENU}{STORY}{MENU}", TEXT),
     "no headline": (f"<div>{ASIDE}</div><div><p>{FIRST}<p>{SECOND}</div><div>{MENU}</div>", f"{FIRST} {SECOND}"),
     "a layout table": (f"<table><tr><td>{MENU}<td>{STORY}<td>{ASIDE}</table>", TEXT),
@@ -50,7 +57,7 @@ PAGES = {
         f'<title>T</title><style>p>b{{}}</style><SCRIPT>a="</p><p>{ASIDE}"</SCRIPT><!-- <p>{ASIDE} -->{STORY}<script>x',
         TEXT,
     ),
-    "inline markup": ('<p>un<b>break</b>able <a title="a>b">link</a>,<br>1 < 2\n\t and on', "unbreakable link, 1 < 2 and on"),
+    "inline markup": ('<p>un<b>ti</b>e <a title="a>b">it</a>,<br>1 < 2\n\t and on', "untie it, 1 < 2 and on"),
     "references": ("<p>&lt;p&gt; &amp;amp; &#233;&#x1D4B3;&nbsp;&copy</p>", "<p> &amp; é𝒳 ©"),
     "highlighted code": ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
     "a very short article": (f"<div>{ASIDE}</div><article><h1>Hi.</h1><p>Yes.</p></article>", "Hi. Yes."),
@@ -91,7 +98,7 @@ def test_surges_and_dives(spark, lengths, kept):
 
 
 @settings(database=None, deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <form> </form> <h1> <li> <td> <nav> <a> <article> <!-- < > x".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_tidy_lines(parts):
     assert all(line.text == " ".join(line.text.split()) for line in strip_markup(" ".join(parts)))
 

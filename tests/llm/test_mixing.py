@@ -16,10 +16,11 @@ from claimwing.operators.frames import small_table
 from tests.llm.corpus import by_id, documents, odd_rows, prose, with_clashing_columns
 
 LABELLED = "doc_id bigint, domain string"
+MEMBERSHIPS = "n_tokens bigint, posteriors array<double>"
 
 
 def fitted_rates(spark, tokens, posteriors, targets):
-    rows = small_table(spark, zip(tokens, posteriors.tolist(), strict=True), "n_tokens bigint, posteriors array<double>")
+    rows = small_table(spark, zip(tokens, posteriors.tolist(), strict=True), MEMBERSHIPS)
     return fit_rates(rows, "abc"[: posteriors.shape[1]], targets).rates(posteriors)
 
 
@@ -32,7 +33,7 @@ def test_the_query_meets_its_targets_and_knows_unlabelled_documents(spark, small
 
     budget = sum(row.n_tokens for row in plan.values())
     for domain, weight in recipe.DOMAIN_WEIGHTS.items():
-        shares = np.array([(row.rate, row.n_copies, row.n_tokens * row[f"p_{domain}"] / budget) for row in plan.values()])
+        shares = np.array([(r.rate, r.n_copies, r.n_tokens * r[f"p_{domain}"] / budget) for r in plan.values()])
         assert shares[:, 0] @ shares[:, 2] == pytest.approx(weight, abs=2e-4)
         assert shares[:, 1] @ shares[:, 2] == pytest.approx(weight, abs=0.04)
     assert all(0 <= row.rate <= 4 and abs(row.n_copies - row.rate) < 1 for row in plan.values())
@@ -70,7 +71,8 @@ def test_the_classifier_learns_from_a_bounded_sample(spark):
 def test_odd_rows(spark):
     rows = [*odd_rows(), *((n, prose(n, 9000, ["xa", "yo"])) for n in range(10, 20))]
     docs = with_clashing_columns(documents(spark, rows))
-    labelled = small_table(spark, [(1, "a"), (6, "a"), (10, "b"), (10, "b"), (11, None), (None, "c"), (99, "d")], LABELLED)
+    labels = [(1, "a"), (6, "a"), (10, "b"), (10, "b"), (11, None), (None, "c"), (99, "d")]
+    labelled = small_table(spark, labels, LABELLED)
     classifier = DomainClassifier.fit(docs, labelled, ClassifierSettings(max_iterations=10))
     assert classifier.domains == ("a", "b")
     plan = plan_mix(docs, classifier, MixTargets({"a": 1, "b": 9}))
@@ -79,7 +81,8 @@ def test_odd_rows(spark):
     assert [row.n_tokens for row in planned if row.doc_id in (1, 2, 3)] == [0, 0, 0]
     assert all(row.n_copies in (2, 3) for row in planned if row.doc_id in range(10, 20))
     assert mixed.columns == docs.columns
-    assert Counter(row.doc_id for row in mixed.collect()) == Counter(r.doc_id for r in planned for _ in range(r.n_copies))
+    copies = Counter(row.doc_id for row in planned for _ in range(row.n_copies))
+    assert Counter(row.doc_id for row in mixed.collect()) == copies
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "some words"), (2, None)]])

@@ -38,7 +38,8 @@ def brute_force(rows, width, percent):
         sets[doc_id] = {tuple(words[start : start + width]) for start in range(max(1, len(words) - width + 1)) if words}
     linkable = [doc_id for doc_id, shingles in sets.items() if shingles and doc_id is not None]
     shared = ((a, b, len(sets[a] & sets[b])) for a, b in combinations(linkable, 2))
-    labels = smallest_reachable(sets, [(a, b) for a, b, n in shared if 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)])
+    links = [(a, b) for a, b, n in shared if 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)]
+    labels = smallest_reachable(sets, links)
     return [(doc_id, len(sets[doc_id]), labels[doc_id], labels[doc_id] == doc_id) for doc_id, _ in rows]
 
 
@@ -71,7 +72,8 @@ def test_bitmaps_pass_every_pair_at_the_threshold_and_stop_distant_ones(n_own):
     draw = np.random.default_rng(n_own)
     for _ in range(30):
         ours, theirs = random_sets(draw, 8 * n_own, n_own)
-        sets = [ours, theirs, np.intersect1d(ours, theirs), np.union1d(ours, theirs), random_sets(draw, 9 * n_own, 0)[0]]
+        unrelated, _ = random_sets(draw, 9 * n_own, 0)
+        sets = [ours, theirs, np.intersect1d(ours, theirs), np.union1d(ours, theirs), unrelated]
         members = {"doc_id": range(5), "component_id": range(5), "asks": [True] * 5, "answers": [True] * 5}
         tile = pa.table(members | {"n_shingles": list(map(len, sets)), "bitmap": list(map(parity_bitmap, sets))})
         edges = {(edge["hub"], edge["doc_id"]) for edge in likely_partners(tile, 80, 9).to_pylist()}
@@ -79,7 +81,7 @@ def test_bitmaps_pass_every_pair_at_the_threshold_and_stop_distant_ones(n_own):
 
 
 def test_a_bucket_gives_one_edge_per_member(spark):
-    sets = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit(9).alias("n_shingles"), F.lit([7]).alias("buckets"))
+    sets = spark.range(3000).toDF("doc_id").withColumns({"n_shingles": F.lit(9), "buckets": F.lit([7])})
     assert sorted(bucket_spokes(sets).select("doc_id", "hub").collect()) == [(n, 0) for n in range(1, 3000)]
 
 
@@ -109,7 +111,7 @@ def test_components_that_span_many_tasks(spark):
     ids = draw.sample(range(1000), 120)
     links = [*zip(ids[:40], ids[1:41], strict=True), *((ids[50], other) for other in ids[51:110]), (ids[111], ids[112])]
     found = connected_components(small_table(spark, links, "doc_id bigint, hub bigint"), links_per_task=30)
-    assert sorted(found.collect()) == sorted(pair for pair in smallest_reachable(ids, links).items() if pair[0] != pair[1])
+    assert sorted(found.collect()) == sorted((n, hub) for n, hub in smallest_reachable(ids, links).items() if n != hub)
 
 
 def test_odd_rows_and_the_exact_threshold(spark):

@@ -35,7 +35,9 @@ VALUES = {
     "14 March 2001": "date",
     "October 15, 1975": "date",
 }
-DECOYS = "4111111111111112 GB83WEST12345698765432 000-12-3456 256.1.1.1 1.2.3.4.5 2023-02-30 v4.0 1984 x4111111111111111 a@b"
+DECOYS = (
+    "4111111111111112 x4111111111111111 GB83WEST12345698765432 000-12-3456 256.1.1.1 1.2.3.4.5 2023-02-30 v4.0 1984 a@b"
+)
 
 
 def rewritten(spark, texts, key=KEY):
@@ -81,7 +83,8 @@ def test_spellings_of_one_value_stay_linked_across_documents(spark):
 
 
 def test_invalid_values_stay_and_neighbouring_ones_are_all_found(spark):
-    untouched, crowded = rewritten(spark, [DECOYS, " ".join(VALUES).replace("901820 ", "901820, ") + " 2020-01-02T10:00"])
+    side_by_side = " ".join(VALUES).replace("901820 ", "901820, ") + " 2020-01-02T10:00"
+    untouched, crowded = rewritten(spark, [DECOYS, side_by_side])
     assert (untouched.text, untouched.n_replaced) == (DECOYS, 0)
     assert [span.kind for span in crowded.spans] == [*VALUES.values(), "date"]
     assert crowded.text[crowded.spans[-1].end :] == "T10:00"

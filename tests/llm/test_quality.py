@@ -37,15 +37,16 @@ def assert_statistics(results, texts):
 
 def test_the_query_counts_like_brute_force_and_keeps_good_prose(spark, small_data):
     results = by_id(queries.document_quality(spark, small_data))
-    assert_statistics(results, dict(read_corpus_table(spark, small_data, "documents").select("doc_id", "text").collect()))
-    good = [results[row.doc_id] for row in read_corpus_table(spark, small_data, "labels").where("quality = 1").collect()]
+    docs, labels = (read_corpus_table(spark, small_data, name).collect() for name in ("documents", "labels"))
+    assert_statistics(results, {row.doc_id: row.text for row in docs})
+    good = [results[row.doc_id] for row in labels if row.quality == 1]
     assert good and all(row.kept for row in good if not row.base_failed)
 
 
 def test_each_rule_catches_its_own_junk(spark):
     # The junk is made up for the test.
     noise = base64.encodebytes(random.Random(1).randbytes(3000)).decode()
-    counting = " ".join(f"item number {n} is the same as the others" for n in range(120)).replace("the same as the", "like")
+    counting = " ".join(f"item number {n} is like others" for n in range(120))
     texts = {
         None: prose(1, 800),
         "too_few_words": prose(2, 19),
@@ -78,7 +79,7 @@ def test_odd_rows(spark):
     assert (results[1].compression_ratio, results[1].n_chunks, results[1].fault) == (None, 0, "too_few_words")
     kept = drop_low_quality(docs)
     assert kept.columns == docs.columns
-    assert Counter((row.doc_id, row.kept) for row in kept.collect()) == {(5, "extra"): 1, (6, "extra"): 2, (None, "extra"): 1}
+    assert Counter(kept.select("doc_id", "kept").collect()) == {(5, "extra"): 1, (6, "extra"): 2, (None, "extra"): 1}
     assert assess_quality(documents(spark, [])).isEmpty()
 
 
