@@ -2,6 +2,10 @@
 
 Each stage is a function of the session, the documents that the stage before it kept, and the data folder. All but the
 last return documents. `run` stores every stage's result as Parquet, so that no stage is ever computed twice.
+
+Null and empty texts leave in the first stage, a repeated row is one row after the second, and ties go to the smallest
+id. Texts of any length are read whole. Other columns pass unchanged whatever their names and nulls, and no documents
+give no sequences. The operators' docstrings say what each stage does with such rows on its own.
 """
 
 from __future__ import annotations
