@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -58,3 +60,23 @@ def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_data(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def full_size_training(small_data: str, tmp_path_factory: pytest.TempPathFactory) -> Iterator[tuple]:
+    """Give the process that trains the models at their full sizes, and its folder."""
+    folder = tmp_path_factory.mktemp("full_size")
+    settings = ["spark.driver.memory=3g", "spark.sql.shuffle.partitions=2", f"spark.checkpoint.dir={folder}/shared"]
+    command = [sys.executable, "-m", "claimwing", "--master=local[2]", *(f"--conf={setting}" for setting in settings)]
+    query = ["query", "train_models", f"--data={small_data}", f"--workspace={folder}", f"--output={folder}/summary"]
+    with (folder / "log").open("w") as log:
+        process = subprocess.Popen([*command, *query], cwd=Path(__file__).parents[1], stdout=log, stderr=log)
+    yield process, folder
+    process.terminate()
+
+
+@pytest.fixture(scope="session", autouse=True)
+def early_start(request: pytest.FixtureRequest) -> None:
+    """Start that training before the first test if any needs it, as it takes minutes and leaves most cores idle."""
+    if any("full_size_training" in item.fixturenames for item in request.session.items):
+        request.getfixturevalue("full_size_training")

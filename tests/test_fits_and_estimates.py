@@ -112,7 +112,8 @@ def test_sigmoid_calibration_fits_any_number_of_models(spark):
 
 def test_bootstrap_counts_are_independent_poisson_draws():
     counts = poisson_counts(np.random.default_rng(0).integers(-(2**63), 2**63, 1000), np.arange(1000))
-    assert np.bincount(counts.ravel())[:4] / counts.size == pytest.approx(np.exp(-1) / np.array([1, 1, 2, 6]), abs=0.002)
+    shares = np.bincount(counts.ravel())[:4] / counts.size
+    assert shares == pytest.approx(np.exp(-1) / np.array([1, 1, 2, 6]), abs=0.002)
     assert np.abs(np.corrcoef(counts[:20]) - np.eye(20)).max() < 0.15
 
 
@@ -129,7 +130,8 @@ def test_the_bootstrap_equals_resampling_row_by_row(spark):
     areas = np.array([[average_precision(y.repeat(c), p.repeat(c)) for c in counts] for p, y in models.values()])
     wins = areas == areas.max(axis=0)
     figures = np.c_[np.percentile(areas, [2.5, 97.5], axis=1).T, (wins / wins.sum(axis=0)).mean(axis=1)].tolist()
-    expected = [(name, 600, average_precision(y, p), 40, *figures[n]) for n, (name, (p, y)) in enumerate(models.items())]
+    whole = [average_precision(y, p) for p, y in models.values()]
+    expected = [(name, 600, whole[n], 40, *figures[n]) for n, name in enumerate(models)]
     assert_same_rows(model_choice_confidence(scores.repartition(5), n_draws=40).collect(), expected)
 
 

@@ -120,7 +120,8 @@ def test_a_backtest_fit_on_the_train_years_is_the_logistic_model(result, data):
     years = run_sql(data, sql.statement("clean_flights")).df()[["record_id", "year"]]
     flights = run_sql(data, sql.statement("build_features")).df().merge(years)
     train, fits = flights.query("split == 'train'"), result("retraining_backtest")
-    assert sorted(zip(fits.trained_through, fits.test_year, strict=True)) == [*combinations(sorted(set(flights.year)), 2)]
+    pairs = sorted(zip(fits.trained_through, fits.test_year, strict=True))
+    assert pairs == list(combinations(sorted(set(flights.year)), 2))
     scored = flights.merge(result("train_logistic"))
     for fit in fits[fits.trained_through == train.year.max()].itertuples():
         later = scored[scored.year == fit.test_year]

@@ -288,7 +288,8 @@ def test_the_main_reasons_of_any_model_lead_to_its_score(models, held_out, name)
     explained = explain.attributions(models[name], held_out)
     reasons = explain.main_reasons(models[name], explained).toPandas().set_index("record_id").sort_index()
     total = reasons.base_value + reasons.total_up + reasons.total_down
-    assert np.where(reasons.scale == "log_odds", 1 / (1 + np.exp(-total)), total) == pytest.approx(reasons.p_delay.values)
+    implied = np.where(reasons.scale == "log_odds", 1 / (1 + np.exp(-total)), total)
+    assert implied == pytest.approx(reasons.p_delay.to_numpy())
     cells = explain.by_input(models[name], explained).toPandas().assign(order=lambda rows: -rows.contribution.abs())
     largest = cells.sort_values(["order", "feature"]).groupby("record_id").first()
     assert reasons.main_feature.tolist() == largest.feature.tolist()
