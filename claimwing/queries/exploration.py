@@ -21,12 +21,12 @@ def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the distribution of arrival delays in 100 bins."""
-    return distributions.delay_histogram(clean_figures(spark, data_dir))
+    return distributions.delay_histogram(distributions.delay_counts(clean_figures(spark, data_dir)))
 
 
 def delay_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the smooth density of arrival delays at 500 points."""
-    return distributions.delay_density(clean_figures(spark, data_dir))
+    return distributions.delay_density(distributions.delay_counts(clean_figures(spark, data_dir)))
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
