@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimwing.config import LABEL
 from claimwing.functions.claims import is_eligible
 from claimwing.functions.numeric import percent, round_half_even
+from claimwing.operators.ordered import number_rows
 from claimwing.operators.quantiles import count_where, mean_of, quantile, ranked_near
 
 
@@ -47,7 +48,10 @@ def score_summary(scores: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 
 def observed_vs_predicted(scores: DataFrame) -> DataFrame:
-    """Rank each model's carriers by their observed and by their predicted rate; differing ranks show a reversal."""
+    """Rank each model's carriers by their observed and by their predicted rate; differing ranks show a reversal.
+
+    Logged codes are free text and may be many, so a model's carriers are ranked by several tasks.
+    """
     carriers = (
         scores.where(F.col("airline_code").isNotNull())
         .groupBy("model", "airline_code")
@@ -57,10 +61,11 @@ def observed_vs_predicted(scores: DataFrame) -> DataFrame:
             round_half_even(percent(F.sum("p_delay"), F.count("*")), 3).alias("predicted_pct"),
         )
     )
-    of_model = Window.partitionBy("model")
-    return carriers.withColumns(
-        {
-            f"{kind}_rank": F.row_number().over(of_model.orderBy(F.desc(f"{kind}_pct"), "airline_code"))
-            for kind in ("observed", "predicted")
-        }
-    )
+    kinds = ("observed", "predicted")
+    rates = carriers.select("*", F.posexplode(F.array(*[f"{kind}_pct" for kind in kinds])).alias("kind_no", "rate"))
+    ranked = number_rows(rates, ["model", "kind_no"], [F.desc("rate"), "airline_code"], "rank_no")
+    ranks = [
+        F.max(F.when(F.col("kind_no") == kind_no, F.col("rank_no"))).cast("int").alias(f"{kind}_rank")
+        for kind_no, kind in enumerate(kinds)
+    ]
+    return ranked.groupBy(*carriers.columns).agg(*ranks)

@@ -36,27 +36,27 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rate_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the low-cost carriers by their share of compensable delays."""
-    return rates.rate_by_carrier(clean_figures(spark, data_dir), read_table(spark, data_dir, "carriers"))
+    return rates.rate_by_carrier(_tallies(spark, data_dir), read_table(spark, data_dir, "carriers"))
 
 
 def rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the share of compensable delays over the hours of the day."""
-    return rates.rate_by_hour(clean_figures(spark, data_dir))
+    return rates.rate_by_hour(_tallies(spark, data_dir))
 
 
 def rate_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the share of compensable delays over the months of the year."""
-    return rates.rate_by_month(clean_figures(spark, data_dir))
+    return rates.rate_by_month(_tallies(spark, data_dir))
 
 
 def top_delay_airports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the 20 origins and the 20 destinations with the highest share of compensable delays."""
-    return rates.top_delay_airports(clean_figures(spark, data_dir))
+    return rates.top_delay_airports(_tallies(spark, data_dir))
 
 
 def rate_by_aircraft_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the share of compensable delays by the age of the aircraft."""
-    return rates.rate_by_aircraft_age(clean_rows(spark, data_dir))
+    return rates.rate_by_aircraft_age(rates.flight_tallies(clean_rows(spark, data_dir)))
 
 
 def aircraft_age_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,12 +66,12 @@ def aircraft_age_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate the share of compensable delays by weekday and hour."""
-    return rates.weekday_hour_heatmap(clean_figures(spark, data_dir))
+    return rates.weekday_hour_heatmap(_tallies(spark, data_dir))
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how rare compensable delays are."""
-    return rates.class_balance(clean_figures(spark, data_dir))
+    return rates.class_balance(_tallies(spark, data_dir))
 
 
 def compensation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +92,7 @@ def route_adjusted_carrier_rates(spark: SparkSession, data_dir: str) -> DataFram
 def carrier_route_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the carriers' and the routes' tendencies to long delays together."""
     return route_mix.carrier_route_effects(clean_figures(spark, data_dir))
+
+
+def _tallies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rates.flight_tallies(clean_figures(spark, data_dir))
