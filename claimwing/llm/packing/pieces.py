@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, chain, filterfalse, pairwise
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +27,13 @@ _PIECE_SCHEMA = pa.schema(dict.fromkeys(("doc_id", "start", "length", "doc_token
 
 _BYTES_AT_ONCE = 1 << 21
 _WORDS_AT_ONCE = 128
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_BYTES = 20 << 20
 _SEPARATOR = b" ~ "
 _SPACING_PROBE = "One  word,\tand\nanother's 12 3"
 
+# What a remembered word takes besides its letters and ids.
+_OFFSET_BYTES = 8
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -47,6 +50,45 @@ class Vocabulary:
         return cls(os.path.join(folder, file_name), end_id)
 
 
+class TextEncoder:
+    """Gives texts their ids, packed as bytes.
+
+    Where the tokenizer allows it, a text's ids are joined from those of its words, and only new words are tokenized.
+    The words met first, which are the most common, are remembered in two arrays of `remembered_bytes` at most.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, remembered_bytes: int = _REMEMBERED_BYTES) -> None:
+        self._tokenizer = tokenizer
+        self._separator_id = _separator_id(tokenizer)
+        self._room = remembered_bytes
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.binary())
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Encode texts that are not null."""
+        if self._separator_id is None:
+            return [_encode(self._tokenizer, text).tobytes() for text in texts.to_pylist()]
+        worded, n_known = pc.ascii_split_whitespace(texts), len(self._words)
+        # Words are numbered as they first appear, so the known ones keep their numbers.
+        numbered = pa.concat_arrays([self._words, worded.flatten().cast(pa.binary())]).dictionary_encode()
+        new_words = numbered.dictionary[n_known:]
+        new_ids = self._tokenized(new_words)
+        ids = pa.concat_arrays([self._ids, new_ids]).take(numbered.indices[n_known:])
+        self._remember(new_words, new_ids)
+        return pc.binary_join(pa.ListArray.from_arrays(worded.offsets, ids), b"").to_pylist()
+
+    def _tokenized(self, words: pa.Array) -> pa.Array:
+        lots = batched(words.to_numpy(zero_copy_only=False), _WORDS_AT_ONCE)
+        ids = chain.from_iterable(_encode_words(self._tokenizer, self._separator_id, lot) for lot in lots)
+        return pa.array(ids, pa.binary())
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        sizes = pc.add(pc.binary_length(words), pc.binary_length(ids)).to_numpy() + _OFFSET_BYTES
+        if n_fitting := np.count_nonzero(sizes.cumsum() <= self._room):
+            self._words = pa.concat_arrays([self._words, words[:n_fitting]])
+            self._ids = pa.concat_arrays([self._ids, ids[:n_fitting]])
+            self._room -= sizes[:n_fitting].sum()
+
+
 def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, window: int = WINDOW) -> DataFrame:
     """Give the rows of `PIECES`: every id of every document, its end id included, lies in exactly one.
 
@@ -56,22 +98,21 @@ def cut_into_pieces(docs: DataFrame, vocabulary: Vocabulary, window: int = WINDO
     tokenizer = Tokenizer.from_file(vocabulary.path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    separator_id, ending = _separator_id(tokenizer), np.array([vocabulary.end_id], ID_TYPE).tobytes()
+    ending = np.array([vocabulary.end_id], ID_TYPE).tobytes()
     # A Python worker keeps its copy of a broadcast between tasks, and with it the words that it has already encoded.
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
-
-    def encode(texts: pa.Array) -> list[bytes]:
-        if separator_id is None:
-            return [_encode(shared.value[0], text).tobytes() for text in texts.to_pylist()]
-        return _encode_by_word(*shared.value, separator_id, texts)
+    # The encoder itself is made there, as a broadcast could not carry its class to executors that lack this package.
+    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task per core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        encoder = shared.value.setdefault("encoder", TextEncoder(shared.value["tokenizer"]))
         for lot in chain.from_iterable(map(_small_lots, batches)):
-            documents = zip(lot["doc_id"].to_pylist(), encode(lot["text"]), strict=True)
+            documents = zip(lot["doc_id"].to_pylist(), encoder.encode(lot["text"]), strict=True)
             pieces = [piece for doc_id, ids in documents for piece in _pieces(doc_id, ids + ending, window)]
             yield pa.record_batch([list(column) for column in zip(*pieces, strict=True)], schema=_PIECE_SCHEMA)
+        # The worker outlives the task, and Arrow would hold on to the memory in which the words were split.
+        pa.default_memory_pool().release_unused()
 
     return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(cut, PIECES)
 
@@ -99,20 +140,6 @@ def _separator_id(tokenizer: Tokenizer) -> int | None:
     return int(ids[0]) if len(ids) == 1 and np.array_equal(by_word, _encode(tokenizer, _SPACING_PROBE)) else None
 
 
-def _encode_by_word(tokenizer: Tokenizer, known: dict[bytes, bytes], separator_id: int, texts: pa.Array) -> list[bytes]:
-    """Join each text's ids from those of its words. Only words that are not `known` yet go through the tokenizer."""
-    # The words that were met last are forgotten first, as they are the rarest.
-    while len(known) > _REMEMBERED_WORDS:
-        known.popitem()
-    worded = pc.ascii_split_whitespace(texts)
-    words = worded.flatten().dictionary_encode()
-    distinct = words.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
-    for new in batched(filterfalse(known.__contains__, distinct), _WORDS_AT_ONCE):
-        known.update(zip(new, _encode_words(tokenizer, separator_id, new), strict=True))
-    ids = pa.array(map(known.__getitem__, distinct), pa.binary()).take(words.indices)
-    return pc.binary_join(pa.ListArray.from_arrays(worded.offsets, ids), b"").to_pylist()
-
-
 def _encode_words(tokenizer: Tokenizer, separator_id: int, words: Sequence[bytes]) -> list[bytes]:
     """Encode words as one text with separators, which is far faster; or one by one if a word holds a separator."""
     ids = _encode(tokenizer, _SEPARATOR.join(words).decode())

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,10 +15,10 @@ from tokenizers import Tokenizer
 from claimwing.errors import InvalidInputError
 from claimwing.llm import queries, recipe
 from claimwing.llm.packing.best_fit import best_fit, pack_sequences, place_pieces
-from claimwing.llm.packing.pieces import Vocabulary, cut_into_pieces
+from claimwing.llm.packing.pieces import TextEncoder, Vocabulary, cut_into_pieces
 from claimwing.llm.tables import read_corpus_table
 from claimwing.operators.frames import small_table
-from tests.llm.corpus import documents, odd_rows, with_clashing_columns
+from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
 PIECES = "doc_id bigint, start bigint, length bigint, pool string, offset string"
 
@@ -60,6 +61,16 @@ def test_the_query_covers_every_id_once_with_little_padding(spark, small_data):
     assert max(lengths) == 4096 and sum(lengths) > 0.99 * 4096 * len(lengths)
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 2000, 1 << 20])
+def test_remembering_words_changes_no_id_and_stays_within_its_bytes(remembered_bytes):
+    tokenizer = Tokenizer.from_file(recipe.vocabulary().path)
+    encoder = TextEncoder(tokenizer, remembered_bytes)
+    for texts in ([""], [prose(1, 900), " "], ["xyz" * 3000, prose(2, 900)], [prose(1, 900)]):
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts))]
+        assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert sum(held.nbytes for held in vars(encoder).values() if isinstance(held, pa.Array)) <= remembered_bytes
+
+
 def test_pools_give_the_same_places_for_any_partitioning(spark):
     pieces = small_table(spark, [(n, 0, n * 37 % 64 + 1, "extra", "extra") for n in range(2000)], PIECES)
     first, second = (sorted(place_pieces(pieces.repartition(n), 64, pool_tokens=30_000).collect()) for n in (1, 7))
