@@ -6,18 +6,27 @@ case, so different spellings of a value get the same pseudonym, each in its own
 
 from __future__ import annotations
 
+import ipaddress
 import re
 import string
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, timedelta
+from functools import partial
 from typing import NamedTuple
 
 from claimwing.llm.pii.feistel import Feistel
 
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 
+# The names of the months in English, German, French and Spanish.
 _MONTHS = "January February March April May June July August September October November December".split()
 _SHORT_MONTHS = [name[:3] for name in _MONTHS]
+_GERMAN_MONTHS = "Januar Februar März April Mai Juni Juli August September Oktober November Dezember".split()
+_FRENCH_MONTHS = "janvier février mars avril mai juin juillet août septembre octobre novembre décembre".split()
+_SPANISH_MONTHS = "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre".split()
+
+# The English ordinal endings of the days of a month, other than "th".
+_ORDINALS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
 
 # The parts of a US social security number that are ever issued: area, group and serial.
 _SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
@@ -29,7 +38,13 @@ _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _CALLING_CODE = r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d\d"
 
 _YEAR, _MONTH, _DAY = r"(?P<year>(?:19|20)\d\d)", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
-_MONTH_NAME = rf"(?P<month>{'|'.join(_MONTHS + _SHORT_MONTHS)})\.?"
+_ORDINAL_DAY = rf"{_DAY}(?P<ordinal>st|nd|rd|th)?"
+
+# An IBAN in groups of four, from the longest to the shortest, so that a word in capitals after it cannot hide it.
+_IBAN_GROUPS = [rf"(?: [A-Z\d]{{4}}){{{n}}}{tail}" for n in range(7, 1, -1) for tail in (r" [A-Z\d]{1,3}", "")]
+
+# The digits of an IPv6 group without its leading zeros.
+_SIGNIFICANT_HEX = re.compile(r"[1-9a-f][0-9a-f]*", re.IGNORECASE)
 
 
 class Format(NamedTuple):
@@ -72,6 +87,21 @@ def _ip_address(match: re.Match[str], cipher: Feistel) -> str | None:
     return ".".join(map(str, cipher.permute_symbols(octets, ranges, "ip")))
 
 
+def _ipv6_address(match: re.Match[str], cipher: Feistel) -> str | None:
+    """Keep the zeros that a spelling may leave out. Fewer than three groups, as in a slice, are no address."""
+    try:
+        ipaddress.IPv6Address(match[0])
+    except ValueError:
+        return None
+    if len(groups := _SIGNIFICANT_HEX.findall(match[0].lower())) < 3 or not _digits(match[0]):
+        return None
+    places = [(place, char) for group in groups for place, char in enumerate(group)]
+    alphabets = ["abcdef" if char.isalpha() else string.digits[0 if place else 1 :] for place, char in places]
+    permuted = iter(cipher.permute_symbols("".join(groups), alphabets, "ipv6"))
+    address = _SIGNIFICANT_HEX.sub(lambda group: _respelled(group[0], permuted), match[0])
+    return "".join(new.upper() if old.isupper() else new for old, new in zip(match[0], address, strict=True))
+
+
 def _phone(match: re.Match[str], cipher: Feistel) -> str:
     """Keep the calling code, so that a number stays linked whether or not it is written with one."""
     return match[0].removesuffix(match["number"]) + _permuted(match["number"], cipher, "phone")
@@ -81,41 +111,61 @@ def _email(match: re.Match[str], cipher: Feistel) -> str:
     return f"{_permuted(match['mailbox'], cipher, 'email ' + match['host'].lower())}@{match['host']}"
 
 
-def _date(match: re.Match[str], cipher: Feistel) -> str | None:
-    names = next((names for names in (_MONTHS, _SHORT_MONTHS) if match["month"] in names), None)
+def _date(match: re.Match[str], cipher: Feistel, calendars: Sequence[list[str]] = ()) -> str | None:
+    names = next((names for names in calendars if match["month"] in names), None)
     month = names.index(match["month"]) + 1 if names else int(match["month"])
     try:
         elapsed = date(int(match["year"]), month, int(match["day"])) - FIRST_DAY
     except ValueError:
         return None
     moved = FIRST_DAY + timedelta(cipher.permute(elapsed.days, (LAST_DAY - FIRST_DAY).days + 1, "date"))
+    values = {part: str(getattr(moved, part)).zfill(len(match[part])) for part in ("year", "month", "day")}
+    if names:
+        values["month"] = names[moved.month - 1]
+    if match.groupdict().get("ordinal"):
+        values |= {"day": str(moved.day), "ordinal": _ORDINALS.get(moved.day, "th")}
     spelled = match[0]
-    for part in sorted(("year", "month", "day"), key=match.start, reverse=True):
-        number = getattr(moved, part)
-        value = names[number - 1] if names and part == "month" else str(number).zfill(len(match[part]))
-        spelled = spelled[: match.start(part) - match.start()] + value + spelled[match.end(part) - match.start() :]
+    for part in sorted(values, key=match.start, reverse=True):
+        start, end = (place - match.start() for place in match.span(part))
+        spelled = spelled[:start] + values[part] + spelled[end:]
     return spelled
 
 
-def _number(pattern: str, may_follow: str = "(?!)") -> re.Pattern[str]:
-    """Match ASCII digits only, and never a part of a word or of a longer number."""
-    return re.compile(rf"(?<!\w)(?<!\d[.-])(?a:{pattern})(?:(?={may_follow})|(?!\w|[.-]\d))")
+def _number(pattern: str, joiners: str = ".-", may_follow: str = "(?!)") -> re.Pattern[str]:
+    """Match ASCII digits only, and never a part of a word or of a longer number that `joiners` hold together."""
+    return re.compile(rf"(?<![^\W_])(?<!\d[{joiners}])(?a:{pattern})(?:(?={may_follow})|(?![^\W_]|[{joiners}]\d))")
+
+
+def _written_date(before_month: str, after_month: str, *calendars: list[str]) -> Format:
+    """Describe a date whose month has a name from one of `calendars`."""
+    month = "|".join(name for names in calendars for name in names)
+    pattern = _number(f"{before_month}(?P<month>{month}){after_month}")
+    return Format("date", pattern, partial(_date, calendars=calendars))
 
 
 FORMATS = (
-    Format("email", re.compile(r"(?P<mailbox>\w[\w.%+-]{0,63})@(?P<host>(?:[\w-]{1,63}\.)+[^\W\d_]{2,})"), _email),
-    Format("iban", _number(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?)"), _iban),
+    Format("email", re.compile(r"(?P<mailbox>\w[\w.%+'-]{0,63})@(?P<host>(?:[\w-]{1,63}\.)+[^\W\d_]{2,})"), _email),
+    *(Format("iban", _number(rf"[A-Z]{{2}}\d\d{account}"), _iban) for account in (r"[A-Z\d]{11,30}", *_IBAN_GROUPS)),
     Format("phone", _number(rf"\+(?:{_CALLING_CODE})(?P<number>(?:[ .()-]{{0,2}}\d){{10}})"), _phone),
     Format("phone", _number(rf"\+(?:{_CALLING_CODE})(?P<number>(?:[ .()-]{{0,2}}\d){{7,12}})"), _phone),
-    Format("phone", _number(r"(?:1[.-])?(?P<number>(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4})"), _phone),
-    Format("card", _number(r"[2-6]\d{12,18}|[2-6]\d{3}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})"), _card),
+    Format("phone", _number(r"(?:1[.-])?(?P<number>(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4})"), _phone),
+    Format("phone", _number(r"(?P<number>\(\d{3}\) ?\d{3} \d{4})"), _phone),
+    Format("card", _number(r"[2-6]\d{12,18}|[2-6]\d{3}([ -])\d{6}\1\d{4,5}"), _card),
+    Format("card", _number(r"[2-9]\d{3}([ -]?)\d{4}\1\d{4}\1\d{4}"), _card),
     Format("ssn", _number(r"\d{3}-\d\d-\d{4}"), _social_security),
-    Format("ip", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
-    Format("date", _number(rf"{_YEAR}([-/.]){_MONTH}\2{_DAY}", may_follow=r"T\d"), _date),
-    Format("date", _number(rf"{_MONTH}/{_DAY}/{_YEAR}"), _date),
-    Format("date", _number(rf"{_DAY}([-/.]){_MONTH}\2{_YEAR}"), _date),
-    Format("date", _number(rf"{_DAY} {_MONTH_NAME},? {_YEAR}"), _date),
-    Format("date", _number(rf"{_MONTH_NAME} {_DAY},? {_YEAR}"), _date),
+    Format("ip", _number(r"\d{1,3}(?:\.\d{1,3}){3}", joiners="."), _ip_address),
+    Format("ip", _number(r"(?i:[\da-f]{1,4}(?:::?[\da-f]{1,4}){2,7}(?:::)?)", joiners=".:"), _ipv6_address),
+    Format("date", _number(rf"{_YEAR}-{_MONTH}-{_DAY}", may_follow=r"T\d"), _date),
+    Format("date", _number(rf"{_DAY}-{_MONTH}-{_YEAR}"), _date),
+    Format("date", _number(rf"{_YEAR}([/.]){_MONTH}\2{_DAY}", joiners=".", may_follow=r"T\d"), _date),
+    Format("date", _number(rf"{_MONTH}/{_DAY}/{_YEAR}", joiners="."), _date),
+    Format("date", _number(rf"{_DAY}([/.]){_MONTH}\2{_YEAR}", joiners="."), _date),
+    _written_date(rf"{_ORDINAL_DAY} (?:of )?", rf"\.?,? {_YEAR}", _MONTHS, _SHORT_MONTHS),
+    _written_date("", rf"\.? {_ORDINAL_DAY},? {_YEAR}", _MONTHS, _SHORT_MONTHS),
+    _written_date(f"{_DAY}-", f"-{_YEAR}", _SHORT_MONTHS),
+    _written_date(rf"{_DAY}\. ", f" {_YEAR}", _GERMAN_MONTHS),
+    _written_date(f"{_DAY} ", f" {_YEAR}", _FRENCH_MONTHS),
+    _written_date(f"{_DAY} de ", f" del? {_YEAR}", _SPANISH_MONTHS),
 )
 
 

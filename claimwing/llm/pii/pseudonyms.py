@@ -23,13 +23,13 @@ _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 # Every value holds a digit or an at sign, at most `_LEAD` characters after its start.
 _ANCHOR = re.compile(r"[0-9@]+")
 _LEAD = 64
-_VALUE_START = re.compile(r"(?<!\w)[\w+(]")
+_VALUE_START = re.compile(r"(?<![^\W_])[\w+(]")
 
 
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace the personal data in `text`, and add `n_replaced` and `spans`: the kind and place of each pseudonym.
 
-    Card numbers must pass the Luhn check, IBANs theirs, and social security numbers, IPv4 addresses and dates must be
+    Card numbers must pass the Luhn check, IBANs theirs, and social security numbers, IP addresses and dates must be
     possible ones; their pseudonyms are valid too. Phone numbers and the mailboxes of e-mail addresses go by their
     shape. Everything else stays as it is. Places count code points of the new text from 0, the end excluded. Where
     values overlap, the one that starts first is replaced. A date with slashes is read month first if it can be.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import date, datetime
+from ipaddress import IPv6Address
 
 import pytest
 
@@ -20,13 +21,17 @@ VALUES = {
     "4111111111111111": "card",
     "5555 5555 5555 4444": "card",
     "3782-822463-10005": "card",
+    "9792 0200 0000 0001": "card",
     "GB82 WEST 1234 5698 7654 32": "iban",
     "DE89370400440532013000": "iban",
     "078-05-1120": "ssn",
     "192.0.2.17": "ip",
+    "2001:db8::8A2E:370:7334": "ip",
     "+1 (017) 555-0113": "phone",
     "+49 30 901820": "phone",
     "202-555-0143": "phone",
+    "(202) 555 0143": "phone",
+    "o'brien@example.com": "email",
     "Jane.Doe_77@example.com": "email",
     "éloïse.straße@mail.example.org": "email",
     "1984-02-29": "date",
@@ -34,9 +39,14 @@ VALUES = {
     "31.12.1999": "date",
     "14 March 2001": "date",
     "October 15, 1975": "date",
+    "March 23rd, 2001": "date",
+    "13. März 2001": "date",
+    "14 juillet 1989": "date",
+    "15 de mayo de 2010": "date",
 }
 DECOYS = (
     "4111111111111112 x4111111111111111 GB83WEST12345698765432 000-12-3456 256.1.1.1 1.2.3.4.5 2023-02-30 v4.0 1984 a@b"
+    " 12:30:45 rows[1::2] 00:1a:2b:3c:4d:5e 1700000000000004 31. Februar 2001"
 )
 
 
@@ -90,6 +100,28 @@ def test_invalid_values_stay_and_neighbouring_ones_are_all_found(spark):
     assert crowded.text[crowded.spans[-1].end :] == "T10:00"
 
 
+def test_values_are_found_next_to_words_and_in_ranges(spark):
+    kinds = {
+        "BE68 5390 0754 7034 EUR": ["iban"],
+        "BE68 5390 0754 7034 2001": ["iban"],
+        "192.0.2.1-192.0.2.9": ["ip", "ip"],
+        "10/11/2020-12/11/2020": ["date", "date"],
+        "scan_2001-03-14_card_4111111111111111.pdf": ["date", "card"],
+        "[2001:db8::1]:443 on 12-Mar-2001": ["ip", "date"],
+    }
+    results = rewritten(spark, list(kinds))
+    assert [[span.kind for span in row.spans] for row in results] == list(kinds.values())
+    assert [row.text.split()[-1] for row in results[:2]] == ["EUR", "2001"]
+
+
+def test_a_date_or_address_stays_linked_across_languages_and_abbreviations(spark):
+    dates = ["14 July 1989", "14th of July 1989", "14. Juli 1989", "14 juillet 1989", "14 de julio de 1989"]
+    short, long, *moved = (row.text for row in rewritten(spark, ["2001:db8::a1", "2001:0DB8:0:0:0:0:0:00A1", *dates]))
+    assert IPv6Address(short) == IPv6Address(long) != IPv6Address("2001:db8::a1")
+    (day_and_year,) = {tuple(map(int, re.findall(r"\d+", text))) for text in moved}
+    assert day_and_year != (14, 1989)
+
+
 def test_the_query_hides_the_data_of_the_documents_and_nothing_else(spark, small_data):
     result = queries.pseudonymized_documents(spark, small_data)
     assert "Exchange" not in physical_plan(result)
