@@ -86,7 +86,7 @@ def _measured(stretch: Column, blocks: LineBlocks) -> Column:
     total = F.aggregate(stretch["weight"], F.lit(0).cast("long"), lambda so_far, weight: so_far + weight)
     prose = F.transform(stretch, lambda line, index: F.when(line["weight"] > 0, index))
     texts = F.transform(F.sequence(F.array_min(prose), F.array_max(prose)), lambda index: stretch[index]["text"])
-    text = F.array_join(F.array_remove(texts, ""), " ")
+    text = F.array_join(F.filter(texts, lambda line: F.trim(line) != ""), " ")
     return F.struct((boost * peak).alias("peak"), (boost * total).alias("strength"), text.alias("text"))
 
 

@@ -7,23 +7,36 @@ boxes around it become blank lines. Text in what the markup itself declares to b
 from __future__ import annotations
 
 import html
+import operator
 import re
 from collections import Counter
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from claimwing.llm.extraction.roles import BLOCK_TAGS, BOX_TAGS, VOID_TAGS, Role, parse_attributes, role_of
+from claimwing.llm.extraction.roles import (
+    BLOCK_TAGS,
+    BOX_TAGS,
+    HEADING_TAGS,
+    REPLIES_HEADING,
+    VOID_TAGS,
+    Role,
+    parse_attributes,
+    role_of,
+)
 
 LINES = "array<struct<text: string, weight: bigint, prominence: int>>"
 
 _MARKUP = re.compile(
     r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
-    | (?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</(?P=raw)(?=[\s/>])[^>]*>?|\Z)
+    | (?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s/>])(?P<rest>.*?)(?:</(?P=raw)(?=[\s/>])[^>]*>?|\Z)
     | (?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?
     | [!?/][^>]*>? )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 
+# The slash that ends an unquoted value, as in `href=/news/`, does not close its tag.
+_SELF_CLOSING = re.compile(r"""(?:\A|[\s"'])[^\s="']*/\Z""")
+
 # Python refuses to read numbers of thousands of digits, and none of them is a character anyway.
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
@@ -33,9 +46,16 @@ _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td",
 # Blank lines at each edge of an article, of a box of several lines, and of a box around a single line.
 _ARTICLE_MARGIN, _BOX_MARGIN, _WRAPPER_MARGIN = 3, 2, 1
 
-# A suspect element with a headline and this many characters is a wrapper of the article rather than furniture.
+# A suspect element needs this many characters to be a wrapper of the article rather than furniture.
 _WRAPPER_CHARS = 300
 
+# These elements are menus if they hold nothing but links: so many lines of them, or one in a `div` outside the article.
+_MENU_TAGS = {"div", "section", "ul", "ol"}
+_MENU_LINES = 3
+
+# A page's main area never lies in one of these, so its start ends any that was left open.
+_OUTSIDE_MAIN = ("header", "nav", "aside")
+
 
 class Line(NamedTuple):
     """A line, its length unless it is mostly links, and its points of prominence.
@@ -48,6 +68,10 @@ class Line(NamedTuple):
     prominence: int = 0
 
 
+# What is left of a menu's line: it keeps its neighbours as far apart as they were, and has nothing to read.
+SPACER = Line(" ")
+
+
 def strip_markup(source: str) -> list[Line]:
     """Give the lines of any text, however broken its markup."""
     page, done = _Page(), 0
@@ -57,11 +81,21 @@ def strip_markup(source: str) -> list[Line]:
             page.end(token["tag"].lower())
         elif token["tag"]:
             page.start(token["tag"].lower(), token["attributes"])
+        elif (token["raw"] or "").lower() == "title":
+            page.title = page.title or _tidy(_decoded(token["rest"].partition(">")[2]))
         done = token.end()
     page.add_text(source[done:])
     return page.finish()
 
 
+def _decoded(source: str) -> str:
+    return html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", source))
+
+
+def _tidy(text: str) -> str:
+    return b" ".join(text.encode().split()).decode()
+
+
 @dataclass
 class _Element:
     tag: str
@@ -70,31 +104,48 @@ class _Element:
     first_line: int
     gap_before: int
     last_box: tuple[str, int] | None = None
+    first_reply: int | None = None
+
+
+class _Tally(NamedTuple):
+    """What a run of lines holds: its weight, and how many are headlines, in a declared article, and not one link."""
+
+    weight: int = 0
+    n_headlines: int = 0
+    n_declared: int = 0
+    n_unlinked: int = 0
 
 
 class _Page:
-    """The lines so far, the blank lines before each, and the open elements, which are counted by tag and by role."""
+    """The lines so far, the blank lines and the tally before each, and the open elements, counted by tag and role."""
 
     def __init__(self) -> None:
+        self.title = ""
         self._lines: list[Line] = []
         self._gaps = [0]
+        self._tallies = [_Tally()]
         self._open = [_Element("", Role.PLAIN, "", 0, 0)]
         self._inside: Counter[str | Role] = Counter()
         self._parts: list[str] = []
         self._n_linked = 0
-        self._last_headline = -1
+        self._has_unlinked = False
+        self._last_boxed = (0, 0)
 
     def add_text(self, source: str) -> None:
         if source and not self._inside[Role.FURNITURE]:
-            self._parts.append(html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", source)))
-            self._n_linked += len(self._parts[-1].strip()) if self._inside["a"] else 0
+            self._parts.append(text := _decoded(source))
+            if self._inside[Role.LINK]:
+                self._n_linked += len(text.strip())
+            else:
+                self._has_unlinked = self._has_unlinked or any(map(str.isalnum, text))
 
     def start(self, tag: str, source: str) -> None:
         if tag in BLOCK_TAGS:
-            self.end("p")
+            for ended in ("p", *_OUTSIDE_MAIN) if tag == "main" else ("p",):
+                self.end(ended)
             while self._open[-1].tag in _ENDED_BY.get(tag, ()):
                 self._close()
-        if tag in VOID_TAGS or (source.endswith("/") and tag not in BLOCK_TAGS):
+        if tag in VOID_TAGS or (source.endswith("/") and tag not in BLOCK_TAGS and _SELF_CLOSING.search(source)):
             self.add_text(" " if tag == "br" else "")
             return
         # Names inside code belong to its highlighting, where a comment is not a reader's.
@@ -113,42 +164,81 @@ class _Page:
 
     def finish(self) -> list[Line]:
         self._end_line()
-        while len(self._open) > 1:
+        while self._open:
             self._close()
         return [line for gap, text in zip(self._gaps, self._lines, strict=False) for line in [*[Line()] * gap, text]]
 
     def _end_line(self) -> None:
-        if self._parts and (text := b" ".join("".join(self._parts).encode().split()).decode()).strip():
-            is_menu = 2 * self._n_linked > len(text) and not self._inside[Role.ARTICLE]
-            if is_headline := self._inside["h1"] > 0:
-                self._last_headline = len(self._lines)
-            declared = 2 if self._inside[Role.ARTICLE] else min(self._inside[Role.MAIN], 1)
-            self._lines.append(Line(text) if is_menu else Line(text, len(text), declared + is_headline))
+        if self._parts and (text := _tidy("".join(self._parts))).strip():
+            in_article = self._inside[Role.ARTICLE] > 0
+            is_title = 2 * len(text) > len(self.title) and text in self.title and self._is_in_heading()
+            is_headline = is_title or self._inside["h1"] > 0
+            is_menu = 2 * self._n_linked > len(text) and not in_article
+            declared = 2 if in_article else min(self._inside[Role.MAIN], 1)
+            self._lines.append(line := Line(text) if is_menu else Line(text, len(text), declared + is_headline))
             self._gaps.append(0)
-        self._parts, self._n_linked = [], 0
+            own = _Tally(line.weight, is_headline, in_article, self._has_unlinked or is_headline or not self._n_linked)
+            self._tallies.append(_Tally(*map(operator.add, self._tallies[-1], own)))
+        self._parts, self._n_linked, self._has_unlinked = [], 0, False
+
+    def _is_in_heading(self) -> bool:
+        return any(self._inside[tag] for tag in HEADING_TAGS)
 
     def _close(self) -> str:
         element = self._open.pop()
         self._inside[element.tag] -= 1
         self._inside[element.role] -= 1
-        first = element.first_line
-        if element.role is Role.SUSPECT and not self._holds_article(first):
-            self._lines[first:], self._gaps[first:] = [], [element.gap_before]
-            self._last_headline = min(self._last_headline, first - 1)
-        elif element.tag in BOX_TAGS and first < len(self._lines) and not self._inside[Role.ARTICLE]:
-            self._set_apart(element)
+        if element.first_reply is not None and not self._tally_from(element.first_reply).n_headlines:
+            self._drop_from(element.first_reply, self._gaps[element.first_reply])
+        if element.first_line < len(self._lines):
+            self._settle(element)
         return element.tag
 
-    def _holds_article(self, first: int) -> bool:
-        return self._last_headline >= first and sum(line.weight for line in self._lines[first:]) >= _WRAPPER_CHARS
-
-    def _set_apart(self, box: _Element) -> None:
-        """Put blank lines around a box, but none after a lone headline or between two boxes of the same style."""
-        margin = _BOX_MARGIN if len(self._lines) - box.first_line > 1 else _WRAPPER_MARGIN
-        for edge in (box.first_line, len(self._lines)):
-            self._gaps[edge] += _ARTICLE_MARGIN if box.role is Role.ARTICLE else margin
-        if box.first_line == self._last_headline == len(self._lines) - 1 and box.role is not Role.ARTICLE:
+    def _settle(self, element: _Element) -> None:
+        """Decide what becomes of the lines of an element that has just ended."""
+        first, in_article = element.first_line, self._inside[Role.ARTICLE]
+        held, n_lines = self._tally_from(first), len(self._lines) - first
+        if element.role in (Role.SUSPECT, Role.REPLIES) and not self._wraps_article(element, held):
+            self._drop_from(first, element.gap_before)
+            return
+        if element.tag in HEADING_TAGS and not held.n_headlines and REPLIES_HEADING.fullmatch(self._lines[first].text):
+            if self._open[-1].first_reply is None:
+                self._open[-1].first_reply = first
+        elif element.tag in _MENU_TAGS and not held.n_unlinked:
+            if n_lines >= _MENU_LINES or (element.tag == "div" and not held.n_declared):
+                self._lines[first:] = [SPACER] * n_lines
+        if element.tag in BOX_TAGS and not in_article:
+            self._set_apart(element, held)
+
+    def _tally_from(self, first: int) -> _Tally:
+        return _Tally(*map(operator.sub, self._tallies[-1], self._tallies[first]))
+
+    def _drop_from(self, first: int, gap: int) -> None:
+        self._lines[first:], self._gaps[first:], self._tallies[first + 1 :] = [], [gap], []
+        self._last_boxed = (0, 0)
+
+    def _wraps_article(self, suspect: _Element, held: _Tally) -> bool:
+        """It does if it has much text and the headline. At the top of a page, a form or declared article will do."""
+        is_form, is_long = suspect.tag == "form", held.weight >= _WRAPPER_CHARS
+        if held.n_headlines:
+            return is_long or (is_form and held.n_declared > 0)
+        before = self._tallies[suspect.first_line]
+        comes_first = not (before.n_headlines or before.n_declared) and before.weight < _WRAPPER_CHARS
+        return is_long and comes_first and suspect.role is Role.SUSPECT and (is_form or held.n_declared > 0)
+
+    def _set_apart(self, box: _Element, held: _Tally) -> None:
+        """Put blank lines around a box, once however many boxes share its edges.
+
+        There are none after a box that heads the article, or between two boxes of the same style.
+        """
+        edges = box.first_line, len(self._lines)
+        is_one_line = edges[1] - edges[0] == 1
+        if box.role is Role.ARTICLE or edges != self._last_boxed:
+            margin = _WRAPPER_MARGIN if is_one_line else _BOX_MARGIN
+            for edge in edges:
+                self._gaps[edge] += _ARTICLE_MARGIN if box.role is Role.ARTICLE else margin
+        if held.n_headlines and (is_one_line or box.tag == "header") and box.role is not Role.ARTICLE:
             self._gaps[-1] = 0
         if box.style and self._open[-1].last_box == (box.style, box.first_line):
             self._gaps[box.first_line] = 0
-        self._open[-1].last_box = box.style, len(self._lines)
+        self._open[-1].last_box, self._last_boxed = (box.style, len(self._lines)), edges

@@ -16,16 +16,25 @@ BLOCK_TAGS = BOX_TAGS | set(
 _FURNITURE_TAGS = set("aside audio button canvas dialog footer menu nav object select svg template video".split())
 
 # Tags whose names say nothing of their role: a page's describe its state, and a heading's repeat its words.
-_NAMELESS_TAGS = set("html body main h1 h2 h3 h4 h5 h6".split())
+HEADING_TAGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+_NAMELESS_TAGS = {"html", "body", "main", *HEADING_TAGS}
 
 # Words in a class, id or role that name furniture, and stems that do so even inside a longer word.
 _FURNITURE_WORDS = set(
     "ad adbox ads adsbygoogle adslot alert announcement aside complementary consent contentinfo copyright dialog "
-    "disclaimer disqus foot gdpr legal login masthead modal nav notice pagination popup promo recommended related "
-    "replies reply respond share sharing side signup social subscribe toolbar topbar widget".split()
+    "disclaimer foot gdpr legal login masthead modal nav notice pager pagination popup promo recommended related "
+    "search share sharing side signup social subscribe toolbar topbar widget".split()
 )
 _FURNITURE_STEM = re.compile(
-    r"advert|banner|breadcrumb|comment(?!ary)|cookie|footer|menu|nav(?:bar|igation|$)|newsletter|sidebar|sponsor"
+    r"advert|banner|breadcrumb|cookie|footer|menu|nav(?:bar|igation|$)|newsletter|sidebar|sponsor"
+)
+
+# Words and headings that announce what readers wrote.
+_REPLIES_WORD = re.compile(r"comment(?!ary)|^(?:discussion|disqus|replies|reply|respond|responses)$")
+REPLIES_HEADING = re.compile(
+    r"(?:\d+ |readers?'? )?(?:comments|replies|kommentare|commentaires|comentarios)(?: \(\d+\))?:?"
+    r"|\d+ (?:comment|reply|responses?)|leave a (?:comment|reply)",
+    re.IGNORECASE,
 )
 
 # Names for the article, and for the area around it.
@@ -33,19 +42,21 @@ _ARTICLE_WORDS = {"article", "entry", "post", "story"}
 _ARTICLE_NAME = re.compile(r"(?:article|entry|post|story)(?:[-_]*(?:body|content|text))?", re.IGNORECASE)
 _MAIN_NAME = re.compile(r"main|(?:main[-_]?)?content", re.IGNORECASE)
 
-# Names such as `has-sidebar` and `tag-cookies` describe an element without saying what it is.
-_DESCRIPTION = re.compile(r"(?:has|no|with|without|category|tag)[-_]")
+# Names such as `has-sidebar`, `tag-cookies` and `comments-open` describe an element without saying what it is.
+_DESCRIPTION = re.compile(r"(?:has|no|with|without|category|tag)[-_]|comments[-_](?:open|closed|enabled|disabled)$")
 
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Role(IntEnum):
-    """`SUSPECT` is furniture by its name only, and may yet turn out to wrap the whole article."""
+    """`SUSPECT` and `REPLIES` are furniture by their names only, and may yet turn out to wrap the whole article."""
 
     PLAIN = auto()
+    LINK = auto()
     FURNITURE = auto()
     SUSPECT = auto()
+    REPLIES = auto()
     MAIN = auto()
     ARTICLE = auto()
 
@@ -66,9 +77,13 @@ def role_of(tag: str, attributes: dict[str, str], inside: Mapping[str | Role, in
     heads_the_site = not (inside[Role.ARTICLE] or inside["main"] or words & _ARTICLE_WORDS)
     if (tag == "header" or "header" in words) and heads_the_site:
         return Role.FURNITURE if tag == "header" else Role.SUSPECT
-    is_reply = tag == "article" and inside["article"]
-    if tag == "form" or is_reply or words & _FURNITURE_WORDS or any(map(_FURNITURE_STEM.search, words)):
+    if (tag == "article" and inside["article"]) or any(map(_REPLIES_WORD.search, words)):
+        return Role.REPLIES if tag in BLOCK_TAGS else Role.FURNITURE
+    is_unspoken = attributes.get("aria-hidden") == "true"
+    if tag == "form" or is_unspoken or words & _FURNITURE_WORDS or any(map(_FURNITURE_STEM.search, words)):
         return Role.SUSPECT if tag in BLOCK_TAGS else Role.FURNITURE
+    if tag == "a" and "href" in attributes:
+        return Role.LINK
     if tag == "article" or any(map(_ARTICLE_NAME.fullmatch, names)):
         return Role.ARTICLE
     return Role.MAIN if any(map(_MAIN_NAME.fullmatch, names)) else Role.PLAIN

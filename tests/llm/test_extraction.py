@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from claimwing.llm import queries
 from claimwing.llm.extraction.line_blocks import extract_main_text, main_text
-from claimwing.llm.extraction.markup import LINES, strip_markup
+from claimwing.llm.extraction.markup import LINES, SPACER, strip_markup
 from claimwing.llm.tables import read_corpus_table
 from claimwing.operators.frames import small_table
 from tests.helpers import physical_plan
@@ -20,10 +20,12 @@ from tests.llm.corpus import by_id, prose, with_clashing_columns
 
 TITLE, FIRST, SECOND, ASIDE = prose(1, 5), prose(2, 70), prose(3, 50), prose(4, 22)
 STORY = f"<h1>{TITLE}</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p>"
+PLAIN_STORY = STORY.replace("h1>", "h2>")
 TEXT = f"{TITLE} {FIRST} Short. {SECOND}"
 MENU = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 6)}</a></li>' for n in range(9)) + "</ul>"
 REPLIES = "".join(f"<div><b>reader</b><p>{prose(n, 60)}</p></div>" for n in range(20, 24))
 SOUP = "<p> </p> <div> </div> <form> </form> <h1> <li> <td> <nav> <a> <article> <!-- < > x".split()
+SOUP += ["<a href=/>", "<ul>", "</ul>", "<main>", "<h2>Comments</h2>", "<h2>"]
 
 PAGES = {
     "semantic tags": (
@@ -53,6 +55,40 @@ PAGES = {
         f"<form><label>Mail</label></form><p class=promo>{ASIDE}<p>Short.<button>Like</button><p>{SECOND}</article>",
         TEXT,
     ),
+    "a form around a short article": ("<form><article><h1>Hi.</h1><p>Yes.</p></article></form>", "Hi. Yes."),
+    "a form and no headline": (f"<form><div>{MENU}</div><div>{PLAIN_STORY}</div></form>", TEXT),
+    "a long form after the article": (f"<div>{PLAIN_STORY}</div><form><p>{FIRST}<p>{SECOND}</form>", TEXT),
+    "a wrapper named for its sidebar": (
+        f"<div class='sidebar-right'><article>{PLAIN_STORY}</article><div class=sidebar>{ASIDE}</div></div>",
+        TEXT,
+    ),
+    "an article that is open to comments": (f"<article class='post comments-open'>{PLAIN_STORY}</article>", TEXT),
+    "nothing but replies": (f"<div id=comments><article>{FIRST}</article><article>{SECOND}</article></div>", ""),
+    "replies under a heading": (f"<div>{STORY}<h3>4 Comments</h3>{REPLIES}</div>", TEXT),
+    "replies in the article": (f"<article>{STORY}<section><h2>Comentarios</h2>{REPLIES}</section></article>", TEXT),
+    "a heading for replies before the story": (f"<h4>Comments</h4><article>{STORY}</article>", TEXT),
+    "a story about comments": (f"<h1>Comments</h1><p>{FIRST}", f"Comments {FIRST}"),
+    "a headline known by the title": (
+        f"<title>{TITLE} | Site</title><div>{PLAIN_STORY}</div><div><p>{FIRST}<p>{FIRST}<p>{ASIDE}</div>",
+        TEXT,
+    ),
+    "a header with a byline": (
+        f"<main><header><h1>{TITLE}</h1><p>By me</header><div>{f'<p>{FIRST}' * 9}</div></main>",
+        f"{TITLE} By me{f' {FIRST}' * 9}",
+    ),
+    "paragraphs in double wrappers": (
+        "".join(f"<div><div>{block}</div></div>" for block in (f"<h1>{TITLE}</h1>", FIRST, "Short.", SECOND)),
+        TEXT,
+    ),
+    "menus and linked adverts within the text": (
+        f"<div><h1>{TITLE}</h1><p>{FIRST}</p>{MENU}<p>Short.<div><a href=x>{ASIDE}</a></div><p>{SECOND}</div>",
+        TEXT,
+    ),
+    "a link and a menu in the article": (f"<article>{STORY}<p><a href=x>Source</a>{MENU}</article>", f"{TEXT} Source"),
+    "unquoted links that end in a slash": (f"<p><a href=/>{ASIDE}</a>{STORY}<p><a href=/more/>{ASIDE}</a>", TEXT),
+    "an anchor left open": (f"<a name=top><div>{STORY}</div>", TEXT),
+    "a header left open": (f"<header><nav>{MENU}<main>{STORY}</main>", TEXT),
+    "roles for screen readers": (f"<div role=search>{ASIDE}</div>{STORY}<p aria-hidden=true>{ASIDE}", TEXT),
     "scripts and comments": (
         f'<title>T</title><style>p>b{{}}</style><SCRIPT>a="</p><p>{ASIDE}"</SCRIPT><!-- <p>{ASIDE} -->{STORY}<script>x',
         TEXT,
@@ -100,7 +136,8 @@ def test_surges_and_dives(spark, lengths, kept):
 @settings(database=None, deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_tidy_lines(parts):
-    assert all(line.text == " ".join(line.text.split()) for line in strip_markup(" ".join(parts)))
+    lines = strip_markup(" ".join(parts))
+    assert all(line.text == " ".join(line.text.split()) or line == SPACER for line in lines)
 
 
 def test_the_query_gives_exactly_the_articles(spark, small_data):
