@@ -99,22 +99,26 @@ class MonthlyTable:
     def append_earliest(self, rows: DataFrame, keys: Sequence[str], row_id: str) -> None:
         """Add `rows`, one per key, such that every key is left with the row of its lowest `row_id`.
 
-        Of the stored rows only keys and ids are read, unless an earlier row arrives late: then its month is rewritten.
+        Of the stored rows only keys and ids are read. An earlier row that arrives late is written as a change.
         """
         rows = materialize(rows)
         months, folders = self.months_of(rows), self._folders()
         if not any(month in folders for month in months):
-            self._commit(rows, folders)
+            self._commit(rows, folders, keys=keys)
             return
-        stored_ids = self.read(months).select(*keys, F.col(row_id).alias("stored_id"))
-        rivals = join_null_safe(rows, stored_ids, keys, "inner").select(self.date_column, row_id, "stored_id")
-        rivals, is_earlier = materialize(rivals), F.col(row_id) < F.col("stored_id")
-
-        written = _except_ids(rows, rivals.where(~is_earlier).select(row_id))
-        if rewritten := sorted({*self.months_of(rivals.where(is_earlier)), *_crowded(folders, months)}):
-            displaced = rivals.where(is_earlier).select(F.col("stored_id").alias(row_id))
-            written = written.unionByName(_except_ids(self.read(rewritten), displaced))
-        self._commit(written, _without(folders, rewritten))
+        stored_id = F.col("stored_id")
+        rivals = join_null_safe(rows, self.read(months).select(*keys, F.col(row_id).alias("stored_id")), keys, "left")
+        winners = materialize(rivals.where(stored_id.isNull() | (F.col(row_id) < stored_id)))
+
+        parts = [month + suffix for month in months for suffix in ("", CHANGES)]
+        folded = sorted({part.removesuffix(CHANGES) for part in _crowded(folders, parts)})
+        is_change = stored_id.isNotNull() & ~self._month().isin(folded)
+        written = winners.withColumn(IS_DELETED, F.when(is_change, False)).drop("stored_id")
+        if folded:
+            carried = _except_ids(self.read(folded), winners.select(stored_id.alias(row_id)).dropna())
+            written = written.unionByName(carried, allowMissingColumns=True)
+        part = F.when(F.isnull(IS_DELETED), self._month()).otherwise(F.concat(self._month(), F.lit(CHANGES)))
+        self._commit(written, _without(folders, [*folded, *(month + CHANGES for month in folded)]), part, keys)
 
     def months_of(self, rows: DataFrame) -> list[str]:
         """List the months of this table that `rows` fall in."""

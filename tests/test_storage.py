@@ -135,7 +135,19 @@ def test_stale_folders_are_those_that_no_current_version_reads(workspace, table,
     assert list(workspace.stale_folders()) == [workspace.path(folder) for folder in stale]
 
 
-def test_only_an_earlier_row_makes_an_append_rewrite_its_month(table, rows):
+def test_an_earlier_row_that_arrives_late_costs_one_row_until_its_month_is_crowded(table, rows, monkeypatch):
+    monkeypatch.setattr(monthly_table, "MAX_FOLDERS_PER_MONTH", 2)
+    stored, n_written = {f"v{n}": (100 + n, MAY) for n in range(50)}, []
+    batches = [dict(stored), {"v1": (9, MAY)}, {"june": (1, JUNE)}, {"v1": (8, MAY)}, {"v2": (7, MAY), "new": (6, MAY)}]
+    for batch in batches:
+        table.append_earliest(rows(*[(*row, value) for value, row in batch.items()]), ["value"], "key")
+        stored |= batch
+        assert_same_rows(table.read().collect(), [(*row, value) for value, row in stored.items()])
+        n_written.append(rows_written(table))
+    assert n_written == [50, 1, 1, 1, 51]
+
+
+def test_appends_keep_the_earliest_row_of_each_key_and_can_be_repeated(table, rows):
     table.append_earliest(rows((10, MAY, "a"), (20, JUNE, "b"), (21, JUNE, "c")), ["value"], "key")
     files_of_may = set(table.read(["2024-05-01"]).inputFiles())
     for _ in range(2):
