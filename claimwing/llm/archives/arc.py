@@ -8,13 +8,17 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import BinaryIO
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimwing.llm.archives.files import parse_files, read_up_to, split_block
+from claimwing.operators.lookup import Lookup
+from claimwing.session import materialize
 
 ARC_RECORDS = (
     "path string, offset bigint, version int, url string, ip_address string, archive_date string, "
@@ -52,6 +56,25 @@ def read_arc(files: DataFrame) -> DataFrame:
     return parse_files(files, _records, ARC_RECORDS)
 
 
+def read_arc_with_notes(files: DataFrame, notes: DataFrame) -> DataFrame:
+    """Give each record of `read_arc` the array `notes`: the rows of that table with its `path` and `offset`.
+
+    Notes are joined to whole files before these are unpacked. So records keep their order, and if the notes are too
+    many to broadcast, only packed bytes are shuffled. A task holds no notes but those of the files that it reads.
+    """
+    per_file = notes.groupBy("path").agg(F.collect_set(F.struct(*notes.drop("path").columns)).alias("notes"))
+    noted = Lookup.measure(materialize(per_file)).attach(files.select("path", "content"), ["path"], spread_by="content")
+    columns = f"{ARC_RECORDS}, notes {per_file.schema['notes'].dataType.simpleString()}"
+    return parse_files(noted, _noted_records, columns, "notes")
+
+
+def _noted_records(stream: BinaryIO, notes: list[dict] | None) -> Iterator[dict]:
+    by_offset = defaultdict(list)
+    for note in notes or ():
+        by_offset[note["offset"]].append(note)
+    return (record | {"notes": by_offset.get(record["offset"])} for record in _records(stream))
+
+
 def _records(stream: BinaryIO) -> Iterator[dict]:
     version, file_header, offset, stray = 1, "", 0, bytearray()
     try:

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimwing.llm.archives.arc import TRUNCATED, UNREADABLE, read_arc
-from claimwing.llm.archives.warc import HTTP_RESPONSE, labelled_digest, with_revisits, write_warc
+from claimwing.llm.archives.arc import TRUNCATED, UNREADABLE, read_arc, read_arc_with_notes
+from claimwing.llm.archives.warc import HTTP_RESPONSE, as_revisits, find_revisits, labelled_digest, write_warc
 
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
@@ -32,19 +32,23 @@ def convert_arc(
     """Write the ARC `files`, rows of `path` and `content`, as WARC files in a new folder.
 
     Of responses with the same payload of `min_revisit_bytes` or more, the first by `precedence`, by default the
-    earliest, keeps it and the others become revisits; None keeps all payloads.
+    earliest, keeps it and the others become revisits; None keeps all payloads. The records of an ARC file stay
+    together and in their order, after their warcinfo.
 
     Null or empty files add nothing, and without any the folder holds no record. Payloads may be empty or of any length.
     A file that is given twice yields its records twice, with the same ids. For damage, see `as_warc_records`.
     """
     records = as_warc_records(read_arc(files))
     if min_revisit_bytes is not None:
-        records = with_revisits(records, F.col("date") if precedence is None else precedence, min_revisit_bytes)
+        revisits = find_revisits(records, F.col("date") if precedence is None else precedence, min_revisit_bytes)
+        own_note = F.get(F.filter("notes", lambda note: note["record_id"] == F.col("record_id")), 0)
+        noted = as_warc_records(read_arc_with_notes(files, revisits)).withColumn("revisit", own_note)
+        records = as_revisits(noted, F.col("revisit"))
     write_warc(records, folder, compression_level)
 
 
 def as_warc_records(arc_records: DataFrame) -> DataFrame:
-    """Give each row of `read_arc` the fields of its equivalent WARC record.
+    """Add to each row of `read_arc` the fields of its equivalent WARC record.
 
     A file's version block becomes its warcinfo, HTTP and DNS answers become responses, and the rest resources. A
     truncated record is marked as such, and unreadable bytes are kept in a metadata record. A date that cannot be
@@ -63,19 +67,19 @@ def as_warc_records(arc_records: DataFrame) -> DataFrame:
         .otherwise("resource")
     )
     content_type = F.coalesce(F.when(is_http, HTTP_RESPONSE), _known("content_type"), F.lit("application/octet-stream"))
-    return hashed.select(
-        record_type.alias("record_type"),
-        _uuid_urn(F.col("name")).alias("record_id"),
-        _iso_date(F.col("archive_date")).alias("date"),
-        F.when(is_capture, F.replace(url, F.lit(" "), F.lit("%20"))).alias("target_uri"),
-        F.when(is_capture, _known("ip_address")).alias("ip_address"),
-        F.when(is_capture & (F.col("file_header") != ""), _uuid_urn(F.col("file_name"))).alias("warcinfo_id"),
-        F.when(F.col("fault") == TRUNCATED, "unspecified").alias("truncated"),
-        F.when(is_capture, labelled_digest(F.col("payload_sha1"))).alias("payload_digest"),
-        content_type.alias("content_type"),
-        F.coalesce("http_headers", F.lit(b"")).alias("http_headers"),
-        "payload",
-    )
+    fields = {
+        "record_type": record_type,
+        "record_id": _uuid_urn(F.col("name")),
+        "date": _iso_date(F.col("archive_date")),
+        "target_uri": F.when(is_capture, F.replace(url, F.lit(" "), F.lit("%20"))),
+        "ip_address": F.when(is_capture, _known("ip_address")),
+        "warcinfo_id": F.when(is_capture & (F.col("file_header") != ""), _uuid_urn(F.col("file_name"))),
+        "truncated": F.when(F.col("fault") == TRUNCATED, "unspecified"),
+        "payload_digest": F.when(is_capture, labelled_digest(F.col("payload_sha1"))),
+        "content_type": content_type,
+        "http_headers": F.coalesce("http_headers", F.lit(b"")),
+    }
+    return hashed.withColumns(fields).drop("payload_sha1", "file_name", "name")
 
 
 def _known(field: str) -> Column:

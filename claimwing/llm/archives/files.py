@@ -29,26 +29,27 @@ def archive_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select("path", "content")
 
 
-def parse_files(files: DataFrame, parse: Callable[[BinaryIO], Iterator[Mapping]], columns: str) -> DataFrame:
+def parse_files(files: DataFrame, parse: Callable[..., Iterator[Mapping]], columns: str, *extras: str) -> DataFrame:
     """Give the records that `parse` finds in plain or gzipped files, with their `path`. Unpacking is streamed.
 
-    Each record has a `payload`, but only the fields named in `columns` leave Python.
+    `parse` gets a file's stream and its values in the columns `extras`. Each record has a `payload`, but only the
+    fields named in `columns` leave Python.
     """
     schema = StructType.fromDDL(columns)
     arrow_schema = to_arrow_schema(schema)
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, n_bytes = [], 0
-        for path, content in (row for batch in batches for row in zip(*batch.columns, strict=True)):
+        for path, content, *values in (row for batch in batches for row in zip(*batch.columns, strict=True)):
             origin = {"path": path.as_py()}
-            for record in parse(_unpacked(content.as_py() or b"")):
+            for record in parse(_unpacked(content.as_py() or b""), *(value.as_py() for value in values)):
                 found.append({**origin, **record})
                 if (n_bytes := n_bytes + len(record["payload"]) + _RECORD_BYTES) >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(found, arrow_schema)
                     found, n_bytes = [], 0
         yield pa.RecordBatch.from_pylist(found, arrow_schema)
 
-    return files.select("path", "content").mapInArrow(records, schema)
+    return files.select("path", "content", *extras).mapInArrow(records, schema)
 
 
 def write_gzip_members(rows: DataFrame, record: Column, folder: str, level: int) -> None:

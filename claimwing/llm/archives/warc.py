@@ -55,31 +55,39 @@ def http_header(name: str) -> Column:
     return F.nullif(F.regexp_extract(F.decode("http_headers", "ISO-8859-1"), field, 1), F.lit(""))
 
 
-def with_revisits(records: DataFrame, precedence: Column, min_payload_bytes: int) -> DataFrame:
-    """Of whole responses with the same payload, keep it in the first by `precedence` and make the others revisits.
+def find_revisits(records: DataFrame, precedence: Column, min_payload_bytes: int) -> DataFrame:
+    """Of whole responses with the same payload, list all but the first by `precedence`, with what each `refers_to`.
 
-    Null precedence comes last, and ties go by record id. Only digests are grouped; the payloads are shuffled only if
-    the repeated digests are too many to broadcast.
+    They are named by `path`, `offset` and `record_id`. Null precedence comes last, and ties go by record id. No
+    payload is shuffled, and a payload may have any number of copies.
     """
     is_whole_response = (F.col("record_type") == "response") & F.col("truncated").isNull()
-    may_share = is_whole_response & (F.octet_length("payload") >= min_payload_bytes)
-    records = records.withColumn("shared_digest", F.when(may_share, F.col("payload_digest")))
+    sharers = records.where(is_whole_response & (F.octet_length("payload") >= min_payload_bytes))
     ranked = F.struct(precedence.isNull(), precedence.alias("precedence"), "record_id", "target_uri", "date")
-    groups = records.where(may_share).groupBy("shared_digest")
-    groups = groups.agg(F.min(ranked).alias("first"), F.count("*").alias("n_records"))
+    index = materialize(sharers.select("path", "offset", "payload_digest", ranked.alias("own")))
+    groups = index.groupBy("payload_digest").agg(F.min("own").alias("first"), F.count("*").alias("n_records"))
     originals = Lookup.measure(materialize(groups.where(F.col("n_records") > 1).drop("n_records")))
-
-    is_revisit = F.col("first.record_id") != F.col("record_id")
+    copies = originals.attach(index, ["payload_digest"], spread_by="own.record_id", how="inner")
+    return copies.where(F.col("own.record_id") != F.col("first.record_id")).select(
+        "path",
+        "offset",
+        "own.record_id",
+        F.col("first.record_id").alias("refers_to"),
+        F.col("first.target_uri").alias("refers_to_uri"),
+        F.col("first.date").alias("refers_to_date"),
+    )
+
+
+def as_revisits(records: DataFrame, revisit: Column) -> DataFrame:
+    """Take the payload out of each record for which `revisit` is a row of `find_revisits`, and refer to the first."""
+    is_revisit = revisit.isNotNull()
     changes = {
         "record_type": F.when(is_revisit, "revisit").otherwise(F.col("record_type")),
         "payload": F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload")),
         "profile": F.when(is_revisit, SAME_PAYLOAD_PROFILE),
-        "refers_to": F.when(is_revisit, F.col("first.record_id")),
-        "refers_to_uri": F.when(is_revisit, F.col("first.target_uri")),
-        "refers_to_date": F.when(is_revisit, F.col("first.date")),
+        **{name: revisit[name] for name in ("refers_to", "refers_to_uri", "refers_to_date")},
     }
-    attached = originals.attach(records, ["shared_digest"], spread_by="record_id")
-    return attached.withColumns(changes).drop("shared_digest", "first")
+    return records.withColumns(changes)
 
 
 def write_warc(records: DataFrame, folder: str, compression_level: int) -> None:

@@ -7,6 +7,8 @@ import gzip
 import hashlib
 import uuid
 import zlib
+from collections import Counter
+from itertools import batched
 
 import pytest
 
@@ -109,6 +111,17 @@ def test_equal_payloads_revisit_the_first(spark, tmp_path, plans):
         assert row.payload_digest == digest(payloads[n])
 
 
+def test_revisits_leave_the_records_in_order_even_in_files_without_a_path(spark, tmp_path):
+    urls = {version: [f"http://v{version}.example/{n:02}" for n in range(40)] for version in (1, 2)}
+    arcs = [version_block(v) + b"".join(record(v, url, OK + url[-1].encode()) for url in urls[v]) for v in urls]
+    nameless = small_table(spark, [(None, arc) for arc in arcs], "path string, content binary")
+    with session_settings(spark, LIKE_LARGE_DATA):
+        convert_arc(nameless, str(tmp_path / "warc"))
+    records = read_warc(archive_files(spark, str(tmp_path / "warc"))).collect()
+    assert {tuple(row.target_uri for row in part) for part in batched(records, 41)} == {(None, *urls[v]) for v in urls}
+    assert Counter(row.record_type for row in records) == {"warcinfo": 2, "response": 10, "revisit": 70}
+
+
 def test_damage_is_reported_and_the_rest_is_kept(spark, tmp_path):
     whole, last = record(1, "http://a.example/1", OK + b"whole"), record(1, "http://a.example/2", OK + b"cut short")
     arc = version_block(1) + b"stray\nbytes\n" + whole + last[:-7]
