@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from claimwing.errors import ConfigurationError
-from claimwing.llm.rows import text_or_empty
+from claimwing.llm.rows import python_value, text_or_empty
 
 WINDOW = 4096
 
@@ -66,7 +66,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Encode texts that are not null."""
         if self._separator_id is None:
-            return [_encode(self._tokenizer, text).tobytes() for text in texts.to_pylist()]
+            return [_encode(self._tokenizer, text).tobytes() for text in map(python_value, texts)]
         worded, n_known = pc.ascii_split_whitespace(texts), len(self._words)
         # Words are numbered as they first appear, so the known ones keep their numbers.
         numbered = pa.concat_arrays([self._words, worded.flatten().cast(pa.binary())]).dictionary_encode()
@@ -142,8 +142,8 @@ def _separator_id(tokenizer: Tokenizer) -> int | None:
 
 def _encode_words(tokenizer: Tokenizer, separator_id: int, words: Sequence[bytes]) -> list[bytes]:
     """Encode words as one text with separators, which is far faster; or one by one if a word holds a separator."""
-    ids = _encode(tokenizer, _SEPARATOR.join(words).decode())
+    ids = _encode(tokenizer, _SEPARATOR.join(words).decode(errors="replace"))
     edges, packed = [-1, *np.flatnonzero(ids == separator_id).tolist(), len(ids)], ids.tobytes()
     if len(edges) != len(words) + 1:
-        return [_encode(tokenizer, word.decode()).tobytes() for word in words]
+        return [_encode(tokenizer, word.decode(errors="replace")).tobytes() for word in words]
     return [packed[(before + 1) * _ID_BYTES : end * _ID_BYTES] for before, end in pairwise(edges)]

@@ -29,13 +29,21 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return stem
 
 
+def python_value(cell: pa.Scalar) -> object:
+    """Read a cell. Spark lets a string hold bytes that are not UTF-8; these are read as U+FFFD."""
+    try:
+        return cell.as_py()
+    except UnicodeDecodeError:
+        return cell.as_buffer().to_pybytes().decode(errors="replace")
+
+
 def per_row(function: Callable[..., object], returns: str) -> Callable[..., Column]:
     """Make a column function of a Python one. Rows travel in Arrow batches, and are decoded one at a time."""
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return pa.array([function(*(cell.as_py() for cell in row)) for row in zip(*columns, strict=True)], arrow_type)
+        return pa.array([function(*map(python_value, row)) for row in zip(*columns, strict=True)], arrow_type)
 
     # Spark would otherwise copy the call into every filter on its result, and so run it twice.
     return F.arrow_udf(apply, spark_type).asNondeterministic()
