@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage is a function of the session, the documents that the stage before it kept, and the data folder. All but the
-last return documents. `run` stores every stage's result as Parquet, so that no stage is ever computed twice.
+last return documents. `run` stores every stage's result as Parquet, so that no stage is computed twice and a run that
+was stopped can go on.
 
 Null and empty texts leave in the first stage, a repeated row is one row after the second, and ties go to the smallest
 id. Texts of any length are read whole. Other columns pass unchanged whatever their names and nulls, and no documents
@@ -10,6 +11,9 @@ give no sequences. The operators' docstrings say what each stage does with such
 
 from __future__ import annotations
 
+import argparse
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimwing.llm import recipe
@@ -20,7 +24,12 @@ from claimwing.llm.packing.best_fit import pack_sequences
 from claimwing.llm.packing.pieces import cut_into_pieces
 from claimwing.llm.quality import drop_low_quality
 from claimwing.llm.tables import read_corpus_table
-from claimwing.sources.workspace import Workspace
+from claimwing.session import build_session
+from claimwing.sources.workspace import WORKSPACE_SETTING, Workspace
+
+logger = logging.getLogger(__name__)
+
+PROGRESS = "corpus/progress"
 
 # The corpus has just been rid of its copies, so the mix repeats nothing and leaves out a fifth of the tokens instead.
 MIX = MixTargets(recipe.DOMAIN_WEIGHTS, budget=0.8, max_rate=1.0)
@@ -61,9 +70,37 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder, and return the stored sequences."""
-    workspace, rows = Workspace.scratch(spark), read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        rows = workspace.write_table(f"corpus/{name}", stage(spark, rows, sf_dir))
+def run(spark: SparkSession, sf_dir: str, *, resume: bool = False) -> DataFrame:
+    """Apply all stages to the documents of a data folder, and return the stored sequences.
+
+    With `resume`, the stages that the workspace's latest run finished are kept, if it read the same folder.
+    """
+    workspace, rows = Workspace.for_query(spark), read_corpus_table(spark, sf_dir, "documents")
+    progress = workspace.read_note(PROGRESS) if resume else {}
+    n_finished = progress["n_finished"] if progress.get("data") == sf_dir else 0
+    for number, (name, stage) in enumerate(STAGES):
+        if number >= n_finished:
+            logger.info("Running %s", name)
+            workspace.write_note(PROGRESS, data=sf_dir, n_finished=number)
+            workspace.write_table(f"corpus/{name}", stage(spark, rows, sf_dir))
+        rows = workspace.read_table(f"corpus/{name}")
+    workspace.write_note(PROGRESS, data=sf_dir, n_finished=len(STAGES))
     return rows
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print where its sequences are."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="the folder with the tables documents and labels")
+    parser.add_argument("--workspace", required=True, help="the folder for the result of every stage")
+    parser.add_argument("--resume", action="store_true", help="go on from the first unfinished stage")
+    options = parser.parse_args()
+    logging.basicConfig()
+    logger.setLevel(logging.INFO)
+    spark = build_session(settings={WORKSPACE_SETTING: options.workspace})
+    run(spark, options.data, resume=options.resume)
+    print(Workspace.for_query(spark).require("corpus/packing").path)
+
+
+if __name__ == "__main__":
+    main()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from claimwing.llm.tables import CORPUS_TABLES, read_corpus_table
 from claimwing.operators.frames import small_table
+from claimwing.sources.workspace import Workspace
 from tests.llm.corpus import odd_rows, prose, with_clashing_columns
 
 
@@ -32,6 +33,32 @@ def test_every_stage_takes_effect(spark, small_data, workspace):
     assert set(ids_of(sequences.select(F.explode("doc_ids").alias("doc_id")))) == survivors[-1]
 
 
+def test_a_stopped_run_goes_on_without_trusting_older_runs(spark, tiny_data, small_data, workspace, monkeypatch):
+    calls, failing = [], set()
+
+    def stage_named(name):
+        def stage(spark, docs, sf_dir):
+            calls.append(name)
+            return docs.where(F.raise_error("stopped").isNull()) if name in failing else docs
+
+        return name, stage
+
+    def stages_run(data, resume):
+        calls.clear()
+        result = corpus_pipeline.run(spark, data, resume=resume)
+        assert result.count() == read_corpus_table(spark, data, "documents").count()
+        return "".join(calls)
+
+    monkeypatch.setattr(Workspace, "for_query", lambda spark: workspace)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage_named(name) for name in "abc"])
+    assert stages_run(tiny_data, resume=True) == "abc"
+    failing.add("b")
+    with pytest.raises(Exception, match="stopped"):
+        stages_run(tiny_data, resume=False)
+    failing.clear()
+    assert [stages_run(data, resume=True) for data in (tiny_data, tiny_data, small_data)] == ["bc", "", "abc"]
+
+
 @pytest.mark.parametrize("rows", [[], [*odd_rows(), *((n, prose(n, 50)) for n in range(10, 30))]], ids=["empty", "odd"])
 def test_a_whole_run_without_labels(spark, tmp_path, rows):
     tables = {"documents": [(*row, None, None, None) for row in rows], "labels": []}
