@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from claimwing.errors import ConfigurationError
 from claimwing.llm.rows import python_value, text_or_empty
+from claimwing.llm.words import word_hashes
 
 WINDOW = 4096
 
@@ -27,12 +28,15 @@ _PIECE_SCHEMA = pa.schema(dict.fromkeys(("doc_id", "start", "length", "doc_token
 
 _BYTES_AT_ONCE = 1 << 21
 _WORDS_AT_ONCE = 128
-_REMEMBERED_BYTES = 20 << 20
+_REMEMBERED_BYTES = 32 << 20
 _SEPARATOR = b" ~ "
-_SPACING_PROBE = "One  word,\tand\nanother's 12 3"
+_SPACING_PROBE = "One  word,\tand\nanother's 12 3 end. e.g.,"
 
-# What a remembered word takes besides its letters and ids.
-_OFFSET_BYTES = 8
+# A comma or full stop after a letter. Parting it from its word leaves fewer different words to tokenize.
+_CLINGING_STOP = r"([a-z])([,.])"
+
+# What a remembered word takes besides its letters and ids: two offsets, a hash and a row number.
+_ENTRY_BYTES = 20
 
 
 @dataclass(frozen=True)
@@ -54,7 +58,8 @@ class TextEncoder:
     """Gives texts their ids, packed as bytes.
 
     Where the tokenizer allows it, a text's ids are joined from those of its words, and only new words are tokenized.
-    The words met first, which are the most common, are remembered in two arrays of `remembered_bytes` at most.
+    The words met first, which are the most common, are remembered in arrays of `remembered_bytes` at most. They are
+    found by a sorted index of their hashes, and then compared in full.
     """
 
     def __init__(self, tokenizer: Tokenizer, remembered_bytes: int = _REMEMBERED_BYTES) -> None:
@@ -62,28 +67,40 @@ class TextEncoder:
         self._separator_id = _separator_id(tokenizer)
         self._room = remembered_bytes
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.binary())
+        self._hashes, self._rows = np.empty(0, np.uint64), np.empty(0, np.int32)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Encode texts that are not null."""
         if self._separator_id is None:
             return [_encode(self._tokenizer, text).tobytes() for text in map(python_value, texts)]
-        worded, n_known = pc.ascii_split_whitespace(texts), len(self._words)
-        # Words are numbered as they first appear, so the known ones keep their numbers.
-        numbered = pa.concat_arrays([self._words, worded.flatten().cast(pa.binary())]).dictionary_encode()
-        new_words = numbered.dictionary[n_known:]
-        new_ids = self._tokenized(new_words)
-        ids = pa.concat_arrays([self._ids, new_ids]).take(numbered.indices[n_known:])
-        self._remember(new_words, new_ids)
+        worded = _split_words(texts)
+        numbered = worded.flatten().cast(pa.binary()).dictionary_encode()
+        hashes = word_hashes(numbered.dictionary.to_numpy(zero_copy_only=False))
+        order = hashes.argsort()
+        ids = self._ids_of(numbered.dictionary.take(order), hashes[order]).take(order.argsort()).take(numbered.indices)
         return pc.binary_join(pa.ListArray.from_arrays(worded.offsets, ids), b"").to_pylist()
 
+    def _ids_of(self, words: pa.Array, hashes: np.ndarray) -> pa.Array:
+        """Encode distinct words that are in the order of their hashes."""
+        places, ends = (self._hashes.searchsorted(hashes, side) for side in ("left", "right"))
+        rows = pa.array(self._rows).take(pa.array(places, mask=places == ends))
+        is_new = pc.not_equal(self._words.take(rows), words).fill_null(True)
+        new_words = words.filter(is_new)
+        new_ids = self._tokenized(new_words)
+        self._remember(new_words, new_ids, hashes[is_new.to_numpy(zero_copy_only=False)])
+        return pc.replace_with_mask(self._ids.take(rows), is_new, new_ids)
+
     def _tokenized(self, words: pa.Array) -> pa.Array:
         lots = batched(words.to_numpy(zero_copy_only=False), _WORDS_AT_ONCE)
         ids = chain.from_iterable(_encode_words(self._tokenizer, self._separator_id, lot) for lot in lots)
         return pa.array(ids, pa.binary())
 
-    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
-        sizes = pc.add(pc.binary_length(words), pc.binary_length(ids)).to_numpy() + _OFFSET_BYTES
+    def _remember(self, words: pa.Array, ids: pa.Array, hashes: np.ndarray) -> None:
+        sizes = pc.add(pc.binary_length(words), pc.binary_length(ids)).to_numpy() + _ENTRY_BYTES
         if n_fitting := np.count_nonzero(sizes.cumsum() <= self._room):
+            places = self._hashes.searchsorted(hashes[:n_fitting])
+            self._hashes = np.insert(self._hashes, places, hashes[:n_fitting])
+            self._rows = np.insert(self._rows, places, len(self._words) + np.arange(n_fitting))
             self._words = pa.concat_arrays([self._words, words[:n_fitting]])
             self._ids = pa.concat_arrays([self._ids, ids[:n_fitting]])
             self._room -= sizes[:n_fitting].sum()
@@ -129,13 +146,18 @@ def _small_lots(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
     return [batch.slice(start, end - start) for start, end in pairwise([*starts, batch.num_rows])]
 
 
+def _split_words(texts: pa.Array) -> pa.Array:
+    return pc.ascii_split_whitespace(pc.replace_substring_regex(texts, _CLINGING_STOP, r"\1 \2"))
+
+
 def _encode(tokenizer: Tokenizer, text: str) -> np.ndarray:
     return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
 
 
 def _separator_id(tokenizer: Tokenizer) -> int | None:
     """Give the id of `_SEPARATOR`, if it has one and the tokenizer encodes words alike however they are spaced."""
-    by_word = np.concatenate([_encode(tokenizer, word) for word in _SPACING_PROBE.split()])
+    (words,) = _split_words(pa.array([_SPACING_PROBE])).to_pylist()
+    by_word = np.concatenate([_encode(tokenizer, word) for word in words])
     ids = _encode(tokenizer, _SEPARATOR.decode())
     return int(ids[0]) if len(ids) == 1 and np.array_equal(by_word, _encode(tokenizer, _SPACING_PROBE)) else None
 

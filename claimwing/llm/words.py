@@ -13,10 +13,15 @@ import xxhash
 from claimwing.functions.hashing import combine_hashes
 
 
+def word_hashes(words: Sequence[bytes]) -> np.ndarray:
+    """Hash every word to 64 bits."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
 def window_hashes(words: Sequence[bytes], width: int) -> np.ndarray:
     """Hash every run of `width` consecutive words to 64 bits, in text order. Fewer words have no such run."""
     n_windows = len(words) - width + 1
     if not words or n_windows < 1:
         return np.empty(0, np.uint64)
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    return combine_hashes([word_hashes[offset : offset + n_windows] for offset in range(width)])
+    hashes = word_hashes(words)
+    return combine_hashes([hashes[offset : offset + n_windows] for offset in range(width)])

@@ -68,7 +68,30 @@ def test_remembering_words_changes_no_id_and_stays_within_its_bytes(remembered_b
     for texts in ([""], [prose(1, 900), " "], ["xyz" * 3000, prose(2, 900)], [prose(1, 900)]):
         found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts))]
         assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    assert sum(held.nbytes for held in vars(encoder).values() if isinstance(held, pa.Array)) <= remembered_bytes
+    arrays = [held for held in vars(encoder).values() if isinstance(held, pa.Array | np.ndarray)]
+    assert sum(array.nbytes for array in arrays) <= remembered_bytes
+
+
+def test_any_mix_of_letters_marks_and_spaces_gets_the_ids_of_the_whole_text():
+    tokenizer = Tokenizer.from_file(recipe.vocabulary().path)
+    encoder = TextEncoder(tokenizer)
+
+    @settings(database=None, deadline=None, max_examples=500)
+    @given(st.lists(st.sampled_from([*"astAéΣ7.,.,'~!  \n\xa0\u0301", "<|endoftext|>"])).map("".join))
+    def check(text):
+        (ids,) = encoder.encode(pa.array([text]))
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+    check()
+
+
+def test_words_with_the_same_hash_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr("claimwing.llm.packing.pieces.word_hashes", lambda words: np.uint64(list(map(len, words))))
+    tokenizer = Tokenizer.from_file(recipe.vocabulary().path)
+    encoder = TextEncoder(tokenizer)
+    for text in (prose(1, 300), prose(2, 300), prose(1, 300)):
+        (ids,) = encoder.encode(pa.array([text]))
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_pools_give_the_same_places_for_any_partitioning(spark):
