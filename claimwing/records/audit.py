@@ -25,6 +25,9 @@ from claimwing.records.cleaning import (
 from claimwing.session import materialize
 from claimwing.sources.deliveries import is_csv_name, missing_required
 
+# The 64-bit words of the bitmap of repeated flights. They bound its broadcast, however many flights there are.
+_BITMAP_WORDS = 2**19
+
 
 def carrier_retention(flights: DataFrame, carriers: Sequence[str] = LOW_COST_CARRIERS) -> DataFrame:
     """Count the records of every carrier code, as a share of all records and of those that the filter keeps."""
@@ -76,20 +79,22 @@ def rule_funnel(flights: DataFrame, carriers: Sequence[str] = LOW_COST_CARRIERS)
 def rejected_records(flights: DataFrame, carriers: Sequence[str] = LOW_COST_CARRIERS) -> DataFrame:
     """List whole the records that cleaning removes, with the `reason` and, for repeats, the `duplicate_of`.
 
-    Only flights with several filings, a small share, need a lookup of their first record.
+    Only flights with several filings, a small share, need a lookup of their first record. Records that are surely
+    their flight's only filing, or that fail on their own, are never shuffled.
     """
-    judged = _with_verdicts(flights, carriers)
-    flown = judged.where(F.col("early_fault").isNull())
-    filings = flown.groupBy("flight").agg(F.min("record_id").alias("first_record_id"), F.count("*").alias("n"))
+    judged = _with_repeat_marks(_with_verdicts(flights, carriers))
+    suspects, others = judged.where("may_repeat"), judged.where(~F.col("may_repeat"))
+    filings = suspects.groupBy("flight").agg(F.min("record_id").alias("first_record_id"), F.count("*").alias("n"))
     repeated = Lookup.measure(materialize(filings.where(F.col("n") > 1).drop("n")))
 
     is_repeat = F.col("record_id") > F.col("first_record_id")
     reason = F.coalesce("early_fault", F.when(is_repeat, DUPLICATE), flight_fault(flights))
     return (
-        repeated.attach(judged, ["flight"], spread_by="record_id")
+        repeated.attach(suspects, ["flight"], spread_by="record_id")
+        .unionByName(others, allowMissingColumns=True)
         .withColumns({"reason": reason, "duplicate_of": F.when(is_repeat, F.col("first_record_id"))})
         .where(F.col("reason").isNotNull())
-        .drop("early_fault", "flight", "first_record_id")
+        .drop("early_fault", "flight", "may_repeat", "first_record_id")
     )
 
 
@@ -136,6 +141,22 @@ def _with_verdicts(flights: DataFrame, carriers: Sequence[str]) -> DataFrame:
     return flights.withColumn("early_fault", early_fault).withColumn("flight", F.when(F.isnull("early_fault"), key))
 
 
+def _with_repeat_marks(judged: DataFrame) -> DataFrame:
+    """Add `may_repeat`, which is true for all filings of a flight that has several, and by chance for a few others.
+
+    Only the flights' hashes are shuffled. Each that occurs more than once sets a bit in a bitmap.
+    """
+    is_flown, flight_hash = F.isnull("early_fault"), F.col("_flight_hash")
+    hashed = judged.withColumn("_flight_hash", F.xxhash64("flight"))
+    word = F.pmod(F.shiftright(flight_hash, 6), F.lit(_BITMAP_WORDS))
+    bit = F.expr("shiftleft(1L, int(_flight_hash & 63))")
+    shared = hashed.where(is_flown).groupBy(flight_hash).count().where(F.col("count") > 1)
+    bitmap = materialize(shared.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    may_repeat = is_flown & F.col("_bits").bitwiseAND(bit).eqNullSafe(bit)
+    marked = hashed.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    return marked.withColumn("may_repeat", may_repeat).drop("_flight_hash", "_word", "_bits")
+
+
 def _rule_no(rule: Column) -> Column:
     """Number a rule. Unlike its name, a number can be aggregated by hashing, without sorting the rows."""
     return F.array_position(F.lit(list(RULES)), rule)
